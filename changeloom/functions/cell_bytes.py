@@ -143,7 +143,7 @@ def _float_bits(number: Column, layout: _FloatFormat) -> Column:
     field = (exponent + (layout.bias - 1)).try_cast("long")
     finite = F.shiftleft(field, layout.fraction_bits) + significand.try_cast("long")
     magnitude = F.when(size == math.inf, infinity).otherwise(finite)
-    negative = (number < 0) | ((number == 0) & (F.atan2(number, -1.0) < 0))
+    negative = (number < 0) | ((number == 0) & (F.pow(number, -1.0) < 0))
     sign = F.when(negative, -(1 << (8 * layout.width - 1))).otherwise(0)
     return F.when(F.isnan(number), quiet_nan).otherwise(magnitude + sign)
 

@@ -76,6 +76,12 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply.insert_ignore(links, upserts, added_as="added")
 
 
+def append_keyless_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every delivered insert to a copy of products that has no key, so nothing merges."""
+    inserts, _ = changelog.split_inserts(inputs.table(spark, data_dir, "product_changes"))
+    return apply.append_rows(inputs.table(spark, data_dir, "products"), inserts)
+
+
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge every product that the changelog ever deletes, even if it is inserted again."""
     deletes = inputs.table(spark, data_dir, "product_changes").where(F.col("row_kind") == "DELETE")

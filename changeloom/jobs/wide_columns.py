@@ -145,6 +145,14 @@ def cells_excluding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _shown(cell_state.newest_cells(table), ROW_KEY, QUALIFIER, VERSION, VALUE)
 
 
+def cells_ignoring_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest meter cells when deletes are ignored, so a retired meter keeps its last values."""
+    changes = _changes(spark, data_dir, "meter_changes", METER_KEY)
+    puts = _meter_cells(changes, CellOptions(ignore_deletes=True))
+    table = cell_state.apply_cells(_stored(spark, data_dir, "meters", "f"), puts)
+    return _shown(cell_state.newest_cells(table), ROW_KEY, QUALIFIER, VERSION, VALUE)
+
+
 def delete_newest_cell_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute cells when each delete removes just the newest version and uncovers the next."""
     changes = _changes(spark, data_dir, "attribute_changes", ATTRIBUTE_KEY)

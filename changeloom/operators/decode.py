@@ -23,7 +23,7 @@ from changeloom.functions.columns import (
 )
 from changeloom.operators.changelog import DELETE, OP, REASON, SEQ, UPSERT, drop_redelivered
 from changeloom.plans.catalog import ColumnDef, TableDef, TableName
-from changeloom.plans.layouts import Layout
+from changeloom.plans.layouts import Constant, Layout
 from changeloom.plans.routing import DB, TABLE
 from changeloom.plans.source_types import SourceType
 from changeloom.sources.envelopes import REMOVE, UPDATE
@@ -32,7 +32,7 @@ from changeloom.workspace import metadata_frame
 TARGET, KEY, TEXTS = "_target", "_key", "_texts"
 
 _BEFORE_PATH, _AFTER_PATH = "$.before", "$.after"
-_FIELD = "struct<name: string, kinds: array<string>, every_digit: boolean, type_no: int>"
+_FIELD = "struct<name string, kinds array<string>, every_digit boolean, type_no int, fixed string>"
 _LAYOUT_SCHEMA = (
     f"_layout_db string, _layout_table string, _from_seq bigint, _to_seq bigint, {TARGET} int, "
     f"_keys array<{_FIELD}>, _fields array<{_FIELD}>"
@@ -216,12 +216,14 @@ class LayoutDecoder:
             "kinds": list(field.type.json_kinds),
             "every_digit": field.type.needs_every_digit,
             "type_no": self._type_numbers[field.type],
+            "fixed": field.text if isinstance(field, Constant) else None,
         }
 
     @staticmethod
     def _texts(image: Column, path: Column, fields: str) -> Column:
         def text(field: Column) -> Column:
-            return _scalar_text(image, path, field["name"], field["kinds"], field["every_digit"])
+            read = _scalar_text(image, path, field["name"], field["kinds"], field["every_digit"])
+            return F.coalesce(field["fixed"], read)
 
         return F.transform(fields, text)
 

@@ -14,6 +14,12 @@ from changeloom.functions.json_text import MESSAGE_ZONE
 from changeloom.plans.source_types import SourceType, Unsupported, source_type
 from changeloom.workspace import collect_metadata
 
+CATALOG_SCHEMA = (
+    "db_name string, table_name string, ordinal int, column_name string, type_name string, "
+    "column_size int, decimal_digits int, key_seq int, is_nullable boolean, default_value string, "
+    "column_comment string, table_comment string"
+)
+
 
 class TableName(NamedTuple):
     """Names compare exactly: ``Orders`` and ``orders`` are two tables."""
@@ -105,10 +111,8 @@ Catalog = dict[TableName, TableDef]
 def read_catalog(source_columns: DataFrame, zone: str = MESSAGE_ZONE) -> Catalog:
     """The tables that ``source_columns`` describes, in name order.
 
-    The columns needed are those of JDBC's column metadata: ``db_name``, ``table_name``,
-    ``ordinal``, ``column_name``, ``type_name``, ``column_size``, ``decimal_digits`` and
-    ``key_seq``, and optionally ``is_nullable``, ``default_value``, ``column_comment`` and
-    ``table_comment``. ``zone`` is the zone in which TIMESTAMP values arrive.
+    It has the columns of ``CATALOG_SCHEMA``, of which the last four are optional. ``zone`` is the
+    zone in which TIMESTAMP values arrive.
     """
     return catalog_from_records(collect_metadata(source_columns, "catalog columns"), zone)
 

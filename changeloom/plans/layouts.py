@@ -7,18 +7,22 @@ tables in one pass.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.functions.json_text import MESSAGE_ZONE
 from changeloom.plans.catalog import Catalog, ColumnDef, TableDef, TableName, catalog_from_records
 from changeloom.plans.routing import DB, TABLE, TARGET_DB, TARGET_TABLE, Routing
+from changeloom.plans.source_types import TEXT
 from changeloom.workspace import collect_metadata, metadata_frame
 
 log = logging.getLogger(__name__)
 
+SOURCE_DB, SOURCE_TABLE = "_source_db", "_source_table"
+
 _DESCRIPTION_SCHEMA = (
     f"{DB} string, {TABLE} string, column_name string, {TARGET_DB} string, {TARGET_TABLE} string, "
     "target_type string, nullable boolean, created boolean"
@@ -29,6 +33,13 @@ class IncompatibleTableError(ValueError):
     """A selected table has a column of a type that the target cannot hold."""
 
 
+@dataclass(frozen=True)
+class Constant(ColumnDef):
+    """A target column that gets the same ``text`` from every event of a source."""
+
+    text: str = ""
+
+
 @dataclass(frozen=True)
 class Layout:
     """The fields of ``source`` to read at log positions from ``from_seq`` to before ``to_seq``.
@@ -45,7 +56,16 @@ class Layout:
 
     @classmethod
     def of(cls, source: TableName, target: TableName, table: TableDef) -> Layout:
-        return cls(source, target, table.key_columns, table.columns)
+        """Reads the fields named like the target's columns, and fills in its source columns."""
+        origin = {SOURCE_DB: source.database, SOURCE_TABLE: source.table}
+
+        def filled(columns: Iterable[ColumnDef]) -> tuple[ColumnDef, ...]:
+            return tuple(
+                Constant(c.name, c.type, text=origin[c.name]) if c.name in origin else c
+                for c in columns
+            )
+
+        return cls(source, target, filled(table.key_columns), filled(table.columns))
 
 
 def own_layouts(catalog: Catalog) -> list[Layout]:
@@ -102,22 +122,44 @@ def plan_sync(
     routing: Routing,
     *,
     ignore_incompatible: bool = False,
+    keep_source: bool = False,
     zone: str = MESSAGE_ZONE,
 ) -> SyncPlan:
-    """Route a catalog. A merged target gets the columns and key of its first source by name."""
+    """Route a catalog. A target gets the columns and key of its first source by name.
+
+    Equal keys from different sources therefore overwrite each other. With ``keep_source``, the
+    targets of merge rules have every source's columns instead, and the source in their key.
+    """
     records = collect_metadata(routing.route(source_columns), "catalog columns")
     routes = {
         TableName(record[DB], record[TABLE]): TableName(record[TARGET_DB], record[TARGET_TABLE])
         for record in records
     }
-    sources, targets, skipped = catalog_from_records(records, zone), {}, []
+    sources, feeding, skipped = catalog_from_records(records, zone), defaultdict(list), []
     for name, table in sources.items():
         if not table.unsupported_columns:
-            targets.setdefault(routes[name], table)
+            feeding[routes[name]].append(table)
             continue
         problem = f"{name} has columns of unsupported types: {', '.join(table.unsupported_columns)}"
         if not ignore_incompatible:
             raise IncompatibleTableError(problem)
         log.warning("%s; leaving it out", problem)
         skipped.append(name)
+    lossless = set(routing.merge_targets) if keep_source else set()
+    targets = {
+        name: _with_every_source(tables) if name.table in lossless else tables[0]
+        for name, tables in feeding.items()
+    }
     return SyncPlan(sources, routes, targets, tuple(skipped))
+
+
+def _with_every_source(tables: Sequence[TableDef]) -> TableDef:
+    first = tables[0]
+    origin = [
+        ColumnDef(name, TEXT, key_seq=place if first.keys else None, nullable=False)
+        for place, name in enumerate((SOURCE_DB, SOURCE_TABLE), start=-2)
+    ]
+    merged = {column.name: replace(column, nullable=True) for column in first.columns}
+    for column in (column for table in tables[1:] for column in table.columns):
+        merged.setdefault(column.name, replace(column, key_seq=None, nullable=True))
+    return TableDef((*origin, *merged.values()), first.comment)

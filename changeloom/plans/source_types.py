@@ -39,6 +39,10 @@ class SourceType:
     def render(self, value: Column) -> Column:
         return value.try_cast("string")
 
+    def from_database(self, value: Column) -> Column:
+        """The typed value from what Spark's JDBC reader makes of such a column."""
+        return value.cast(self.spark_type)
+
     def canonical(self, text: Column) -> Column:
         """Equal values give equal text: ``1.5`` and ``15e-1`` in a DECIMAL(9,2) are ``1.50``."""
         return self.render(self.parse(text))
@@ -152,6 +156,9 @@ class Time(SourceType):
     def render(self, value: Column) -> Column:
         return temporal.time_text(value)
 
+    def from_database(self, value: Column) -> Column:
+        return self.parse(F.date_format(value, "HH:mm:ss.SSS"))
+
 
 @dataclass(frozen=True)
 class DateTime(SourceType):

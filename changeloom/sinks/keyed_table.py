@@ -44,9 +44,10 @@ class KeyedTable(StoredTable):
         """Create the table unless it exists. A ``partition_by`` may use key columns only."""
         if not keys:
             raise ValueError("a table that takes updates and deletes needs a key")
-        if unknown := [key for key in keys if key not in schema.names]:
+        stored = with_log_columns(schema)
+        if unknown := [key for key in keys if key not in stored.names]:
             raise ValueError(f"unknown key column: {', '.join(unknown)}")
-        return super().create(with_log_columns(schema), keys=list(keys), **properties)
+        return super().create(stored, keys=list(keys), **properties)
 
     def seed(self, rows: DataFrame, keys: Sequence[str], **properties) -> Self:
         """Start the table with ``rows``, unique by key, unless that has been done before."""

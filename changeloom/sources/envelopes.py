@@ -40,6 +40,10 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
         removed = read(parsed, "$[0].before")
         return F.when(op == REMOVE, removed).otherwise(read(parsed, "$[0].after"))
 
+    def fatal(fault: str) -> Column:
+        problem = F.concat(F.lit(f"{fault} at log position "), F.col(SEQ).cast("string"))
+        return F.raise_error(problem) if strict else F.lit(fault)
+
     events = with_columns_once(
         log.select(F.col("seq").alias(SEQ), text), _parsed=json_values.parse_sealed(text)
     )
@@ -54,15 +58,11 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
     )
     reason = (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(~F.col("_is_object"), "bad_json")
-        .when(op.isNull() | ~op.isin(READ, INSERT, UPDATE, REMOVE), "unknown_op")
+        .when(~F.col("_is_object"), fatal("bad_json"))
+        .when(op.isNull() | ~op.isin(READ, INSERT, UPDATE, REMOVE), fatal("unknown_op"))
         .when(F.col(DB).isNull() | F.col(TABLE).isNull(), "no_source")
         .when(~of_image(json_values.is_object_at), "no_image")
     )
-    if strict:
-        problem = F.concat(reason, F.lit(" at log position "), F.col(SEQ).cast("string"))
-        check = F.when(reason.isin("bad_json", "unknown_op"), F.raise_error(problem))
-        events = with_columns_once(events, _checked=check.cast("boolean"))
     return events.select(
         SEQ,
         text,

@@ -23,6 +23,8 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
+    # Left unset, this makes the reader drop NUL characters from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -93,6 +95,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options
 
     A record that cannot be split or typed is kept, with its text in ``unreadable_line``. Values
     may span lines, so Spark reads each file in one task: deliver large inputs as many files.
+    ``options`` are Spark's own, such as ``sep``, or ``lineSep`` for files with CRLF line ends.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reading = {

@@ -137,7 +137,8 @@ def _float_bits(number: Column, layout: _FloatFormat) -> Column:
     size = F.abs(number)
     # The logarithm is inexact next to a power of two; the comparison settles the side.
     nearest = F.rint(F.log2(size))
-    exponent = F.greatest(nearest - (F.pow(2.0, nearest) > size).cast("int"), F.lit(1 - layout.bias))
+    below = nearest - (F.pow(2.0, nearest) > size).cast("int")
+    exponent = F.greatest(below, F.lit(1 - layout.bias))
     significand = size / F.pow(2.0, exponent) * float(1 << layout.fraction_bits)
     # A normal number's leading one carries into the exponent field; a subnormal has none.
     field = (exponent + (layout.bias - 1)).try_cast("long")

@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of change data; ``inputs`` describes its tables.
 
 A job takes a session and that folder and returns its result. One that stores something also takes
-a ``work_dir``; giving the same one again resumes it, and by default it gets a new folder in the
-shared checkpoint folder. Beside each module, one ending in ``_sql`` states the same results in
-DuckDB's SQL, under the jobs' names in upper case.
+a ``work_dir``, by default a new folder in the shared checkpoint folder; a streaming job resumes
+when it is given the same one again. The modules ending in ``_sql`` state results of the module
+beside them in DuckDB's SQL, under the jobs' names in upper case.
 """

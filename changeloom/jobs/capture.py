@@ -106,12 +106,13 @@ def split_by_table(spark: SparkSession, data_dir: str, work_dir: str | None = No
     tables = inputs.table(spark, data_dir, "source_columns").select(DB, TABLE).distinct()
     messages = _events(spark, data_dir).select(*_HEADER, "envelope")
     catalogued = drop_redelivered(messages.join(tables, [DB, TABLE], "left_semi"))
-    stored = write_split(catalogued, f"{inputs.work_folder(spark, work_dir)}/streams", [DB, TABLE])
+    folder = f"{inputs.work_folder(spark, work_dir)}/streams"
+    stored = write_split(_with_seq(catalogued), folder, [DB, TABLE])
     ops = {"snapshot_rows": "r", "inserts": "c", "updates": "u", "deletes": "d"}
     contents = stored.groupBy(DB, TABLE).agg(
         *[F.count_if(F.col("op") == op).alias(name) for name, op in ops.items()],
-        F.min(SEQ).alias("first_seq"),
-        F.max(SEQ).alias("last_seq"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )
     return tables.join(contents, [DB, TABLE], "left").fillna(0, list(ops))
 

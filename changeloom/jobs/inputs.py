@@ -17,13 +17,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.operators.cells import CELL_SCHEMA
 from changeloom.operators.changelog import normalize_changelog
-from changeloom.plans.catalog import Catalog, TableDef, read_catalog
+from changeloom.plans.catalog import CATALOG_SCHEMA, Catalog, TableDef, read_catalog
 from changeloom.plans.routing import Routing
+from changeloom.plans.schema_history import SCHEMA_EVENTS_SCHEMA
 from changeloom.plans.source_types import BIGINT, INT, TEXT, DateTime, Decimal
 from changeloom.sinks.tables import StoredTable
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.files import FileLog
+from changeloom.sources.gtids import GTID_SET_SCHEMA
 from changeloom.workspace import new_folder
 
 _CHANGE = "seq bigint, row_kind string, logged_at timestamp_ntz"
@@ -39,6 +42,10 @@ SCHEMAS = {
         "description string, weight_text string, category string, stock int"
     ),
     "change_envelopes": ENVELOPE_LOG_SCHEMA,
+    "source_columns": CATALOG_SCHEMA,
+    "schema_events": SCHEMA_EVENTS_SCHEMA,
+    "applied_gtids": GTID_SET_SCHEMA,
+    "stored_cells": f"wide_table string, {CELL_SCHEMA}",
     "account_changes": (
         f"{_CHANGE}, rowkey string, profile struct<nickname: string, age: int, verified: boolean>, "
         "wallet struct<visits: bigint, balance: decimal(12,2), last_seen: timestamp_ntz>"

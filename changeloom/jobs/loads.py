@@ -117,10 +117,13 @@ def bulk_load_inc_replace(
     work = inputs.work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work, partition_by=PRODUCT_PARTITIONS)
     result = _load(target, data_dir, work, method=bulk.INC_REPLACE, policy=bulk.STOP_ON_DUP)
-    return result.written.select(*PRODUCT_COLUMNS, "line_no", F.col(bulk.REPLACED).alias("replaced"))
+    replaced = F.col(bulk.REPLACED).alias("replaced")
+    return result.written.select(*PRODUCT_COLUMNS, "line_no", replaced)
 
 
-def load_csv_deliveries(spark: SparkSession, csv_dir: str, work_dir: str | None = None) -> DataFrame:
+def load_csv_deliveries(
+    spark: SparkSession, csv_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Load a folder of CSV deliveries into a new products table; unreadable lines are bad rows."""
     work = inputs.work_folder(spark, work_dir)
     schema = T.StructType.fromDDL(f"{inputs.SCHEMAS['products']}, line_no bigint")
@@ -153,7 +156,9 @@ def bulk_load_then_catch_up(
     return target.read(seq_as="last_seq").select(*PRODUCT_COLUMNS, origin.alias("origin"))
 
 
-def split_load_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def split_load_rejects(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Check the deliveries without loading: store the good rows typed, and return the bad ones."""
     good, bad = split_rejects(inputs.table(spark, data_dir, "product_loads"), PRODUCT_RULES)
     inputs.publish(good, work_dir, "accepted")

@@ -42,7 +42,8 @@ def cluster_by_partition(
         HISTORY_SUBPARTITIONS,
         order=["product_id", "seq"],
     )
-    stored = write_split(clustered, f"{inputs.work_folder(spark, work_dir)}/history", [PARTITION_ID])
+    folder = f"{inputs.work_folder(spark, work_dir)}/history"
+    stored = write_split(clustered, folder, [PARTITION_ID])
     return stored.select("seq", "product_id", PARTITION_ID, "write_order")
 
 

@@ -117,7 +117,9 @@ def dynamic_cell_sink(spark: SparkSession, data_dir: str, work_dir: str | None =
     return _follow(_stored(spark, data_dir, "attributes"), mutations, work_dir)
 
 
-def envelopes_to_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def envelopes_to_cells(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Feed a serving table of customers from the capture stream; unusable messages go aside.
 
     Every put has the same version, so the table holds only the current value of each cell.
@@ -154,7 +156,7 @@ def cells_ignoring_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_newest_cell_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attribute cells when each delete removes just the newest version and uncovers the next."""
+    """The attribute cells when a delete removes just the newest version and uncovers the next."""
     changes = _changes(spark, data_dir, "attribute_changes", ATTRIBUTE_KEY)
     table = cell_state.apply_cells(
         _stored(spark, data_dir, "attributes", "f"),

@@ -38,7 +38,8 @@ class Location:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._hadoop_path))
+        listed = self._files.listStatus(self._hadoop_path)
+        return sorted(item.getPath().getName() for item in listed)
 
     def size(self) -> int:
         """The bytes of all files at or below this location."""
@@ -64,17 +65,20 @@ class Location:
 
 
 class Scratch(Location):
-    """A folder with a new, random name inside ``parent``, removed when its ``with`` block ends."""
+    """A new folder with a random name inside ``parent``: the only kind that is ever removed."""
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._hadoop_path)
+
+    def discard(self) -> None:
+        self._files.delete(self._hadoop_path, True)
 
     def __enter__(self) -> Scratch:
-        self._files.mkdirs(self._hadoop_path)
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._hadoop_path, True)
+        self.discard()
 
 
 class VersionedDocument:

@@ -105,7 +105,8 @@ def insert_ignore(target: DataFrame, rows: DataFrame, *, added_as: str | None =
     """
     keys = target.columns
     offered = rows.select(*columns(keys)).where(all_present(keys))
-    both = target.withColumn("_added", F.lit(False)).union(offered.withColumn("_added", F.lit(True)))
+    held = target.withColumn("_added", F.lit(False))
+    both = held.union(offered.withColumn("_added", F.lit(True)))
     table = both.groupBy(*columns(keys)).agg(F.bool_and("_added").alias("_added"))
     return table.withColumnRenamed("_added", added_as) if added_as else table.drop("_added")
 

@@ -16,7 +16,7 @@ from changeloom.operators.changelog import (
     log_order,
 )
 from changeloom.operators.decode import KEY, TARGET, LayoutDecoder, is_old_key, table_fault
-from changeloom.operators.grouping import look_up
+from changeloom.operators.grouping import group_by_key, look_up
 from changeloom.plans.catalog import Catalog, TableName
 from changeloom.plans.layouts import Layout, own_layouts
 from changeloom.plans.routing import DB, TABLE
@@ -87,7 +87,7 @@ def align_to_latest(events: DataFrame, name: TableName, history: TableHistory) -
 
 
 def drop_truncated(events: DataFrame, schema_events: DataFrame) -> DataFrame:
-    """Keep the events that no later TRUNCATE or DROP wipes out, adding the table's ``reset_seq``."""
+    """Keep the events that no later TRUNCATE or DROP wipes out, with the table's ``reset_seq``."""
     resets = schema_events.where(F.col("kind").isin(TRUNCATE, DROP))
     last_resets = resets.groupBy(DB, TABLE).agg(F.max("seq").alias("reset_seq"))
     joined = look_up(events, last_resets, [DB, TABLE])
@@ -95,7 +95,7 @@ def drop_truncated(events: DataFrame, schema_events: DataFrame) -> DataFrame:
 
 
 def schema_drift(events: DataFrame, source_columns: DataFrame) -> DataFrame:
-    """The fields that upserts have but the catalog lacks (``unknown``), or the reverse (``missing``).
+    """The fields that only upserts have (``unknown``) or only the catalog has (``missing``).
 
     Replication drops the first kind and writes null for the second. Only events with a finding
     reach the shuffle.
@@ -128,7 +128,9 @@ def schema_drift(events: DataFrame, source_columns: DataFrame) -> DataFrame:
 def write_metrics(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Per table, the data events received and what one flush into an empty target would write."""
     changes = LayoutDecoder(own_layouts(catalog)).changes(events).where(F.col(TARGET).isNotNull())
-    per_key = changes.groupBy(F.xxhash64(KEY), DB, TABLE, KEY).agg(
+    per_key = group_by_key(
+        changes,
+        [DB, TABLE, KEY],
         F.count_if(~is_old_key()).alias("received"),
         F.max(F.when(F.col(REASON).isNull(), log_order()))[OP].alias(OP),
     )

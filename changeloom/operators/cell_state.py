@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from changeloom.functions.cell_bytes import from_bytes
-from changeloom.functions.columns import any_of, column, columns
+from changeloom.functions.columns import any_of, columns
 from changeloom.functions.json_text import json_text
 from changeloom.operators.cells import (
     CELL,
@@ -27,7 +27,7 @@ from changeloom.operators.changelog import (
     log_order,
     with_snapshot,
 )
-from changeloom.operators.grouping import last_per_key, look_up
+from changeloom.operators.grouping import group_by_key, last_per_key, look_up
 from changeloom.operators.newest_deletes import pin_deletes
 
 # What a delete without a version removes: all versions then present, or only the highest.
@@ -83,15 +83,10 @@ def cells_to_rows(cells: DataFrame, families: Mapping[str, StructType]) -> DataF
     ]
     holds = [(F.col(FAMILY) == family) & (F.col(QUALIFIER) == f.name) for family, f in declared]
     newest = [
-        F.max_by(VALUE, F.when(is_its_cell, F.col(VERSION))).alias(name)
-        for name, is_its_cell in zip(names, holds, strict=True)
+        from_bytes(F.max_by(VALUE, F.when(is_its_cell, F.col(VERSION))), field.dataType).alias(name)
+        for name, is_its_cell, (_, field) in zip(names, holds, declared, strict=True)
     ]
-    typed = [
-        from_bytes(column(name), field.dataType).alias(name)
-        for name, (_, field) in zip(names, declared, strict=True)
-    ]
-    rows = cells.where(any_of(holds)).groupBy(F.xxhash64(ROW_KEY), ROW_KEY).agg(*newest)
-    return rows.select(ROW_KEY, *typed)
+    return group_by_key(cells.where(any_of(holds)), [ROW_KEY], *newest)
 
 
 def cells_to_documents(cells: DataFrame, as_of_ms: int | None = None, pages: int = 1) -> DataFrame:

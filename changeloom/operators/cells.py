@@ -29,6 +29,9 @@ ROW_KEY, FAMILY, QUALIFIER = "row_key", "col_family", "qualifier"
 VERSION, VALUE, VERSION_SOURCE = "version_ms", "cell_value", "version_source"
 CELL = (ROW_KEY, FAMILY, QUALIFIER)
 CELL_COLUMNS = (*CELL, VERSION, VALUE)
+CELL_SCHEMA = (
+    "row_key binary, col_family string, qualifier string, version_ms bigint, cell_value binary"
+)
 
 
 @dataclass(frozen=True)
@@ -219,20 +222,25 @@ def _mutations(
     elif clock is None:
         clock = F.unix_millis(F.current_timestamp())
 
-    def mutation(slot: _Slot) -> Column:
+    def mutation(slot: _Slot, value: str) -> Column:
         versions = {**slot.versions, "clock": F.col("_clock_ms")}
         source = first_match((version.isNotNull(), label) for label, version in versions.items())
         return F.struct(
             F.lit(slot.family).alias(FAMILY),
             slot.qualifier.alias(QUALIFIER),
             F.coalesce(*versions.values()).alias(VERSION),
-            F.when(is_upsert() & slot.is_put, slot.value).alias(VALUE),
+            F.col(value).alias(VALUE),
             source.alias(VERSION_SOURCE),
             F.when(is_upsert(), slot.is_put).otherwise(slot.is_marked).alias("_is_wanted"),
         )
 
-    rows = changes.withColumns({"_key": key, "_clock_ms": F.when(is_upsert(), clock.cast("long"))})
-    each = F.inline(F.array(*map(mutation, slots)))
+    values = {
+        f"_value_{no}": F.when(is_upsert() & slot.is_put, slot.value)
+        for no, slot in enumerate(slots)
+    }
+    clock_ms = F.when(is_upsert(), clock.cast("long"))
+    rows = changes.withColumns({"_key": key, "_clock_ms": clock_ms, **values})
+    each = F.inline(F.array(*map(mutation, slots, values)))
     listed = rows.select(SEQ, OP, F.col("_key").alias(ROW_KEY), each)
     return listed.where("_is_wanted").drop("_is_wanted")
 

@@ -11,7 +11,7 @@ from changeloom.operators.grouping import look_up
 from changeloom.plans.catalog import Catalog
 from changeloom.plans.layouts import Layout
 from changeloom.sources.envelopes import from_log
-from changeloom.workspace import materialize, materialize_and_measure
+from changeloom.workspace import Passes, materialize
 
 
 def conflict_groups(events: DataFrame, catalog: Catalog) -> DataFrame:
@@ -47,16 +47,16 @@ def connected_roots(links: DataFrame) -> DataFrame:
     or lowers their ends, so an unchanged count and sum mean that it changed nothing.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
-    ends = F.sum(high.cast("decimal(20,0)") + low)
-    links, before = materialize_and_measure(links.distinct(), links=F.count("*"), ends=ends)
+    passes, before = Passes(), None
     while True:
+        links = passes.store(links.distinct())
+        totals = links.agg(F.count("*"), F.sum(high.cast("decimal(28,0)") + low)).first()
+        if totals == before:
+            return links
         parents = links.groupBy(high.alias("low")).agg(F.min(low).alias("lowest"))
         jumped = look_up(links, parents, ["low"]).select(high, F.coalesce(lowest, low).alias("low"))
         centres = jumped.groupBy(high).agg(F.min(low).alias("lowest"))
-        stars = look_up(jumped, centres, ["high"], "inner").select(
+        links = look_up(jumped, centres, ["high"], "inner").select(
             F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low")
         )
-        links, after = materialize_and_measure(stars.distinct(), links=F.count("*"), ends=ends)
-        if after == before:
-            return links
-        before = after
+        before = totals

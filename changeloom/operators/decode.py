@@ -32,7 +32,7 @@ from changeloom.workspace import metadata_frame
 TARGET, KEY, TEXTS = "_target", "_key", "_texts"
 
 _BEFORE_PATH, _AFTER_PATH = "$.before", "$.after"
-_FIELD = "struct<name string, kinds array<string>, every_digit boolean, type_no int, fixed string>"
+_FIELD = "struct<name string, kinds string, every_digit boolean, type_no int, fixed string>"
 _LAYOUT_SCHEMA = (
     f"_layout_db string, _layout_table string, _from_seq bigint, _to_seq bigint, {TARGET} int, "
     f"_keys array<{_FIELD}>, _fields array<{_FIELD}>"
@@ -46,17 +46,20 @@ def _image_path() -> Column:
 def _scalar_text(
     image: Column, path: Column, name: Column, kinds: Column, every_digit: Column | None
 ) -> Column:
-    """The text of a field of ``image``, found at ``path`` in the envelope, if its kind fits."""
+    """The text of a field of ``image``, found at ``path`` in the envelope, if its kind fits.
+
+    ``kinds`` is a string of names, since ``array_contains`` is many times slower inside a lambda.
+    """
     value = image[name]
     kind, text = json_values.kind_of(value), value.try_cast("string")
     if every_digit is not None:
         written = json_values.written_number(F.col("envelope"), path, name)
         text = F.when(every_digit & (kind == json_values.DOUBLE), written).otherwise(text)
-    return F.when(F.array_contains(kinds, kind), text)
+    return F.when(kinds.contains(kind), text)
 
 
 def _typed_field(image: Column, path: Column, field: ColumnDef) -> Column:
-    kinds = F.lit(list(field.type.json_kinds)).cast("array<string>")
+    kinds = F.lit(" ".join(field.type.json_kinds))
     every_digit = F.lit(True) if field.type.needs_every_digit else None
     return field.type.parse(_scalar_text(image, path, F.lit(field.name), kinds, every_digit))
 
@@ -203,8 +206,9 @@ class LayoutDecoder:
         header = [SEQ, "op", DB, TABLE, TARGET]
         attached = with_columns_once(self.attach(events), _image=F.col("image"))
         texts = self._canonical(self._texts(F.col("_image"), _image_path(), "_fields"), "_fields")
-        decoded = attached.select(*header, F.col("_fields.name").alias("_names"), texts.alias(TEXTS))
-        listed = drop_redelivered(decoded).select("*", F.posexplode(TEXTS).alias("field_no", "text"))
+        names = F.col("_fields.name").alias("_names")
+        decoded = drop_redelivered(attached.select(*header, names, texts.alias(TEXTS)))
+        listed = decoded.select("*", F.posexplode(TEXTS).alias("field_no", "text"))
         written_as = F.col("_names")[F.col("field_no")].alias("written_as")
         return listed.select(*header, "field_no", written_as, F.col("text").alias("field_text"))
 
@@ -213,7 +217,7 @@ class LayoutDecoder:
             return {}
         return {
             "name": field.name,
-            "kinds": list(field.type.json_kinds),
+            "kinds": " ".join(field.type.json_kinds),
             "every_digit": field.type.needs_every_digit,
             "type_no": self._type_numbers[field.type],
             "fixed": field.text if isinstance(field, Constant) else None,

@@ -13,6 +13,19 @@ from changeloom.functions.columns import column, columns, other_columns, require
 _KEY_HASH = "_key_hash"
 
 
+def group_by_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy`` for aggregates over text or structs, which Spark computes by sorting.
+
+    It compares eight bytes of the first grouping column before it compares whole rows. Keys often
+    start alike, so unless the key is one integer, its hash goes first.
+    """
+    require_columns(rows, keys, "key")
+    groups = columns(keys)
+    if len(keys) > 1 or not isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        groups.insert(0, F.xxhash64(*groups).alias(_KEY_HASH))
+    return rows.groupBy(*groups).agg(*aggregates).drop(_KEY_HASH)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column, **more: Column) -> DataFrame:
     """The row with the highest ``order`` for each key, plus any ``more`` aggregates."""
     return _one_per_key(rows, keys, F.max_by, order, more)
@@ -31,13 +44,8 @@ def _one_per_key(
     more: dict[str, Column],
 ) -> DataFrame:
     """An aggregate, so each input split sends at most one row per key into the shuffle."""
-    require_columns(rows, keys, "key")
-    groups = columns(keys)
-    if len(keys) > 1 or not isinstance(rows.schema[keys[0]].dataType, IntegralType):
-        # Spark sorts on eight bytes of the first grouping column before it compares whole rows.
-        groups.insert(0, F.xxhash64(*groups).alias(_KEY_HASH))
     winner = pick(F.struct(*columns(other_columns(rows, *keys))), order).alias("_winner")
-    picked = rows.groupBy(*groups).agg(winner, *[value.alias(name) for name, value in more.items()])
+    picked = group_by_key(rows, keys, winner, *[value.alias(name) for name, value in more.items()])
     restored = [
         column(name) if name in keys else F.col("_winner")[name].alias(name)
         for name in rows.columns

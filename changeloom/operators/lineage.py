@@ -12,7 +12,7 @@ from changeloom.operators.ordered import OrderedGroups, next_value
 from changeloom.plans.catalog import ColumnDef
 from changeloom.plans.routing import DB
 from changeloom.sources.envelopes import INSERT, REMOVE, UPDATE, from_log
-from changeloom.workspace import materialize, materialize_and_measure
+from changeloom.workspace import Passes, materialize
 
 _LEAVES, _ARRIVES = "leaves", "arrives"
 
@@ -67,9 +67,10 @@ def _follow_chains(moves: DataFrame) -> DataFrame:
 
     A move has at most one predecessor, so no join key is ever shared by many rows.
     """
+    passes = Passes()
     while True:
-        moves, totals = materialize_and_measure(moves, unfinished=F.count("next_seq"))
-        if not totals["unfinished"]:
+        moves = passes.store(moves)
+        if moves.where(F.col("next_seq").isNotNull()).isEmpty():
             return moves
         rest = F.struct("final_id", "hops", "fate", "next_seq").alias("rest")
         ahead = moves.select(F.col(SEQ).alias("next_seq"), rest)

@@ -20,7 +20,7 @@ from changeloom.operators.cells import CELL, VERSION
 from changeloom.operators.changelog import OP, SEQ, UPSERT, log_order
 from changeloom.operators.grouping import look_up
 from changeloom.operators.ordered import SLICE, WHOLE_KEY, Slicer
-from changeloom.workspace import materialize
+from changeloom.workspace import Passes, materialize
 
 _BLOCK = (*CELL, SLICE)
 _STEP = (*_BLOCK, SEQ, OP, VERSION)
@@ -48,13 +48,14 @@ def _settle(writes: DataFrame, deletes: DataFrame) -> DataFrame:
         opened.groupBy(*CELL).agg(F.collect_list(F.struct(SLICE, "opened")).alias("_blocks"))
     )
     offers = _move_down(deletes.withColumn(SLICE, F.lit(None).cast("int")), blocks)
-    outcome = materialize(_replay(writes, offers))
+    passes = Passes()
+    outcome = passes.store(_replay(writes, offers))
     while not (moved := _move_down(outcome.where(is_block & was_refused), blocks)).isEmpty():
         reached = moved.select(*_BLOCK).distinct()
         accepted = outcome.where(~was_refused)
         offers = accepted.join(reached, list(_BLOCK), "left_semi").unionByName(moved)
         undisturbed = accepted.join(reached, list(_BLOCK), "left_anti")
-        outcome = materialize(undisturbed.unionByName(_replay(writes, offers)))
+        outcome = passes.store(undisturbed.unionByName(_replay(writes, offers)))
     return outcome
 
 

@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changeloom.functions.columns import column, columns
+from changeloom.functions.columns import any_of, column, columns, with_columns_once
 
 # The session setting for the smallest slice that is worth a task of its own.
 MIN_SLICE_ROWS_SETTING, MIN_SLICE_ROWS = "spark.changeloom.minSliceRows", 20_000
 
-# There are never more cuts than about this, which bounds the sample and the broadcast.
+# There are never more cuts than about this, which bounds the sample and what tasks get.
 MAX_SLICES = 16_384
 
 SLICE, WHOLE_KEY = "_slice", -1
@@ -35,6 +35,7 @@ class Running:
     over: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
+    ignores_copies: bool = True
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -68,6 +69,7 @@ def count_before(condition: Column | None = None) -> Running:
         over=lambda item, window: F.sum(item).over(_before(window)),
         summarize=lambda item, _: F.sum(item),
         combine=lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried),
+        ignores_copies=False,
     )
 
 
@@ -88,9 +90,8 @@ class Slicer:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._position = list(keys), F.struct(*columns(order))
-        self._cuts: DataFrame | None = None
-        self.has_hot_copies = False
+        self._place = F.struct(F.struct(*columns(keys)).alias("_key"), *columns(order))
+        self._cut_count, self.has_hot_copies = 0, False
         spark, total = rows.sparkSession, rows.count()
         slices = min(
             total // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
@@ -98,44 +99,44 @@ class Slicer:
             MAX_SLICES,
         )
         if slices > 1:
-            cuts = self._sampled_cuts(rows, total, slices)
+            sampled = self._sampled_cuts(rows, total, slices)
             # Fetching the cuts fixes them: a sample drawn again after a lost executor may differ.
-            fixed = cuts.toArrow()
-            if fixed.num_rows:
-                self._cuts = spark.createDataFrame(fixed, cuts.schema).drop("_repeats")
-                self.has_hot_copies = any(fixed["_repeats"].to_pylist())
+            fixed = sampled.toArrow()
+            self._cuts = spark.createDataFrame(fixed, sampled.schema).select("cuts").scalar()
+            self._cut_count = fixed["count"][0].as_py()
+            self.has_hot_copies = fixed["distinct"][0].as_py() < self._cut_count
 
     @property
     def cuts_any_key(self) -> bool:
-        return self._cuts is not None
+        return self._cut_count > 0
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the cuts at or before the row, by binary search; -1 for a small key."""
-        if self._cuts is None:
+        if not self.cuts_any_key:
             return rows.withColumn(SLICE, F.lit(WHOLE_KEY))
-
-        def advance(found: Column, step: Column) -> Column:
-            reached = F.get("_cuts", found + step - 1) <= self._position
-            return F.when(reached, found + step).otherwise(found)
-
-        steps = F.lit([1 << bit for bit in reversed(range(MAX_SLICES.bit_length()))])
-        searched = F.aggregate(steps, F.lit(0), advance)
-        slice_no = F.when(F.col("_cuts").isNull(), WHOLE_KEY).otherwise(searched)
-        located = rows.join(F.broadcast(self._cuts), self._keys, "left")
-        return located.withColumn(SLICE, slice_no).drop("_cuts")
+        place, found = F.col("_place"), F.col("_found")
+        searched = rows.withColumns({"_place": self._place, "_found": F.lit(0)})
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = found + (1 << bit)
+            reached = F.get(self._cuts, further - 1) <= place
+            searched = searched.withColumn("_found", F.when(reached, further).otherwise(found))
+        neighbours = [F.get(self._cuts, index)["_key"] for index in (found - 1, found)]
+        is_cut = any_of(place["_key"] == key for key in neighbours)
+        sliced = with_columns_once(searched, **{SLICE: F.when(is_cut, found).otherwise(WHOLE_KEY)})
+        return sliced.drop("_place", "_found")
 
     def _sampled_cuts(self, rows: DataFrame, total: int, slices: int) -> DataFrame:
-        """The sorted cut positions per large key, and whether one position fills a whole slice."""
+        """One row with the sorted ``cuts`` of all large keys, their ``count`` and ``distinct``."""
         stride = min(_SAMPLES_PER_SLICE, total // slices)
-        positions = rows.select(*columns(self._keys), self._position.alias("_position"))
-        sample = positions.sample(fraction=slices * stride / total, seed=0)
-        in_order = F.sort_array(F.collect_list("_position"))
+        sample = rows.select(self._place.alias("place")).sample(slices * stride / total, seed=0)
+        in_order = F.sort_array(F.collect_list("place"))
         every_stride = F.filter(in_order, lambda _, index: (index + 1) % stride == 0)
         return (
-            sample.groupBy(*columns(self._keys))
-            .agg(every_stride.alias("_cuts"))
-            .where(F.size("_cuts") > 1)
-            .withColumn("_repeats", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
+            sample.groupBy("place._key")
+            .agg(every_stride.alias("cuts"))
+            .where(F.size("cuts") > 1)
+            .agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+            .withColumns({"count": F.size("cuts"), "distinct": F.size(F.array_distinct("cuts"))})
         )
 
 
@@ -152,7 +153,8 @@ class OrderedGroups:
         if self._slicer.has_hot_copies:
             rows = rows.dropDuplicates([*keys, *order])
         is_copy = F.lag(self._position).over(self._window).eqNullSafe(self._position)
-        marked = self._slicer.assign(rows).withColumn("_is_copy", is_copy)
+        self._with_copies = self._slicer.assign(rows)
+        marked = self._with_copies.withColumn("_is_copy", is_copy)
         self.rows = marked.where(~F.col("_is_copy")).drop("_is_copy")
 
     def scan(self, rows: DataFrame | None = None, **values: Running) -> DataFrame:
@@ -160,11 +162,14 @@ class OrderedGroups:
 
         Further scans need no further shuffle. Select the columns wanted after the last one.
         """
+        # Summaries that copies cannot change are taken from the input, before any shuffle.
+        from_input = rows is None and all(item.ignores_copies for item in values.values())
         rows = self.rows if rows is None else rows
         inside = {name: item.over(item.value, self._window) for name, item in values.items()}
         scanned, carried = rows.withColumns(inside), dict.fromkeys(values, F.lit(None))
         if self._slicer.cuts_any_key:
-            scanned = scanned.join(self._carried(rows, values), [*self._keys, SLICE], "left")
+            slices = self._carried(self._with_copies if from_input else rows, values)
+            scanned = scanned.join(slices, [*self._keys, SLICE], "left")
             carried = {name: F.col("_carried")[name] for name in values}
         whole = {name: item.combine(column(name), carried[name]) for name, item in values.items()}
         return scanned.withColumns(whole).drop("_carried")

@@ -20,6 +20,11 @@ from changeloom.workspace import collect_metadata
 
 CREATE, ALTER, TRUNCATE, DROP = "CREATE", "ALTER", "TRUNCATE", "DROP"
 SCHEMA_EVENT_COLUMNS = ("seq", DB, TABLE, "kind", "new_columns")
+SCHEMA_EVENTS_SCHEMA = (
+    "seq bigint, db_name string, table_name string, kind string, "
+    "new_columns array<struct<column_name: string, type_name: string, column_size: int, "
+    "decimal_digits: int, key_seq: int, old_name: string>>"
+)
 
 
 @dataclass(frozen=True)

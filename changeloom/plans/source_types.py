@@ -223,7 +223,7 @@ def source_type(
     digits: int | None = None,
     zone: str = MESSAGE_ZONE,
 ) -> SourceType:
-    """The type for a catalog entry. A decimal without a size has 10 digits, none after the point."""
+    """The type for a catalog entry. A decimal's size is 10 and its digits 0 unless given."""
     name = (type_name or "").upper().removesuffix(" ZEROFILL")
     if name not in _BY_NAME:
         name = name.removesuffix(" UNSIGNED")

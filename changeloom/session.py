@@ -13,7 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every Column triples the time it takes to build a plan.
+    # The JVM never compiles a larger method, which converting a wide table can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording a Python call site for every Column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

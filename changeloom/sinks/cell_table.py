@@ -9,15 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changeloom.operators.cell_state import ALL_VERSIONS, DELETE_SCOPES, surviving_cells
-from changeloom.operators.cells import CELL, CELL_COLUMNS, FAMILY, VERSION
+from changeloom.operators.cells import CELL, CELL_COLUMNS, CELL_SCHEMA, FAMILY, VERSION
 from changeloom.operators.changelog import OP, SEQ
-from changeloom.sinks.keyed_table import KeyedTable, with_log_columns
+from changeloom.sinks.keyed_table import KeyedTable
 from changeloom.sinks.tables import Batch
 
-_CELL_SCHEMA = (
-    "row_key binary, col_family string, qualifier string, version_ms bigint, cell_value binary"
-)
-
 
 class CellTable:
     """Versioned cells, stored separately per family, that take mutations in any order.
@@ -32,10 +28,7 @@ class CellTable:
             raise ValueError(f"unknown delete scope {delete_scope!r}; use one of {DELETE_SCOPES}")
         keys = [*CELL, VERSION] if delete_scope == ALL_VERSIONS else [*CELL, VERSION, SEQ, OP]
         self.mutations = KeyedTable(spark, path).create(
-            with_log_columns(StructType.fromDDL(_CELL_SCHEMA)),
-            keys,
-            partition_by=FAMILY,
-            delete_scope=delete_scope,
+            StructType.fromDDL(CELL_SCHEMA), keys, partition_by=FAMILY, delete_scope=delete_scope
         )
         self.delete_scope = self.mutations.properties["delete_scope"]
         if self.delete_scope != delete_scope:

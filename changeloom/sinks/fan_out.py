@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,12 +12,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeloom.locations import Scratch
+from changeloom.locations import Location, Scratch
 from changeloom.workspace import shared_folder
 
 # Writes to different tables that run at the same time, so that small ones share the cluster.
 CONCURRENT_WRITES = 8
 
+# A small table is read by few tasks, so that it is not written as many tiny files.
+_MIN_TASK_BYTES = 1 << 20
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -43,11 +47,16 @@ def fan_out(rows: DataFrame, by: str) -> Iterator[dict[int, DataFrame]]:
     """
     spark = rows.sparkSession
     schema = StructType([field for field in rows.schema if field.name != by])
+
+    def read(part: Location) -> DataFrame:
+        tasks = math.ceil(part.size() / _MIN_TASK_BYTES)
+        return spark.read.schema(schema).parquet(part.path).coalesce(tasks)
+
     with Scratch(shared_folder(spark)) as scratch:
         staged = scratch / "rows"
         rows.write.partitionBy(by).parquet(staged.path)
         yield {
-            int(name.removeprefix(f"{by}=")): spark.read.schema(schema).parquet((staged / name).path)
+            int(name.removeprefix(f"{by}=")): read(staged / name)
             for name in staged.names()
             if name.startswith(f"{by}=")
         }

@@ -23,6 +23,9 @@ from changeloom.sinks.tables import Batch, Layer, StoredTable
 # Layers are rewritten together once this many of them are of comparable size.
 FOLD_LAYERS = 4
 
+# Recent changes count as few up to this share of the oldest layer's size.
+_FEW = 0.05
+
 
 def with_log_columns(schema: StructType, seq_type: DataType | None = None) -> StructType:
     """A table's schema as it is stored: with the position and kind of each key's last change."""
@@ -37,7 +40,8 @@ class KeyedTable(StoredTable):
     So a late or repeated change never overrides a newer one or revives a deleted row. A merge
     writes only its own changes, and now and then folds in the recent layers of similar size. Its
     cost therefore follows the batch rather than the table, and the number of layers stays
-    logarithmic. A read resolves the layers in one shuffle, or in none after ``compact``.
+    logarithmic. A read resolves the layers in one shuffle. If the recent changes are few, the
+    bulk of the table meets only their keys, and after ``compact`` a read is a plain scan.
     """
 
     def create(self, schema: StructType, keys: Sequence[str] = (), **properties) -> Self:
@@ -85,7 +89,14 @@ class KeyedTable(StoredTable):
 
     def state(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The last change of every key ever written, with ``_seq`` and ``_op``."""
-        return self._resolve(self.scan(partitions=partitions))
+        oldest, recent = self.layers[:1], self.layers[1:]
+        if not self._overlaps or sum(layer.size for layer in recent) > _FEW * oldest[0].size:
+            return self._resolve(self.scan(partitions=partitions))
+        base, changes = self.scan(oldest, partitions), self.scan(recent, partitions)
+        changed = changes.select(*columns(self.keys)).distinct()
+        contested = base.join(changed, self.keys, "left_semi")
+        untouched = base.join(changed, self.keys, "left_anti")
+        return self._reduce(changes.unionByName(contested)).unionByName(untouched)
 
     def state_of(self, keys: DataFrame) -> DataFrame:
         """``state`` for just the keys in a DataFrame; the other rows are dropped unresolved."""
@@ -116,9 +127,13 @@ class KeyedTable(StoredTable):
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return compact_changes(rows, self.keys)
 
+    @property
+    def _overlaps(self) -> bool:
+        """Whether a key may occur in more than one layer."""
+        return len(self.layers) > 1 and self.properties.get("overlapping", False)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        overlapping = len(self.layers) > 1 and self.properties.get("overlapping")
-        return self._reduce(rows) if overlapping else rows
+        return self._reduce(rows) if self._overlaps else rows
 
 
 def _layers_to_fold(layers: Sequence[Layer]) -> int:

@@ -70,7 +70,7 @@ def advance(applied: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """The set as maximal runs, with ``missing_after``: the gap to the server's next run, or null."""
+    """The set as maximal runs, each with ``missing_after``: the gap to the server's next run."""
     first, last, reach = F.col("first_txn"), F.col("last_txn"), F.col("_reach")
     line = OrderedGroups(ranges.where(first <= last), [SERVER], ["first_txn", "last_txn"])
     swept = line.scan(_reach=max_before(last), _next_first=next_value(first))

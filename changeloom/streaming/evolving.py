@@ -13,6 +13,7 @@ from changeloom.operators.decode import KEY, TEXTS, typed_columns
 from changeloom.plans.catalog import Catalog, TableDef, TableName
 from changeloom.plans.schema_history import (
     SCHEMA_EVENT_COLUMNS,
+    SchemaEvent,
     TableHistory,
     evolve,
     read_schema_events,
@@ -39,8 +40,8 @@ class EvolvingTables:
 
     Every row is read with the columns in force at its own log position and then carried through
     the schema changes after it. So the outcome is that of writing all earlier rows before each
-    change, in one pass per batch, and rows may even arrive late. A schema event must not arrive
-    in a later batch than rows that follow it in the log.
+    change, in one pass per batch, and rows may even arrive late. A schema event may not: one that
+    comes in a later batch than rows that follow it in the log fails the stream.
 
     Two helper columns keep an ALTER from losing anything: ``_key`` is the row's key as first
     written, and ``_as_written`` has the text of values that a change of type has altered.
@@ -55,11 +56,7 @@ class EvolvingTables:
 
     def write(self, log: DataFrame, batch: Batch | None = None) -> None:
         """Apply one batch of a ``mixed_log``. Applying it again changes nothing."""
-        is_schema_event = F.col("kind").isNotNull()
-        schema_events = log.where(is_schema_event).select(*SCHEMA_EVENT_COLUMNS)
-        if not schema_events.isEmpty():
-            self._schema_log.create(schema_events.schema).append(schema_events, batch)
-        events = self._schema_events()
+        events = self._record_schema_events(log)
         tables = evolve(self._catalog, events)
         names = sorted({*self._catalog, *(event.name for event in events)})
         concurrently(log.sparkSession, lambda name: self._reshape(name, tables.get(name)), names)
@@ -68,7 +65,7 @@ class EvolvingTables:
             self._warehouse.write(name, _stored_rows(changes, tables[name]), batch)
 
         layouts = [layout for name, history in tables.items() for layout in history.layouts(name)]
-        dispatch(data_events(log.where(~is_schema_event)), layouts, deliver, canonical=True)
+        dispatch(data_events(log), layouts, deliver, canonical=True)
 
     def definitions(self) -> Catalog:
         """The tables that exist after the schema events seen so far."""
@@ -87,9 +84,23 @@ class EvolvingTables:
         ]
         return combine_fields(self._warehouse.spark, listed)
 
-    def _schema_events(self):
+    def _schema_events(self) -> list[SchemaEvent]:
         return read_schema_events(self._schema_log.read()) if self._schema_log.exists() else []
 
+    def _record_schema_events(self, log: DataFrame) -> list[SchemaEvent]:
+        """Store the batch's new schema events and how far the log has come; returns all so far."""
+        delivered = log.where(F.col("kind").isNotNull()).select(*SCHEMA_EVENT_COLUMNS)
+        known = {event.seq: event for event in self._schema_events()}
+        new = [event for event in read_schema_events(delivered) if event.seq not in known]
+        stored = self._schema_log.create(delivered.schema)
+        reached = stored.properties.get("reached_seq")
+        if new and reached is not None and new[0].seq < reached:
+            raise ValueError(f"the schema event at {new[0].seq} arrived after the log at {reached}")
+        reached = log.agg(F.greatest(F.max("seq"), F.lit(reached))).first()[0]
+        added = [stored.stage(delivered)] if new else []
+        stored.commit([*stored.layers, *added], reached_seq=reached)
+        return sorted([*known.values(), *new], key=lambda event: event.seq)
+
     def _reshape(self, name: TableName, history: TableHistory | None) -> None:
         """Bring a stored table to its latest definition, in one commit that records which it is."""
         table = self._warehouse.table(name)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -52,15 +52,23 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
-    """``materialize``, with aggregates over what was written, such as a loop's end condition."""
-    stored = materialize(rows)
-    return stored, stored.agg(*[value.alias(name) for name, value in measures.items()]).first()
+class Passes:
+    """Cuts the lineage of a loop: stores each pass's rows, and then discards those before."""
+
+    def __init__(self) -> None:
+        self._scratch: Scratch | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._scratch = self._scratch, Scratch(shared_folder(rows.sparkSession))
+        stored = materialize(rows, (self._scratch / "rows").path)
+        if previous is not None:
+            previous.discard()
+        return stored
 
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, so that a stream leaves nothing behind."""
+    """``materialize`` for the length of a ``with`` block, after which nothing is left."""
     with Scratch(shared_folder(rows.sparkSession)) as scratch:
         yield materialize(rows, (scratch / "rows").path)
 

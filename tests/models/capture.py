@@ -96,8 +96,8 @@ def replicate_orders(data_dir):
 def sync_shards_with_defaults(data_dir):
     tables = catalog(data_dir)
     return [
-        (db, table, *ids, "new" if status is None else status, amount or Decimal(0), note, at, coupon)
-        for db, table, *ids, status, amount, note, at, coupon in merge_shards_keep_source(data_dir)
+        (db, table, key, customer, "new" if status is None else status, amount or Decimal(0), *rest)
+        for db, table, key, customer, status, amount, *rest in merge_shards_keep_source(data_dir)
         if (db, table) in tables
     ]
 
@@ -160,7 +160,8 @@ def _last_changes(data_dir) -> dict:
 
 
 def write_metrics(data_dir):
-    delivered = (read_message(row.seq, row.envelope) for row in stored(data_dir, "change_envelopes"))
+    log = stored(data_dir, "change_envelopes")
+    delivered = (read_message(row.seq, row.envelope) for row in log)
     received = Counter(event.name for event in delivered if not event.fault)
     written = Counter((name, op) for (name, _), (op, _) in _last_changes(data_dir).items())
     return [
@@ -258,9 +259,10 @@ def follow_shop_tables(data_dir, tables):
 
 
 def follow_evolving_database(data_dir, database):
-    tables = {table: columns for (db, table), columns in catalog(data_dir).items() if db == database}
+    tables = {table: fields for (db, table), fields in catalog(data_dir).items() if db == database}
     rows = defaultdict(dict)
-    steps = [(e.seq, 0, e) for e in in_log_order(data_dir, "schema_events") if e.db_name == database]
+    schema_events = in_log_order(data_dir, "schema_events")
+    steps = [(event.seq, 0, event) for event in schema_events if event.db_name == database]
     steps += [(event.seq, 1, event) for event in events(data_dir, database)]
     for _, is_data, step in sorted(steps, key=lambda step: step[:2]):
         name = step.table if is_data else step.table_name
@@ -284,9 +286,11 @@ def follow_evolving_database(data_dir, database):
 
 def migrate_table_types(data_dir):
     def day_ms(text):
-        return (datetime.combine(date.min, time.fromisoformat(text)) - datetime.min) // timedelta(
-            milliseconds=1
-        )
+        since_midnight = datetime.combine(date.min, time.fromisoformat(text)) - datetime.min
+        return since_midnight // timedelta(milliseconds=1)
+
+    def in_utc(text):
+        return datetime.fromisoformat(text) - timedelta(hours=8)
 
     ledger = [
         (column("entry_id", "BIGINT UNSIGNED", key_seq=1), Decimal),
@@ -300,7 +304,7 @@ def migrate_table_types(data_dir):
         (column("booked_on", "DATE"), date.fromisoformat),
         (column("booked_time", "TIME"), day_ms),
         (column("booked_at", "DATETIME"), datetime.fromisoformat),
-        (column("synced_at", "TIMESTAMP"), lambda t: datetime.fromisoformat(t) - timedelta(hours=8)),
+        (column("synced_at", "TIMESTAMP"), in_utc),
         (column("fiscal_year", "YEAR"), int),
         (column("side", "ENUM"), str),
     ]

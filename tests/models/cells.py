@@ -52,7 +52,8 @@ class WideTable:
         self.cells = defaultdict(dict)
         for row in stored(data_dir, "stored_cells"):
             if row.wide_table == name:
-                self.cells[row.row_key, row.col_family, row.qualifier][row.version_ms] = row.cell_value
+                versions = self.cells[row.row_key, row.col_family, row.qualifier]
+                versions[row.version_ms] = row.cell_value
 
     def versions(self) -> list[tuple]:
         return [

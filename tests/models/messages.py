@@ -67,11 +67,13 @@ def read_message(seq: int, text: str | None) -> SimpleNamespace:
 
 @cache
 def events(data_dir: str, databases: str = ".*", tables: str = ".*") -> list[SimpleNamespace]:
-    read = (read_message(row.seq, row.envelope) for row in in_log_order(data_dir, "change_envelopes"))
+    log = in_log_order(data_dir, "change_envelopes")
     return [
         event
-        for event in read
-        if not event.fault and re.fullmatch(databases, event.db) and re.fullmatch(tables, event.table)
+        for event in (read_message(row.seq, row.envelope) for row in log)
+        if not event.fault
+        and re.fullmatch(databases, event.db)
+        and re.fullmatch(tables, event.table)
     ]
 
 

@@ -64,7 +64,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 @cache
 def stored(data_dir: str, name: str) -> list[SimpleNamespace]:
     """The rows of an input table, read without Spark."""
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
 
 
 def in_log_order(data_dir: str, name: str) -> list[SimpleNamespace]:

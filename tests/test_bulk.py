@@ -72,7 +72,8 @@ def test_an_incremental_replace_rewrites_only_touched_partitions(spark, tmp_path
     stored = frame(spark, TABLE, [(key, "stored") for key in range(6)])
     target = KeyedTable(spark, f"{tmp_path}/t").seed(stored, ["id"], partition_by="id % 3")
     untouched, version = target.read(["0", "2"]).inputFiles(), target.version_number
-    load(target, [(1, 1, "a"), (2, 1, "b"), (3, 7, "c")], method=bulk.INC_REPLACE, policy=bulk.STOP_ON_DUP)
+    lines = [(1, 1, "a"), (2, 1, "b"), (3, 7, "c")]
+    load(target, lines, method=bulk.INC_REPLACE, policy=bulk.STOP_ON_DUP)
     assert sorted(target.read(["0", "2"]).inputFiles()) == sorted(untouched)
     assert_rows(target.read(["1"]), [(1, "b"), (4, "stored"), (7, "c")])
     assert target.version_number == version + 1

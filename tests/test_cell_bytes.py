@@ -71,9 +71,8 @@ def test_dates_and_intervals(spark):
     expected = (struct.pack(">i", -1), struct.pack(">q", -1500), struct.pack(">i", 14))
     assert_rows(rows.select(*encoded.values()), [expected])
     day, time, months = (from_bytes(data, field.dataType) for field, data in encoded.items())
-    assert_rows(
-        rows.select(day, time, months.cast("int")), [(date(1969, 12, 31), timedelta(seconds=-1.5), 14)]
-    )
+    decoded = rows.select(day, time, months.cast("int"))
+    assert_rows(decoded, [(date(1969, 12, 31), timedelta(seconds=-1.5), 14)])
 
 
 @pytest.mark.parametrize(
@@ -85,7 +84,7 @@ def test_dates_and_intervals(spark):
         ("double", [b"", b"\x01" * 4]),
         ("timestamp_ntz", [b"\x7f" * 8, b"\x80" * 8]),
         ("decimal(12,2)", [b"", b"\0\0\0\2", b"\0\0\0\3\1", b"\0\0\0\2" + b"\x7f" * 6]),
-        ("decimal(38,0)", [b"\0" * 4 + b"\x7f" * 16, b"\0" * 4 + b"\x80" * 16, b"\0" * 4 + b"\1" * 40]),
+        ("decimal(38,0)", [bytes(4) + body for body in (b"\x7f" * 16, b"\x80" * 16, b"\1" * 40)]),
     ],
 )
 def test_bytes_that_encode_nothing_give_null(spark, type_name, broken):

@@ -43,8 +43,10 @@ def test_families_put_only_their_non_null_fields(spark):
 
 
 def test_a_family_delete_marks_the_families_it_mentions(spark):
-    deletes = frame(spark, NESTED, [(1, DELETE, "1", None, ("", None)), (2, DELETE, "2", None, None)])
-    markers = cells.families_to_cells(deletes).select("_seq", "qualifier", "version_ms", "cell_value")
+    rows = [(1, DELETE, "1", None, ("", None)), (2, DELETE, "2", None, None)]
+    deletes = frame(spark, NESTED, rows)
+    shown = ["_seq", "qualifier", "version_ms", "cell_value"]
+    markers = cells.families_to_cells(deletes).select(*shown)
     assert_rows(markers, [(1, "b", None, None), (1, "c", None, None)])
     assert cells.families_to_cells(deletes, delete_whole_row=True).count() == 6
 
@@ -64,7 +66,12 @@ def test_an_excluded_column_is_never_put_but_is_deleted(spark):
 
 @pytest.mark.parametrize(
     ("times", "versions"),
-    [((5, 6), (5000, 5000)), ((None, 6), (6000, 7)), ((2**62, 6), (6000, 7)), ((None, None), (7, 7))],
+    [
+        ((5, 6), (5000, 5000)),
+        ((None, 6), (6000, 7)),
+        ((2**62, 6), (6000, 7)),
+        ((None, None), (7, 7)),
+    ],
 )
 def test_versions_fall_back_from_row_to_column_to_clock(spark, times, versions):
     options = {"version_column": "t", "version_map": {"a": "u"}, "versions_in_millis": False}
@@ -73,8 +80,10 @@ def test_versions_fall_back_from_row_to_column_to_clock(spark, times, versions):
 
 
 def test_a_timestamp_version_is_never_scaled(spark):
-    row, options = (datetime(1970, 1, 1, 0, 0, 2), 1), {"version_column": "t", "versions_in_millis": False}
-    assert_rows(flat_cells(spark, "t timestamp_ntz, a int", row, **options), [("a", 2000, number(1))])
+    row = (datetime(1970, 1, 1, 0, 0, 2), 1)
+    options = {"version_column": "t", "versions_in_millis": False}
+    puts = flat_cells(spark, "t timestamp_ntz, a int", row, **options)
+    assert_rows(puts, [("a", 2000, number(1))])
 
 
 def test_dynamic_rows_name_their_column(spark):
@@ -154,7 +163,8 @@ def test_a_streamed_table_ignores_arrival_order_and_restarts(spark, tmp_path, sc
 
 
 def test_reading_rows_never_falls_back_to_an_older_version(spark):
-    stored = [(b"k", "f", "n", 1, number(5)), (b"k", "f", "n", 2, b"\1"), (b"k", "g", "n", 1, number(6))]
+    versions = [("f", 1, number(5)), ("f", 2, b"\1"), ("g", 1, number(6))]
+    stored = [(b"k", family, "n", version, value) for family, version, value in versions]
     families = dict.fromkeys("fg", StructType.fromDDL("n int"))
     rows = cell_state.cells_to_rows(frame(spark, CELLS, stored), families)
     assert rows.columns == ["row_key", "f_n", "g_n"]

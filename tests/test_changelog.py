@@ -22,7 +22,8 @@ TABLE = "id int, name string, score int"
 @pytest.fixture
 def raw(spark):
     kinds = ["INSERT", "UPDATE_BEFORE", "UPDATE_AFTER", "DELETE", "insert"]
-    return frame(spark, RAW, [*[(n, k, 1, "a") for n, k in enumerate(kinds)], (9, "INSERT", None, "b")])
+    rows = [(seq, kind, 1, "a") for seq, kind in enumerate(kinds)]
+    return frame(spark, RAW, [*rows, (9, "INSERT", None, "b")])
 
 
 def test_before_images_unknown_kinds_and_null_keys_are_dropped(raw):
@@ -100,7 +101,8 @@ def test_projection_takes_the_targets_order_types_and_defaults(spark):
 
 def test_a_column_subset_overwrites_with_null_and_leaves_the_rest(spark):
     table = frame(spark, TABLE, [(1, "a", 5), (2, None, 6)])
-    changes = frame(spark, CHANGES, [(1, UPSERT, 1, "x", None), (2, UPSERT, 3, "x", 7)]).drop("name")
+    rows = [(1, UPSERT, 1, "x", None), (2, UPSERT, 3, "x", 7)]
+    changes = frame(spark, CHANGES, rows).drop("name")
     state = apply.upsert(table, changes, ["id"], defaults={"name": "unnamed"})
     assert_rows(state, [(1, "a", None), (2, None, 6), (3, "unnamed", 7)])
 
@@ -132,10 +134,8 @@ def test_a_mapper_may_skip_rows_but_not_invent_ops(spark):
 @pytest.mark.parametrize("sparse", [False, True])
 def test_any_batching_equals_a_replay_row_by_row(spark, sparse):
     rng = random.Random(7)
-    log = [
-        (seq, rng.choice([UPSERT] * 3 + [DELETE]), rng.randrange(20), rng.choice([None, "", "x"]), seq)
-        for seq in range(-30, 60)
-    ]
+    ops, names = [UPSERT] * 3 + [DELETE], [None, "", "x"]
+    log = [(n, rng.choice(ops), rng.randrange(20), rng.choice(names), n) for n in range(-30, 60)]
     expected = {key: (key, "stored", 0) for key in range(10, 25)}
     state = frame(spark, TABLE, list(expected.values()))
     for _, op, key, name, score in log:

@@ -23,7 +23,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 
 def test_a_job_run_again_in_its_folder_repeats_nothing(spark, tmp_path):
-    command = ["run", "bulk_load_then_catch_up", f"--data={smallest_tables()}", f"--work={tmp_path}"]
+    folders = [f"--data={smallest_tables()}", f"--work={tmp_path}"]
+    command = ["run", "bulk_load_then_catch_up", *folders]
     versions = []
     for output in ("first", "second"):
         main([*command, f"--output={tmp_path}/{output}"], spark)

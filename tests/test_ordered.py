@@ -23,13 +23,15 @@ pytestmark = pytest.mark.usefixtures("tiny_slices")
 def uneven_rows():
     rng = random.Random(3)
     keys = ["hot"] * 600 + ["warm"] * 150 + [f"cold {no // 3}" for no in range(150)]
-    rows = [(key, no, rng.randrange(999) if rng.random() < 0.02 else None) for no, key in enumerate(keys)]
+    values = [rng.randrange(999) if rng.random() < 0.02 else None for _ in keys]
+    rows = zip(keys, range(len(keys)), values, strict=True)
     return [("hot", None, 5), *rows]
 
 
 def test_running_values_are_exact_across_slices(spark, uneven_rows):
     value = F.col("value")
-    groups = OrderedGroups(frame(spark, SCHEMA, uneven_rows + uneven_rows[::7]), ["key"], ["position"])
+    with_copies = frame(spark, SCHEMA, uneven_rows + uneven_rows[::7])
+    groups = OrderedGroups(with_copies, ["key"], ["position"])
     scanned = groups.scan(
         last=ordered.last_before(value),
         highest=ordered.max_before(value),
@@ -40,7 +42,8 @@ def test_running_values_are_exact_across_slices(spark, uneven_rows):
     for _, members in groupby(uneven_rows, key=lambda row: row[0]):
         rows, seen = list(members), []
         for row, following in zip(rows, [*[row[1] for row in rows[1:]], None], strict=True):
-            expected.append((*row, *(seen[-1:] or [None]), max(seen, default=None), len(seen), following))
+            last = seen[-1] if seen else None
+            expected.append((*row, last, max(seen, default=None), len(seen), following))
             seen += [row[2]] * (row[2] is not None)
     assert_rows(scanned.drop(SLICE), expected)
 

@@ -20,7 +20,13 @@ def plan_of(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["compact_changes", "partial_update_rows", "table_as_of", "merge_shards_keep_source", "cells_to_rows"],
+    [
+        "compact_changes",
+        "partial_update_rows",
+        "table_as_of",
+        "merge_shards_keep_source",
+        "cells_to_rows",
+    ],
 )
 def test_reductions_shuffle_once_and_aggregate_first(plan_of, name):
     above, *below = plan_of(name).split("Exchange hashpartitioning")

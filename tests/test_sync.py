@@ -9,6 +9,7 @@ import pytest
 from changeloom.plans.catalog import TableName, read_catalog
 from changeloom.plans.layouts import IncompatibleTableError
 from changeloom.plans.routing import Routing
+from changeloom.plans.schema_history import SCHEMA_EVENTS_SCHEMA
 from changeloom.sinks.tables import Batch, Journal, StoredTable
 from changeloom.sinks.warehouse import Warehouse
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
@@ -28,11 +29,6 @@ TABLES = {
     ],
     "shop.notes": [declared("text", "TEXT", is_nullable=False, column_comment=" ")],
 }
-SCHEMA_EVENTS = (
-    "seq bigint, db_name string, table_name string, kind string, new_columns array<struct<"
-    "column_name: string, type_name: string, column_size: int, decimal_digits: int, "
-    "key_seq: int, old_name: string>>"
-)
 
 
 @pytest.fixture
@@ -88,7 +84,8 @@ def test_bad_settings_are_refused_before_anything_runs():
 
 def test_tables_are_created_with_their_definition_and_only_once(spark, warehouse):
     DatabaseSync(catalog_frame(spark, TABLES), warehouse).create_tables()
-    DatabaseSync(catalog_frame(spark, {"shop.items": TABLES["shop.notes"]}), warehouse).create_tables()
+    redefined = catalog_frame(spark, {"shop.items": TABLES["shop.notes"]})
+    DatabaseSync(redefined, warehouse).create_tables()
     items, text = warehouse.table(ITEMS), warehouse.table(NOTES).schema["text"]
     assert items.keys == ["id"] and items.properties["comment"] == "For sale"
     assert not items.schema["id"].nullable and items.schema["tier"].nullable
@@ -113,13 +110,15 @@ def test_table_names_cannot_leave_the_warehouse(tmp_path, warehouse):
 def test_a_restart_with_more_tables_catches_those_up(spark, tmp_path, warehouse, inbox, options):
     def follow(tables: str) -> None:
         catalog, routing = catalog_frame(spark, TABLES), Routing(including=tables)
-        DatabaseSync(catalog, warehouse, routing, quarantine=quarantine).follow(inbox.source, options)
+        sync = DatabaseSync(catalog, warehouse, routing, quarantine=quarantine)
+        sync.follow(inbox.source, options)
 
     quarantine = Journal(spark, f"{tmp_path}/quarantine")
     inbox.deliver([note(1), item(2, "r", 1, "gold"), item(9, "d", 2), (3, "{"), note(4, "u")])
     follow("notes")
     assert not warehouse.table(ITEMS).exists()
-    inbox.deliver([note(1), note(5), (3, "{"), item(6, "c", 2), item(7, "c", 3), item(8, "c", None)])
+    new_items = [item(6, "c", 2), item(7, "c", 3), item(8, "c", None)]
+    inbox.deliver([note(1), note(5), (3, "{"), *new_items])
     follow("notes|items")
     assert_rows(warehouse.table(NOTES).read(), [("same",)] * 2)
     assert_rows(warehouse.table(ITEMS).read(), [(1, "gold"), (3, None)])
@@ -132,7 +131,8 @@ def test_a_restart_with_more_tables_catches_those_up(spark, tmp_path, warehouse,
 
 def test_defaults_fill_nulls_on_request(spark, warehouse, inbox):
     inbox.deliver([item(1, "c", 1), item(2, "c", 2, "")])
-    DatabaseSync(catalog_frame(spark, TABLES), warehouse, apply_defaults=True).run_once(inbox.source)
+    sync = DatabaseSync(catalog_frame(spark, TABLES), warehouse, apply_defaults=True)
+    sync.run_once(inbox.source)
     assert_rows(warehouse.table(ITEMS).read(), [(1, "basic"), (2, "")])
 
 
@@ -185,8 +185,10 @@ class Evolving:
 
     def write(self, messages=(), schema_events=()) -> EvolvingTables:
         spark, self._batches = self._spark, self._batches + 1
-        events = [(seq, "shop", table, kind, columns) for seq, table, kind, columns in schema_events]
-        log = mixed_log(frame(spark, ENVELOPE_LOG_SCHEMA, messages), frame(spark, SCHEMA_EVENTS, events))
+        events = [(seq, "shop", *rest) for seq, *rest in schema_events]
+        log = mixed_log(
+            frame(spark, ENVELOPE_LOG_SCHEMA, messages), frame(spark, SCHEMA_EVENTS_SCHEMA, events)
+        )
         for _ in range(2):
             tables = EvolvingTables(
                 read_catalog(catalog_frame(spark, TABLES)),
@@ -203,8 +205,9 @@ def entry(name, type_name, old_name=None, key_seq=None, size=None, digits=None)
 
 def test_tables_are_created_emptied_dropped_and_created_again(spark, tmp_path, warehouse):
     evolving, carts = Evolving(spark, tmp_path), TableName("shop", "carts")
+    new_carts = [(seq, message("c", "shop.carts", after={"n": seq})) for seq in (3, 4)]
     tables = evolving.write(
-        [item(1, "c", 1), note(2), *[(n, message("c", "shop.carts", after={"n": n})) for n in (3, 4)]],
+        [item(1, "c", 1), note(2), *new_carts],
         [(4, "carts", "CREATE", [entry("n", "INT")]), (5, "items", "CREATE", [entry("n", "INT")])],
     )
     assert_rows(tables.read(carts), [(4,)])
@@ -214,8 +217,18 @@ def test_tables_are_created_emptied_dropped_and_created_again(spark, tmp_path, w
     )
     assert tables.read(ITEMS).columns == ["id", "tier"] and tables.read(ITEMS).isEmpty()
     assert not warehouse.table(NOTES).exists()
-    tables = evolving.write([note(11)], [(10, "notes", "CREATE", [entry("text", "TEXT", key_seq=1)])])
-    assert_rows(tables.fields().drop("db_name"), [("carts", "4", "n", "4"), ("notes", "same", "text", "same")])
+    with_a_key = [entry("text", "TEXT", key_seq=1)]
+    fields = evolving.write([note(11)], [(10, "notes", "CREATE", with_a_key)]).fields()
+    expected = [("carts", "4", "n", "4"), ("notes", "same", "text", "same")]
+    assert_rows(fields.drop("db_name"), expected)
+
+
+def test_a_schema_event_that_arrives_too_late_is_refused(spark, tmp_path):
+    evolving = Evolving(spark, tmp_path)
+    tables = evolving.write([item(5, "c", 1)])
+    with pytest.raises(ValueError, match="schema event at 4 arrived after"):
+        evolving.write([], [(4, "items", "TRUNCATE", None)])
+    assert_rows(tables.read(ITEMS), [(1, None)])
 
 
 def test_an_alter_is_applied_once_and_loses_nothing(spark, tmp_path):

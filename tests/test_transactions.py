@@ -26,7 +26,8 @@ def test_ranges_merge_when_they_touch_and_reversed_ones_hold_nothing(spark):
 
 def test_only_well_formed_ids_inside_a_range_are_covered(spark):
     covered = ["a:1", "a:009", "a:5"]
-    pending = ["a:10", "a:25", "A:5", "b:5", None, "", ":5", "a:5\n", "a:b:5", "a:" + "0" * 18 + "5"]
+    malformed = [None, "", ":5", "a:5\n", "a:b:5", "a:" + "0" * 18 + "5"]
+    pending = ["a:10", "a:25", "A:5", "b:5", *malformed]
     events = frame(spark, "_seq bigint, gtid string", 2 * list(enumerate(pending + covered)))
     remaining = gtids.not_covered(events, gtids.gtid_set(spark, "a:1-9:2-3:30-20,:1-9"))
     assert_rows(remaining.select("_seq"), [(seq,) for seq in range(len(pending))])
@@ -53,6 +54,7 @@ def test_chains_of_any_length_end_live_deleted_or_overwritten(spark):
     back_and_forth = [move(1 + no % 2, 2 - no % 2) for no in range(21)]
     others = [move(2, 2), move(5, 6), message("d", before={"id": 6}), move(7, 8), move(9, 8)]
     events = data_events(envelope_log(spark, *back_and_forth, *others))
-    lineage = key_lineage(events, ColumnDef("id", BIGINT)).select("_seq", "final_id", "hops", "fate")
+    lineage = key_lineage(events, ColumnDef("id", BIGINT))
     expected = [(seq, 2, 22 - seq, "live") for seq in range(1, 22)]
-    assert_rows(lineage, [*expected, (23, 6, 1, "deleted"), (25, 8, 1, "overwritten"), (26, 8, 1, "live")])
+    expected += [(23, 6, 1, "deleted"), (25, 8, 1, "overwritten"), (26, 8, 1, "live")]
+    assert_rows(lineage.select("_seq", "final_id", "hops", "fate"), expected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -70,6 +70,11 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
         raise ValueError(f"unknown {role} column: {', '.join(missing)}")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def with_columns_once(rows: DataFrame, **values: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from changeloom.functions.columns import let
+
 _NUMBER = r"\A-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
 
 # Before version 19, Java prints some doubles in exponent form with 16 or more digits although
@@ -14,11 +14,6 @@ _NUMBER = r"\A-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?\z"
 _LONG_MANTISSA = r"[0-9]{15}E"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def wide_decimal_text(number: Column, precision: int, scale: int) -> Column:
     """A written number as plain text with ``scale`` decimals, rounded half up.
 
@@ -34,7 +29,7 @@ def wide_decimal_text(number: Column, precision: int, scale: int) -> Column:
         kept = F.least(F.greatest(of.kept, F.lit(0)), F.lit(precision + 1)).cast("int")
         cut = F.concat(F.lit("0"), F.rpad(of.digits, kept, "0"))
         goes_up = (of.kept >= 0) & (F.substring(of.digits, kept + 1, 1) >= "5")
-        return F.ltrim(F.when(goes_up, _let(cut, _plus_one)).otherwise(cut), F.lit("0"))
+        return F.ltrim(F.when(goes_up, let(cut, _plus_one)).otherwise(cut), F.lit("0"))
 
     def with_point(value: Column) -> Column:
         padded = F.lpad(value, F.greatest(F.length(value), F.lit(scale + 1)), "0")
@@ -42,7 +37,7 @@ def wide_decimal_text(number: Column, precision: int, scale: int) -> Column:
         sign = F.when(number.startswith("-") & (value != ""), "-").otherwise("")
         return F.when(F.length(value) <= precision, F.concat(sign, text))
 
-    return F.when(number.rlike(_NUMBER), _let(_let(parts, unscaled), with_point))
+    return F.when(number.rlike(_NUMBER), let(let(parts, unscaled), with_point))
 
 
 def _plus_one(digits: Column) -> Column:

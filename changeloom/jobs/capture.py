@@ -160,7 +160,8 @@ def replay_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_after_gtid_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes whose transactions the target has not applied yet."""
     events = _events(spark, data_dir).where(from_log()).select(*_HEADER, "gtid")
-    return _with_seq(gtids.not_covered(events, inputs.table(spark, data_dir, "applied_gtids")))
+    applied = gtids.AppliedTransactions(inputs.table(spark, data_dir, "applied_gtids"))
+    return _with_seq(drop_redelivered(applied.exclude(events)))
 
 
 def advance_gtid_set(spark: SparkSession, data_dir: str) -> DataFrame:

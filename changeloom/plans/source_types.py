@@ -59,10 +59,9 @@ class Text(SourceType):
 
 @dataclass(frozen=True)
 class Unsupported(SourceType):
-    """A type without a counterpart, such as a spatial one. No value fits it."""
+    """A type without a counterpart, such as a spatial one. Only values sent as text survive."""
 
     type_name: str
-    json_kinds = ()
 
 
 @dataclass(frozen=True)

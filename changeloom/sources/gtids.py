@@ -2,24 +2,25 @@
 
 A set is a DataFrame of ``server_uuid``, ``first_txn`` and ``last_txn``. Its ranges may overlap or
 repeat, and a reversed one holds nothing. There are few servers and any number of ranges, so
-neither operation joins on the server: both sweep along the transaction numbers, remembering the
-furthest that any earlier range reaches.
+nothing here joins or groups on the server alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.columns import columns, matches_whole
-from changeloom.operators.changelog import SEQ
+from changeloom.functions.columns import with_columns_once
 from changeloom.operators.ordered import OrderedGroups, max_before, next_value
-from changeloom.workspace import materialize, metadata_frame
+from changeloom.workspace import collect_metadata, materialize, metadata_frame
 
 SERVER = "server_uuid"
 GTID_SET_SCHEMA = f"{SERVER} string, first_txn bigint, last_txn bigint"
 
-_GTID = "[^:]+:[0-9]{1,18}"
+_GTID = r"\A[^:]+:[0-9]{1,18}\z"
+
+# Ranges are grouped by the bits of their length, in steps of this many.
+_BUCKET_BITS = 6
 
 
 def gtid_set(spark: SparkSession, text: str) -> DataFrame:
@@ -35,38 +36,64 @@ def gtid_set(spark: SparkSession, text: str) -> DataFrame:
 
 def with_transaction(events: DataFrame) -> DataFrame:
     """Replace ``gtid`` by ``server_uuid`` and ``txn_no``; both are null if it is malformed."""
-    gtid = F.when(matches_whole(F.col("gtid"), _GTID), F.col("gtid"))
-    server, number = F.substring_index(gtid, ":", 1), F.substring_index(gtid, ":", -1)
-    return events.withColumns({SERVER: server, "txn_no": number.cast("long")}).drop("gtid")
+    checked = with_columns_once(events, _gtid=F.regexp_extract("gtid", _GTID, 0))
+    gtid = F.nullif("_gtid", F.lit(""))
+    server, number = F.substring_index(gtid, ":", 1), F.substring_index(gtid, ":", -1).cast("long")
+    return checked.withColumns({SERVER: server, "txn_no": number}).drop("gtid", "_gtid")
 
 
-def not_covered(events: DataFrame, applied: DataFrame) -> DataFrame:
-    """The events, a repeated one once, whose transaction is not in the set ``applied``.
+class AppliedTransactions:
+    """A set arranged so that events can be checked against it by equi-joins.
 
-    ``events`` needs ``_seq`` and ``gtid``, and is stored on the way, so select its columns first.
+    The ranges are merged and grouped by length. Each group cuts the number line into buckets
+    longer than its ranges, so a range lies in at most two buckets and a bucket holds a few dozen
+    ranges. An event is then compared only with its own bucket of each group.
     """
-    numbered = materialize(with_transaction(events))
-    points = numbered.withColumns(
-        {"_server": F.coalesce(SERVER, F.lit("")), "_at": F.col("txn_no")}
-    )
-    ranges = applied.select(
-        F.col(SERVER).alias("_server"), F.col("first_txn").alias("_at"), "last_txn"
-    )
-    line = points.unionByName(ranges, allowMissingColumns=True)
-    # A range has no log position, so it sorts before the events of its first transaction.
-    swept = OrderedGroups(line, ["_server"], ["_at", SEQ, "last_txn"]).scan(
-        _reach=max_before(F.col("last_txn"))
-    )
-    covered = (F.col("txn_no") <= F.col("_reach")).eqNullSafe(True)
-    return swept.where(F.col(SEQ).isNotNull() & ~covered).select(*columns(numbered.columns))
+
+    def __init__(self, applied: DataFrame):
+        ranges = merge_ranges(applied.withColumn("first_txn", F.greatest("first_txn", F.lit(0))))
+        length_bits = F.length(F.bin(F.col("last_txn") - F.col("first_txn")))
+        bits = (F.ceil(length_bits / _BUCKET_BITS) * _BUCKET_BITS).cast("int")
+        ends = [F.call_function("shiftright", end, bits) for end in ("first_txn", "last_txn")]
+        bucket = F.explode(F.array_distinct(F.array(*ends))).alias("bucket")
+        self._buckets = materialize(ranges.select("*", bits.alias("bits"), bucket))
+        groups = collect_metadata(self._buckets.select("bits").distinct(), "range lengths")
+        self._bucket_bits = sorted((group["bits"] for group in groups), reverse=True)
+
+    def exclude(self, events: DataFrame) -> DataFrame:
+        """The events whose ``gtid`` is not in the set, as ``with_transaction`` returns them."""
+        pending, number = with_transaction(events), F.col("txn_no")
+        for bits in self._bucket_bits:
+            ranges = self._buckets.where(F.col("bits") == bits).withColumnRenamed(SERVER, "server")
+            covered = (
+                (F.col(SERVER) == F.col("server"))
+                & (F.shiftright(number, bits) == F.col("bucket"))
+                & number.between(F.col("first_txn"), F.col("last_txn"))
+            )
+            pending = pending.join(ranges, covered, "left_anti")
+        return pending
 
 
 def advance(applied: DataFrame, events: DataFrame) -> DataFrame:
     """Add the events' transactions to a set; see ``merge_ranges`` for the result."""
-    seen = with_transaction(events.select("gtid")).where(F.col(SERVER).isNotNull()).distinct()
-    number = F.col("txn_no")
-    points = materialize(seen).select(SERVER, number.alias("first_txn"), number.alias("last_txn"))
-    return merge_ranges(applied.select(*points.columns).union(points))
+    return merge_ranges(applied.unionByName(materialize(_short_runs(events))))
+
+
+def _short_runs(events: DataFrame) -> DataFrame:
+    """The events' transactions as ranges, found in one bitmap per 64 consecutive numbers."""
+    numbered = with_transaction(events.select("gtid")).where(F.col(SERVER).isNotNull())
+    bitmaps = numbered.groupBy(SERVER, F.expr("txn_no - txn_no % 64").alias("base")).agg(
+        F.expr("bit_or(shiftleft(1L, int(txn_no % 64)))").alias("seen")
+    )
+
+    def lacking_neighbour(neighbours: Column) -> Column:
+        edges = F.col("seen").bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(edges, bit) == 1)
+
+    firsts = lacking_neighbour(F.shiftleft("seen", 1))
+    lasts = lacking_neighbour(F.shiftrightunsigned("seen", 1))
+    runs = bitmaps.select("*", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+    return runs.selectExpr(SERVER, "base + first AS first_txn", "base + last AS last_txn")
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
@@ -76,7 +103,7 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
     swept = line.scan(_reach=max_before(last), _next_first=next_value(first))
     end, next_first = F.greatest(reach, last), F.col("_next_first")
 
-    def is_apart(lower, upper):
+    def is_apart(lower: Column, upper: Column) -> Column:
         return lower.isNull() | upper.isNull() | F.when(upper > lower, upper - 1 > lower)
 
     marked = swept.withColumns(

@@ -94,12 +94,16 @@ def replicate_orders(data_dir):
 
 
 def sync_shards_with_defaults(data_dir):
-    tables = catalog(data_dir)
-    return [
-        (db, table, key, customer, "new" if status is None else status, amount or Decimal(0), *rest)
-        for db, table, key, customer, status, amount, *rest in merge_shards_keep_source(data_dir)
-        if (db, table) in tables
-    ]
+    tables, columns, rows = catalog(data_dir), {}, {}
+    for name in filter(lambda name: re.fullmatch("shop_.* orders_[0-9]+", " ".join(name)), tables):
+        for field in tables[name]:
+            columns.setdefault(field.column_name, field)
+    for event in events(data_dir, "shop_.*", "orders_[0-9]+"):
+        if event.name in tables:
+            apply_event(rows, event, columns.values(), event.name)
+    for key, row in rows.items():
+        filled = [columns[name].default_value if row[name] is None else row[name] for name in row]
+        yield *key[:2], *_typed(filled, ORDER_TYPES)
 
 
 def quarantine_envelopes(data_dir):
@@ -207,7 +211,7 @@ def transaction_conflict_groups(data_dir):
     tables, first_seq, neighbours = catalog(data_dir), {}, defaultdict(set)
     for event in events(data_dir):
         gtid, columns = event.source.get("gtid"), tables.get(event.name, [])
-        if event.op != "r" and gtid is not None and key_columns(columns):
+        if event.op != "r" and isinstance(gtid, str) and key_columns(columns):
             for key, _, _ in changes(event, columns):
                 first_seq.setdefault(gtid, event.seq)
                 neighbours[gtid].add((event.name, key))

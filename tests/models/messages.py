@@ -97,7 +97,8 @@ def decimal_text(value: Decimal | int, size: int, digits: int) -> str | None:
 
 
 def text_form(image: dict, column: SimpleNamespace) -> str | None:
-    value, (base, *modifiers) = image.get(column.column_name), column.type_name.upper().split()
+    value = image.get(column.column_name)
+    base, *modifiers = (column.type_name or "TEXT").upper().split()
     if base in INTEGER_BITS:
         low = 0 if "UNSIGNED" in modifiers else -(2 ** (INTEGER_BITS[base] - 1))
         fits = type(value) is int and low <= value < low + 2 ** INTEGER_BITS[base]

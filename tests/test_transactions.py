@@ -28,9 +28,29 @@ def test_only_well_formed_ids_inside_a_range_are_covered(spark):
     covered = ["a:1", "a:009", "a:5"]
     malformed = [None, "", ":5", "a:5\n", "a:b:5", "a:" + "0" * 18 + "5"]
     pending = ["a:10", "a:25", "A:5", "b:5", *malformed]
-    events = frame(spark, "_seq bigint, gtid string", 2 * list(enumerate(pending + covered)))
-    remaining = gtids.not_covered(events, gtids.gtid_set(spark, "a:1-9:2-3:30-20,:1-9"))
-    assert_rows(remaining.select("_seq"), [(seq,) for seq in range(len(pending))])
+    events = frame(spark, "_seq bigint, gtid string", enumerate(pending + covered))
+    applied = gtids.AppliedTransactions(gtids.gtid_set(spark, "a:1-9:2-3:30-20,:1-9"))
+    assert_rows(applied.exclude(events).select("_seq"), [(seq,) for seq in range(len(pending))])
+
+
+def test_ranges_of_any_length_cover_exactly_their_numbers(spark):
+    rng = random.Random(9)
+    firsts = [rng.randrange(2**bits) for bits in range(4, 59) for _ in range(3)]
+    ranges = [("a", first, first + rng.randrange(first // 9 + 1)) for first in firsts]
+    ranges += [("a", -HIGHEST, 0), ("a", 9 * 10**17, HIGHEST)]
+    numbers = {end + step for _, *ends in ranges for end in ends for step in (-1, 0, 1)}
+    numbers = [number for number in numbers if 0 <= number < 10**18]
+    applied = gtids.AppliedTransactions(frame(spark, gtids.GTID_SET_SCHEMA, ranges))
+    pending = applied.exclude(frame(spark, "gtid string", [(f"a:{n}",) for n in numbers]))
+    expected = [(n,) for n in numbers if not any(first <= n <= last for _, first, last in ranges)]
+    assert_rows(pending.select("txn_no"), expected)
+
+
+def test_seen_transactions_join_up_across_bitmaps(spark):
+    events = frame(spark, "gtid string", [(f"a:{n}",) for n in [0, 2, *range(63, 193), 255]])
+    advanced = gtids.advance(gtids.gtid_set(spark, "a:3-5"), events)
+    expected = [(0, 0, 1), (2, 5, 57), (63, 192, 62), (255, 255, None)]
+    assert_rows(advanced.drop("server_uuid"), expected)
 
 
 @pytest.mark.parametrize("shuffled", [False, True])

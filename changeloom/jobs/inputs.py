@@ -59,6 +59,9 @@ SCHEMAS = {
     ),
 }
 
+# How much of a log a streaming job takes per batch, and so repeats after a failure.
+BATCH_BYTES = 256 << 30
+
 PRODUCT_KEY = ["product_id"]
 PRODUCT_VALUES = ["product_name", "description", "weight", "category", "stock"]
 PRODUCT_COLUMNS = PRODUCT_KEY + PRODUCT_VALUES
@@ -91,13 +94,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def log(spark: SparkSession, data_dir: str, name: str) -> FileLog:
-    return FileLog(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+def log(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> FileLog:
+    path = f"{data_dir}/{name}.parquet"
+    return FileLog(spark, path, SCHEMAS[name], max_bytes=BATCH_BYTES, spread=spread)
 
 
 def capture_log(spark: SparkSession, data_dir: str) -> FileLog:
-    path = f"{data_dir}/change_envelopes.parquet"
-    return FileLog(spark, path, ENVELOPE_LOG_SCHEMA, spread_by="seq")
+    return log(spark, data_dir, "change_envelopes", spread=True)
 
 
 def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

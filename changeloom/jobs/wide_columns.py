@@ -67,7 +67,7 @@ def _changes(spark: SparkSession, data_dir: str, name: str, keys: list[str]) ->
 
 
 def _change_stream(spark: SparkSession, data_dir: str, name: str, keys: list[str]) -> DataFrame:
-    return normalize_changelog(inputs.log(spark, data_dir, name).stream(), keys)
+    return normalize_changelog(inputs.log(spark, data_dir, name, spread=True).stream(), keys)
 
 
 def _meter_cells(changes: DataFrame, options: CellOptions) -> DataFrame:
@@ -80,6 +80,13 @@ def _meter_puts(spark: SparkSession, data_dir: str, options: CellOptions) -> Dat
     return _meter_cells(drop_redelivered(upserts), options)
 
 
+def _newest_meter_cells(spark: SparkSession, data_dir: str, options: CellOptions) -> DataFrame:
+    rows = inputs.log(spark, data_dir, "meter_changes", spread=True).read()
+    mutations = _meter_cells(normalize_changelog(rows, METER_KEY), options)
+    table = cell_state.apply_cells(_stored(spark, data_dir, "meters", "f"), mutations)
+    return _shown(cell_state.newest_cells(table), ROW_KEY, QUALIFIER, VERSION, VALUE)
+
+
 def _follow(stored: DataFrame, mutations: DataFrame, work_dir: str | None) -> DataFrame:
     work = inputs.work_folder(stored.sparkSession, work_dir)
     target = CellTable(stored.sparkSession, f"{work}/cells").seed(stored)
@@ -141,18 +148,12 @@ def envelopes_to_cells(
 
 def cells_excluding_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest meter cells after the changes, with the firmware protected from writes."""
-    changes = _changes(spark, data_dir, "meter_changes", METER_KEY)
-    mutations = _meter_cells(changes, CellOptions(exclude=["firmware"]))
-    table = cell_state.apply_cells(_stored(spark, data_dir, "meters", "f"), mutations)
-    return _shown(cell_state.newest_cells(table), ROW_KEY, QUALIFIER, VERSION, VALUE)
+    return _newest_meter_cells(spark, data_dir, CellOptions(exclude=["firmware"]))
 
 
 def cells_ignoring_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest meter cells when deletes are ignored, so a retired meter keeps its last values."""
-    changes = _changes(spark, data_dir, "meter_changes", METER_KEY)
-    puts = _meter_cells(changes, CellOptions(ignore_deletes=True))
-    table = cell_state.apply_cells(_stored(spark, data_dir, "meters", "f"), puts)
-    return _shown(cell_state.newest_cells(table), ROW_KEY, QUALIFIER, VERSION, VALUE)
+    return _newest_meter_cells(spark, data_dir, CellOptions(ignore_deletes=True))
 
 
 def delete_newest_cell_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from changeloom.operators.changelog import (
     OP,
     compact_changes,
     drop_deletes,
+    is_delete,
     log_order,
     with_snapshot,
 )
@@ -57,7 +58,8 @@ def surviving_cells(mutations: DataFrame, delete_scope: str = ALL_VERSIONS) -> D
 def _unwiped(mutations: DataFrame) -> DataFrame:
     """The mutations with a version that follow their column's last delete without one."""
     has_version = F.col(VERSION).isNotNull()
-    wipes = mutations.where(~has_version).groupBy(*CELL).agg(F.max(log_order()).alias("_wiped"))
+    deletes = mutations.where(is_delete() & ~has_version)
+    wipes = deletes.groupBy(*CELL).agg(F.max(log_order()).alias("_wiped"))
     compared = look_up(mutations.where(has_version), wipes, CELL)
     later = compared.where(F.col("_wiped").isNull() | (log_order() > F.col("_wiped")))
     return later.select(*columns(mutations.columns))

@@ -24,7 +24,7 @@ def conflict_groups(events: DataFrame, catalog: Catalog) -> DataFrame:
     layouts = [Layout(name, name, t.key_columns, ()) for name, t in catalog.items() if t.keys]
     changes = LayoutDecoder(layouts).changes(events.where(from_log()))
     usable = changes.where(F.col(REASON).isNull() & F.col("gtid").isNotNull())
-    touches = materialize(usable.select("gtid", SEQ, TARGET, KEY))
+    touches = materialize(usable.groupBy("gtid", TARGET, KEY).agg(F.min(SEQ).alias(SEQ)))
     transactions = touches.groupBy("gtid").agg(F.min(SEQ).alias("high"))
     by_row = look_up(touches, transactions, ["gtid"], "inner")
     first_on_row = by_row.groupBy(TARGET, KEY).agg(F.min("high").alias("low"))

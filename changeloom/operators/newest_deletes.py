@@ -33,6 +33,8 @@ def pin_deletes(mutations: DataFrame) -> DataFrame:
     deletes = mutations.where(~has_version).select(*CELL, SEQ, OP).distinct()
     slicer = Slicer(versioned, CELL, [VERSION])
     writes = slicer.assign(versioned).select(*_STEP)
+    if slicer.has_hot_copies:
+        writes = writes.distinct()
     if slicer.cuts_any_key:
         outcome = _settle(writes, deletes)
     else:

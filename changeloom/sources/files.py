@@ -43,8 +43,8 @@ class FileLog:
     """A log in one file or a growing folder of files, read with a declared schema.
 
     A stream's batch holds at most ``max_files`` files or, if that is not set, about
-    ``max_bytes``. ``spread_by`` is for logs that are costly to parse: when the files are too few
-    to occupy every core, their rows are dealt out by that column first.
+    ``max_bytes``. ``spread`` is for Parquet rows that are costly to convert: when the files are
+    too few to occupy every core, their rows are dealt out evenly first.
     """
 
     spark: SparkSession
@@ -53,7 +53,7 @@ class FileLog:
     format: str = "parquet"
     max_files: int | None = None
     max_bytes: int | None = None
-    spread_by: str | None = None
+    spread: bool = False
 
     def read(self) -> DataFrame:
         return self._spread(self._stored())
@@ -75,14 +75,14 @@ class FileLog:
         return self.spark.read.format(self.format).schema(self.schema).load(self.path)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        if self.spread_by is None:
+        if not self.spread or self.format != "parquet":
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, self.path).size()
         tasks = min(cores, size // _MIN_TASK_BYTES)
         if tasks < 2 or size > cores * _MAX_TASK_BYTES or len(self._stored().inputFiles()) >= tasks:
             return rows
-        return rows.repartition(tasks, self.spread_by)
+        return rows.repartition(tasks, "_metadata.row_index")
 
 
 def write_csv(rows: DataFrame, path: str, **options: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeloom.jobs import inputs
 from changeloom.jobs.inputs import CUSTOMERS, ORDER_SHARDS, ORDER_TYPES, ORDERS, STOCK
+from changeloom.jobs.outputs import publish, work_folder
 from changeloom.operators import capture
 from changeloom.operators.apply import live_rows
 from changeloom.operators.changelog import OP, SEQ, drop_redelivered
@@ -66,7 +67,7 @@ def quarantine_envelopes(
     """Store the messages that cannot be applied, with reasons; ``strict`` fails on broken ones."""
     events = parse_envelopes(inputs.envelopes(spark, data_dir), strict=strict)
     unusable = capture.unusable_events(events, inputs.catalog(spark, data_dir))
-    return inputs.publish(_with_seq(unusable), work_dir, "quarantine")
+    return publish(_with_seq(unusable), work_dir, "quarantine")
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def merge_shards(spark: SparkSession, data_dir: str, work_dir: str | None = None
     routed = ORDER_MERGES.route(_events(spark, data_dir, "orders_"))
     changes = decode_changes(routed, ORDERS, keep=[TARGET_TABLE])
     merged = live_rows(changes, [TARGET_TABLE, "order_id"]).drop(SEQ)
-    return write_split(merged, f"{inputs.work_folder(spark, work_dir)}/orders", [TARGET_TABLE])
+    return write_split(merged, f"{work_folder(spark, work_dir)}/orders", [TARGET_TABLE])
 
 
 def merge_shards_keep_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def split_by_table(spark: SparkSession, data_dir: str, work_dir: str | None = No
     tables = inputs.table(spark, data_dir, "source_columns").select(DB, TABLE).distinct()
     messages = _events(spark, data_dir).select(*_HEADER, "envelope")
     catalogued = drop_redelivered(messages.join(tables, [DB, TABLE], "left_semi"))
-    folder = f"{inputs.work_folder(spark, work_dir)}/streams"
+    folder = f"{work_folder(spark, work_dir)}/streams"
     stored = write_split(_with_seq(catalogued), folder, [DB, TABLE])
     ops = {"snapshot_rows": "r", "inserts": "c", "updates": "u", "deletes": "d"}
     contents = stored.groupBy(DB, TABLE).agg(

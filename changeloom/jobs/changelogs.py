@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeloom.functions.columns import ascii_upper
 from changeloom.jobs import inputs
 from changeloom.jobs.inputs import PRODUCT_COLUMNS, PRODUCT_KEY, PRODUCT_VALUES
+from changeloom.jobs.outputs import publish
 from changeloom.operators import apply, changelog, encode, history
 from changeloom.operators.changelog import DELETE, OP, SEQ, UPSERT
 from changeloom.plans.catalog import TableName
@@ -27,7 +28,7 @@ def apply_changelog(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Bring the products table up to date from its changelog, and store the new state."""
     products = inputs.table(spark, data_dir, "products")
     state = apply.apply_changelog(products, inputs.product_changelog(spark, data_dir), PRODUCT_KEY)
-    return inputs.publish(state, work_dir, "products")
+    return publish(state, work_dir, "products")
 
 
 def normalize_changelog(
@@ -36,7 +37,7 @@ def normalize_changelog(
     """Reduce raw row kinds to upserts and deletes of the target's columns; null keys go aside."""
     changes = inputs.product_changelog(spark, data_dir, keep_null_keys=True)
     keyed, keyless = changelog.split_null_keys(changes, PRODUCT_KEY)
-    inputs.publish(keyless, work_dir, "set_aside")
+    publish(keyless, work_dir, "set_aside")
     target = inputs.table(spark, data_dir, "products").schema
     projected = changelog.drop_redelivered(changelog.project_to_target(keyed, target))
     return projected.select(*_seq_and_op(), *target.names)
@@ -187,5 +188,5 @@ def encode_envelopes(spark: SparkSession, data_dir: str, work_dir: str | None =
         PRODUCT_COLUMNS,
         clock="logged_at",
     )
-    inputs.publish(keyless, work_dir, "set_aside")
+    publish(keyless, work_dir, "set_aside")
     return messages

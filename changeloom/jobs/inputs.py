@@ -23,11 +23,9 @@ from changeloom.plans.catalog import CATALOG_SCHEMA, Catalog, TableDef, read_cat
 from changeloom.plans.routing import Routing
 from changeloom.plans.schema_history import SCHEMA_EVENTS_SCHEMA
 from changeloom.plans.source_types import BIGINT, INT, TEXT, DateTime, Decimal
-from changeloom.sinks.tables import StoredTable
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.files import FileLog
 from changeloom.sources.gtids import GTID_SET_SCHEMA
-from changeloom.workspace import new_folder
 
 _CHANGE = "seq bigint, row_kind string, logged_at timestamp_ntz"
 _PRODUCT = (
@@ -113,15 +111,3 @@ def catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def product_changelog(spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
     return normalize_changelog(table(spark, data_dir, "product_changes"), PRODUCT_KEY, **options)
-
-
-def work_folder(spark: SparkSession, work_dir: str | None) -> str:
-    return work_dir or new_folder(spark, "job")
-
-
-def publish(rows: DataFrame, work_dir: str | None, name: str) -> DataFrame:
-    """Make ``rows`` the content of a table in the job's folder, and read that table back."""
-    spark = rows.sparkSession
-    output = StoredTable(spark, f"{work_folder(spark, work_dir)}/{name}").create(rows.schema)
-    output.replace(rows)
-    return output.read()

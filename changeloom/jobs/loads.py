@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from changeloom.jobs import inputs
 from changeloom.jobs.inputs import PRODUCT_COLUMNS, PRODUCT_KEY
+from changeloom.jobs.outputs import publish, work_folder
 from changeloom.operators.changelog import REASON, normalize_changelog
 from changeloom.operators.validation import ColumnRule, split_rejects
 from changeloom.sinks import bulk
@@ -52,7 +53,7 @@ def _load(
 
 def bulk_load_replace(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the deliveries so that each product's last good line replaces its row."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work)
     _load(target, data_dir, work, policy=bulk.REPLACE)
     return target.read().drop("load_id")
@@ -60,7 +61,7 @@ def bulk_load_replace(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def bulk_load_ignore(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load the deliveries so that stored products stay and a new one takes its first good line."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work)
     _load(target, data_dir, work, policy=bulk.IGNORE)
     return target.read().drop("load_id")
@@ -70,7 +71,7 @@ def bulk_load_stop_on_dup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the deliveries only if no key is repeated or taken; returns the keys that are."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work)
     try:
         _load(target, data_dir, work, policy=bulk.STOP_ON_DUP)
@@ -86,7 +87,7 @@ def bulk_load_error_budget(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load delivery by delivery, refusing all of one that has too many bad rows."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work)
     bulk.load_deliveries(
         target,
@@ -103,7 +104,7 @@ def bulk_load_error_budget(
 
 def bulk_load_inc(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add only the new products, leaving the stored files alone; returns what was added."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work)
     added = _load(target, data_dir, work, method=bulk.INC, policy=bulk.IGNORE).written
     dropped = (F.col(bulk.LOAD_ROWS) - 1).alias("dropped_rows")
@@ -114,7 +115,7 @@ def bulk_load_inc_replace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Overwrite and add products in just the partitions they fall in; returns what was written."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work, partition_by=PRODUCT_PARTITIONS)
     result = _load(target, data_dir, work, method=bulk.INC_REPLACE, policy=bulk.STOP_ON_DUP)
     replaced = F.col(bulk.REPLACED).alias("replaced")
@@ -125,7 +126,7 @@ def load_csv_deliveries(
     spark: SparkSession, csv_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load a folder of CSV deliveries into a new products table; unreadable lines are bad rows."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     schema = T.StructType.fromDDL(f"{inputs.SCHEMAS['products']}, line_no bigint")
     target = KeyedTable(spark, f"{work}/products").create(schema, PRODUCT_KEY)
     bulk.bulk_load(
@@ -143,7 +144,7 @@ def bulk_load_then_catch_up(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Migrate the table: load the deliveries once, then follow the changelog from there."""
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target = _stored_products(spark, data_dir, work)
     _load(target, data_dir, work, name="migration", policy=bulk.REPLACE)
     rows = inputs.log(spark, data_dir, "product_changes").stream()
@@ -161,6 +162,6 @@ def split_load_rejects(
 ) -> DataFrame:
     """Check the deliveries without loading: store the good rows typed, and return the bad ones."""
     good, bad = split_rejects(inputs.table(spark, data_dir, "product_loads"), PRODUCT_RULES)
-    inputs.publish(good, work_dir, "accepted")
+    publish(good, work_dir, "accepted")
     reasons = F.col(REASON).alias("reasons")
     return bad.select("line_no", "load_id", "product_id", "weight_text", reasons)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.jobs import inputs
 from changeloom.jobs.inputs import PRODUCT_KEY
+from changeloom.jobs.outputs import work_folder
 from changeloom.operators import partitioning, profiling
 from changeloom.operators.forecast import forecast_hourly_volume
 from changeloom.operators.partitioning import PARTITION_ID, ByModulo, ByRange
@@ -42,7 +43,7 @@ def cluster_by_partition(
         HISTORY_SUBPARTITIONS,
         order=["product_id", "seq"],
     )
-    folder = f"{inputs.work_folder(spark, work_dir)}/history"
+    folder = f"{work_folder(spark, work_dir)}/history"
     stored = write_split(clustered, folder, [PARTITION_ID])
     return stored.select("seq", "product_id", PARTITION_ID, "write_order")
 

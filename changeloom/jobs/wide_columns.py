@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructType
 from changeloom.functions.cell_bytes import from_bytes
 from changeloom.jobs import inputs
 from changeloom.jobs.inputs import CUSTOMERS, SCALAR_COLUMNS
+from changeloom.jobs.outputs import publish, work_folder
 from changeloom.operators import cell_state, cells
 from changeloom.operators.cells import (
     CELL_COLUMNS,
@@ -88,7 +89,7 @@ def _newest_meter_cells(spark: SparkSession, data_dir: str, options: CellOptions
 
 
 def _follow(stored: DataFrame, mutations: DataFrame, work_dir: str | None) -> DataFrame:
-    work = inputs.work_folder(stored.sparkSession, work_dir)
+    work = work_folder(stored.sparkSession, work_dir)
     target = CellTable(stored.sparkSession, f"{work}/cells").seed(stored)
     stream_cells(mutations, target, StreamOptions(f"{work}/stream"))
     return _shown(target.read(), *CELL_COLUMNS)
@@ -131,7 +132,7 @@ def envelopes_to_cells(
 
     Every put has the same version, so the table holds only the current value of each cell.
     """
-    work = inputs.work_folder(spark, work_dir)
+    work = work_folder(spark, work_dir)
     target, quarantine = CellTable(spark, f"{work}/cells"), Journal(spark, f"{work}/quarantine")
     lacks_id = (F.col(TABLE) == "customers") & image_field(CUSTOMERS.key_columns[0]).isNull()
     reason = F.coalesce(REASON, F.when(lacks_id, "null_key")).alias(REASON)
@@ -240,7 +241,7 @@ def cell_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = N
     rows = inputs.table(spark, data_dir, "typed_rows").select("row_id", *SCALAR_COLUMNS)
     upserts = rows.withColumns({SEQ: F.lit(None).cast("long"), OP: F.lit(UPSERT)})
     puts = cells.rows_to_cells(upserts, ["row_id"], clock=F.lit(0))
-    stored = inputs.publish(puts.select(*CELL_COLUMNS), work_dir, "cells")
+    stored = publish(puts.select(*CELL_COLUMNS), work_dir, "cells")
     typed = cell_state.cells_to_rows(stored, {"f": rows.drop("row_id").schema})
     readable = {
         ROW_KEY: from_bytes(F.col(ROW_KEY), LongType()),

@@ -196,7 +196,7 @@ def _commit(
     if not isinstance(target, KeyedTable):
         target.append(_with_parallelism(rows, options), batch)
         return target.scan(target.layers[-1:])
-    keys = target.keys
+    keys, layers = target.keys, target.layers
     require_columns(rows, keys, "key")
     rows = rows.where(F.assert_true(all_present(keys), "a loaded row has a null key").isNull())
     if options.on_duplicate == STOP_ON_DUP:
@@ -207,8 +207,8 @@ def _commit(
         touched = _touched_partitions(target, rows)
         incoming = last_per_key(rows, keys, order, **{LOAD_ROWS: F.count("*")})
         content = _overlay(target, target.state(touched), incoming, "full")
-        layers = [] if touched is None else target.layers
-        kept = [layer.keeping(lambda value: value not in touched) for layer in layers]
+        partitioned = [] if touched is None else layers
+        kept = [layer.keeping(lambda value: value not in touched) for layer in partitioned]
     else:
         incoming = first_per_key(rows, keys, order, **{LOAD_ROWS: F.count("*")})
         content = _overlay(target, target.state(), incoming, "right").where(~F.col(REPLACED))
@@ -216,7 +216,7 @@ def _commit(
     layer = target.stage(_with_parallelism(content, options))
     # A new row may share its key with a stored delete, which only merged changes leave behind.
     overlapping = bool(kept) and target.properties.get("has_changes", False)
-    target.commit([*kept, layer], batch, overlapping=overlapping)
+    target.commit([*kept, layer], batch, replacing=layers, overlapping=overlapping)
     written = target.scan([layer], schema=content.schema).where(F.col(LOAD_ROWS).isNotNull())
     return written.drop(SEQ, OP)
 

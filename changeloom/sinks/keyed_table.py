@@ -78,7 +78,8 @@ class KeyedTable(StoredTable):
             rows = rows.unionByName(self.scan(folded))
         if folded or not compacted:
             rows = self._reduce(rows)
-        self.commit([*kept, self.stage(rows)], batch, overlapping=bool(kept), has_changes=True)
+        merged = [*kept, self.stage(rows)]
+        self.commit(merged, batch, replacing=layers, overlapping=bool(kept), has_changes=True)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         raise TypeError("a keyed table takes changes through merge")
@@ -119,10 +120,10 @@ class KeyedTable(StoredTable):
 
         Give a log position below which no change can arrive any more to drop older deletes.
         """
-        rows = self.state()
+        layers, rows = self.layers, self.state()
         if forget_deletes_before is not None:
             rows = rows.where((F.col(OP) == UPSERT) | (F.col(SEQ) >= forget_deletes_before))
-        self.commit([self.stage(rows)], overlapping=False)
+        self.commit([self.stage(rows)], replacing=layers, overlapping=False)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return compact_changes(rows, self.keys)

@@ -3,8 +3,7 @@
 Plain Parquet folders cannot be updated, and a reader may see half of a write. So every write
 goes to a new folder, a *layer*, and takes effect when a small document that lists the table's
 layers is published. That document also records the last batch of each writer, which makes a
-repeated batch a no-op. Nothing is changed in place or deleted. A table has one writing job at a
-time and any number of readers.
+repeated batch a no-op. Nothing is changed in place or deleted, so readers need no coordination.
 """
 
 from __future__ import annotations
@@ -26,6 +25,10 @@ from changeloom.operators.changelog import SEQ, drop_redelivered, project_to_tar
 _PARTITION = "part_"
 
 
+class ConcurrentCommit(RuntimeError):
+    """Another job committed first. Nothing was changed, and the write can be tried again."""
+
+
 class Batch(NamedTuple):
     """Identifies a write. The numbers of one writer must rise."""
 
@@ -116,7 +119,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one layer, which makes it faster to read."""
-        self.replace(self.scan().hint("rebalance"))
+        layers = self.layers
+        self.commit([self.stage(self.scan(layers))], replacing=layers)
 
     def truncate(self, batch: Batch | None = None) -> None:
         self.commit([], batch)
@@ -159,11 +163,18 @@ class StoredTable:
         layers: Sequence[Layer],
         batch: Batch | None = None,
         *,
+        replacing: Sequence[Layer] | None = None,
         schema: StructType | None = None,
         **properties: Any,
     ) -> None:
-        """Make ``layers`` the table's content, and record the rest with them, in one step."""
+        """Make ``layers`` the table's content, and record the rest with them, in one step.
+
+        ``replacing`` is the content they were made from. If that is no longer current, this fails
+        rather than undo the other commit.
+        """
         with self._lock:
+            if replacing is not None and self.layers != list(replacing):
+                raise ConcurrentCommit(f"the table at {self.location.path} has changed meanwhile")
             previous = self._document.read() or {"progress": {}, "properties": {}}
             self._document.publish(
                 {

@@ -137,6 +137,8 @@ class JoinView:
         if shared := {field.name for field in own} & {field.name for field in added}:
             raise ValueError(f"both tables have the column {', '.join(sorted(shared))}")
         target.create(T.StructType(own + added).toNullable(), rows.keys)
+        if rows.layers and not target.layers:
+            target.replace(self._widen(rows.read()))
 
     def write(self, row_changes: DataFrame, lookup_changes: DataFrame, batch: Batch) -> None:
         """Merge one batch into both tables, and then into the target."""
@@ -144,18 +146,20 @@ class JoinView:
             return
         sides = [(self._rows, row_changes), (self._lookup, lookup_changes)]
         concurrently(self._target.spark, lambda side: side[0].merge(side[1], batch), sides)
-        references = list(self._on.values())
+        foreign_key = list(self._on.values())
         changed = self._lookup.last_merged().withColumnsRenamed(self._on)
         # Older versions of a row may match as well, which only rewrites it once too often.
         referring = look_up(
-            self._rows.scan(), changed.select(*columns(references)), references, "left_semi"
+            self._rows.scan(), changed.select(*columns(foreign_key)), foreign_key, "left_semi"
         )
         affected = self._rows.state_of(self._rows.last_merged().unionByName(referring))
-        wanted = affected.select(*[column(name).alias(key) for key, name in self._on.items()])
-        found = drop_deletes(self._lookup.state_of(wanted)).drop(SEQ, OP)
-        widened = look_up(affected, found.withColumnsRenamed(self._on), references)
         position = F.lit(self._target.version_number)
-        self._target.merge(widened.withColumn(SEQ, position), batch, compacted=True)
+        self._target.merge(self._widen(affected).withColumn(SEQ, position), batch, compacted=True)
 
     def read(self) -> DataFrame:
         return self._target.read()
+
+    def _widen(self, rows: DataFrame) -> DataFrame:
+        wanted = rows.select(*[column(name).alias(key) for key, name in self._on.items()])
+        found = drop_deletes(self._lookup.state_of(wanted)).drop(SEQ, OP)
+        return look_up(rows, found.withColumnsRenamed(self._on), list(self._on.values()))

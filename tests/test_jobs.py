@@ -7,12 +7,18 @@ import pytest
 from changeloom.jobs import (
     capture_sql,
     changelogs_sql,
+    inputs,
     loads_sql,
+    replication,
     sizing_sql,
+    streams,
     streams_sql,
     wide_columns_sql,
 )
 from changeloom.jobs.registry import folder_jobs
+from changeloom.sources.files import FileLog
+from changeloom.streaming.evolving import mixed_log
+from changeloom.streaming.runner import StreamOptions
 from tests.models import capture, cells, conversions
 from tests.support import assert_matches_sql, assert_rows
 
@@ -40,3 +46,31 @@ def test_job_matches_its_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", MODELS)
 def test_job_matches_its_brute_force_version(spark, data_dir, name):
     assert_rows(JOBS[name](spark, data_dir), MODELS[name](data_dir))
+
+
+def test_products_follow_a_stream(spark, data_dir, tmp_path):
+    products = inputs.table(spark, data_dir, "products")
+    rows = inputs.log(spark, data_dir, "product_changes").stream()
+    keyed = streams.follow_products(products, rows, f"{tmp_path}/t", StreamOptions(f"{tmp_path}/a"))
+    live = streams.products_with_deletes(keyed).where("NOT deleted").drop("deleted")
+    assert_matches_sql(live, changelogs_sql.FINAL_PRODUCTS, data_dir)
+    keyless = streams.append_products(products, rows, str(tmp_path), StreamOptions(f"{tmp_path}/b"))
+    assert_matches_sql(keyless, changelogs_sql.APPEND_KEYLESS_ROWS, data_dir)
+
+
+def test_tables_added_later_get_their_whole_history(spark, data_dir, tmp_path):
+    catalog = inputs.table(spark, data_dir, "source_columns")
+    for tables in (["audit_log"], ["audit_log", "stock"]):
+        log = inputs.capture_log(spark, data_dir)
+        fields = replication.follow_shop_tables(log, catalog, tables, str(tmp_path))
+        assert_rows(fields, capture.follow_shop_tables(data_dir, tables))
+
+
+def test_a_database_follows_its_schema_changes(spark, data_dir, tmp_path):
+    schema_events = inputs.table(spark, data_dir, "schema_events")
+    log = mixed_log(inputs.envelopes(spark, data_dir), schema_events)
+    log.write.parquet(f"{tmp_path}/log")
+    stream = FileLog(spark, f"{tmp_path}/log", log.schema).stream()
+    catalog = inputs.table(spark, data_dir, "source_columns")
+    fields = replication.follow_evolving_database(stream, catalog, "depot", str(tmp_path))
+    assert_rows(fields, capture.follow_evolving_database(data_dir, "depot"))

@@ -104,9 +104,9 @@ def shard_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store each catalogued table's messages in a folder of its own, and describe the folders."""
-    tables = inputs.table(spark, data_dir, "source_columns").select(DB, TABLE).distinct()
+    catalog = inputs.catalog(spark, data_dir)
     messages = _events(spark, data_dir).select(*_HEADER, "envelope")
-    catalogued = drop_redelivered(messages.join(tables, [DB, TABLE], "left_semi"))
+    catalogued = drop_redelivered(capture.only_tables(messages, catalog))
     folder = f"{work_folder(spark, work_dir)}/streams"
     stored = write_split(_with_seq(catalogued), folder, [DB, TABLE])
     ops = {"snapshot_rows": "r", "inserts": "c", "updates": "u", "deletes": "d"}
@@ -115,7 +115,7 @@ def split_by_table(spark: SparkSession, data_dir: str, work_dir: str | None = No
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
-    return tables.join(contents, [DB, TABLE], "left").fillna(0, list(ops))
+    return capture.for_every_table(contents, catalog).fillna(0, list(ops))
 
 
 def align_to_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +141,7 @@ def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where captured rows no longer match the catalog that was read at start-up."""
-    source_columns = inputs.table(spark, data_dir, "source_columns")
-    return capture.schema_drift(_events(spark, data_dir), source_columns)
+    return capture.schema_drift(_events(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
 def replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,7 +171,7 @@ WITH log AS (
     UNION
     SELECT seq, row_kind, product_id, struct_pack({VALUES})
     FROM product_changes WHERE product_id IS NOT NULL),
-judged AS (
+checked AS (
     SELECT *, last_value(
         CASE WHEN row_kind IN ('STORED', 'INSERT', 'UPDATE_AFTER', 'DELETE')
              THEN struct_pack(seq, row_kind, image) END IGNORE NULLS) OVER earlier AS met
@@ -185,6 +185,6 @@ SELECT seq, product_id,
             WHEN row_kind = 'UPDATE_BEFORE' AND image IS DISTINCT FROM met.image THEN 'stale_before'
        END AS finding,
        met.seq AS previous_seq
-FROM (SELECT *, coalesce(met.row_kind <> 'DELETE', false) AS live FROM judged)
+FROM (SELECT *, coalesce(met.row_kind <> 'DELETE', false) AS live FROM checked)
 WHERE finding IS NOT NULL
 """

@@ -138,8 +138,8 @@ def envelopes_to_cells(
     reason = F.coalesce(REASON, F.when(lacks_id, "null_key")).alias(REASON)
 
     def write(log: DataFrame, batch: Batch) -> None:
-        judged = parse_envelopes(log).select(SEQ, reason, "envelope")
-        quarantine.record(judged.where(F.col(REASON).isNotNull()), batch)
+        checked = parse_envelopes(log).select(SEQ, reason, "envelope")
+        quarantine.record(checked.where(F.col(REASON).isNotNull()), batch)
         changes = decode_changes(table_events(log, "customers"), CUSTOMERS, keep=[DB])
         target.merge(cells.rows_to_cells(changes, [DB, "id"], clock=F.lit(0)), batch)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import with_columns_once
@@ -25,6 +27,21 @@ from changeloom.sources.envelopes import REMOVE
 from changeloom.workspace import metadata_frame
 
 
+def only_tables(events: DataFrame, names: Iterable[TableName]) -> DataFrame:
+    """The events of the named tables."""
+    return events.join(_listed(events.sparkSession, names, to_join=True), [DB, TABLE], "left_semi")
+
+
+def for_every_table(report: DataFrame, names: Iterable[TableName]) -> DataFrame:
+    """A report by table with exactly one row per named table, all null where it had none."""
+    return _listed(report.sparkSession, names, to_join=False).join(report, [DB, TABLE], "left")
+
+
+def _listed(spark: SparkSession, names: Iterable[TableName], *, to_join: bool) -> DataFrame:
+    records = ({DB: name.database, TABLE: name.table} for name in names)
+    return metadata_frame(spark, records, f"{DB} string, {TABLE} string", to_join=to_join)
+
+
 def unusable_events(events: DataFrame, catalog: Catalog) -> DataFrame:
     """The parsed messages that cannot be applied: ``_seq``, ``reason`` and ``envelope``.
 
@@ -39,8 +56,8 @@ def unusable_events(events: DataFrame, catalog: Catalog) -> DataFrame:
         return value.isNull() | F.is_variant_null(value)
 
     reason = F.coalesce(table_fault(), F.when(F.exists("_keys", is_absent), "null_key"))
-    judged = known.select(SEQ, reason.alias(REASON), "envelope")
-    return drop_redelivered(judged.where(F.col(REASON).isNotNull()))
+    checked = known.select(SEQ, reason.alias(REASON), "envelope")
+    return drop_redelivered(checked.where(F.col(REASON).isNotNull()))
 
 
 def defaulted_fields(events: DataFrame, catalog: Catalog) -> DataFrame:
@@ -63,6 +80,7 @@ def defaulted_fields(events: DataFrame, catalog: Catalog) -> DataFrame:
             for field_no, field in enumerate(defaulted[name])
         ),
         f"{TARGET} int, field_no int, default string",
+        to_join=True,
     )
     fields = decoder.fields(events.where(F.col("op") != REMOVE))
     return fields.join(defaults, [TARGET, "field_no"]).select(
@@ -94,13 +112,18 @@ def drop_truncated(events: DataFrame, schema_events: DataFrame) -> DataFrame:
     return joined.where(F.col("reset_seq").isNull() | (F.col(SEQ) >= F.col("reset_seq")))
 
 
-def schema_drift(events: DataFrame, source_columns: DataFrame) -> DataFrame:
+def schema_drift(events: DataFrame, catalog: Catalog) -> DataFrame:
     """The fields that only upserts have (``unknown``) or only the catalog has (``missing``).
 
     Replication drops the first kind and writes null for the second. Only events with a finding
     reach the shuffle.
     """
-    declared = source_columns.groupBy(DB, TABLE).agg(F.collect_set("column_name").alias("declared"))
+    declared = metadata_frame(
+        events.sparkSession,
+        ({DB: db, TABLE: name, "declared": table.names} for (db, name), table in catalog.items()),
+        f"{DB} string, {TABLE} string, declared array<string>",
+        to_join=True,
+    )
     upserts = events.where(F.col("op") != REMOVE)
     seen = upserts.select(SEQ, DB, TABLE, F.map_keys("image").alias("seen"))
     expected = F.coalesce("declared", F.array().cast("array<string>"))
@@ -113,7 +136,7 @@ def schema_drift(events: DataFrame, source_columns: DataFrame) -> DataFrame:
         findings("missing", F.array_except(expected, "seen")),
     )
     return (
-        look_up(seen, declared, [DB, TABLE])
+        seen.join(declared, [DB, TABLE], "left")
         .select(SEQ, DB, TABLE, F.inline(both))
         .select(SEQ, DB, TABLE, "finding", F.explode("names").alias("field_name"))
         .groupBy(DB, TABLE, "field_name", "finding")
@@ -139,10 +162,8 @@ def write_metrics(events: DataFrame, catalog: Catalog) -> DataFrame:
         F.count_if(F.col(OP) == UPSERT).alias("upserts_written"),
         F.count_if(F.col(OP) == DELETE).alias("deletes_written"),
     )
-    names = ({DB: name.database, TABLE: name.table} for name in catalog)
-    tables = metadata_frame(events.sparkSession, names, f"{DB} string, {TABLE} string")
     upserts, deletes = F.col("upserts_written"), F.col("deletes_written")
-    counted = tables.join(per_table, [DB, TABLE], "left").fillna(0)
+    counted = for_every_table(per_table, catalog).fillna(0)
     return counted.withColumns({"written": upserts + deletes, "target_rows": upserts})
 
 

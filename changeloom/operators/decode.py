@@ -169,7 +169,7 @@ class LayoutDecoder:
         if any(layout.from_seq is not None for layout in self.layouts):
             in_force &= F.col("_from_seq").isNull() | (F.col(SEQ) >= F.col("_from_seq"))
             in_force &= F.col("_to_seq").isNull() | (F.col(SEQ) < F.col("_to_seq"))
-        layouts = metadata_frame(events.sparkSession, records, _LAYOUT_SCHEMA)
+        layouts = metadata_frame(events.sparkSession, records, _LAYOUT_SCHEMA, to_join=True)
         joined = events.join(layouts, in_force, how)
         return joined.drop("_layout_db", "_layout_table", "_from_seq", "_to_seq")
 

@@ -98,7 +98,7 @@ def audit_changelog(
     row_kind, image = F.col(OP), F.struct(*columns(payload_columns(target, keys)))
     sets_row = row_kind.isin(UPSERT, "INSERT", "UPDATE_AFTER")
     write = F.struct(F.col(SEQ), F.when(sets_row, image).alias("row"))
-    judged = history.scan(_met=last_before(F.when(sets_row | (row_kind == "DELETE"), write)))
+    checked = history.scan(_met=last_before(F.when(sets_row | (row_kind == "DELETE"), write)))
     stored = F.col("_met.row")
     finding = (
         F.when((row_kind == "INSERT") & stored.isNotNull(), "insert_existing")
@@ -106,7 +106,7 @@ def audit_changelog(
         .when((row_kind == "DELETE") & stored.isNull(), "delete_missing")
         .when((row_kind == "UPDATE_BEFORE") & (stored != image), "stale_before")
     )
-    findings = judged.select(
+    findings = checked.select(
         F.col(SEQ).alias(seq),
         *columns(keys),
         finding.alias("finding"),

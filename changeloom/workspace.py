@@ -19,6 +19,7 @@ from changeloom.locations import Location, Scratch
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_METADATA_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -84,9 +85,10 @@ def collect_metadata(
 
 
 def metadata_frame(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str, *, to_join: bool = False
 ) -> DataFrame:
-    """A DataFrame of descriptive records. Spark knows its size and picks joins accordingly."""
+    """A DataFrame of descriptive records. One ``to_join`` is broadcast if it is small enough."""
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)
+    frame = spark.createDataFrame(table, struct)
+    return frame.hint("broadcast") if to_join and table.nbytes <= MAX_BROADCAST_BYTES else frame

@@ -2,7 +2,7 @@
 
 Spark reduces the log to one count per hour. The model is fitted to those few hundred counts: a
 weekday level times an hour-of-day shape times a weekly trend. Whatever that leaves unexplained,
-such as a weekly batch job, is kept as far as it stands out from the noise.
+such as a weekly batch job, is kept as far as it stands out from the noise and recurs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from changeloom.workspace import collect_metadata, metadata_frame
 _DAYS, _HOURS = 7, 24
 _WEEK = _DAYS * _HOURS
 
+# An hour is a one-off if it strays this many times further from its median than hours usually do.
+_ONE_OFF_DISTANCES = 6
+
 
 def forecast_hourly_volume(
     rows: DataFrame, seq: str, clock: str, start: datetime, training_weeks: int
@@ -53,6 +56,7 @@ def forecast_hourly_volume(
 
 def _next_week(history: np.ndarray) -> np.ndarray:
     """Volumes by weekday and hour, from volumes by week, weekday and hour."""
+    history = _without_one_offs(history)
     weeks, means = len(history), history.mean(axis=0)
     if weeks == 1 or not means.any():
         return means
@@ -60,7 +64,20 @@ def _next_week(history: np.ndarray) -> np.ndarray:
     # Counts vary in proportion to their size; the repeated weeks tell by what factor.
     dispersion = history.var(axis=0, ddof=1).sum() / means.sum()
     noise = dispersion * np.maximum(smooth, means) / weeks
-    return (smooth + _beyond_noise(means - smooth, 2 * noise)) * _growth(history, dispersion)
+    residual = means - smooth
+    overall = _signal_share((residual**2).sum(), dispersion * means.sum() / weeks)
+    kept = np.maximum(overall, _signal_share(residual**2, 3 * noise))
+    return (smooth + kept * residual) * _growth(history, dispersion)
+
+
+def _without_one_offs(history: np.ndarray) -> np.ndarray:
+    """Replace a burst or an outage by the median of the same hour in all weeks."""
+    usual = np.median(history, axis=0)
+    if len(history) < 3 or not usual.any():
+        return history
+    distance = np.abs(history - usual) / np.sqrt(usual + 1)
+    typical = np.median(distance.max(axis=0)[usual > 0])
+    return np.where(distance > _ONE_OFF_DISTANCES * max(typical, 1), usual, history)
 
 
 def _growth(history: np.ndarray, dispersion: float) -> float:
@@ -72,9 +89,9 @@ def _growth(history: np.ndarray, dispersion: float) -> float:
     slope = np.median(offsets @ relative) / (offsets @ offsets)
     bend = np.median(relative - slope * offsets[:, None], axis=1)
     noise = (dispersion * weeks / days.sum() + bend @ bend) / (offsets @ offsets)
-    return max(0.0, 1 + float(_beyond_noise(slope, 4 * noise)) * (weeks + 1) / 2)
+    return max(0.0, 1 + slope * _signal_share(slope**2, 9 * noise) * (weeks + 1) / 2)
 
 
-def _beyond_noise(effect: np.ndarray, variance: np.ndarray) -> np.ndarray:
-    """Shrink an effect to nothing within the noise, and hardly at all far outside it."""
-    return effect * np.clip(1 - variance / np.maximum(effect**2, 1e-12), 0, 1)
+def _signal_share(squared_effect: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """How much of an effect to believe: none within the noise, nearly all far outside it."""
+    return np.clip(1 - noise / np.maximum(squared_effect, 1e-12), 0, 1)

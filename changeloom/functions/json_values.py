@@ -37,15 +37,19 @@ def kind_of(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1)
 
 
+def value_at(document: Column, path: str) -> Column:
+    return F.try_variant_get(document, path, "variant")
+
+
 def string_at(document: Column, path: str) -> Column:
     """The string at ``path``; null if there is none or the value is of another kind."""
-    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    found = F.schema_of_variant(value_at(document, path))
     return F.when(found == STRING, F.try_variant_get(document, path, "string"))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The 64-bit integer at ``path``; null if there is none or the value is of another kind."""
-    found = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    found = F.schema_of_variant(value_at(document, path))
     return F.when(found == INTEGER, F.try_variant_get(document, path, "long"))
 
 
@@ -53,9 +57,18 @@ def is_object_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, path, "struct<>").isNotNull()
 
 
-def members_at(document: Column, path: str) -> Column:
-    """The object at ``path`` as a map from member name to variant; null if it is no object."""
-    return F.try_variant_get(document, path, "map<string,variant>")
+def members(value: Column) -> Column:
+    """An object as a map from member name to variant; null if the value is no object.
+
+    Use the map within one expression. Stored in a row, every value in it repeats all the names.
+    """
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def member(value: Column, name: str) -> Column:
+    """The member of an object that is called exactly ``name``."""
+    fits_a_path = name and not set(name) & set('"?')
+    return value_at(value, f'$["{name}"]') if fits_a_path else members(value)[name]
 
 
 def written_number(text: Column, object_path: Column, member: Column) -> Column:

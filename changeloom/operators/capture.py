@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.columns import with_columns_once
+from changeloom.functions import json_values
+from changeloom.functions.columns import let
 from changeloom.operators.changelog import (
     DELETE,
     OP,
@@ -49,11 +50,11 @@ def unusable_events(events: DataFrame, catalog: Catalog) -> DataFrame:
     delete of a table without a key) and ``null_key`` (a key field is missing or null).
     """
     layouts = [Layout(name, name, table.key_columns, ()) for name, table in catalog.items()]
-    known = with_columns_once(LayoutDecoder(layouts).attach(events, "left"), _image=F.col("image"))
+    known = LayoutDecoder(layouts).attach(events, "left")
 
     def is_absent(field: Column) -> Column:
-        value = F.col("_image")[field["name"]]
-        return value.isNull() | F.is_variant_null(value)
+        value = json_values.members(F.col("image"))[field["name"]]
+        return let(value, lambda found: found.isNull() | F.is_variant_null(found))
 
     reason = F.coalesce(table_fault(), F.when(F.exists("_keys", is_absent), "null_key"))
     checked = known.select(SEQ, reason.alias(REASON), "envelope")
@@ -125,7 +126,8 @@ def schema_drift(events: DataFrame, catalog: Catalog) -> DataFrame:
         to_join=True,
     )
     upserts = events.where(F.col("op") != REMOVE)
-    seen = upserts.select(SEQ, DB, TABLE, F.map_keys("image").alias("seen"))
+    member_names = F.map_keys(json_values.members(F.col("image")))
+    seen = upserts.select(SEQ, DB, TABLE, member_names.alias("seen"))
     expected = F.coalesce("declared", F.array().cast("array<string>"))
 
     def findings(finding: str, names: Column) -> Column:

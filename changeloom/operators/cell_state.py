@@ -35,6 +35,9 @@ from changeloom.operators.newest_deletes import pin_deletes
 ALL_VERSIONS, NEWEST_VERSION = "all", "latest"
 DELETE_SCOPES = (ALL_VERSIONS, NEWEST_VERSION)
 
+# One aggregate per column saves a shuffle, but every cell passes through all of them.
+_FEW_COLUMNS = 24
+
 
 def apply_cells(
     cells: DataFrame, mutations: DataFrame, delete_scope: str = ALL_VERSIONS
@@ -83,12 +86,23 @@ def cells_to_rows(cells: DataFrame, families: Mapping[str, StructType]) -> DataF
         field.name if qualifiers.count(field.name) == 1 else f"{family}_{field.name}"
         for family, field in declared
     ]
-    holds = [(F.col(FAMILY) == family) & (F.col(QUALIFIER) == f.name) for family, f in declared]
-    newest = [
-        from_bytes(F.max_by(VALUE, F.when(is_its_cell, F.col(VERSION))), field.dataType).alias(name)
-        for name, is_its_cell, (_, field) in zip(names, holds, declared, strict=True)
+    is_declared = any_of(
+        (F.col(FAMILY) == family) & F.col(QUALIFIER).isin(fields.names)
+        for family, fields in families.items()
+    )
+    wanted, place = cells.where(is_declared), F.concat_ws(":", FAMILY, QUALIFIER)
+    places = [f"{family}:{field.name}" for family, field in declared]
+    if len(declared) <= _FEW_COLUMNS:
+        values = [F.max_by(VALUE, F.when(place == its, F.col(VERSION))) for its in places]
+    else:
+        wanted = newest_cells(wanted)
+        by_place = F.map_from_entries(F.collect_list(F.struct(place, VALUE)))
+        values = [by_place[its] for its in places]
+    typed = [
+        from_bytes(value, field.dataType).alias(name)
+        for name, value, (_, field) in zip(names, values, declared, strict=True)
     ]
-    return group_by_key(cells.where(any_of(holds)), [ROW_KEY], *newest)
+    return group_by_key(wanted, [ROW_KEY], *typed)
 
 
 def cells_to_documents(cells: DataFrame, as_of_ms: int | None = None, pages: int = 1) -> DataFrame:

@@ -18,6 +18,7 @@ from changeloom.functions.columns import (
     all_of,
     columns,
     first_match,
+    let,
     other_columns,
     with_columns_once,
 )
@@ -44,13 +45,12 @@ def _image_path() -> Column:
 
 
 def _scalar_text(
-    image: Column, path: Column, name: Column, kinds: Column, every_digit: Column | None
+    value: Column, path: Column, name: Column, kinds: Column, every_digit: Column | None
 ) -> Column:
-    """The text of a field of ``image``, found at ``path`` in the envelope, if its kind fits.
+    """The text of the member ``name`` of the image at ``path``, if its kind fits.
 
     ``kinds`` is a string of names, since ``array_contains`` is many times slower inside a lambda.
     """
-    value = image[name]
     kind, text = json_values.kind_of(value), value.try_cast("string")
     if every_digit is not None:
         written = json_values.written_number(F.col("envelope"), path, name)
@@ -61,7 +61,8 @@ def _scalar_text(
 def _typed_field(image: Column, path: Column, field: ColumnDef) -> Column:
     kinds = F.lit(" ".join(field.type.json_kinds))
     every_digit = F.lit(True) if field.type.needs_every_digit else None
-    return field.type.parse(_scalar_text(image, path, F.lit(field.name), kinds, every_digit))
+    value = json_values.member(image, field.name)
+    return field.type.parse(_scalar_text(value, path, F.lit(field.name), kinds, every_digit))
 
 
 def image_field(field: ColumnDef) -> Column:
@@ -81,13 +82,10 @@ def _keyed_changes(events: DataFrame, key_of: Callable[[Column, Column], Column]
     the ``_image`` and its ``_path`` from which the change takes its values.
     """
     before_path, key, old_key = F.lit(_BEFORE_PATH), F.col("_new_key"), F.col("_old_key")
-    images = with_columns_once(
-        events, _new=F.col("image"), _old=F.when(F.col("op") == UPDATE, F.col("before"))
-    )
     keyed = with_columns_once(
-        images,
-        _new_key=key_of(F.col("_new"), _image_path()),
-        _old_key=F.when(F.col("_old").isNotNull(), key_of(F.col("_old"), before_path)),
+        events,
+        _new_key=key_of(F.col("image"), _image_path()),
+        _old_key=F.when(F.col("op") == UPDATE, key_of(F.col("before"), before_path)),
     )
 
     def change(op: Column, its_key: Column, image: str, path: Column) -> Column:
@@ -95,8 +93,8 @@ def _keyed_changes(events: DataFrame, key_of: Callable[[Column, Column], Column]
         return F.struct(op.alias(OP), *parts)
 
     own_op = F.when(F.col("op") == REMOVE, DELETE).otherwise(UPSERT)
-    own = change(own_op, key, "_new", _image_path())
-    left_behind = change(F.lit(DELETE), old_key, "_old", before_path)
+    own = change(own_op, key, "image", _image_path())
+    left_behind = change(F.lit(DELETE), old_key, "before", before_path)
     changes = F.when(key != old_key, F.array(own, left_behind)).otherwise(F.array(own))
     return keyed.select(*columns(other_columns(events, "image", "before")), F.inline(changes))
 
@@ -183,7 +181,7 @@ class LayoutDecoder:
 
         def key_of(image: Column, path: Column) -> Column:
             parts = self._canonical(self._texts(image, path, "_keys"), "_keys")
-            return F.when(F.forall(parts, lambda part: part.isNotNull()), parts)
+            return let(parts, lambda key: F.when(F.forall(key, lambda part: part.isNotNull()), key))
 
         changes = _keyed_changes(self.attach(events, "left"), key_of)
         texts = self._texts(F.col("_image"), F.col("_path"), "_fields")
@@ -204,10 +202,9 @@ class LayoutDecoder:
         ``written_as`` (the field that fills the column) and its canonical ``field_text``.
         """
         header = [SEQ, "op", DB, TABLE, TARGET]
-        attached = with_columns_once(self.attach(events), _image=F.col("image"))
-        texts = self._canonical(self._texts(F.col("_image"), _image_path(), "_fields"), "_fields")
+        texts = self._canonical(self._texts(F.col("image"), _image_path(), "_fields"), "_fields")
         names = F.col("_fields.name").alias("_names")
-        decoded = drop_redelivered(attached.select(*header, names, texts.alias(TEXTS)))
+        decoded = drop_redelivered(self.attach(events).select(*header, names, texts.alias(TEXTS)))
         listed = decoded.select("*", F.posexplode(TEXTS).alias("field_no", "text"))
         written_as = F.col("_names")[F.col("field_no")].alias("written_as")
         return listed.select(*header, "field_no", written_as, F.col("text").alias("field_text"))
@@ -225,11 +222,15 @@ class LayoutDecoder:
 
     @staticmethod
     def _texts(image: Column, path: Column, fields: str) -> Column:
-        def text(field: Column) -> Column:
-            read = _scalar_text(image, path, field["name"], field["kinds"], field["every_digit"])
+        def text(values: Column, field: Column) -> Column:
+            name = field["name"]
+            read = _scalar_text(values[name], path, name, field["kinds"], field["every_digit"])
             return F.coalesce(field["fixed"], read)
 
-        return F.transform(fields, text)
+        return let(
+            json_values.members(image),
+            lambda values: F.transform(fields, lambda field: text(values, field)),
+        )
 
     def _canonical(self, texts: Column, fields: str) -> Column:
         """One branch per distinct type among those fields, however many tables there are."""

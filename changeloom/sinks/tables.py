@@ -16,7 +16,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from changeloom.functions.columns import columns
 from changeloom.locations import Location, VersionedDocument
@@ -41,18 +41,24 @@ class Batch(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """A written folder, its bytes, and its subfolders still in use if the table is partitioned."""
+    """A written folder and its bytes.
+
+    In a partitioned table, ``subfolders`` are the partitions still in use. ``last_seq``, if known,
+    is a log position that no row in the layer exceeds.
+    """
 
     folder: str
     size: int
     subfolders: Sequence[str] | None = None
+    last_seq: int | None = None
 
     def keeping(self, wanted: Callable[[str], bool]) -> Layer:
         """The layer with only those partitions whose value is ``wanted``."""
         if self.subfolders is None:
             return self
         kept = [name for name in self.subfolders if wanted(unquote(name.partition("=")[2]))]
-        return Layer(self.folder, self.size * len(kept) // max(len(self.subfolders), 1), kept)
+        size = self.size * len(kept) // max(len(self.subfolders), 1)
+        return self._replace(size=size, subfolders=kept)
 
 
 class StoredTable:
@@ -104,9 +110,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching the earlier ones."""
         if not self.has_applied(batch):
-            layer = self.stage(self._fitted(rows))
-            with self._lock:
-                self.commit([*self.layers, layer], batch)
+            self._add(self.stage(self._fitted(rows)), batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the table itself."""
@@ -204,6 +208,11 @@ class StoredTable:
             return self.spark.range(0).where(F.lit(False)).select(*nulls)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _add(self, layer: Layer, batch: Batch | None) -> None:
+        with self._lock:
+            layers = self.layers
+            self.commit([*layers, layer], batch, replacing=layers)
+
     def _fitted(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
         return project_to_target(rows, schema).select(*columns(schema.names))
@@ -224,18 +233,19 @@ class Journal(StoredTable):
     ) -> None:
         """Append the rows with a new ``_seq``, sorted by ``order``; creates the table if needed.
 
-        Only stored positions within the batch's range are compared, so Parquet statistics skip
-        the older files.
+        Integer positions are compared only with the stored ones in their own range, so the cost
+        of a batch does not grow with the journal.
         """
         if self.create(rows.schema).has_applied(batch):
             return
-        new = drop_redelivered(rows)
-        if self.layers:
-            stored = self.scan().select(SEQ)
-            if not isinstance(rows.schema[SEQ].dataType, StructType):
-                low, high = rows.agg(F.min(SEQ), F.max(SEQ)).first()
-                if low is None:
-                    return
-                stored = stored.where(F.col(SEQ).between(low, high))
-            new = new.join(stored, SEQ, "left_anti")
-        self.append(new.orderBy(*columns(order)) if order else new, batch)
+        new, layers, in_range, last = drop_redelivered(rows), self.layers, F.lit(True), None
+        if layers and isinstance(rows.schema[SEQ].dataType, IntegralType):
+            first, last = rows.agg(F.min(SEQ), F.max(SEQ)).first()
+            if first is None:
+                return
+            layers = [old for old in layers if old.last_seq is None or old.last_seq >= first]
+            in_range = F.col(SEQ).between(first, last)
+        if layers:
+            new = new.join(self.scan(layers).where(in_range).select(SEQ), SEQ, "left_anti")
+        layer = self.stage(self._fitted(new.orderBy(*columns(order)) if order else new))
+        self._add(layer._replace(last_seq=last), batch)

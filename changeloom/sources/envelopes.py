@@ -29,10 +29,10 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
     """One event per row of a log with the columns ``seq`` and ``envelope``.
 
     Returns ``_seq``, ``envelope``, ``op``, ``db_name``, ``table_name``, ``image`` and ``before``
-    (maps from field name to variant), ``captured_ms``, ``commit_ms``, ``gtid``, ``log_file``,
-    ``log_pos`` and ``log_row``; Spark computes only those that are used. ``reason`` is null for
-    a data event, or else the first of ``empty``, ``bad_json``, ``unknown_op``, ``no_source`` and
-    ``no_image`` that holds. With ``strict``, bad JSON or an unknown op fails the job.
+    (both variants), ``captured_ms``, ``commit_ms``, ``gtid``, ``log_file``, ``log_pos`` and
+    ``log_row``; Spark computes only those that are used. ``reason`` is null for a data event, or
+    else the first of ``empty``, ``bad_json``, ``unknown_op``, ``no_source`` and ``no_image`` that
+    holds. With ``strict``, bad JSON or an unknown op fails the job.
     """
     text, parsed, op = F.col("envelope"), F.col("_parsed"), F.col("op")
 
@@ -69,8 +69,8 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
         op,
         DB,
         TABLE,
-        of_image(json_values.members_at).alias("image"),
-        json_values.members_at(parsed, "$[0].before").alias("before"),
+        of_image(json_values.value_at).alias("image"),
+        json_values.value_at(parsed, "$[0].before").alias("before"),
         json_values.integer_at(parsed, "$[0].ts_ms").alias("captured_ms"),
         json_values.integer_at(parsed, "$[0].source.ts_ms").alias("commit_ms"),
         json_values.string_at(parsed, "$[0].source.gtid").alias("gtid"),

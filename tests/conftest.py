@@ -35,6 +35,11 @@ def data_dir(request) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def smallest_tables() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes a key of a few dozen rows count as large."""

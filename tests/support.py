@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import random
+import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -18,15 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from changeloom.plans.catalog import CATALOG_SCHEMA
+from changeloom.plans.catalog import CATALOG_SCHEMA, read_catalog
+from changeloom.plans.schema_history import SCHEMA_EVENTS_SCHEMA
+from changeloom.sinks.tables import Batch, StoredTable
+from changeloom.sinks.warehouse import Warehouse
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.files import FileLog
+from changeloom.streaming.evolving import EvolvingTables, mixed_log
 
 
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, schema=to_arrow_schema(struct))
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema=to_arrow_schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -132,3 +138,46 @@ class GrowingLog:
             pq.write_table(arrow_table(self._schema, rows), hidden)
             os.utime(hidden, (number + 1, number + 1))
             hidden.rename(self._folder / f"{number}.parquet")
+
+
+class Evolving:
+    """Writes batches of messages and schema events, each twice, as a restart would."""
+
+    def __init__(self, spark: SparkSession, folder: Path, tables: Mapping[str, list[dict]]):
+        self._spark, self._folder, self._batches = spark, folder, 0
+        self._catalog = read_catalog(catalog_frame(spark, tables))
+
+    def write(self, messages=(), schema_events=()) -> EvolvingTables:
+        spark, self._batches = self._spark, self._batches + 1
+        events = [(seq, "shop", *rest) for seq, *rest in schema_events]
+        log = mixed_log(
+            frame(spark, ENVELOPE_LOG_SCHEMA, messages), frame(spark, SCHEMA_EVENTS_SCHEMA, events)
+        )
+        for _ in range(2):
+            tables = EvolvingTables(
+                self._catalog,
+                Warehouse(spark, f"{self._folder}/tables"),
+                StoredTable(spark, f"{self._folder}/schema_events"),
+            )
+            tables.write(log, Batch("writer", self._batches))
+        return tables
+
+
+def entry(name, type_name, old_name=None, key_seq=None, size=None, digits=None) -> tuple:
+    """One of a schema event's ``new_columns``."""
+    return name, type_name, size, digits, key_seq, old_name
+
+
+def number(value: int) -> bytes:
+    """An int as cell bytes."""
+    return struct.pack(">i", value)
+
+
+def any_floats(code: str) -> list[float]:
+    """Random bit patterns, and the neighbours of every power of two."""
+    rng, size = random.Random(1), struct.calcsize(code)
+    fraction_bits = {"f": 23, "d": 52}[code]
+    powers = range(0, 1 << 8 * size, 1 << fraction_bits)
+    patterns = [(power + step) % (1 << 8 * size) for power in powers for step in (-1, 0, 1)]
+    patterns += [rng.getrandbits(8 * size) for _ in range(500)]
+    return [struct.unpack(f">{code}", bits.to_bytes(size, "big"))[0] for bits in patterns]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import random
 import struct
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -15,17 +14,7 @@ from pyspark.sql.types import DataType
 from changeloom.functions.cell_bytes import from_bytes, row_key, to_bytes
 from tests.models.cells import cell_bytes
 from tests.models.messages import EXACT
-from tests.support import assert_rows, frame, settings
-
-
-def any_floats(code: str) -> list[float]:
-    """Random bit patterns, and the neighbours of every power of two."""
-    rng, size = random.Random(1), struct.calcsize(code)
-    fraction_bits = {"f": 23, "d": 52}[code]
-    powers = range(0, 1 << 8 * size, 1 << fraction_bits)
-    patterns = [(power + step) % (1 << 8 * size) for power in powers for step in (-1, 0, 1)]
-    patterns += [rng.getrandbits(8 * size) for _ in range(500)]
-    return [struct.unpack(f">{code}", bits.to_bytes(size, "big"))[0] for bits in patterns]
+from tests.support import any_floats, assert_rows, frame, settings
 
 
 def any_decimals(precision: int, scale: int) -> list[Decimal]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import struct
 from collections import defaultdict
 from datetime import datetime
 
@@ -18,17 +17,13 @@ from changeloom.operators.changelog import DELETE, UPSERT
 from changeloom.sinks.cell_table import CellTable
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.tables import stream_cells
-from tests.support import GrowingLog, assert_rows, frame
+from tests.support import GrowingLog, assert_rows, frame, number
 
 CELLS = "row_key binary, col_family string, qualifier string, version_ms bigint, cell_value binary"
 MUTATIONS = f"_seq bigint, _op string, {CELLS}"
 NESTED = "_seq int, _op string, key string, one struct<a: int>, two struct<b: string, c: int>"
 
 
-def number(value: int) -> bytes:
-    return struct.pack(">i", value)
-
-
 def flat_cells(spark, schema, row, op=UPSERT, convert=cells.rows_to_cells, **options):
     changes = frame(spark, f"_seq int, _op string, key string, {schema}", [(1, op, "k", *row)])
     mutations = convert(changes, ["key"], CellOptions(**options), F.lit(7))
@@ -171,6 +166,14 @@ def test_reading_rows_never_falls_back_to_an_older_version(spark):
     assert_rows(rows, [(b"k", None, 6)])
 
 
+def test_a_table_with_many_columns_survives_the_trip_through_cells(spark):
+    values = [f"nullif(id + {no}, 20) AS c{no}" for no in range(40)]
+    changes = spark.range(6).selectExpr("id AS _seq", "'UPSERT' AS _op", "id % 3 AS key", *values)
+    puts = cells.rows_to_cells(changes, ["key"], CellOptions(ignore_nulls=False), F.col("_seq"))
+    newest = changes.where("_seq >= 3").drop("_seq", "_op", "key")
+    assert_rows(cell_state.cells_to_rows(puts, {"f": newest.schema}).drop("row_key"), newest)
+
+
 def test_a_wide_row_can_be_read_in_pages(spark):
     stored = frame(spark, CELLS, [(b"k", "f", str(no), 1, b"v") for no in range(100)])
     sizes = [row.column_count for row in cell_state.cells_to_documents(stored, pages=4).collect()]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from changeloom.cli import main
 from changeloom.jobs import loads_sql
 from changeloom.plans.catalog import TableName
@@ -13,29 +11,25 @@ from tests.models import capture
 from tests.support import assert_matches_sql, assert_rows
 
 
-def smallest_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     assert "compact_changes\n    Shrink the changelog" in capsys.readouterr().out
 
 
-def test_a_job_run_again_in_its_folder_repeats_nothing(spark, tmp_path):
-    folders = [f"--data={smallest_tables()}", f"--work={tmp_path}"]
+def test_a_job_run_again_in_its_folder_repeats_nothing(spark, smallest_tables, tmp_path):
+    folders = [f"--data={smallest_tables}", f"--work={tmp_path}"]
     command = ["run", "bulk_load_then_catch_up", *folders]
     versions = []
     for output in ("first", "second"):
         main([*command, f"--output={tmp_path}/{output}"], spark)
         result = spark.read.parquet(f"{tmp_path}/{output}")
-        assert_matches_sql(result, loads_sql.BULK_LOAD_THEN_CATCH_UP, smallest_tables())
+        assert_matches_sql(result, loads_sql.BULK_LOAD_THEN_CATCH_UP, smallest_tables)
         versions.append(KeyedTable(spark, f"{tmp_path}/products").version_number)
     assert versions[0] == versions[1]
 
 
-def test_sync_merges_shards_into_a_warehouse(spark, tmp_path):
-    data = smallest_tables()
+def test_sync_merges_shards_into_a_warehouse(spark, smallest_tables, tmp_path):
+    data = smallest_tables
     source = [f"--log={data}/change_envelopes.parquet", f"--catalog={data}/source_columns.parquet"]
     target = [f"--warehouse={tmp_path}/tables", f"--checkpoint={tmp_path}/stream"]
     routing = ["--databases=shop_.*", "--including=orders_[0-9]+", "--merge", ".*", "orders"]

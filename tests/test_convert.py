@@ -15,8 +15,7 @@ from changeloom.operators import convert
 from changeloom.operators.convert import TemporalFormats
 from changeloom.operators.encode import image_json
 from tests.models.conversions import to_json
-from tests.support import assert_rows, frame
-from tests.test_cell_bytes import any_floats
+from tests.support import any_floats, assert_rows, frame
 
 # This time does not exist in the zone of the test session.
 IN_A_GAP = datetime(2025, 3, 9, 2, 30, 0, 500)

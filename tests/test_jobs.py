@@ -48,6 +48,28 @@ def test_job_matches_its_brute_force_version(spark, data_dir, name):
     assert_rows(JOBS[name](spark, data_dir), MODELS[name](data_dir))
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "change_history_intervals",
+        "changelog_audit",
+        "encode_envelopes",
+        "cluster_by_partition",
+        "snapshot_chunk_ranges",
+        "advance_gtid_set",
+        "replay_after_gtid_set",
+        "delete_newest_cell_version",
+    ],
+)
+def test_slicing_does_not_change_a_jobs_result(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], data_dir)
+    else:
+        assert_rows(result, MODELS[name](data_dir))
+
+
 def test_products_follow_a_stream(spark, data_dir, tmp_path):
     products = inputs.table(spark, data_dir, "products")
     rows = inputs.log(spark, data_dir, "product_changes").stream()

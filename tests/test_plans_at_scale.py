@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +11,8 @@ from tests.support import executed_plan, settings
 
 
 @pytest.fixture
-def plan_of(spark):
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return lambda name: executed_plan(folder_jobs()[name](spark, tables))
+def plan_of(spark, smallest_tables):
+    return lambda name: executed_plan(folder_jobs()[name](spark, smallest_tables))
 
 
 @pytest.mark.parametrize(

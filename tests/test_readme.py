@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import re
 from pathlib import Path
 
 
-def test_the_examples_run(spark, tmp_path):
+def test_the_examples_run(spark, smallest_tables, tmp_path):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    names = {"spark": spark, "data": data, "out": str(tmp_path)}
+    names = {"spark": spark, "data": smallest_tables, "out": str(tmp_path)}
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert not any(names[result].isEmpty() for result in ("orders", "faults", "newest"))

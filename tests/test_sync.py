@@ -9,17 +9,24 @@ import pytest
 from changeloom.plans.catalog import TableName, read_catalog
 from changeloom.plans.layouts import IncompatibleTableError
 from changeloom.plans.routing import Routing
-from changeloom.plans.schema_history import SCHEMA_EVENTS_SCHEMA
-from changeloom.sinks.tables import Batch, Journal, StoredTable
+from changeloom.sinks.tables import Journal
 from changeloom.sinks.warehouse import Warehouse
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.gtids import gtid_set
 from changeloom.sources.startup import LogOffset, StartPoint
 from changeloom.streaming.dispatch import stream_to_sink
-from changeloom.streaming.evolving import EvolvingTables, mixed_log
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.sync import DatabaseSync
-from tests.support import GrowingLog, assert_rows, catalog_frame, declared, frame, message
+from tests.support import (
+    Evolving,
+    GrowingLog,
+    assert_rows,
+    catalog_frame,
+    declared,
+    entry,
+    frame,
+    message,
+)
 
 ITEMS, NOTES = TableName("shop", "items"), TableName("shop", "notes")
 TABLES = {
@@ -177,34 +184,8 @@ def test_a_custom_sink_gets_one_compacted_table_per_call_and_a_second_chance(spa
     assert sorted(calls) == [items] * 2 + [(NOTES, [(4, "UPSERT", "same")])] * 2
 
 
-class Evolving:
-    """Writes batches of messages and schema events, each twice, as a restart would."""
-
-    def __init__(self, spark, folder):
-        self._spark, self._folder, self._batches = spark, folder, 0
-
-    def write(self, messages=(), schema_events=()) -> EvolvingTables:
-        spark, self._batches = self._spark, self._batches + 1
-        events = [(seq, "shop", *rest) for seq, *rest in schema_events]
-        log = mixed_log(
-            frame(spark, ENVELOPE_LOG_SCHEMA, messages), frame(spark, SCHEMA_EVENTS_SCHEMA, events)
-        )
-        for _ in range(2):
-            tables = EvolvingTables(
-                read_catalog(catalog_frame(spark, TABLES)),
-                Warehouse(spark, f"{self._folder}/tables"),
-                StoredTable(spark, f"{self._folder}/schema_events"),
-            )
-            tables.write(log, Batch("writer", self._batches))
-        return tables
-
-
-def entry(name, type_name, old_name=None, key_seq=None, size=None, digits=None) -> tuple:
-    return name, type_name, size, digits, key_seq, old_name
-
-
 def test_tables_are_created_emptied_dropped_and_created_again(spark, tmp_path, warehouse):
-    evolving, carts = Evolving(spark, tmp_path), TableName("shop", "carts")
+    evolving, carts = Evolving(spark, tmp_path, TABLES), TableName("shop", "carts")
     new_carts = [(seq, message("c", "shop.carts", after={"n": seq})) for seq in (3, 4)]
     tables = evolving.write(
         [item(1, "c", 1), note(2), *new_carts],
@@ -224,7 +205,7 @@ def test_tables_are_created_emptied_dropped_and_created_again(spark, tmp_path, w
 
 
 def test_a_schema_event_that_arrives_too_late_is_refused(spark, tmp_path):
-    evolving = Evolving(spark, tmp_path)
+    evolving = Evolving(spark, tmp_path, TABLES)
     tables = evolving.write([item(5, "c", 1)])
     with pytest.raises(ValueError, match="schema event at 4 arrived after"):
         evolving.write([], [(4, "items", "TRUNCATE", None)])
@@ -232,7 +213,7 @@ def test_a_schema_event_that_arrives_too_late_is_refused(spark, tmp_path):
 
 
 def test_an_alter_is_applied_once_and_loses_nothing(spark, tmp_path):
-    evolving = Evolving(spark, tmp_path)
+    evolving = Evolving(spark, tmp_path, TABLES)
     evolving.write([item(1, "c", 300, "1.239"), item(2, "c", 2, "gold")])
     swapped = [entry("id", "DECIMAL", "tier", None, 9, 2), entry("tier", "TINYINT", "id", 1)]
     ignored = [None, entry(None, "INT"), entry("id", "TEXT")]

@@ -23,6 +23,7 @@ from changeloom.locations import Location, VersionedDocument
 from changeloom.operators.changelog import SEQ, drop_redelivered, project_to_target
 
 _PARTITION = "part_"
+_ABSENT = {"schema": None, "properties": {}, "progress": {}, "layers": []}
 
 
 class ConcurrentCommit(RuntimeError):
@@ -71,9 +72,7 @@ class StoredTable:
         self._lock = threading.RLock()
 
     def exists(self) -> bool:
-        with self._lock:
-            version = self._document.read()
-        return version is not None and version["schema"] is not None
+        return self._current()["schema"] is not None
 
     @property
     def schema(self) -> StructType:
@@ -103,9 +102,7 @@ class StoredTable:
         return self
 
     def has_applied(self, batch: Batch | None) -> bool:
-        with self._lock:
-            progress = (self._document.read() or {}).get("progress", {})
-        return batch is not None and progress.get(batch.writer, -1) >= batch.number
+        return _includes(self._current(), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without touching the earlier ones."""
@@ -132,8 +129,7 @@ class StoredTable:
     def drop(self) -> None:
         with self._lock:
             if self.exists():
-                emptied = {"schema": None, "layers": [], "properties": {}}
-                self._document.publish({**self._version(), **emptied})
+                self._document.publish({**_ABSENT, "progress": self._version()["progress"]})
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer lists, for a retention job to remove.
@@ -177,9 +173,11 @@ class StoredTable:
         rather than undo the other commit.
         """
         with self._lock:
-            if replacing is not None and self.layers != list(replacing):
+            previous = self._document.read() or _ABSENT
+            if _includes(previous, batch):
+                return
+            if replacing is not None and previous["layers"] != list(map(list, replacing)):
                 raise ConcurrentCommit(f"the table at {self.location.path} has changed meanwhile")
-            previous = self._document.read() or {"progress": {}, "properties": {}}
             self._document.publish(
                 {
                     "schema": previous["schema"] if schema is None else schema.jsonValue(),
@@ -217,14 +215,22 @@ class StoredTable:
         schema = self.schema
         return project_to_target(rows, schema).select(*columns(schema.names))
 
-    def _version(self) -> Mapping[str, Any]:
+    def _current(self) -> Mapping[str, Any]:
         with self._lock:
-            version = self._document.read()
-        if version is None or version["schema"] is None:
+            return self._document.read() or _ABSENT
+
+    def _version(self) -> Mapping[str, Any]:
+        """The current version, which must be one in which the table exists."""
+        version = self._current()
+        if version["schema"] is None:
             raise FileNotFoundError(f"there is no table at {self.location.path}")
         return version
 
 
+def _includes(version: Mapping[str, Any], batch: Batch | None) -> bool:
+    return batch is not None and version["progress"].get(batch.writer, -1) >= batch.number
+
+
 class Journal(StoredTable):
     """An append-only table that holds each log position once, however often it is delivered."""
 

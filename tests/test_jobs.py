@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from changeloom.jobs import (
@@ -28,6 +32,13 @@ SQL = {n: getattr(m, n.upper()) for m in SQL_MODULES for n in JOBS if hasattr(m,
 MODELS = {n: getattr(m, n) for m in (capture, cells, conversions) for n in JOBS if hasattr(m, n)}
 
 
+def assert_expected(result, name: str, data_dir: str) -> None:
+    if name in SQL:
+        assert_matches_sql(result, SQL[name], data_dir)
+    else:
+        assert_rows(result, MODELS[name](data_dir))
+
+
 def test_only_estimates_lack_an_exact_expectation():
     assert JOBS.keys() - SQL.keys() - MODELS.keys() == {
         "approx_capture_lag",
@@ -63,11 +74,7 @@ def test_job_matches_its_brute_force_version(spark, data_dir, name):
     ],
 )
 def test_slicing_does_not_change_a_jobs_result(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    if name in SQL:
-        assert_matches_sql(result, SQL[name], data_dir)
-    else:
-        assert_rows(result, MODELS[name](data_dir))
+    assert_expected(JOBS[name](spark, data_dir), name, data_dir)
 
 
 def test_products_follow_a_stream(spark, data_dir, tmp_path):
@@ -96,3 +103,37 @@ def test_a_database_follows_its_schema_changes(spark, data_dir, tmp_path):
     catalog = inputs.table(spark, data_dir, "source_columns")
     fields = replication.follow_evolving_database(stream, catalog, "depot", str(tmp_path))
     assert_rows(fields, capture.follow_evolving_database(data_dir, "depot"))
+
+
+STREAMED_LOGS = {
+    "bulk_load_then_catch_up": "product_changes",
+    "stream_every_change": "product_changes",
+    "stream_aggregate_sink": "product_changes",
+    "family_cell_sink": "account_changes",
+    "flat_cell_sink": "meter_changes",
+    "versioned_cell_sink": "meter_changes",
+    "dynamic_cell_sink": "attribute_changes",
+    "envelopes_to_cells": "change_envelopes",
+    "replay_from_timestamp": "change_envelopes",
+    "stream_custom_sink": "change_envelopes",
+    "stream_join_sink": "change_envelopes",
+    "sync_database": "change_envelopes",
+}
+
+
+@pytest.mark.parametrize(("name", "log"), STREAMED_LOGS.items())
+def test_a_streaming_job_resumes_when_more_of_a_shuffled_log_arrives(
+    spark, smallest_tables, tmp_path, name, log
+):
+    growing = tmp_path / "data" / f"{log}.parquet"
+    growing.mkdir(parents=True)
+    for table in Path(smallest_tables).glob("*.parquet"):
+        if table.name != growing.name:
+            growing.with_name(table.name).symlink_to(table)
+    rows = pq.read_table(Path(smallest_tables) / growing.name)
+    shuffled = random.Random(0).sample(range(len(rows)), len(rows))
+    # The two deliveries overlap, so a sixth of the log arrives twice.
+    for number, part in enumerate([shuffled[: len(rows) // 2], shuffled[len(rows) // 3 :]]):
+        pq.write_table(rows.take(part), growing / f"{number}.parquet")
+        result = JOBS[name](spark, str(growing.parent), f"{tmp_path}/work")
+    assert_expected(result, name, smallest_tables)

@@ -1,71 +1,145 @@
-"""The command line: replicate databases, or run one of the ready-made jobs."""
+"""The command line: replicate databases, bulk-load files, or run one of the ready-made jobs."""
 
 from __future__ import annotations
 
-import argparse
 import inspect
+import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from changeloom.functions.json_text import MESSAGE_ZONE
 from changeloom.jobs.registry import folder_jobs
+from changeloom.operators.validation import rules_for
+from changeloom.plans.dialects import DerbyDialect, MySqlDialect, OracleDialect
 from changeloom.plans.routing import Routing
 from changeloom.session import build_session
-from changeloom.sinks.tables import Journal
+from changeloom.sinks import bulk
+from changeloom.sinks.database import DatabaseTargets
+from changeloom.sinks.keyed_table import KeyedTable
+from changeloom.sinks.tables import Journal, StoredTable
 from changeloom.sinks.warehouse import Warehouse
+from changeloom.sources.database import Database, read_source_columns
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
-from changeloom.sources.files import FileLog
+from changeloom.sources.files import READABLE_LINE, FileLog, read_csv
 from changeloom.sources.gtids import gtid_set
 from changeloom.sources.startup import INITIAL, START_MODES, LogOffset, StartPoint
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.sync import DatabaseSync
 
+DIALECTS = {"mysql": MySqlDialect, "oracle": OracleDialect, "derby": DerbyDialect}
+
+_CONNECTION_HELP = "JSON file with url, dialect and JDBC properties such as user and password"
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
-    args = _parser().parse_args(argv)
+    parser = ArgumentParser(prog="changeloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("jobs", help="list the ready-made jobs")
+    _declare_run(commands.add_parser("run", help="run a ready-made job"))
+    _declare_load(commands.add_parser("load", help="bulk-load files into a stored table"))
+    _declare_sync(commands.add_parser("sync", help="replicate databases from a capture stream"))
+    args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in sorted(folder_jobs().items()):
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "run":
-        _run(spark or build_session(args.job), args)
     else:
-        _sync(spark or build_session(args.job_name), args)
+        args.action(spark or build_session(f"changeloom {args.command}"), args)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="changeloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the ready-made jobs")
-
-    run = commands.add_parser("run", help="run a ready-made job")
+def _declare_run(run: ArgumentParser) -> None:
+    run.set_defaults(action=_run)
     run.add_argument("job", choices=sorted(folder_jobs()), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work", help="folder for the job's tables and progress; reuse it to resume")
     run.add_argument("--output", help="new Parquet folder for the result, instead of showing it")
 
-    sync = commands.add_parser("sync", help="replicate databases from a capture stream")
-    sync.add_argument("--job-name", default="changeloom-sync")
 
+def _run(spark: SparkSession, args: Namespace) -> None:
+    job = folder_jobs()[args.job]
+    work = {"work_dir": args.work} if "work_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, args.data, **work)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _declare_load(load: ArgumentParser) -> None:
+    load.set_defaults(action=_load)
+    load.add_argument("--input", required=True, help="folder of the files to load")
+    load.add_argument("--csv-columns", help="the input is CSV with this header, not Parquet")
+    load.add_argument("--order", required=True, help="integer column that gives the input order")
+    load.add_argument("--target", required=True, help="folder of the table; created if missing")
+    load.add_argument("--columns", required=True, help="such as 'id int not null, name varchar(9)'")
+    load.add_argument("--key", nargs="*", default=[])
+    load.add_argument("--policy", choices=bulk.POLICIES, default=bulk.REPLACE)
+    load.add_argument("--method", choices=bulk.METHODS, default=bulk.FULL)
+    load.add_argument("--max-error-rows", type=int, default=0)
+    load.add_argument("--parallelism", type=int)
+    load.add_argument("--rejects", help="folder for the bad rows and their reasons")
+    load.add_argument("--name", help="a load with a name is not repeated")
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    options = bulk.LoadOptions(args.policy, args.method, args.max_error_rows, args.parallelism)
+    rules = rules_for(StructType.fromDDL(args.columns), args.key)
+    schema = StructType([rule.field() for rule in rules])
+    if args.csv_columns:
+        header = StructType()
+        for name in args.csv_columns.split(","):
+            header.add(name, "long" if name == args.order else "string")
+        rows, rules = read_csv(spark, args.input, header), [READABLE_LINE, *rules]
+    else:
+        rows = spark.read.parquet(args.input)
+    if args.key:
+        target = KeyedTable(spark, args.target).create(schema, args.key)
+    else:
+        target = StoredTable(spark, args.target).create(schema)
+    try:
+        bulk.bulk_load(
+            target, rows, rules, args.order, options, rejects_path=args.rejects, name=args.name
+        )
+    except bulk.LoadError as refusal:
+        refusal.evidence.show()
+        raise SystemExit(f"nothing was loaded: {refusal}") from refusal
+
+
+def _declare_sync(sync: ArgumentParser) -> None:
+    sync.set_defaults(action=_sync)
     source = sync.add_argument_group("source")
     source.add_argument("--log", required=True, help="Parquet folder of seq and envelope")
-    source.add_argument("--catalog", required=True, help="Parquet table of the source's columns")
+    described_by = source.add_mutually_exclusive_group(required=True)
+    described_by.add_argument("--catalog", help="Parquet table of the source's columns")
+    described_by.add_argument("--source-connection", help=_CONNECTION_HELP)
+    source.add_argument("--copy-snapshot", action="store_true", help="first copy tables by JDBC")
     source.add_argument("--zone", default=MESSAGE_ZONE, help="zone of the TIMESTAMP values")
     source.add_argument("--databases", help="pattern for whole database names")
     source.add_argument("--including", help="pattern for whole table names")
     source.add_argument("--excluding", help="pattern for whole table names")
 
     target = sync.add_argument_group("target")
-    target.add_argument("--warehouse", required=True, help="folder for the target databases")
+    stored_in = target.add_mutually_exclusive_group(required=True)
+    stored_in.add_argument("--warehouse", help="folder for the target databases")
+    stored_in.add_argument("--target-connection", help=_CONNECTION_HELP)
     target.add_argument("--quarantine", help="folder for the messages that cannot be applied")
     target.add_argument("--target-database")
     target.add_argument("--prefix", default="")
     target.add_argument("--suffix", default="")
     target.add_argument("--merge", nargs=2, action="append", metavar=("PATTERN", "TABLE"))
-    for flag in ("keep-source", "apply-defaults", "ignore-incompatible", "strict", "create-only"):
-        target.add_argument(f"--{flag}", action="store_true")
+    for flag, meaning in {
+        "keep-source": "add the source table to the key of merged tables",
+        "apply-defaults": "give null fields their column's default",
+        "ignore-incompatible": "leave out tables with unsupported types instead of failing",
+        "strict": "fail on bad JSON or an unknown op",
+        "create-only": "create the tables and stop",
+    }.items():
+        target.add_argument(f"--{flag}", action="store_true", help=meaning)
 
     start = sync.add_argument_group("start point")
     start.add_argument("--start-mode", choices=START_MODES, default=INITIAL)
@@ -80,21 +154,41 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="such as '1 second'; without it, stop when caught up")
     stream.add_argument("--max-bytes", type=int, help="about how much of the log to take per batch")
     stream.add_argument("--max-retries", type=int, default=3)
-    return parser
+    stream.add_argument("--job-name")
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = folder_jobs()[args.job]
-    work = {"work_dir": args.work} if "work_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, args.data, **work)
-    if args.output:
-        result.write.parquet(args.output)
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    start = _start_point(spark, args)
+    source = args.source_connection and _database(spark, args.source_connection)
+    target = args.target_connection and _database(spark, args.target_connection)
+    if args.copy_snapshot and not source:
+        raise SystemExit("--copy-snapshot needs --source-connection")
+    sync = DatabaseSync(
+        read_source_columns(source) if source else spark.read.parquet(args.catalog),
+        DatabaseTargets(target) if target else Warehouse(spark, args.warehouse),
+        _routing(args),
+        quarantine=Journal(spark, args.quarantine) if args.quarantine else None,
+        ignore_incompatible=args.ignore_incompatible,
+        keep_source=args.keep_source,
+        apply_defaults=args.apply_defaults,
+        strict=args.strict,
+        zone=args.zone,
+    )
+    if args.create_only:
+        sync.create_tables()
+        return
+    if args.copy_snapshot:
+        sync.copy_snapshot(source)
+    log = FileLog(spark, args.log, ENVELOPE_LOG_SCHEMA, max_bytes=args.max_bytes)
+    if args.checkpoint is None:
+        sync.run_once(log, start)
     else:
-        result.show()
+        options = StreamOptions(args.checkpoint, args.interval, args.max_retries, args.job_name)
+        sync.follow(log, options, start).awaitTermination()
 
 
-def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
-    routing = Routing(
+def _routing(args: Namespace) -> Routing:
+    return Routing(
         databases=args.databases,
         including=args.including,
         excluding=args.excluding,
@@ -104,29 +198,20 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
         merge_patterns=[pattern for pattern, _ in args.merge or ()],
         merge_targets=[table for _, table in args.merge or ()],
     )
+
+
+def _start_point(spark: SparkSession, args: Namespace) -> StartPoint:
     place = (args.log_file, args.log_pos, args.skip_events, args.skip_rows)
-    start = StartPoint(
+    return StartPoint(
         mode=args.start_mode,
         timestamp_ms=args.timestamp_ms,
         offset=LogOffset(*place) if args.log_file else None,
         applied_gtids=gtid_set(spark, args.gtid_set) if args.gtid_set else None,
     )
-    sync = DatabaseSync(
-        spark.read.parquet(args.catalog),
-        Warehouse(spark, args.warehouse),
-        routing,
-        quarantine=Journal(spark, args.quarantine) if args.quarantine else None,
-        ignore_incompatible=args.ignore_incompatible,
-        keep_source=args.keep_source,
-        apply_defaults=args.apply_defaults,
-        strict=args.strict,
-        zone=args.zone,
-    )
-    log = FileLog(spark, args.log, ENVELOPE_LOG_SCHEMA, max_bytes=args.max_bytes)
-    if args.create_only:
-        sync.create_tables()
-    elif args.checkpoint is None:
-        sync.run_once(log, start)
-    else:
-        options = StreamOptions(args.checkpoint, args.interval, args.max_retries, args.job_name)
-        sync.follow(log, options, start).awaitTermination()
+
+
+def _database(spark: SparkSession, path: str) -> Database:
+    """Connections come from a file so that no password shows in the list of processes."""
+    properties = json.loads(Path(path).read_text())
+    url, dialect = properties.pop("url"), DIALECTS[properties.pop("dialect", "mysql")]
+    return Database(spark, url, dialect(), properties)

@@ -18,7 +18,7 @@ from changeloom.plans.catalog import TableDef, TableName
 from changeloom.plans.routing import DB, TABLE, TARGET_TABLE, Routing
 from changeloom.plans.schema_history import ALTER, evolve, read_schema_events
 from changeloom.plans.source_types import TEXT
-from changeloom.sinks.fan_out import write_split
+from changeloom.sinks.fan_out import gathered, write_split
 from changeloom.sources import gtids
 from changeloom.sources.envelopes import data_events, from_log, parse_envelopes, table_events
 from changeloom.sources.startup import LogOffset, from_offset
@@ -107,8 +107,9 @@ def split_by_table(spark: SparkSession, data_dir: str, work_dir: str | None = No
     catalog = inputs.catalog(spark, data_dir)
     messages = _events(spark, data_dir).select(*_HEADER, "envelope")
     catalogued = drop_redelivered(capture.only_tables(messages, catalog))
+    by_table = gathered(catalogued, [DB, TABLE], len(catalog))
     folder = f"{work_folder(spark, work_dir)}/streams"
-    stored = write_split(_with_seq(catalogued), folder, [DB, TABLE])
+    stored = write_split(_with_seq(by_table), folder, [DB, TABLE])
     ops = {"snapshot_rows": "r", "inserts": "c", "updates": "u", "deletes": "d"}
     contents = stored.groupBy(DB, TABLE).agg(
         *[F.count_if(F.col("op") == op).alias(name) for name, op in ops.items()],

@@ -14,7 +14,7 @@ from changeloom.operators.validation import ColumnRule, split_rejects
 from changeloom.sinks import bulk
 from changeloom.sinks.bulk import LoadOptions, LoadResult
 from changeloom.sinks.keyed_table import KeyedTable
-from changeloom.sources.files import UNREADABLE_LINE, read_csv
+from changeloom.sources.files import READABLE_LINE, read_csv
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.tables import stream_upserts
 
@@ -132,7 +132,7 @@ def load_csv_deliveries(
     bulk.bulk_load(
         target,
         read_csv(spark, csv_dir, inputs.SCHEMAS["product_loads"]),
-        [ColumnRule(UNREADABLE_LINE, T.StringType(), forbidden=True, label="line"), *PRODUCT_RULES],
+        [READABLE_LINE, *PRODUCT_RULES],
         "line_no",
         LoadOptions(max_error_rows=None),
         rejects_path=f"{work}/rejected",

@@ -41,6 +41,9 @@ class ColumnRule:
     def input_name(self) -> str:
         return self.source or self.name
 
+    def field(self) -> T.StructField:
+        return T.StructField(self.name, self.data_type, nullable=not self.required)
+
     def typed(self) -> Column:
         return column(self.input_name).try_cast(self.data_type)
 
@@ -66,6 +69,19 @@ class ColumnRule:
         return self.typed().isNotNull()
 
 
+def rules_for(schema: T.StructType, keys: Sequence[str] = ()) -> list[ColumnRule]:
+    """The rules that a table's definition implies: its types, NOT NULL, keys and text lengths."""
+
+    def rule(field: T.StructField) -> ColumnRule:
+        required = not field.nullable or field.name in keys
+        if isinstance(field.dataType, (T.CharType, T.VarcharType)):
+            length = field.dataType.length
+            return ColumnRule(field.name, T.StringType(), required, max_length=length)
+        return ColumnRule(field.name, field.dataType, required)
+
+    return [rule(field) for field in schema]
+
+
 def _faults(rows: DataFrame, rules: Sequence[ColumnRule]) -> list[tuple[str, Column]]:
     require_columns(rows, [rule.input_name for rule in rules], "input")
     return [fault for rule in rules for fault in rule.faults(rows.schema[rule.input_name].dataType)]

@@ -52,8 +52,17 @@ class SchemaEvent:
 
 
 def read_schema_events(events: DataFrame, zone: str = MESSAGE_ZONE) -> list[SchemaEvent]:
+    return schema_events_from(schema_records(events), zone)
+
+
+def schema_records(events: DataFrame) -> list[dict[str, Any]]:
+    return collect_metadata(events.select(*SCHEMA_EVENT_COLUMNS), "schema events")
+
+
+def schema_events_from(
+    records: Iterable[Mapping[str, Any]], zone: str = MESSAGE_ZONE
+) -> list[SchemaEvent]:
     """The events in log order, a repeated one once."""
-    records = collect_metadata(events.select(*SCHEMA_EVENT_COLUMNS), "schema events")
     by_position = {record["seq"]: record for record in records}
     return [SchemaEvent.from_record(by_position[seq], zone) for seq in sorted(by_position)]
 

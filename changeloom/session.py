@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, which converting a wide table can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A replication writes many tables per batch, each with generated code of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

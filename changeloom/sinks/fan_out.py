@@ -21,6 +21,9 @@ CONCURRENT_WRITES = 8
 # A small table is read by few tasks, so that it is not written as many tiny files.
 _MIN_TASK_BYTES = 1 << 20
 
+# The most files that a split write may make before a shuffle to gather its rows is worth it.
+MAX_SPLIT_FILES = 20_000
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -37,6 +40,16 @@ def concurrently(
     return [future.result() for future in started]
 
 
+def gathered(rows: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
+    """Ready shuffled rows for a write that is split into that many ``groups``.
+
+    Every task would write a file per group. If that makes too many, the rows are first gathered by
+    group, with adaptive execution dividing the large groups and combining the small.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", *by) if groups > 1 and groups * tasks > MAX_SPLIT_FILES else rows
+
+
 @contextmanager
 def fan_out(rows: DataFrame, by: str) -> Iterator[dict[int, DataFrame]]:
     """Compute ``rows`` once and give the rows of each value of an integer column separately.

@@ -81,15 +81,19 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
     )
 
 
+def may_mention(text: str) -> Column:
+    """False for the messages that cannot have ``text`` in a string, even behind an escape."""
+    return F.col("envelope").contains(text) | F.col("envelope").contains("\\")
+
+
 def data_events(log: DataFrame, *, mentioning: str | None = None) -> DataFrame:
     """The events that change a row, leaving out heartbeats, notices and broken messages.
 
     ``mentioning`` is text that every wanted message has in a string, such as its table's name.
-    Messages that cannot have it, even behind an escape, are then skipped without being parsed.
+    The other messages are then mostly skipped without being parsed.
     """
     if mentioning is not None:
-        text = F.col("envelope")
-        log = log.where(text.contains(mentioning) | text.contains("\\"))
+        log = log.where(may_mention(mentioning))
     return parse_envelopes(log).where(F.col(REASON).isNull())
 
 

@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from changeloom.locations import Location
+from changeloom.operators.validation import ColumnRule
 
 UNREADABLE_LINE = "unreadable_line"
 
+# Makes a load count the records that ``read_csv`` could not read as bad rows.
+READABLE_LINE = ColumnRule(UNREADABLE_LINE, StringType(), forbidden=True, label="line")
+
 _MIN_TASK_BYTES = 256 << 10
 _MAX_TASK_BYTES = 128 << 20
 

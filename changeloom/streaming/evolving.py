@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeloom.functions.columns import column
+from changeloom.locations import Location, VersionedDocument
 from changeloom.operators.changelog import OP, SEQ
 from changeloom.operators.decode import KEY, TEXTS, typed_columns
 from changeloom.plans.catalog import Catalog, TableDef, TableName
 from changeloom.plans.schema_history import (
     SCHEMA_EVENT_COLUMNS,
-    SchemaEvent,
     TableHistory,
     evolve,
-    read_schema_events,
+    schema_events_from,
+    schema_records,
 )
 from changeloom.sinks.fan_out import concurrently
 from changeloom.sinks.keyed_table import with_log_columns
-from changeloom.sinks.tables import Batch, StoredTable
+from changeloom.sinks.tables import Batch
 from changeloom.sinks.warehouse import Warehouse, canonical_texts, combine_fields, list_fields
 from changeloom.sources.envelopes import data_events
 from changeloom.streaming.dispatch import dispatch
@@ -47,8 +50,12 @@ class EvolvingTables:
     written, and ``_as_written`` has the text of values that a change of type has altered.
     """
 
-    def __init__(self, catalog: Catalog, warehouse: Warehouse, schema_log: StoredTable):
-        self._catalog, self._warehouse, self._schema_log = catalog, warehouse, schema_log
+    def __init__(self, catalog: Catalog, warehouse: Warehouse, history_path: str):
+        """``catalog`` has the tables at the start; the schema events go to ``history_path``."""
+        self._catalog, self._warehouse = catalog, warehouse
+        folder = Location(warehouse.spark, history_path)
+        self._seen = VersionedDocument(folder / "events")
+        self._reached = VersionedDocument(folder / "reached")
 
     def follow(self, log: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Apply a streaming ``mixed_log``."""
@@ -56,7 +63,8 @@ class EvolvingTables:
 
     def write(self, log: DataFrame, batch: Batch | None = None) -> None:
         """Apply one batch of a ``mixed_log``. Applying it again changes nothing."""
-        events = self._record_schema_events(log)
+        self._note_schema_events(log)
+        events = schema_events_from(self._schema_records())
         tables = evolve(self._catalog, events)
         names = sorted({*self._catalog, *(event.name for event in events)})
         concurrently(log.sparkSession, lambda name: self._reshape(name, tables.get(name)), names)
@@ -69,7 +77,7 @@ class EvolvingTables:
 
     def definitions(self) -> Catalog:
         """The tables that exist after the schema events seen so far."""
-        tables = evolve(self._catalog, self._schema_events())
+        tables = evolve(self._catalog, schema_events_from(self._schema_records()))
         return {name: history.latest.table for name, history in sorted(tables.items())}
 
     def read(self, name: TableName) -> DataFrame:
@@ -84,22 +92,19 @@ class EvolvingTables:
         ]
         return combine_fields(self._warehouse.spark, listed)
 
-    def _schema_events(self) -> list[SchemaEvent]:
-        return read_schema_events(self._schema_log.read()) if self._schema_log.exists() else []
-
-    def _record_schema_events(self, log: DataFrame) -> list[SchemaEvent]:
-        """Store the batch's new schema events and how far the log has come; returns all so far."""
-        delivered = log.where(F.col("kind").isNotNull()).select(*SCHEMA_EVENT_COLUMNS)
-        known = {event.seq: event for event in self._schema_events()}
-        new = [event for event in read_schema_events(delivered) if event.seq not in known]
-        stored = self._schema_log.create(delivered.schema)
-        reached = stored.properties.get("reached_seq")
-        if new and reached is not None and new[0].seq < reached:
-            raise ValueError(f"the schema event at {new[0].seq} arrived after the log at {reached}")
-        reached = log.agg(F.greatest(F.max("seq"), F.lit(reached))).first()[0]
-        added = [stored.stage(delivered)] if new else []
-        stored.commit([*stored.layers, *added], reached_seq=reached)
-        return sorted([*known.values(), *new], key=lambda event: event.seq)
+    def _schema_records(self) -> list[dict[str, Any]]:
+        return (self._seen.read() or {"events": []})["events"]
+
+    def _note_schema_events(self, log: DataFrame) -> None:
+        """Store the batch's new schema events, and then how far the log has come."""
+        known, reached = self._schema_records(), (self._reached.read() or {}).get("seq")
+        positions = {record["seq"] for record in known}
+        delivered = schema_records(log.where(F.col("kind").isNotNull()))
+        if new := {record["seq"]: record for record in delivered if record["seq"] not in positions}:
+            if reached is not None and min(new) < reached:
+                raise ValueError(f"the schema event at {min(new)} arrived after position {reached}")
+            self._seen.publish({"events": [*known, *new.values()]})
+        self._reached.publish({"seq": log.agg(F.greatest(F.max("seq"), F.lit(reached))).first()[0]})
 
     def _reshape(self, name: TableName, history: TableHistory | None) -> None:
         """Bring a stored table to its latest definition, in one commit that records which it is."""

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from changeloom.plans.catalog import CATALOG_SCHEMA, read_catalog
 from changeloom.plans.schema_history import SCHEMA_EVENTS_SCHEMA
-from changeloom.sinks.tables import Batch, StoredTable
+from changeloom.sinks.tables import Batch
 from changeloom.sinks.warehouse import Warehouse
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.files import FileLog
@@ -157,7 +157,7 @@ class Evolving:
             tables = EvolvingTables(
                 self._catalog,
                 Warehouse(spark, f"{self._folder}/tables"),
-                StoredTable(spark, f"{self._folder}/schema_events"),
+                f"{self._folder}/schema_history",
             )
             tables.write(log, Batch("writer", self._batches))
         return tables

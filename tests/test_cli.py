@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from changeloom.cli import main
 from changeloom.jobs import loads_sql
 from changeloom.plans.catalog import TableName
 from changeloom.sinks.keyed_table import KeyedTable
+from changeloom.sinks.tables import StoredTable
 from changeloom.sinks.warehouse import Warehouse
 from tests.models import capture
 from tests.support import assert_matches_sql, assert_rows
@@ -28,6 +31,19 @@ def test_a_job_run_again_in_its_folder_repeats_nothing(spark, smallest_tables, t
     assert versions[0] == versions[1]
 
 
+def test_a_csv_load_keeps_to_its_error_budget(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("line,id,name\n9,1,old\n10,1,new\n11,x,bad\n12,2,long\n")
+    command = ["load", f"--input={tmp_path}/in.csv", "--csv-columns=line,id,name", "--order=line"]
+    command += [f"--target={tmp_path}/t", "--columns=id int, name varchar(3)", "--key=id"]
+    with pytest.raises(SystemExit, match="2 bad rows, 0 allowed"):
+        main(command, spark)
+    assert_rows(KeyedTable(spark, f"{tmp_path}/t").read(), [])
+    main([*command, "--max-error-rows=2", f"--rejects={tmp_path}/bad"], spark)
+    assert_rows(KeyedTable(spark, f"{tmp_path}/t").read(), [(1, "new")])
+    rejected = StoredTable(spark, f"{tmp_path}/bad").read()
+    assert_rows(rejected.select("line", "reason"), [(11, "bad_id"), (12, "long_name")])
+
+
 def test_sync_merges_shards_into_a_warehouse(spark, smallest_tables, tmp_path):
     data = smallest_tables
     source = [f"--log={data}/change_envelopes.parquet", f"--catalog={data}/source_columns.parquet"]

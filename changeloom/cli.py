@@ -37,6 +37,7 @@ _CONNECTION_HELP = "JSON file with url, dialect and JDBC properties such as user
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     parser = ArgumentParser(prog="changeloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

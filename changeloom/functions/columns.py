@@ -26,6 +26,7 @@ def columns(names: Iterable[str]) -> list[Column]:
 
 
 def as_column(value: str | Column) -> Column:
+    """An expression as it is, and a string as the column of that name."""
     return column(value) if isinstance(value, str) else value
 
 
@@ -65,6 +66,7 @@ def other_columns(rows: DataFrame, *excluded: str) -> list[str]:
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
+    """Fail while the plan is built, naming the ``role`` of the columns that are missing."""
     missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"unknown {role} column: {', '.join(missing)}")

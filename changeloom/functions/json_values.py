@@ -38,6 +38,7 @@ def kind_of(value: Column) -> Column:
 
 
 def value_at(document: Column, path: str) -> Column:
+    """The value at ``path``, of whatever kind, as a variant."""
     return F.try_variant_get(document, path, "variant")
 
 

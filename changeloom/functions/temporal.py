@@ -47,10 +47,12 @@ def millis_to_local(millis: Column) -> Column:
 
 
 def millis_to_instant(millis: Column) -> Column:
+    """The instant that many milliseconds after 1970; null outside years 1 to 9999."""
     return F.when(millis.between(FIRST_MS, LAST_MS), F.timestamp_millis(millis))
 
 
 def days_to_date(days: Column) -> Column:
+    """The date that many days after 1970-01-01; null outside years 1 to 9999."""
     return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.cast("int")))
 
 

@@ -88,11 +88,13 @@ STOCK = TableDef.declare(
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A whole input table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def log(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> FileLog:
+    """An input table as a source that can also be followed as a stream."""
     path = f"{data_dir}/{name}.parquet"
     return FileLog(spark, path, SCHEMAS[name], max_bytes=BATCH_BYTES, spread=spread)
 
@@ -106,8 +108,10 @@ def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The definitions of all source tables."""
     return read_catalog(table(spark, data_dir, "source_columns"))
 
 
 def product_changelog(spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:
+    """The products' changes as upserts and deletes; see ``normalize_changelog`` for options."""
     return normalize_changelog(table(spark, data_dir, "product_changes"), PRODUCT_KEY, **options)

@@ -10,6 +10,7 @@ from changeloom.jobs import inputs
 from changeloom.jobs.inputs import PRODUCT_COLUMNS, PRODUCT_KEY
 from changeloom.jobs.outputs import publish, work_folder
 from changeloom.operators.changelog import REASON, normalize_changelog
+from changeloom.operators.partitioning import even_ranges
 from changeloom.operators.validation import ColumnRule, split_rejects
 from changeloom.sinks import bulk
 from changeloom.sinks.bulk import LoadOptions, LoadResult
@@ -27,7 +28,7 @@ PRODUCT_RULES = [
     ColumnRule("stock", T.IntegerType()),
 ]
 BAD_ROWS_PER_DELIVERY = 2
-PRODUCT_PARTITIONS = "pmod(xxhash64(product_id), 8)"
+ROWS_PER_PARTITION, MIN_PARTITIONS = 50_000_000, 8
 
 
 def _stored_products(spark: SparkSession, data_dir: str, work: str, **properties) -> KeyedTable:
@@ -114,9 +115,11 @@ def bulk_load_inc(spark: SparkSession, data_dir: str, work_dir: str | None = Non
 def bulk_load_inc_replace(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Overwrite and add products in just the partitions they fall in; returns what was written."""
+    """Overwrite and add products in just the id ranges they fall in; returns what was written."""
     work = work_folder(spark, work_dir)
-    target = _stored_products(spark, data_dir, work, partition_by=PRODUCT_PARTITIONS)
+    products = inputs.table(spark, data_dir, "products")
+    id_ranges = even_ranges(products, "product_id", ROWS_PER_PARTITION, MIN_PARTITIONS)
+    target = _stored_products(spark, data_dir, work, partition_by=id_ranges)
     result = _load(target, data_dir, work, method=bulk.INC_REPLACE, policy=bulk.STOP_ON_DUP)
     replaced = F.col(bulk.REPLACED).alias("replaced")
     return result.written.select(*PRODUCT_COLUMNS, "line_no", replaced)

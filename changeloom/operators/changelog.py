@@ -13,7 +13,7 @@ Rows that were in a table before the log began have a null ``_seq`` and rank bef
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -124,8 +124,8 @@ def column_default(field: StructField) -> Column:
     return F.lit(field.metadata.get("default")).try_cast(field.dataType)
 
 
-def project_to_target(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Keep the target's columns, in its order and types, and ``_seq`` and ``_op`` if present."""
+def target_values(rows: DataFrame, fields: Iterable[StructField]) -> list[Column]:
+    """Each target column from ``rows``, in the target's type, or else its default."""
     supplied = {field.name: field.dataType for field in rows.schema}
 
     def target_value(field: StructField) -> Column:
@@ -135,8 +135,13 @@ def project_to_target(rows: DataFrame, schema: StructType) -> DataFrame:
             return column(field.name)
         return column(field.name).cast(field.dataType).alias(field.name)
 
-    markers = [name for name in (SEQ, OP) if name in supplied and name not in schema.names]
-    return rows.select(*markers, *[target_value(field) for field in schema])
+    return [target_value(field) for field in fields]
+
+
+def project_to_target(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Keep the target's columns, in its order and types, and ``_seq`` and ``_op`` if present."""
+    markers = [name for name in (SEQ, OP) if name in rows.columns and name not in schema.names]
+    return rows.select(*markers, *target_values(rows, schema))
 
 
 def drop_redelivered(rows: DataFrame) -> DataFrame:

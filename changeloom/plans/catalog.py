@@ -68,6 +68,8 @@ class ColumnDef:
 
 @dataclass(frozen=True)
 class TableDef:
+    """A table's columns in order. It has no key if none of them has a ``key_seq``."""
+
     columns: tuple[ColumnDef, ...]
     comment: str | None = None
 
@@ -118,6 +120,7 @@ def read_catalog(source_columns: DataFrame, zone: str = MESSAGE_ZONE) -> Catalog
 
 
 def catalog_from_records(records: Iterable[Mapping[str, Any]], zone: str = MESSAGE_ZONE) -> Catalog:
+    """``read_catalog`` for rows that have already been fetched."""
     by_table = defaultdict(list)
     for record in sorted(records, key=lambda record: (record["ordinal"], record["column_name"])):
         by_table[TableName(record["db_name"], record["table_name"])].append(record)

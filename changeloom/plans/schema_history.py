@@ -29,6 +29,8 @@ SCHEMA_EVENTS_SCHEMA = (
 
 @dataclass(frozen=True)
 class SchemaEvent:
+    """One schema change. ``old_names`` maps each column to its name before, or None if new."""
+
     seq: int
     name: TableName
     kind: str
@@ -52,6 +54,7 @@ class SchemaEvent:
 
 
 def read_schema_events(events: DataFrame, zone: str = MESSAGE_ZONE) -> list[SchemaEvent]:
+    """Fetch the rows of a table with ``SCHEMA_EVENTS_SCHEMA`` as events, in log order."""
     return schema_events_from(schema_records(events), zone)
 
 
@@ -101,6 +104,8 @@ class TableHistory:
         return next((epoch for epoch in self.epochs if epoch.from_seq == from_seq), None)
 
     def altered(self, event: SchemaEvent) -> TableHistory:
+        """The history after an ALTER, with the new columns traced back through every epoch."""
+
         def traced(epoch: Epoch) -> Epoch:
             ancestors = {new: epoch.ancestors.get(old) for new, old in event.old_names.items()}
             return Epoch(epoch.from_seq, epoch.table, ancestors)

@@ -34,9 +34,11 @@ class SourceType:
     needs_every_digit = False
 
     def parse(self, text: Column) -> Column:
+        """The typed value of a scalar's text; null if it does not fit."""
         return text.try_cast(self.spark_type)
 
     def render(self, value: Column) -> Column:
+        """The canonical text of a typed value."""
         return value.try_cast("string")
 
     def from_database(self, value: Column) -> Column:

@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import all_present, column, columns, require_columns
-from changeloom.operators.changelog import (
-    DELETE,
-    OP,
-    SEQ,
-    UPSERT,
-    column_default,
-    payload_columns,
-)
+from changeloom.operators.changelog import DELETE, OP, SEQ, UPSERT, payload_columns, target_values
 from changeloom.operators.grouping import first_per_key, last_per_key, look_up
 from changeloom.operators.validation import ColumnRule, is_bad, split_rejects
 from changeloom.sinks.keyed_table import KeyedTable
@@ -196,9 +189,8 @@ def _commit(
     if not isinstance(target, KeyedTable):
         target.append(_with_parallelism(rows, options), batch)
         return target.scan(target.layers[-1:])
-    keys, layers = target.keys, target.layers
-    require_columns(rows, keys, "key")
-    rows = rows.where(F.assert_true(all_present(keys), "a loaded row has a null key").isNull())
+    keys, layers, touched = target.keys, target.layers, None
+    rows = _with_target_keys(target, rows)
     if options.on_duplicate == STOP_ON_DUP:
         duplicates = materialize(find_duplicates(target.read(), rows, keys, order))
         if not duplicates.isEmpty():
@@ -212,8 +204,8 @@ def _commit(
     else:
         incoming = first_per_key(rows, keys, order, **{LOAD_ROWS: F.count("*")})
         content = _overlay(target, target.state(), incoming, "right").where(~F.col(REPLACED))
-        kept = target.layers
-    layer = target.stage(_with_parallelism(content, options))
+        kept = layers
+    layer = target.stage(_with_parallelism(content, options), len(touched or ()))
     # A new row may share its key with a stored delete, which only merged changes leave behind.
     overlapping = bool(kept) and target.properties.get("has_changes", False)
     target.commit([*kept, layer], batch, replacing=layers, overlapping=overlapping)
@@ -221,6 +213,14 @@ def _commit(
     return written.drop(SEQ, OP)
 
 
+def _with_target_keys(target: KeyedTable, rows: DataFrame) -> DataFrame:
+    """The rows with keys of the target's types, on which duplicates and partitions depend."""
+    keys, schema = target.keys, target.schema
+    require_columns(rows, keys, "key")
+    typed = rows.withColumns({key: column(key).cast(schema[key].dataType) for key in keys})
+    return typed.where(F.assert_true(all_present(keys), "a loaded row has a null key").isNull())
+
+
 def _touched_partitions(target: KeyedTable, rows: DataFrame) -> set[str] | None:
     partition = target.partition_of()
     if partition is None:
@@ -237,11 +237,7 @@ def _overlay(target: KeyedTable, stored: DataFrame, incoming: DataFrame, how: st
     """
     keys, schema = target.keys, target.schema
     fields = [schema[name] for name in payload_columns(stored, keys)]
-    values = [
-        column(f.name).cast(f.dataType) if f.name in incoming.columns else column_default(f)
-        for f in fields
-    ]
-    row = F.struct(*[value.alias(field.name) for value, field in zip(values, fields)], LOAD_ROWS)
+    row = F.struct(*target_values(incoming, fields), LOAD_ROWS)
     joined = stored.join(incoming.select(*columns(keys), row.alias("_new")), keys, how)
     new = F.col("_new")
     is_loaded = F.lit(True) if how == "right" else new.isNotNull()

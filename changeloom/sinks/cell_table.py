@@ -40,6 +40,7 @@ class CellTable:
         return self
 
     def merge(self, mutations: DataFrame, batch: Batch | None = None) -> None:
+        """Store puts and delete markers in one commit."""
         self.mutations.merge(mutations, batch)
 
     def read(self, families: Collection[str] | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegralType, StructType
 from changeloom.functions.columns import columns
 from changeloom.locations import Location, VersionedDocument
 from changeloom.operators.changelog import SEQ, drop_redelivered, project_to_target
+from changeloom.sinks.fan_out import gathered
 
 _PARTITION = "part_"
 _ABSENT = {"schema": None, "properties": {}, "progress": {}, "layers": []}
@@ -102,6 +103,7 @@ class StoredTable:
         return self
 
     def has_applied(self, batch: Batch | None) -> bool:
+        """Whether this batch, or a later one of the same writer, has been committed."""
         return _includes(self._current(), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -124,9 +126,11 @@ class StoredTable:
         self.commit([self.stage(self.scan(layers))], replacing=layers)
 
     def truncate(self, batch: Batch | None = None) -> None:
+        """Empty the table and keep its definition."""
         self.commit([], batch)
 
     def drop(self) -> None:
+        """End the table, so that it can be created anew. Its files become unused folders."""
         with self._lock:
             if self.exists():
                 self._document.publish({**_ABSENT, "progress": self._version()["progress"]})
@@ -147,14 +151,18 @@ class StoredTable:
             return None
         return F.coalesce(F.nullif(F.expr(expression).cast("string"), F.lit("")), F.lit("none"))
 
-    def stage(self, rows: DataFrame) -> Layer:
-        """Write rows in parallel to a new layer, which no reader sees until it is committed."""
+    def stage(self, rows: DataFrame, partition_count: int = 1) -> Layer:
+        """Write rows in parallel to a new layer, which no reader sees until it is committed.
+
+        Give the number of partitions that the rows fall in, if large, to avoid many small files.
+        """
         name = uuid.uuid4().hex
         folder, partition = self.location / "data" / name, self.partition_of()
         if partition is None:
             rows.write.parquet(folder.path)
             return Layer(name, folder.size())
-        rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(folder.path)
+        placed = gathered(rows.withColumn(_PARTITION, partition), [_PARTITION], partition_count)
+        placed.write.partitionBy(_PARTITION).parquet(folder.path)
         subfolders = [child for child in folder.names() if child.startswith(f"{_PARTITION}=")]
         return Layer(name, folder.size(), subfolders)
 

@@ -13,6 +13,8 @@ wrong JSON kind counts as missing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +36,7 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
     else the first of ``empty``, ``bad_json``, ``unknown_op``, ``no_source`` and ``no_image`` that
     holds. With ``strict``, bad JSON or an unknown op fails the job.
     """
-    text, parsed, op = F.col("envelope"), F.col("_parsed"), F.col("op")
-
-    def of_image(read) -> Column:
-        removed = read(parsed, "$[0].before")
-        return F.when(op == REMOVE, removed).otherwise(read(parsed, "$[0].after"))
-
-    def fatal(fault: str) -> Column:
-        problem = F.concat(F.lit(f"{fault} at log position "), F.col(SEQ).cast("string"))
-        return F.raise_error(problem) if strict else F.lit(fault)
-
+    text, parsed = F.col("envelope"), F.col("_parsed")
     events = with_columns_once(
         log.select(F.col("seq").alias(SEQ), text), _parsed=json_values.parse_sealed(text)
     )
@@ -56,20 +49,13 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
             TABLE: json_values.string_at(parsed, "$[0].source.table"),
         },
     )
-    reason = (
-        F.when(text.isNull() | (text == ""), "empty")
-        .when(~F.col("_is_object"), fatal("bad_json"))
-        .when(op.isNull() | ~op.isin(READ, INSERT, UPDATE, REMOVE), fatal("unknown_op"))
-        .when(F.col(DB).isNull() | F.col(TABLE).isNull(), "no_source")
-        .when(~of_image(json_values.is_object_at), "no_image")
-    )
     return events.select(
         SEQ,
         text,
-        op,
+        "op",
         DB,
         TABLE,
-        of_image(json_values.value_at).alias("image"),
+        _of_image(json_values.value_at).alias("image"),
         json_values.value_at(parsed, "$[0].before").alias("before"),
         json_values.integer_at(parsed, "$[0].ts_ms").alias("captured_ms"),
         json_values.integer_at(parsed, "$[0].source.ts_ms").alias("commit_ms"),
@@ -77,7 +63,28 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
         json_values.string_at(parsed, "$[0].source.file").alias("log_file"),
         json_values.integer_at(parsed, "$[0].source.pos").alias("log_pos"),
         json_values.integer_at(parsed, "$[0].source.row").alias("log_row"),
-        reason.alias(REASON),
+        _fault(strict).alias(REASON),
+    )
+
+
+def _of_image(read: Callable[[Column, str], Column]) -> Column:
+    before, after = (read(F.col("_parsed"), f"$[0].{side}") for side in ("before", "after"))
+    return F.when(F.col("op") == REMOVE, before).otherwise(after)
+
+
+def _fault(strict: bool) -> Column:
+    text, op = F.col("envelope"), F.col("op")
+
+    def fatal(fault: str) -> Column:
+        problem = F.concat(F.lit(f"{fault} at log position "), F.col(SEQ).cast("string"))
+        return F.raise_error(problem) if strict else F.lit(fault)
+
+    return (
+        F.when(text.isNull() | (text == ""), "empty")
+        .when(~F.col("_is_object"), fatal("bad_json"))
+        .when(op.isNull() | ~op.isin(READ, INSERT, UPDATE, REMOVE), fatal("unknown_op"))
+        .when(F.col(DB).isNull() | F.col(TABLE).isNull(), "no_source")
+        .when(~_of_image(json_values.is_object_at), "no_image")
     )
 
 

@@ -81,6 +81,7 @@ class EvolvingTables:
         return {name: history.latest.table for name, history in sorted(tables.items())}
 
     def read(self, name: TableName) -> DataFrame:
+        """The live rows of one table, typed by its latest definition."""
         return self._warehouse.table(name).read().drop(KEY, AS_WRITTEN)
 
     def fields(self) -> DataFrame:

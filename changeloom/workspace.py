@@ -60,6 +60,7 @@ class Passes:
         self._scratch: Scratch | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
+        """``rows`` as read back. What the previous call returned can no longer be read."""
         previous, self._scratch = self._scratch, Scratch(shared_folder(rows.sparkSession))
         stored = materialize(rows, (self._scratch / "rows").path)
         if previous is not None:

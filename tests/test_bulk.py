@@ -79,6 +79,13 @@ def test_an_incremental_replace_rewrites_only_touched_partitions(spark, tmp_path
     assert target.version_number == version + 1
 
 
+def test_keys_of_a_narrower_type_find_their_hash_partition(spark, tmp_path):
+    stored = frame(spark, "id bigint, name string", STORED)
+    target = KeyedTable(spark, f"{tmp_path}/t").seed(stored, ["id"], partition_by="hash(id) % 99")
+    load(target, [(1, 1, "new")])
+    assert_rows(target.read(), [(1, "new"), (2, "stored")])
+
+
 @pytest.mark.parametrize("policy", bulk.POLICIES)
 def test_a_deleted_key_can_be_loaded_again(spark, target, policy):
     changes = f"_seq bigint, _op string, {TABLE}"
@@ -120,6 +127,7 @@ def test_unsuitable_loads_are_refused_before_writing(spark, tmp_path, target):
 
 
 def test_text_must_fit_its_type_as_written(spark):
+    # These unreadable prices are made up for the test.
     bad = ["", " 1", "1\n", "1.", ".5", "+1", "1e1", "100", "0.001", "١"]
     rows = frame(spark, "price string", [(text,) for text in [*bad, "-09.5", None]])
     good, rejected = split_rejects(rows, [ColumnRule("price", T.DecimalType(4, 2))])
@@ -138,7 +146,7 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_unreadable_csv_lines_are_set_aside(spark, tmp_path):
     header = ",".join(T.StructType.fromDDL(inputs.SCHEMAS["product_loads"]).names)
-    # The last two lines are deliberately broken for this test.
+    # The last two lines are broken on purpose, made up for the test.
     lines = [header, "1,1,7,saw,,1.5,,3", "2,1,7,saw,,1.5,,many", "3,1,7,saw"]
     (tmp_path / "delivery.csv").write_text("\n".join(lines))
     table = loads.load_csv_deliveries(spark, f"{tmp_path}/delivery.csv", str(tmp_path))

@@ -64,6 +64,7 @@ def test_dates_and_intervals(spark):
     assert_rows(decoded, [(date(1969, 12, 31), timedelta(seconds=-1.5), 14)])
 
 
+# These cut-off and invalid bytes are made up for the test.
 @pytest.mark.parametrize(
     ("type_name", "broken"),
     [

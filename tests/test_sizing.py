@@ -56,6 +56,12 @@ def test_split_points_are_exact_keys_beyond_the_precision_of_a_double(spark):
     assert_rows(points, [(no, 2**62 + 2 * no, 8) for no in (1, 2, 3)])
 
 
+def test_ranges_over_uneven_keys_hold_equal_shares(spark):
+    rows = spark.range(-200, 200).selectExpr("id * id * id AS `the key`")
+    number = F.expr(partitioning.even_ranges(rows, "the key", rows_per_range=100))
+    assert_rows(rows.groupBy(number).count(), [(no, 100) for no in range(4)])
+
+
 def test_hot_keys_stand_out_among_more_keys_than_the_sketch_holds(spark):
     key = F.expr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END")
     (found,) = profiling.hot_keys(spark.range(500_000).select(key.alias("key")), "key").collect()

@@ -121,6 +121,7 @@ def test_a_restart_with_more_tables_catches_those_up(spark, tmp_path, warehouse,
         sync.follow(inbox.source, options)
 
     quarantine = Journal(spark, f"{tmp_path}/quarantine")
+    # The cut-off message at position 3 is made up for the test.
     inbox.deliver([note(1), item(2, "r", 1, "gold"), item(9, "d", 2), (3, "{"), note(4, "u")])
     follow("notes")
     assert not warehouse.table(ITEMS).exists()

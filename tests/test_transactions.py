@@ -26,6 +26,7 @@ def test_ranges_merge_when_they_touch_and_reversed_ones_hold_nothing(spark):
 
 def test_only_well_formed_ids_inside_a_range_are_covered(spark):
     covered = ["a:1", "a:009", "a:5"]
+    # These broken ids are made up for the test.
     malformed = [None, "", ":5", "a:5\n", "a:b:5", "a:" + "0" * 18 + "5"]
     pending = ["a:10", "a:25", "A:5", "b:5", *malformed]
     events = frame(spark, "_seq bigint, gtid string", enumerate(pending + covered))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ from changeloom.plans.layouts import Layout
 from changeloom.sources.envelopes import from_log
 from changeloom.workspace import Passes, materialize
 
+# How many Arrow batches of links, by default of 10,000 each, a task holds at once.
+_BATCHES_AT_ONCE = 200
+
 
 def conflict_groups(events: DataFrame, catalog: Catalog) -> DataFrame:
     """Group the transactions on keyed tables that share a row, directly or through others.
@@ -41,13 +49,14 @@ def conflict_groups(events: DataFrame, catalog: Catalog) -> DataFrame:
 def connected_roots(links: DataFrame) -> DataFrame:
     """Link every node but the lowest of its component straight to that lowest node.
 
-    ``links`` has the integer columns ``high`` and ``low``, with ``high > low``. This alternates
+    ``links`` has the bigint columns ``high`` and ``low``, with ``high > low``. This alternates
     the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which need about log n passes and never add links. A pass either merges links
     or lowers their ends, so an unchanged count and sum mean that it changed nothing.
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
     passes, before = Passes(), None
+    links = _contract_nearby(passes.store(links))
     while True:
         links = passes.store(links.distinct())
         totals = links.agg(F.count("*"), F.sum(high.cast("decimal(28,0)") + low)).first()
@@ -60,3 +69,30 @@ def connected_roots(links: DataFrame) -> DataFrame:
             F.when(low == lowest, high).otherwise(low).alias("high"), lowest.alias("low")
         )
         before = totals
+
+
+def _contract_nearby(links: DataFrame) -> DataFrame:
+    """Equivalent links in which whatever connects within one range of nodes is already a star.
+
+    Transactions mostly meet others near them in the log, so this spares most passes. The
+    functions are nested so that executors get them without importing this package.
+    """
+
+    def lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+        root = np.arange(node_count)
+        while ends.size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+            ends = root[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return root
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            both_ends = np.concatenate(pa.Table.from_batches(held).columns)
+            nodes, ends = np.unique(both_ends, return_inverse=True)
+            roots = nodes[lowest_connected(ends.reshape(2, -1), len(nodes))]
+            yield pa.record_batch({"high": nodes[nodes != roots], "low": roots[nodes != roots]})
+
+    return links.repartitionByRange("high", "low").mapInArrow(contract, links.schema)

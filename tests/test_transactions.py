@@ -13,7 +13,7 @@ from changeloom.plans.catalog import ColumnDef
 from changeloom.plans.source_types import BIGINT
 from changeloom.sources import gtids
 from changeloom.sources.envelopes import data_events
-from tests.support import assert_rows, envelope_log, frame, message
+from tests.support import assert_rows, envelope_log, frame, message, settings
 
 HIGHEST = 2**63 - 1
 
@@ -61,6 +61,10 @@ def test_long_paths_and_stars_each_become_one_component(spark, shuffled):
     edges = [*pairwise(path), *[(star[50], leaf) for leaf in star if leaf != star[50]]]
     links = frame(spark, "high bigint, low bigint", [(max(edge), min(edge)) for edge in edges])
     expected = [(node, min(part)) for part in (path, star) for node in part if node != min(part)]
+    # With many small ranges, no task sees enough links to finish a component alone.
+    many_ranges = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with settings(spark, many_ranges):
+        assert_rows(connected_roots(links), expected)
     assert_rows(connected_roots(links), expected)
 
 

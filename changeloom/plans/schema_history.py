@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changeloom.functions.json_text import MESSAGE_ZONE
 from changeloom.plans.catalog import Catalog, ColumnDef, TableDef, TableName
@@ -58,8 +59,10 @@ def read_schema_events(events: DataFrame, zone: str = MESSAGE_ZONE) -> list[Sche
     return schema_events_from(schema_records(events), zone)
 
 
-def schema_records(events: DataFrame) -> list[dict[str, Any]]:
-    return collect_metadata(events.select(*SCHEMA_EVENT_COLUMNS), "schema events")
+def schema_records(log: DataFrame, *more_columns: str) -> list[dict[str, Any]]:
+    """Fetch the schema events of a log, which are its rows with a ``kind``."""
+    events = log.where(F.col("kind").isNotNull()).select(*SCHEMA_EVENT_COLUMNS, *more_columns)
+    return collect_metadata(events, "schema events")
 
 
 def schema_events_from(
@@ -148,3 +151,8 @@ def evolve(catalog: Catalog, events: Iterable[SchemaEvent]) -> dict[TableName, T
         elif event.kind == DROP:
             del tables[event.name]
     return tables
+
+
+def catalog_after(catalog: Catalog, events: Iterable[SchemaEvent]) -> Catalog:
+    """The latest definitions of the tables that exist after the events."""
+    return {name: history.latest.table for name, history in evolve(catalog, events).items()}

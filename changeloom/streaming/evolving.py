@@ -15,8 +15,8 @@ from changeloom.operators.changelog import OP, SEQ
 from changeloom.operators.decode import KEY, TEXTS, typed_columns
 from changeloom.plans.catalog import Catalog, TableDef, TableName
 from changeloom.plans.schema_history import (
-    SCHEMA_EVENT_COLUMNS,
     TableHistory,
+    catalog_after,
     evolve,
     schema_events_from,
     schema_records,
@@ -34,8 +34,7 @@ AS_WRITTEN = "_as_written"
 
 def mixed_log(envelopes: DataFrame, schema_events: DataFrame) -> DataFrame:
     """Messages and schema events as one log; the schema events are the rows with a ``kind``."""
-    events = schema_events.select(*SCHEMA_EVENT_COLUMNS)
-    return envelopes.select("seq", "envelope").unionByName(events, allowMissingColumns=True)
+    return envelopes.select("seq", "envelope").unionByName(schema_events, allowMissingColumns=True)
 
 
 class EvolvingTables:
@@ -77,8 +76,7 @@ class EvolvingTables:
 
     def definitions(self) -> Catalog:
         """The tables that exist after the schema events seen so far."""
-        tables = evolve(self._catalog, schema_events_from(self._schema_records()))
-        return {name: history.latest.table for name, history in sorted(tables.items())}
+        return catalog_after(self._catalog, schema_events_from(self._schema_records()))
 
     def read(self, name: TableName) -> DataFrame:
         """The live rows of one table, typed by its latest definition."""
@@ -100,7 +98,7 @@ class EvolvingTables:
         """Store the batch's new schema events, and then how far the log has come."""
         known, reached = self._schema_records(), (self._reached.read() or {}).get("seq")
         positions = {record["seq"] for record in known}
-        delivered = schema_records(log.where(F.col("kind").isNotNull()))
+        delivered = schema_records(log)
         if new := {record["seq"]: record for record in delivered if record["seq"] not in positions}:
             if reached is not None and min(new) < reached:
                 raise ValueError(f"the schema event at {min(new)} arrived after position {reached}")

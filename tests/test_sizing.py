@@ -27,8 +27,8 @@ def test_rows_outside_every_partition_get_minus_one(spark):
     table = frame(spark, "day int, id bigint, region string", rows)
 
     def ids(*schemes):
-        assigned = partitioning.assign_partitions(table, *schemes)
-        return [row.partition_id for row in assigned.collect()]
+        assigned = table.select(partitioning.partition_id(table, *schemes))
+        return [row[0] for row in assigned.collect()]
 
     assert ids(ByRange("day", [10, 20]), ByModulo("id", 3)) == [2, 1, 3, -1]
     assert ids(ByList("region", [["a", "b"], [None]])) == [0, 1, 0, -1]

@@ -30,6 +30,7 @@ from changeloom.operators.changelog import (
 )
 from changeloom.operators.grouping import group_by_key, last_per_key, look_up
 from changeloom.operators.newest_deletes import pin_deletes
+from changeloom.operators.ordered import SLICE, Slicer
 
 # What a delete without a version removes: all versions then present, or only the highest.
 ALL_VERSIONS, NEWEST_VERSION = "all", "latest"
@@ -105,21 +106,34 @@ def cells_to_rows(cells: DataFrame, families: Mapping[str, StructType]) -> DataF
     return group_by_key(wanted, [ROW_KEY], *typed)
 
 
-def cells_to_documents(cells: DataFrame, as_of_ms: int | None = None, pages: int = 1) -> DataFrame:
+def cells_to_documents(
+    cells: DataFrame, as_of_ms: int | None = None, *, paged: bool = False
+) -> DataFrame:
     """The newest cells of one family as a JSON ``document`` per row key, members in name order.
 
     Also returns ``column_count`` and ``newest_version_ms``. A value that is not UTF-8 is null.
-    A document is one value and must fit in memory; for wider rows ask for several ``pages``,
-    which divide each row's qualifiers by hash.
+    A very wide row is sorted and written in parallel, as consecutive pages that are only joined at
+    the end. Even so its document must fit in memory; with ``paged`` each page stays a row.
     """
-    member = F.struct(QUALIFIER, from_bytes(F.col(VALUE), StringType()))
-    page = F.pmod(F.xxhash64(QUALIFIER), F.lit(pages)).alias("page")
-    return (
-        newest_cells(cells, as_of_ms)
-        .groupBy(ROW_KEY, page)
-        .agg(
-            F.count("*").alias("column_count"),
-            F.max(VERSION).alias("newest_version_ms"),
-            json_text(F.map_from_entries(F.sort_array(F.collect_list(member)))).alias("document"),
-        )
+    slicer = Slicer(cells, [ROW_KEY], [QUALIFIER])
+    alone = json_text(F.create_map(QUALIFIER, from_bytes(F.col(VALUE), StringType())))
+    members = slicer.assign(newest_cells(cells, as_of_ms)).withColumns(
+        {
+            "column_count": F.lit(1),
+            "newest_version_ms": F.col(VERSION),
+            "document": F.substring(alone, 2, F.length(alone) - 2),
+        }
+    )
+    parts = _joined_members(members, [ROW_KEY, SLICE], QUALIFIER)
+    if slicer.cuts_any_key and not paged:
+        parts = _joined_members(parts, [ROW_KEY], SLICE)
+    return parts.withColumn("document", F.concat(F.lit("{"), "document", F.lit("}"))).drop(SLICE)
+
+
+def _joined_members(parts: DataFrame, by: list[str], order: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(order, "document")))
+    return parts.groupBy(*by).agg(
+        F.sum("column_count").alias("column_count"),
+        F.max("newest_version_ms").alias("newest_version_ms"),
+        F.array_join(in_order["document"], ",").alias("document"),
     )

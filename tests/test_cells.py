@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import defaultdict
 from datetime import datetime
@@ -174,7 +175,12 @@ def test_a_table_with_many_columns_survives_the_trip_through_cells(spark):
     assert_rows(cell_state.cells_to_rows(puts, {"f": newest.schema}).drop("row_key"), newest)
 
 
-def test_a_wide_row_can_be_read_in_pages(spark):
-    stored = frame(spark, CELLS, [(b"k", "f", str(no), 1, b"v") for no in range(100)])
-    sizes = [row.column_count for row in cell_state.cells_to_documents(stored, pages=4).collect()]
-    assert len(sizes) == 4 and sum(sizes) == 100
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_wide_row_is_written_in_pages_that_join_up_in_order(spark):
+    members = {name: f"{{{name}}}" for name in sorted(map(str, range(100)))}
+    stored = frame(spark, CELLS, [(b"k", "f", q, 1, v.encode()) for q, v in members.items()])
+    pages = cell_state.cells_to_documents(stored, paged=True).collect()
+    sizes = [len(json.loads(page.document)) for page in pages]
+    assert max(sizes) <= 25 and sum(sizes) == 100
+    whole = json.dumps(members, separators=(",", ":"))
+    assert_rows(cell_state.cells_to_documents(stored), [(b"k", 100, 1, whole)])

@@ -85,21 +85,26 @@ def merge_shards_keep_source(data_dir):
     return [(*key[:2], *_typed(row.values(), ORDER_TYPES)) for key, row in rows.items()]
 
 
+def _order_shards(data_dir) -> dict:
+    tables = catalog(data_dir).items()
+    return {n: t for n, t in tables if re.fullmatch("shop_.* orders_[0-9]+", " ".join(n))}
+
+
 def replicate_orders(data_dir):
-    tables, rows = catalog(data_dir), {}
-    for event in events(data_dir, "shop_.*", "orders_[0-9]+"):
-        if event.name in tables:
-            apply_event(rows, event, ORDER)
+    shards, rows = _order_shards(data_dir), {}
+    for event in events(data_dir):
+        if event.name in shards:
+            apply_event(rows, event, shards[min(shards)])
     return [_typed(row.values(), ORDER_TYPES) for row in rows.values()]
 
 
 def sync_shards_with_defaults(data_dir):
-    tables, columns, rows = catalog(data_dir), {}, {}
-    for name in filter(lambda name: re.fullmatch("shop_.* orders_[0-9]+", " ".join(name)), tables):
-        for field in tables[name]:
+    shards, columns, rows = _order_shards(data_dir), {}, {}
+    for fields in shards.values():
+        for field in fields:
             columns.setdefault(field.column_name, field)
-    for event in events(data_dir, "shop_.*", "orders_[0-9]+"):
-        if event.name in tables:
+    for event in events(data_dir):
+        if event.name in shards:
             apply_event(rows, event, columns.values(), event.name)
     for key, row in rows.items():
         filled = [columns[name].default_value if row[name] is None else row[name] for name in row]

@@ -117,10 +117,10 @@ def _scope(cue: int, words: int, weight: str, closed_by: int = END) -> Transduce
     return Transducer(0, arc)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """A match is someone else's words after a verb of saying, or inside quotation marks."""
+def _reported_speech(state: tuple[int, bool], symbol: int) -> Arc:
+    """A match is someone else's words soon after a verb of saying, or inside quotation marks."""
     said, quoted = state
-    after = (symbol == REPORT or (said and symbol != QUOTE), quoted != (symbol == QUOTE))
+    after = (0, not quoted) if symbol == QUOTE else (_reach(said, symbol, REPORT, 6), quoted)
     return after, symbol, ("reported",) if symbol == MATCH and any(state) else ()
 
 
@@ -130,6 +130,6 @@ def grammar() -> Transducer:
         Transducer(False, _insult),
         _scope(TARGET, 5, "aimed"),
         _scope(NEGATION, 3, "negated", closed_by=PAUSE),
-        Transducer((False, False), _reported_speech),
+        Transducer((0, False), _reported_speech),
     ]
     return reduce(Transducer.then, parts)

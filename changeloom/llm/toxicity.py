@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -26,12 +26,14 @@ _CLASS_OF = {word: symbol for symbol, words in WORD_CLASSES.items() for word in
 _KNOWN_INSULTS = WORD_CLASSES[INSULT].split()
 _PUNCTUATION = "".join(word for word in _CLASS_OF if not word.isalpha())
 
-# A term is a word, or a stem of one of these lengths followed by an asterisk.
-_STEM_LENGTHS = range(8, 3, -1)
+# A term is a word, or a stem of one of these lengths and an asterisk for any ending.
+_STEM_LENGTHS = range(8, 2, -1)
 
 # No word is so bad that negating or quoting it makes no difference.
 _MAX_TERM_WEIGHT = 2.5
 
+_EXCUSING_ARCS = sum(1 << list(ARC_WEIGHTS).index(name) for name in ("negated", "reported"))
+
 
 def _term_weight(toxic: int, clean: int) -> float:
     """The log-odds of a toxic document, given how many of each kind have the term."""
@@ -40,12 +42,14 @@ def _term_weight(toxic: int, clean: int) -> float:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds for each insulting term, for each kind of arc, and for a text without a match."""
+    """Log-odds for each insulting term and each kind of arc, for each doubling of the different
+    words that a text abuses with (``breadth``), and for a text without a match (``baseline``)."""
 
     insults: Mapping[str, float] = field(
         default_factory=lambda: dict.fromkeys(_KNOWN_INSULTS, _term_weight(0, 0))
     )
     arcs: Mapping[str, float] = field(default_factory=lambda: dict(ARC_WEIGHTS))
+    breadth: float = 0.5
     baseline: float = -4.0
 
 
@@ -58,7 +62,7 @@ class Learning:
     documents: int = 20_000
     terms: int = 20_000
     min_support: int = 3
-    min_precision: float = 0.9
+    min_precision: float = 0.5
 
 
 def _tokens(texts: pa.Array) -> tuple[Ragged, pa.Array]:
@@ -77,7 +81,7 @@ def _terms(words: pa.Array) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(words)
     for length in _STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-        yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        yield pc.if_else(pc.greater(lengths, length), stems, None)
 
 
 def _arc_matrix(arc_bits: np.ndarray) -> np.ndarray:
@@ -95,7 +99,8 @@ class _Matcher:
         self._weights = np.array([*[model.insults.get(term, 0.0) for term in lexicon], 0.0])
 
     def matches(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """For each match: its text's ``row``, its ``clause``, its ``arcs`` and ``term`` weight."""
+        """For each match: its ``clause``, its ``arcs``, its ``term`` weight, and the ``row`` and
+        ``breadth`` of its text."""
         tokens, vocabulary = _tokens(texts)
         found = [pc.index_in(terms, self._entries) for terms in _terms(vocabulary)]
         entries = pc.coalesce(*found, len(self._entries)).to_numpy()[tokens.values]
@@ -106,13 +111,12 @@ class _Matcher:
         state, arcs = 0, np.zeros(len(places), np.int64)
         for step, symbol in enumerate(symbols[places].tolist()):
             state, arcs[step] = self._targets[state][symbol], self._arc_bits[state][symbol]
-        places = places[arcs > 0]
-        return {
-            "row": tokens.offsets.searchsorted(places, "right") - 1,
-            "clause": clauses[places],
-            "arcs": arcs[arcs > 0],
-            "term": self._weights[entries[places]],
-        }
+        places, arcs = places[arcs > 0], arcs[arcs > 0]
+        rows, terms = tokens.offsets.searchsorted(places, "right") - 1, self._weights[entries[places]]
+        is_meant = (arcs & _EXCUSING_ARCS == 0) & (terms >= 0)
+        different = np.unique([rows[is_meant], tokens.values[places[is_meant]]], axis=1)[0]
+        breadth = np.log2(np.maximum(np.bincount(different, minlength=len(tokens)), 1))
+        return dict(row=rows, clause=clauses[places], arcs=arcs, term=terms, breadth=breadth[rows])
 
 
 def _heaviest(groups: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -126,8 +130,9 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1, which is that of its worst clause,
-    how many ``toxic_clauses`` score 0.5 or more, and the arcs of the worst as its ``pattern``.
+    """Per row of ``docs``: ``doc_id``, a ``score`` from 0 to 1, how many ``toxic_clauses`` score
+    0.5 or more on their own, and the arcs of the worst as its ``pattern``. The score is that of the
+    worst clause, raised if other matches use other words.
 
     A clause ends at sentence punctuation or a line break. A text without a match, as a null or
     empty one is, gets the model's baseline and a null pattern; a long one is read whole. Of equally
@@ -144,7 +149,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
         weights = found["term"] + arcs @ arc_weights
         worst, clauses = _heaviest(found["row"], weights), _heaviest(found["clause"], weights)
         log_odds, patterns = np.full(len(rows), model.baseline), np.full(len(rows), None)
-        log_odds[found["row"][worst]] = np.maximum(weights[worst], model.baseline)
+        overall = weights[worst] + model.breadth * found["breadth"][worst]
+        log_odds[found["row"][worst]] = np.maximum(overall, model.baseline)
         patterns[found["row"][worst]] = ["+".join(names[taken > 0]) for taken in arcs[worst]]
         toxic_rows = found["row"][clauses[weights[clauses] >= 0]]
         return {
@@ -178,7 +184,7 @@ def train_toxicity_model(
             .agg(F.max("toxic").alias("toxic"))
         )
         model = ToxicityModel(_learn_insults(sample, learning))
-        return _fit_arcs(model, sample)
+        return _fit_weights(model, sample)
 
 
 def _term_counts(rows: pa.RecordBatch) -> dict:
@@ -204,7 +210,7 @@ def _terms_held(rows: pa.RecordBatch, wanted: pa.Array) -> dict:
 
 
 def _learn_insults(sample: DataFrame, learning: Learning) -> dict[str, float]:
-    """The known insults, and then, one by one, the term that explains the most toxic texts that
+    """The known insults, and then, one by one, the term that best explains the toxic texts that
     have no insult yet. Words that merely accompany insults are thereby left out."""
     term, toxic, clean = F.col("term"), F.col("toxic"), F.col("clean")
     counts = map_slices(sample, _term_counts, "term string, texts long, toxic long", 4 << 20)
@@ -226,20 +232,25 @@ def _learn_insults(sample: DataFrame, learning: Learning) -> dict[str, float]:
     examples = map_slices(sample.where(toxic == 1), held, "terms array<int>").collect()
     chosen = {place for place, row in enumerate(candidates) if row.term in _KNOWN_INSULTS}
     unexplained = [set(row.terms) for row in examples if chosen.isdisjoint(row.terms)]
-    gains = Counter(place for terms in unexplained for place in terms)
-    gains.subtract({place: candidates[place].clean for place in gains})
-    while gains := +gains:
-        best = min(gains, key=lambda place: (-gains[place], place))
-        if gains[best] < learning.min_support:
-            break
+    explains = Counter(place for terms in unexplained for place in terms)
+
+    def precision(place: int) -> float:
+        return explains[place] / (explains[place] + candidates[place].clean)
+
+    while eligible := [
+        place
+        for place, count in explains.items()
+        if count >= learning.min_support and precision(place) >= learning.min_precision
+    ]:
+        best = max(eligible, key=lambda place: (explains[place] * precision(place), -place))
         chosen.add(best)
-        gains.subtract(place for terms in unexplained if best in terms for place in terms)
+        explains.subtract(place for terms in unexplained if best in terms for place in terms)
         unexplained = [terms for terms in unexplained if best not in terms]
     rows = [candidates[place] for place in sorted(chosen)]
     return ToxicityModel().insults | {row.term: _term_weight(row.toxic, row.clean) for row in rows}
 
 
-def _fit_arcs(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def _fit_weights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Logistic regression on each text's worst match, drawn towards the built-in weights."""
     matcher = _Matcher(model)
 
@@ -247,21 +258,27 @@ def _fit_arcs(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
         found = matcher.matches(rows["text"])
         distinct = _heaviest(found["row"] << len(ARC_WEIGHTS) | found["arcs"], found["term"])
         labels = {name: rows[name].take(found["row"][distinct]) for name in ("example", "toxic")}
-        return labels | {name: found[name][distinct] for name in ("arcs", "term")}
+        return labels | {name: found[name][distinct] for name in ("arcs", "term", "breadth")}
 
-    matched = map_slices(sample, patterns, "example long, toxic int, arcs long, term double")
-    example, toxic, arc_bits, term = (column.to_numpy() for column in matched.toArrow().columns)
-    arcs, prior = _arc_matrix(arc_bits), np.array(list(ARC_WEIGHTS.values()))
+    schema = "example long, toxic int, arcs long, term double, breadth double"
+    matched = map_slices(sample, patterns, schema).toArrow().sort_by("arcs")
+    example, toxic, arc_bits, term, breadth = (column.to_numpy() for column in matched.columns)
+    features = np.column_stack([_arc_matrix(arc_bits), term, breadth])
+    prior = np.array([*ARC_WEIGHTS.values(), 1.0, model.breadth])
     weights, stiffness = prior.copy(), 4.0
-    for _ in range(20):
-        worst = _heaviest(example, term + arcs @ weights)
-        features, chance = arcs[worst], _chance(term[worst] + arcs[worst] @ weights)
-        slope = features.T @ (toxic[worst] - chance) - stiffness * (weights - prior)
-        curvature = features.T @ features / 4 + stiffness * np.eye(len(prior))
-        weights += np.linalg.solve(curvature, slope)
+    for _ in range(200):
+        worst = _heaviest(example, features @ weights)
+        seen = features[worst]
+        slope = seen.T @ (toxic[worst] - _chance(seen @ weights)) - stiffness * (weights - prior)
+        weights += np.linalg.solve(seen.T @ seen / 4 + stiffness * np.eye(len(prior)), slope)
 
     texts, toxic_texts = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
     missed = toxic_texts - toxic[worst].sum()
     odds = (missed + 1) / (texts - len(worst) - missed + math.exp(-model.baseline))
-    fitted = dict(zip(ARC_WEIGHTS, weights.tolist(), strict=True))
-    return replace(model, arcs=fitted, baseline=math.log(odds))
+    *arcs, term_factor, breadth_weight = weights.tolist()
+    insults = {name: term_factor * weight for name, weight in model.insults.items()}
+    # Labels seldom show excused abuse, so the excuses keep pace with what they must outweigh.
+    gain = max(max(insults.values()) + arcs[0] - _MAX_TERM_WEIGHT - prior[0], 0)
+    arcs -= gain * _arc_matrix(np.array([_EXCUSING_ARCS]))[0]
+    fitted = dict(zip(ARC_WEIGHTS, arcs.tolist(), strict=True))
+    return ToxicityModel(insults, fitted, breadth_weight, math.log(odds))

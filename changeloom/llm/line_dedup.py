@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.columns import let
 from changeloom.llm.frames import Steps, by_position, column_of, map_slices, plain_text, store
-from changeloom.llm.linking import similar_groups
+from changeloom.llm.linking import similar_groups, with_component
 from changeloom.llm.neighborhoods import BlockSize, find_hubs
-from changeloom.llm.ragged import Ragged, key_lists
+from changeloom.llm.ragged import Ragged, mix, odd_constants
+from changeloom.llm.shared_keys import packed_keys, shared_keys
 from changeloom.llm.simhash import SimHash
 from changeloom.llm.words import normalized_words
-from changeloom.operators.grouping import look_up
+from changeloom.operators.grouping import first_per_key, look_up
 
 REMOVED_LINES = "removed_lines"
 
@@ -108,29 +109,20 @@ def _removals(
     texts: DataFrame, similarity: EditSimilarity, simhash: SimHash, block: BlockSize, steps: Steps
 ) -> DataFrame:
     """The numbers of the lines to remove, for each document that has any."""
-    schema = "doc_id long, text_hash long, line int, id long, blocks array<long>"
-    lines = steps.store(map_slices(texts, partial(_fingerprints, simhash=simhash), schema))
-    place = F.struct(*_DOCUMENT, "line")
-    first = F.min(F.struct(place.alias("place"), "blocks"))
-    wordings = steps.store(
-        lines.groupBy("id")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select("id", "first.*", "copies")
-    )
+    schema = "doc_id long, text_hash long, line int, id long, keys binary"
+    with Steps(texts.sparkSession) as sifting:
+        lines = sifting.store(map_slices(texts, partial(_fingerprints, simhash=simhash), schema))
+        hubs = find_hubs(sifting.store(shared_keys(lines, simhash.blocks)))
+        copied = lines.groupBy("id").count().where("count > 1").drop("count")
+        suspect = hubs.join(copied, "id", "full")
+        suspects = steps.store(look_up(lines.drop("keys"), suspect, ["id"], "inner"))
 
-    hubs = find_hubs(wordings.select("id", F.posexplode("blocks")))
-    wanted = wordings.join(hubs, "id").select("id", "hubs", "place.*")
+    place = F.struct(*_DOCUMENT, "line")
+    wanted = first_per_key(suspects.where("hubs IS NOT NULL"), ["id"], place)
     groups = similar_groups(_fetch_lines(texts, wanted), similarity, block, steps)
-
-    roots = groups.select(F.col("component").alias("id"), "component").distinct()
-    repeated = (
-        wordings.join(groups.union(roots), "id", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .select("id", "place", F.coalesce("component", "id").alias("component"))
-    )
-    keepers = repeated.groupBy("component").agg(F.min("place").alias("keeper"))
-    keeper_of = look_up(repeated, keepers, ["component"], "inner").select("id", "keeper")
-    surplus = look_up(lines, keeper_of, ["id"], "inner").where(place != F.col("keeper"))
+    grouped = with_component(suspects.drop("hubs"), groups)
+    keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
+    surplus = look_up(grouped, keepers, ["component"], "inner").where(place != F.col("keeper"))
     return surplus.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias(REMOVED_LINES))
 
 
@@ -141,11 +133,12 @@ def _fingerprints(docs: pa.RecordBatch, simhash: SimHash) -> dict:
     has_words = words.hashes.sizes > 0
     numbers = Ragged.ranges(0, lines.value_lengths().to_numpy()).where(has_words)
     ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words.hashes.rows()), np.uint64)
+    blocks = simhash.blocks_of(words)[has_words]
     return {
         **{name: docs[name].take(numbers.owners) for name in _DOCUMENT},
         "line": numbers.values.astype(np.int32),
         "id": ids.view(np.int64)[has_words],
-        "blocks": key_lists(simhash.blocks_of(words)[has_words]),
+        "keys": packed_keys(mix(blocks + odd_constants(simhash.blocks))),
     }
 
 

@@ -63,12 +63,13 @@ def similar_groups(
     dealt = members.where("blocks > 1")
     if not dealt.count():
         return groups
-    across = _across_blocks(_with_component(dealt, groups), _with_component(texts, groups), block)
+    across = _across_blocks(with_component(dealt, groups), with_component(texts, groups), block)
     further = steps.store(across.mapInArrow(link, LINK_SCHEMA))
     return connected_components(groups.union(further), steps) if further.count() else groups
 
 
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``id``: that id itself, unless ``groups`` has a lower."""
     return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 

@@ -32,8 +32,8 @@ class Ragged:
 
     @classmethod
     def of_texts(cls, texts: pa.Array) -> Ragged:
-        """The UTF-8 bytes of texts that are not null, without copying them."""
-        wide = texts.cast(pa.large_string())
+        """The bytes of texts or binary values that are not null, without copying them."""
+        wide = texts.cast(pa.large_binary())
         _, offsets, data = wide.buffers()
         bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])

@@ -51,6 +51,13 @@ def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None
     return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
+def exact_cast(value: Column, data_type: str) -> Column:
+    """``value`` in another type; fails the job if that would round it or cannot hold it."""
+    converted = value.try_cast(data_type)
+    problem = F.concat(value.cast("string"), F.lit(f" does not fit {data_type}"))
+    return F.when(converted.eqNullSafe(value), converted).otherwise(F.raise_error(problem))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """True when the regular expression matches all of ``text``, not just a part of it."""
     return text.rlike(rf"\A(?:{pattern})\z")

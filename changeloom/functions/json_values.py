@@ -7,7 +7,7 @@ keeps the kind, and keeps every digit of all numbers except those with an expone
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The kinds of scalar that a variant parsed from JSON can hold.
@@ -16,6 +16,24 @@ STRING, BOOLEAN, INTEGER, DECIMAL, DOUBLE = "STRING", "BOOLEAN", "BIGINT", "DECI
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 _HUGE_EXPONENT = r"(?<=[eE]|[eE][-+])0*[1-9][0-9]{4,}\z"
 
+# No variant can be larger than this.
+MAX_DOCUMENT_BYTES = 128 << 20
+
+_NO_LIMITS = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of equally named members win. Spark takes this only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _parse(text: Column) -> Column:
+    """The fast parser refuses very long strings and numbers, so what it refuses is parsed again."""
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    unlimited = F.from_json(listed, "array<variant>", _NO_LIMITS | _STANDARD_SYNTAX)
+    return F.coalesce(F.try_parse_json(text), F.get(unlimited, 0))
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse ``[text, hash of text]``; the document is at path ``$[0]``.
@@ -24,7 +42,7 @@ def parse_sealed(text: Column) -> Column:
     only if nothing follows that value.
     """
     seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return _parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
 
 def is_sealed(parsed: Column, text: Column) -> Column:
@@ -78,6 +96,6 @@ def written_number(text: Column, object_path: Column, member: Column) -> Column:
     An exponent beyond 9999 becomes 9999: either puts the value outside every decimal type, but
     the larger takes unbounded time to expand.
     """
-    document = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    document = _parse(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
     number = F.try_variant_get(document, object_path, "map<string,string>")[member]
     return F.regexp_replace(number, _HUGE_EXPONENT, "9999")

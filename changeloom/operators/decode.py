@@ -27,6 +27,7 @@ from changeloom.plans.catalog import ColumnDef, TableDef, TableName
 from changeloom.plans.layouts import Constant, Layout
 from changeloom.plans.routing import DB, TABLE
 from changeloom.plans.source_types import SourceType
+from changeloom.plans.stored_columns import stored_columns
 from changeloom.sources.envelopes import REMOVE, UPDATE
 from changeloom.workspace import metadata_frame
 
@@ -195,14 +196,19 @@ class LayoutDecoder:
         )
         return decoded.drop("_keys", "_fields", "_image", "_path")
 
-    def fields(self, events: DataFrame) -> DataFrame:
+    def fields(
+        self, events: DataFrame, measure: Callable[[Column], Column] | None = None
+    ) -> DataFrame:
         """One row per event and target column, whatever the event's key; repeats count once.
 
         Returns ``_seq``, ``op``, ``db_name``, ``table_name``, ``_target``, ``field_no`` (from 0),
-        ``written_as`` (the field that fills the column) and its canonical ``field_text``.
+        ``written_as`` (the field that fills the column) and its canonical ``field_text``. With
+        ``measure``, what that makes of each text is shuffled and returned in its place.
         """
         header = [SEQ, "op", DB, TABLE, TARGET]
         texts = self._canonical(self._texts(F.col("image"), _image_path(), "_fields"), "_fields")
+        if measure is not None:
+            texts = F.transform(texts, lambda text: measure(text))
         names = F.col("_fields.name").alias("_names")
         decoded = drop_redelivered(self.attach(events).select(*header, names, texts.alias(TEXTS)))
         listed = decoded.select("*", F.posexplode(TEXTS).alias("field_no", "text"))
@@ -256,12 +262,17 @@ def table_fault() -> Column:
 
 
 def typed_columns(table: TableDef, *, apply_defaults: bool = False) -> list[Column]:
-    """The typed columns of ``table`` from ``_texts``; on request a null takes its default."""
+    """The ``stored_columns`` of ``table`` from ``_texts``; on request a null takes its default."""
 
-    def typed(no: int, field: ColumnDef) -> Column:
-        value = field.type.parse(F.col(TEXTS)[no])
+    def converted(convert: Callable[[Column], Column], no: int, field: ColumnDef) -> Column:
+        value = convert(F.col(TEXTS)[no])
         if apply_defaults and field.constant_default is not None:
-            value = F.coalesce(value, field.type.parse(F.lit(field.constant_default)))
-        return value.alias(field.name)
-
-    return [typed(no, field) for no, field in enumerate(table.columns)]
+            value = F.coalesce(value, convert(F.lit(field.constant_default)))
+        return value
+
+    typed = []
+    for no, (field, name, text_name) in enumerate(stored_columns(table)):
+        typed.append(converted(field.type.parse, no, field).alias(name))
+        if text_name:
+            typed.append(converted(field.type.canonical, no, field).alias(text_name))
+    return typed

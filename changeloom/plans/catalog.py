@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from changeloom.functions.json_text import MESSAGE_ZONE
-from changeloom.plans.source_types import SourceType, Unsupported, source_type
-from changeloom.workspace import collect_metadata
+from changeloom.plans.source_types import DeclaredType, SourceType, Unsupported, source_type
+from changeloom.workspace import collect_metadata, metadata_frame
+
+log = logging.getLogger(__name__)
 
 CATALOG_SCHEMA = (
     "db_name string, table_name string, ordinal int, column_name string, type_name string, "
@@ -41,6 +44,7 @@ class ColumnDef:
     nullable: bool = True
     default: str | None = None
     comment: str | None = None
+    declared: DeclaredType | None = None
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any], zone: str = MESSAGE_ZONE) -> ColumnDef:
@@ -52,8 +56,22 @@ class ColumnDef:
             nullable=record.get("is_nullable", True),
             default=record.get("default_value"),
             comment=_unless_blank(record.get("column_comment")),
+            declared=DeclaredType.of(record["type_name"], size, digits),
         )
 
+    @property
+    def required(self) -> bool:
+        return not self.nullable or self.key_seq is not None
+
+    @property
+    def is_supported(self) -> bool:
+        return not isinstance(self.type, Unsupported)
+
+    @property
+    def length(self) -> int | None:
+        """The most characters or bytes that the catalog allows, if it says so."""
+        return self.declared.size if self.declared and self.declared.has_length else None
+
     @property
     def constant_default(self) -> str | None:
         """The default, unless it is the source's clock, which a replica cannot reproduce."""
@@ -62,8 +80,7 @@ class ColumnDef:
     def field(self) -> StructField:
         notes = {"default": self.default, "comment": self.comment}
         metadata = {name: note for name, note in notes.items() if note is not None}
-        nullable = self.nullable and self.key_seq is None
-        return StructField(self.name, self.type.spark_type, nullable, metadata)
+        return StructField(self.name, self.type.spark_type, not self.required, metadata)
 
 
 @dataclass(frozen=True)
@@ -96,7 +113,7 @@ class TableDef:
 
     @property
     def unsupported_columns(self) -> list[str]:
-        return [column.name for column in self.columns if isinstance(column.type, Unsupported)]
+        return [column.name for column in self.columns if not column.is_supported]
 
     def only(self, *names: str) -> TableDef:
         """The definition cut down to its key and the named columns."""
@@ -132,5 +149,20 @@ def catalog_from_records(records: Iterable[Mapping[str, Any]], zone: str = MESSA
     return catalog
 
 
+def fill_catalog(source_columns: DataFrame, facts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """Fill nulls in one table's catalog rows, and log a warning for each.
+
+    ``facts`` gives, per column name, values such as its ``key_seq`` or ``column_size``.
+    """
+    records = collect_metadata(source_columns, "catalog columns")
+    for record in records:
+        name = record["column_name"]
+        for fact, value in facts.get(name, {}).items():
+            if record[fact] is None:
+                log.warning("the catalog has no %s for %s; using %s", fact, name, value)
+                record[fact] = value
+    return metadata_frame(source_columns.sparkSession, records, CATALOG_SCHEMA)
+
+
 def _unless_blank(text: str | None) -> str | None:
     return text if text and text.strip() else None

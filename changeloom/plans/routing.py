@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import column, first_match, matches_whole
+from changeloom.plans.catalog import TableName
+from changeloom.workspace import metadata_frame
 
 DB, TABLE = "db_name", "table_name"
 TARGET_DB, TARGET_TABLE = "target_db", "target_table"
@@ -61,6 +63,12 @@ class Routing:
         """Keep the rows whose ``db_name`` and ``table_name`` are selected."""
         return rows.where(self.selects(column(DB), column(TABLE)))
 
+    def selected(self, spark: SparkSession, names: Iterable[TableName]) -> list[TableName]:
+        """Those of the ``names`` that are selected, in order."""
+        records = ({DB: name.database, TABLE: name.table} for name in names)
+        listed = metadata_frame(spark, records, f"{DB} string, {TABLE} string")
+        return sorted(TableName(*row) for row in self.filter_tables(listed).collect())
+
     def route(self, rows: DataFrame) -> DataFrame:
         """Keep the selected rows and add their ``target_db`` and ``target_table``."""
         return self.filter_tables(rows).withColumns(

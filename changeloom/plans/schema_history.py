@@ -62,7 +62,15 @@ def read_schema_events(events: DataFrame, zone: str = MESSAGE_ZONE) -> list[Sche
 def schema_records(log: DataFrame, *more_columns: str) -> list[dict[str, Any]]:
     """Fetch the schema events of a log, which are its rows with a ``kind``."""
     events = log.where(F.col("kind").isNotNull()).select(*SCHEMA_EVENT_COLUMNS, *more_columns)
-    return collect_metadata(events, "schema events")
+    return collect_metadata(events.distinct(), "schema events")
+
+
+def schema_records_and_end(log: DataFrame) -> tuple[list[dict[str, Any]], int | None]:
+    """``schema_records`` and the log's highest position, from one pass."""
+    event = F.when(F.col("kind").isNotNull(), F.struct(*SCHEMA_EVENT_COLUMNS)).alias("event")
+    groups = collect_metadata(log.groupBy(event).agg(F.max("seq").alias("end")), "schema events")
+    records = [group["event"] for group in groups if group["event"] is not None]
+    return records, max((group["end"] for group in groups), default=None)
 
 
 def schema_events_from(
@@ -88,6 +96,14 @@ class Epoch:
     def starting(cls, from_seq: int | None, table: TableDef) -> Epoch:
         return cls(from_seq, table, {column.name: column for column in table.columns})
 
+    def only_lacks_columns_of(self, latest: TableDef) -> bool:
+        """Whether the latest definition is this epoch's, with any new columns after the old."""
+        ancestors = [self.ancestors[name] for name in latest.names]
+        if ancestors != [*self.table.columns, *[None] * len(ancestors[len(self.table.columns) :])]:
+            return False
+        kept = zip(self.table.columns, latest.columns, strict=False)
+        return all((old.name, old.type) == (new.name, new.type) for old, new in kept)
+
 
 @dataclass(frozen=True)
 class TableHistory:

@@ -33,6 +33,9 @@ class SourceType:
     json_kinds: tuple[str, ...] = (json_values.STRING,)
     needs_every_digit = False
 
+    # Whether different values can have the same typed value, so that their text must be kept too.
+    loses_detail = False
+
     def parse(self, text: Column) -> Column:
         """The typed value of a scalar's text; null if it does not fit."""
         return text.try_cast(self.spark_type)
@@ -45,6 +48,9 @@ class SourceType:
         """The typed value from what Spark's JDBC reader makes of such a column."""
         return value.cast(self.spark_type)
 
+    def text_from_database(self, value: Column) -> Column:
+        return self.render(self.from_database(value))
+
     def canonical(self, text: Column) -> Column:
         """Equal values give equal text: ``1.5`` and ``15e-1`` in a DECIMAL(9,2) are ``1.50``."""
         return self.render(self.parse(text))
@@ -74,18 +80,30 @@ class Boolean(SourceType):
 
 @dataclass(frozen=True)
 class Integer(SourceType):
-    """``bounds`` is the source's range, where that is narrower than the Spark type's."""
+    """Takes any number whose value is whole, however it is written: 1200, 1200.0 or 1.2e3.
+
+    ``bounds`` is the source's range, where that is narrower than the Spark type's.
+    """
 
     spark_type: T.DataType
     bounds: tuple[int, int] | None = None
-    json_kinds = (json_values.INTEGER, json_values.DECIMAL)
+    json_kinds = _NUMBERS
+    needs_every_digit = True
 
     def parse(self, text: Column) -> Column:
-        value = text.try_cast(self.spark_type)
+        value = self._digits(text).try_cast(self.spark_type)
         if self.bounds is None:
             return value
         low, high = (F.expr(str(bound)) for bound in self.bounds)
-        return F.when(value.between(low, high) & ~text.contains("."), value)
+        return F.when(value.between(low, high), value)
+
+    @staticmethod
+    def _digits(text: Column) -> Column:
+        exact = text.try_cast("decimal(38,18)")
+        is_whole = (exact % 1 == 0) & ((exact != 0) | (text.try_cast("double") == 0))
+        is_plain = ~(text.contains(".") | text.contains("e") | text.contains("E"))
+        digits = exact.try_cast("decimal(20,0)").cast("string")
+        return F.when(is_plain, text).when(is_whole, digits)
 
 
 @dataclass(frozen=True)
@@ -149,6 +167,7 @@ class Time(SourceType):
     """Stored as milliseconds of the day, since Parquet tables cannot hold Spark's time type."""
 
     spark_type = T.IntegerType()
+    loses_detail = True
 
     def parse(self, text: Column) -> Column:
         local = DateTime().parse(F.concat(F.lit("1970-01-01 "), text))
@@ -158,7 +177,14 @@ class Time(SourceType):
         return temporal.time_text(value)
 
     def from_database(self, value: Column) -> Column:
-        return self.parse(F.date_format(value, "HH:mm:ss.SSS"))
+        return self.parse(self.text_from_database(value))
+
+    def text_from_database(self, value: Column) -> Column:
+        return F.substring_index(value.cast("string"), " ", -1)
+
+    def canonical(self, text: Column) -> Column:
+        """The text as it is written, with every digit of its fraction."""
+        return F.when(matches_whole(text, _TIME), text)
 
 
 @dataclass(frozen=True)
@@ -218,6 +244,50 @@ _BY_NAME: dict[str, SourceType] = {
 }
 
 
+# MySQL's other names for a type, and the types that a replica holds in a more general one.
+_SYNONYMS = {
+    "INTEGER": "INT",
+    "SERIAL": "BIGINT",
+    "BOOL": "BOOLEAN",
+    "REAL": "FLOAT",
+    "DOUBLE PRECISION": "DOUBLE",
+    **dict.fromkeys(["NUMERIC", "FIXED"], "DECIMAL"),
+    **dict.fromkeys(["TINYBLOB", "MEDIUMBLOB", "LONGBLOB"], "BLOB"),
+    **dict.fromkeys(["TINYTEXT", "MEDIUMTEXT", "LONGTEXT", "ENUM", "SET"], "TEXT"),
+}
+
+
+@dataclass(frozen=True)
+class DeclaredType:
+    """A type as the catalog states it, for creating the same column in an SQL database."""
+
+    name: str
+    size: int | None = None
+    digits: int | None = None
+    is_unsigned: bool = False
+
+    @classmethod
+    def of(cls, type_name: str | None, size: int | None, digits: int | None) -> DeclaredType:
+        words = (type_name or "").upper().split()
+        name = " ".join(word for word in words if word not in ("UNSIGNED", "ZEROFILL"))
+        return cls(_SYNONYMS.get(name, name), size, digits, "UNSIGNED" in words or name == "SERIAL")
+
+    @property
+    def has_length(self) -> bool:
+        return self.name in ("CHAR", "VARCHAR", "BINARY", "VARBINARY")
+
+    @property
+    def sql(self) -> str:
+        """The name with its length or digits, and without UNSIGNED."""
+        if self.has_length:
+            return f"{self.name}({self.size or 0})"
+        if self.name in ("TIME", "DATETIME", "TIMESTAMP"):
+            return f"{self.name}({self.digits or 0})"
+        if self.name == "DECIMAL":
+            return f"DECIMAL({10 if self.size is None else self.size},{self.digits or 0})"
+        return self.name
+
+
 def source_type(
     type_name: str | None,
     size: int | None = None,

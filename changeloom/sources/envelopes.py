@@ -7,8 +7,8 @@ A message, or *envelope*, looks like this::
                 "gtid": "server:57", "file": "binlog.000038", "pos": 4, "row": 0}}
 
 ``op`` is r (snapshot read), c (insert), u (update) or d (delete). The *image* of an event is
-``before`` for a delete and ``after`` otherwise. Members are found by exact name, and one of the
-wrong JSON kind counts as missing.
+``before`` for a delete and ``after`` otherwise. Members are found by exact name, the last of
+equally named ones counts, and one of the wrong JSON kind counts as missing.
 """
 
 from __future__ import annotations
@@ -34,8 +34,10 @@ def parse_envelopes(log: DataFrame, *, strict: bool = False) -> DataFrame:
     (both variants), ``captured_ms``, ``commit_ms``, ``gtid``, ``log_file``, ``log_pos`` and
     ``log_row``; Spark computes only those that are used. ``reason`` is null for a data event, or
     else the first of ``empty``, ``bad_json``, ``unknown_op``, ``no_source`` and ``no_image`` that
-    holds. With ``strict``, bad JSON or an unknown op fails the job.
+    holds; a message beyond Spark's 128 MB is ``too_large``. With ``strict``, that, bad JSON or an
+    unknown op fails the job.
     """
+    json_values.allow_repeated_members(log.sparkSession)
     text, parsed = F.col("envelope"), F.col("_parsed")
     events = with_columns_once(
         log.select(F.col("seq").alias(SEQ), text), _parsed=json_values.parse_sealed(text)
@@ -73,7 +75,8 @@ def _of_image(read: Callable[[Column, str], Column]) -> Column:
 
 
 def _fault(strict: bool) -> Column:
-    text, op = F.col("envelope"), F.col("op")
+    text, op, is_unread = F.col("envelope"), F.col("op"), ~F.col("_is_object")
+    is_huge = F.octet_length(text) > json_values.MAX_DOCUMENT_BYTES
 
     def fatal(fault: str) -> Column:
         problem = F.concat(F.lit(f"{fault} at log position "), F.col(SEQ).cast("string"))
@@ -81,7 +84,8 @@ def _fault(strict: bool) -> Column:
 
     return (
         F.when(text.isNull() | (text == ""), "empty")
-        .when(~F.col("_is_object"), fatal("bad_json"))
+        .when(is_unread & is_huge, fatal("too_large"))
+        .when(is_unread, fatal("bad_json"))
         .when(op.isNull() | ~op.isin(READ, INSERT, UPDATE, REMOVE), fatal("unknown_op"))
         .when(F.col(DB).isNull() | F.col(TABLE).isNull(), "no_source")
         .when(~_of_image(json_values.is_object_at), "no_image")

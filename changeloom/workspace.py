@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -18,7 +19,10 @@ from pyspark.sql.types import StructType
 from changeloom.locations import Location, Scratch
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_METADATA_ROWS = 1_000_000
+
+# The session setting for how many catalog columns, schema events and the like may be fetched.
+MAX_METADATA_ROWS_SETTING, MAX_METADATA_ROWS = "spark.changeloom.maxMetadataRows", 1_000_000
+
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -31,7 +35,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         own_folder = tempfile.mkdtemp(prefix="changeloom-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
@@ -76,12 +80,15 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def collect_metadata(
-    rows: DataFrame, what: str, max_rows: int = MAX_METADATA_ROWS
+    rows: DataFrame, what: str, max_rows: int | None = None
 ) -> list[dict[str, Any]]:
     """Fetch a description such as a catalog; fails rather than fetch more than ``max_rows``."""
+    if max_rows is None:
+        limit = rows.sparkSession.conf.get(MAX_METADATA_ROWS_SETTING, str(MAX_METADATA_ROWS))
+        max_rows, what = int(limit), f"{what}, the limit that {MAX_METADATA_ROWS_SETTING} sets"
     fetched = rows.limit(max_rows + 1).collect()
     if len(fetched) > max_rows:
-        raise ValueError(f"more than {max_rows} {what}; divide them between several jobs")
+        raise ValueError(f"more than {max_rows} {what}")
     return [row.asDict(recursive=True) for row in fetched]
 
 

@@ -10,6 +10,12 @@ from changeloom.session import build_session
 from tests.support import settings
 
 
+def _data_sets() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
@@ -29,7 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session", params=os.environ.get("TEST_TABLE_SETS", "sf0.01,odd").split(","))
 def data_dir(request) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    folder = _data_sets() / request.param
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("this copy of the data has no tables with odd rows")
     return str(folder)
@@ -37,7 +43,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def smallest_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_data_sets() / "sf0.001")
 
 
 @pytest.fixture

@@ -101,8 +101,8 @@ def text_form(image: dict, column: SimpleNamespace) -> str | None:
     base, *modifiers = (column.type_name or "TEXT").upper().split()
     if base in INTEGER_BITS:
         low = 0 if "UNSIGNED" in modifiers else -(2 ** (INTEGER_BITS[base] - 1))
-        fits = type(value) is int and low <= value < low + 2 ** INTEGER_BITS[base]
-        return str(value) if fits else None
+        fits = type(value) in (int, Decimal) and low <= value < low + 2 ** INTEGER_BITS[base]
+        return str(int(value)) if fits and value == int(value) else None
     if base in ("DECIMAL", "DOUBLE"):
         if type(value) not in (int, Decimal):
             return None

@@ -121,7 +121,8 @@ def split_by_table(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def align_to_latest_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of the shipments table, restated in its latest columns."""
-    at_start = inputs.catalog(spark, data_dir).get(SHIPMENTS, TableDef(()))
+    only_shipments = Routing(databases=SHIPMENTS.database, including=SHIPMENTS.table)
+    at_start = inputs.catalog(spark, data_dir, only_shipments).get(SHIPMENTS, TableDef(()))
     alters = inputs.table(spark, data_dir, "schema_events").where(F.col("kind") == ALTER)
     history = evolve({SHIPMENTS: at_start}, read_schema_events(alters))[SHIPMENTS]
     events = table_events(inputs.envelopes(spark, data_dir), SHIPMENTS.table, SHIPMENTS.database)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.locations import Location
 from changeloom.operators.cells import CELL_SCHEMA
 from changeloom.operators.changelog import normalize_changelog
 from changeloom.plans.catalog import CATALOG_SCHEMA, Catalog, TableDef, read_catalog
@@ -57,8 +58,9 @@ SCHEMAS = {
     ),
 }
 
-# How much of a log a streaming job takes per batch, and so repeats after a failure.
-BATCH_BYTES = 256 << 30
+# The session setting for how much of a log a streaming job takes per batch, and so repeats after
+# a failure.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.changeloom.batchBytes", 256 << 30
 
 PRODUCT_KEY = ["product_id"]
 PRODUCT_VALUES = ["product_name", "description", "weight", "category", "stock"]
@@ -96,7 +98,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def log(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> FileLog:
     """An input table as a source that can also be followed as a stream."""
     path = f"{data_dir}/{name}.parquet"
-    return FileLog(spark, path, SCHEMAS[name], max_bytes=BATCH_BYTES, spread=spread)
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return FileLog(spark, path, SCHEMAS[name], max_bytes=batch_bytes, spread=spread)
+
+
+def size(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The bytes of an input table."""
+    return Location(spark, f"{data_dir}/{name}.parquet").size()
 
 
 def capture_log(spark: SparkSession, data_dir: str) -> FileLog:
@@ -107,9 +115,10 @@ def envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_log(spark, data_dir).read()
 
 
-def catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """The definitions of all source tables."""
-    return read_catalog(table(spark, data_dir, "source_columns"))
+def catalog(spark: SparkSession, data_dir: str, selection: Routing | None = None) -> Catalog:
+    """The definitions of all source tables, or of the selected ones."""
+    described = table(spark, data_dir, "source_columns")
+    return read_catalog(selection.filter_tables(described) if selection else described)
 
 
 def product_changelog(spark: SparkSession, data_dir: str, **options: bool) -> DataFrame:

@@ -35,9 +35,10 @@ from changeloom.operators.decode import decode_changes, image_field
 from changeloom.plans.routing import DB, TABLE
 from changeloom.sinks.cell_table import CellTable
 from changeloom.sinks.tables import Batch, Journal
-from changeloom.sources.envelopes import parse_envelopes, table_events
+from changeloom.sources.envelopes import parse_envelopes
 from changeloom.streaming.runner import StreamOptions, run_stream
 from changeloom.streaming.tables import stream_cells
+from changeloom.workspace import computed_once
 
 CLOCK = "logged_at"
 METER_KEY, METER_VALUES = ["site", "meter_id"], ["reading", "volts", "health", "firmware"]
@@ -136,12 +137,15 @@ def envelopes_to_cells(
     target, quarantine = CellTable(spark, f"{work}/cells"), Journal(spark, f"{work}/quarantine")
     lacks_id = (F.col(TABLE) == "customers") & image_field(CUSTOMERS.key_columns[0]).isNull()
     reason = F.coalesce(REASON, F.when(lacks_id, "null_key")).alias(REASON)
+    images = ["image", "before"]
 
     def write(log: DataFrame, batch: Batch) -> None:
-        checked = parse_envelopes(log).select(SEQ, reason, "envelope")
-        quarantine.record(checked.where(F.col(REASON).isNotNull()), batch)
-        changes = decode_changes(table_events(log, "customers"), CUSTOMERS, keep=[DB])
-        target.merge(cells.rows_to_cells(changes, [DB, "id"], clock=F.lit(0)), batch)
+        events = parse_envelopes(log).select(SEQ, reason, "envelope", "op", DB, TABLE, *images)
+        is_unusable = F.col(REASON).isNotNull()
+        with computed_once(events.where(is_unusable | (F.col(TABLE) == "customers"))) as wanted:
+            quarantine.record(wanted.where(is_unusable).select(SEQ, REASON, "envelope"), batch)
+            changes = decode_changes(wanted.where(~is_unusable), CUSTOMERS, keep=[DB])
+            target.merge(cells.rows_to_cells(changes, [DB, "id"], clock=F.lit(0)), batch)
 
     run_stream(inputs.capture_log(spark, data_dir).stream(), write, StreamOptions(f"{work}/stream"))
     return _shown(target.read(), ROW_KEY, QUALIFIER, VALUE, SEQ)

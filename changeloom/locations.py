@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
@@ -74,7 +74,13 @@ class Scratch(Location):
     def discard(self) -> None:
         self._files.delete(self._hadoop_path, True)
 
-    def __enter__(self) -> Scratch:
+    def hand_over(self, name: str, destination: Location) -> None:
+        """Move something that was written inside this folder to where it is to stay."""
+        self._files.mkdirs(destination._hadoop_path.getParent())
+        if not self._files.rename((self / name)._hadoop_path, destination._hadoop_path):
+            raise OSError(f"could not move {name} to {destination.path}")
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:

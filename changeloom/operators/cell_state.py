@@ -55,11 +55,11 @@ def surviving_cells(mutations: DataFrame, delete_scope: str = ALL_VERSIONS) -> D
     """
     if delete_scope not in DELETE_SCOPES:
         raise ValueError(f"unknown delete scope {delete_scope!r}; use one of {DELETE_SCOPES}")
-    versioned = pin_deletes(mutations) if delete_scope == NEWEST_VERSION else _unwiped(mutations)
+    versioned = pin_deletes(mutations) if delete_scope == NEWEST_VERSION else unwiped(mutations)
     return drop_deletes(compact_changes(versioned, [*CELL, VERSION])).drop(OP)
 
 
-def _unwiped(mutations: DataFrame) -> DataFrame:
+def unwiped(mutations: DataFrame) -> DataFrame:
     """The mutations with a version that follow their column's last delete without one."""
     has_version = F.col(VERSION).isNotNull()
     deletes = mutations.where(is_delete() & ~has_version)

@@ -16,9 +16,9 @@ from changeloom.functions.columns import all_present, column, columns, require_c
 from changeloom.operators.changelog import DELETE, OP, SEQ, UPSERT, payload_columns, target_values
 from changeloom.operators.grouping import first_per_key, last_per_key, look_up
 from changeloom.operators.validation import ColumnRule, is_bad, split_rejects
-from changeloom.sinks.keyed_table import KeyedTable
+from changeloom.sinks.keyed_table import LOAD_NO, KeyedTable
 from changeloom.sinks.tables import Batch, StoredTable
-from changeloom.workspace import collect_metadata, materialize
+from changeloom.workspace import materialize
 
 REPLACE, IGNORE, STOP_ON_DUP = "REPLACE", "IGNORE", "STOP_ON_DUP"
 FULL, INC, INC_REPLACE = "full", "inc", "inc_replace"
@@ -133,8 +133,13 @@ def load_deliveries(
 
     The outcome is that of one load per value of ``delivery``, in ascending order, but it takes
     one pass and one commit. The report has ``row_count``, ``bad_rows`` and ``accepted``.
+
+    ``STOP_ON_DUP`` is refused: whether a delivery has a duplicate would depend on the verdict on
+    every delivery before it, which one pass cannot give. Load those one by one.
     """
     options = options or LoadOptions()
+    if options.on_duplicate == STOP_ON_DUP:
+        raise ValueError("deliveries that must not have duplicates need a bulk_load each")
     _refuse_unsuitable(rows)
     good, bad = split_rejects(rows, rules)
     counts = rows.groupBy(column(delivery)).agg(
@@ -185,32 +190,36 @@ def _refuse_unsuitable(rows: DataFrame) -> None:
 def _commit(
     target: StoredTable, rows: DataFrame, order: Column, options: LoadOptions, batch: Batch | None
 ) -> DataFrame:
-    """Write the good rows and commit. Only a load that replaces rows rewrites stored ones."""
+    """Write the good rows and commit. Only a full load that replaces rows rewrites stored ones."""
     if not isinstance(target, KeyedTable):
         target.append(_with_parallelism(rows, options), batch)
         return target.scan(target.layers[-1:])
-    keys, layers, touched = target.keys, target.layers, None
-    rows = _with_target_keys(target, rows)
+    target.fold()
+    keys, layers, rows = target.keys, target.layers, _with_target_keys(target, rows)
+    touched, kept = target.partitions_of(rows), layers
     if options.on_duplicate == STOP_ON_DUP:
-        duplicates = materialize(find_duplicates(target.read(), rows, keys, order))
+        duplicates = materialize(find_duplicates(target.read(touched), rows, keys, order))
         if not duplicates.isEmpty():
             raise DuplicateKeys("the load has duplicate keys", duplicates)
-    if options.on_duplicate == REPLACE:
-        touched = _touched_partitions(target, rows)
-        incoming = last_per_key(rows, keys, order, **{LOAD_ROWS: F.count("*")})
-        content = _overlay(target, target.state(touched), incoming, "full")
+    one_per_key = last_per_key if options.on_duplicate == REPLACE else first_per_key
+    incoming = one_per_key(rows, keys, order, **{LOAD_ROWS: F.count("*")})
+    stored, notes = target.state(touched), {}
+    if options.method == INC_REPLACE:
+        load_no = F.lit(target.version_number).cast("long")
+        content = _overlay(target, stored, incoming, "right").withColumn(LOAD_NO, load_no)
+        notes = {"has_changes": True, "has_ranked_loads": True}
+    elif options.policy == REPLACE:
+        content = _overlay(target, stored, incoming, "full")
         partitioned = [] if touched is None else layers
         kept = [layer.keeping(lambda value: value not in touched) for layer in partitioned]
     else:
-        incoming = first_per_key(rows, keys, order, **{LOAD_ROWS: F.count("*")})
-        content = _overlay(target, target.state(), incoming, "right").where(~F.col(REPLACED))
-        kept = layers
+        content = _overlay(target, stored, incoming, "right").where(~F.col(REPLACED))
     layer = target.stage(_with_parallelism(content, options), len(touched or ()))
-    # A new row may share its key with a stored delete, which only merged changes leave behind.
-    overlapping = bool(kept) and target.properties.get("has_changes", False)
-    target.commit([*kept, layer], batch, replacing=layers, overlapping=overlapping)
+    # A key can lie in two layers only once changes or replacing rows have been added as a layer.
+    overlapping = bool(kept) and (target.properties | notes).get("has_changes", False)
+    target.commit([*kept, layer], batch, replacing=layers, overlapping=overlapping, **notes)
     written = target.scan([layer], schema=content.schema).where(F.col(LOAD_ROWS).isNotNull())
-    return written.drop(SEQ, OP)
+    return written.drop(SEQ, OP, LOAD_NO)
 
 
 def _with_target_keys(target: KeyedTable, rows: DataFrame) -> DataFrame:
@@ -221,14 +230,6 @@ def _with_target_keys(target: KeyedTable, rows: DataFrame) -> DataFrame:
     return typed.where(F.assert_true(all_present(keys), "a loaded row has a null key").isNull())
 
 
-def _touched_partitions(target: KeyedTable, rows: DataFrame) -> set[str] | None:
-    partition = target.partition_of()
-    if partition is None:
-        return None
-    values = collect_metadata(rows.select(partition.alias("value")).distinct(), "partitions")
-    return {record["value"] for record in values}
-
-
 def _overlay(target: KeyedTable, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
     """Stored rows with the incoming ones laid over them, by a full or a right join.
 

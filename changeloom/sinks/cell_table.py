@@ -6,15 +6,24 @@ from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.operators.cell_state import ALL_VERSIONS, DELETE_SCOPES, surviving_cells
+from changeloom.operators.cell_state import ALL_VERSIONS, DELETE_SCOPES, surviving_cells, unwiped
 from changeloom.operators.cells import CELL, CELL_COLUMNS, CELL_SCHEMA, FAMILY, VERSION
 from changeloom.operators.changelog import OP, SEQ
 from changeloom.sinks.keyed_table import KeyedTable
 from changeloom.sinks.tables import Batch
 
 
+class _Mutations(KeyedTable):
+    def _still_needed(self, rows: DataFrame) -> DataFrame:
+        """What a delete of all versions has wiped goes; its marker stays, to hide late puts."""
+        if self.properties["delete_scope"] != ALL_VERSIONS:
+            return rows
+        return unwiped(rows).unionByName(rows.where(F.col(VERSION).isNull()))
+
+
 class CellTable:
     """Versioned cells, stored separately per family, that take mutations in any order.
 
@@ -27,7 +36,7 @@ class CellTable:
         if delete_scope not in DELETE_SCOPES:
             raise ValueError(f"unknown delete scope {delete_scope!r}; use one of {DELETE_SCOPES}")
         keys = [*CELL, VERSION] if delete_scope == ALL_VERSIONS else [*CELL, VERSION, SEQ, OP]
-        self.mutations = KeyedTable(spark, path).create(
+        self.mutations = _Mutations(spark, path).create(
             StructType.fromDDL(CELL_SCHEMA), keys, partition_by=FAMILY, delete_scope=delete_scope
         )
         self.delete_scope = self.mutations.properties["delete_scope"]
@@ -43,6 +52,10 @@ class CellTable:
         """Store puts and delete markers in one commit."""
         self.mutations.merge(mutations, batch)
 
+    def compact(self) -> None:
+        """Rewrite the table as one layer, without the versions that deletes have wiped."""
+        self.mutations.compact()
+
     def read(self, families: Collection[str] | None = None) -> DataFrame:
         """Every live cell version, of all families or of some, with the ``_seq`` that put it."""
         return surviving_cells(self.mutations.scan(partitions=families), self.delete_scope)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from typing import Self
 
@@ -9,16 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
 
-from changeloom.functions.columns import columns
+from changeloom.functions.columns import all_of, column, columns
+from changeloom.locations import Scratch
 from changeloom.operators.changelog import (
     OP,
     SEQ,
     UPSERT,
-    compact_changes,
     drop_deletes,
+    log_order,
     project_to_target,
 )
-from changeloom.sinks.tables import Batch, Layer, StoredTable
+from changeloom.operators.grouping import last_per_key
+from changeloom.sinks.tables import Batch, Layer, StoredTable, layers_to_fold
+from changeloom.workspace import collect_metadata
+
+# A stored column that ranks a loaded row above the one whose log position it took over.
+LOAD_NO = "_load_no"
 
 # Layers are rewritten together once this many of them are of comparable size.
 FOLD_LAYERS = 4
@@ -73,13 +80,23 @@ class KeyedTable(StoredTable):
         if self.has_applied(batch):
             return
         rows, layers = project_to_target(changes, self.schema), self.layers
-        kept = layers[: len(layers) - _layers_to_fold(layers)]
+        kept = layers[: len(layers) - layers_to_fold(layers, FOLD_LAYERS)]
         if folded := layers[len(kept) :]:
-            rows = rows.unionByName(self.scan(folded))
-        if folded or not compacted:
+            rows = rows.unionByName(self._records(folded), allowMissingColumns=True)
+            rows = self._reduce(self._still_needed(rows))
+        elif not compacted:
             rows = self._reduce(rows)
-        merged = [*kept, self.stage(rows)]
-        self.commit(merged, batch, replacing=layers, overlapping=bool(kept), has_changes=True)
+        layer = self.stage(rows)
+        notes = {"has_changes": True, "merged_nothing": layer.subfolders == []}
+        self.commit([*kept, layer], batch, replacing=layers, overlapping=bool(kept), **notes)
+
+    def adopt(self, scratch: Scratch, name: str, batch: Batch | None = None) -> None:
+        """``merge`` for compacted changes that already lie in ``scratch``, in the stored columns
+        of a table without partitions. This takes no Spark job."""
+        if not self.has_applied(batch):
+            layer = Layer(uuid.uuid4().hex, (scratch / name).size())
+            scratch.hand_over(name, self.location / "data" / layer.folder)
+            self._add(layer, batch, overlapping=True, has_changes=True)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         raise TypeError("a keyed table takes changes through merge")
@@ -92,21 +109,29 @@ class KeyedTable(StoredTable):
         """The last change of every key ever written, with ``_seq`` and ``_op``."""
         oldest, recent = self.layers[:1], self.layers[1:]
         if not self._overlaps or sum(layer.size for layer in recent) > _FEW * oldest[0].size:
-            return self._resolve(self.scan(partitions=partitions))
-        base, changes = self.scan(oldest, partitions), self.scan(recent, partitions)
-        changed = changes.select(*columns(self.keys)).distinct()
-        contested = base.join(changed, self.keys, "left_semi")
-        untouched = base.join(changed, self.keys, "left_anti")
-        return self._reduce(changes.unionByName(contested)).unionByName(untouched)
+            return self._resolve(self._records(partitions=partitions))
+        base, changes = self._records(oldest, partitions), self._records(recent, partitions)
+        contested = self._matching(base, changes, "left_semi")
+        untouched = self._matching(base, changes, "left_anti").drop(LOAD_NO)
+        return self._resolve(changes.unionByName(contested)).unionByName(untouched)
 
     def state_of(self, keys: DataFrame) -> DataFrame:
-        """``state`` for just the keys in a DataFrame; the other rows are dropped unresolved."""
-        wanted = keys.select(*columns(self.keys)).distinct()
-        return self._resolve(self.scan().join(wanted, self.keys, "left_semi"))
+        """``state`` for just the keys in a DataFrame. Only their partitions are read."""
+        stored = self._records(partitions=self.partitions_of(keys))
+        return self._resolve(self._matching(stored, keys, "left_semi"))
+
+    def partitions_of(self, rows: DataFrame) -> set[str] | None:
+        """The partitions that the keys of ``rows`` fall in; None if the table has none."""
+        partition = self.partition_of()
+        if partition is None:
+            return None
+        key_schema = StructType([self.schema[key] for key in self.keys])
+        values = project_to_target(rows, key_schema).select(partition.alias("value")).distinct()
+        return {record["value"] for record in collect_metadata(values, "partitions")}
 
     def last_merged(self) -> DataFrame:
         """What the last merge wrote: a row for each of its keys, and for some older ones."""
-        return self.scan(self.layers[-1:])
+        return self.scan([] if self.properties.get("merged_nothing") else self.layers[-1:])
 
     def read(
         self, partitions: Collection[str] | None = None, *, seq_as: str | None = None
@@ -120,13 +145,35 @@ class KeyedTable(StoredTable):
 
         Give a log position below which no change can arrive any more to drop older deletes.
         """
-        layers, rows = self.layers, self.state()
+        layers, rows = self.layers, self._still_needed(self.state())
         if forget_deletes_before is not None:
             rows = rows.where((F.col(OP) == UPSERT) | (F.col(SEQ) >= forget_deletes_before))
         self.commit([self.stage(rows)], replacing=layers, overlapping=False)
 
+    def _still_needed(self, rows: DataFrame) -> DataFrame:
+        """Of rows that are being rewritten together, those that can still affect a read."""
+        return rows
+
+    def _rewritten(self, layers: Sequence[Layer]) -> Layer:
+        return self.stage(self._reduce(self._still_needed(self._records(layers))))
+
+    def _records(
+        self, layers: Sequence[Layer] | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """``scan`` with all that decides between the rows of a key."""
+        ranked = self.properties.get("has_ranked_loads", False)
+        return self.scan(layers, partitions, self.schema.add(LOAD_NO, "long") if ranked else None)
+
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        return compact_changes(rows, self.keys)
+        order = F.struct(SEQ, OP, LOAD_NO) if LOAD_NO in rows.columns else log_order()
+        return last_per_key(rows, self.keys, order)
+
+    def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the key in which, as in a grouping, null equals null."""
+        aliases = {key: f"_wanted_{no}" for no, key in enumerate(self.keys)}
+        wanted = others.select(*columns(aliases)).toDF(*aliases.values()).distinct()
+        same_key = all_of(column(key).eqNullSafe(column(alias)) for key, alias in aliases.items())
+        return rows.join(wanted, same_key, how)
 
     @property
     def _overlaps(self) -> bool:
@@ -134,14 +181,4 @@ class KeyedTable(StoredTable):
         return len(self.layers) > 1 and self.properties.get("overlapping", False)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        return self._reduce(rows) if self._overlaps else rows
-
-
-def _layers_to_fold(layers: Sequence[Layer]) -> int:
-    """How many of the newest layers to rewrite: those at most twice the size of all newer ones."""
-    count = size = 0
-    for layer in reversed(layers):
-        if count and layer.size > 2 * size:
-            break
-        count, size = count + 1, size + layer.size
-    return count if count >= FOLD_LAYERS else 0
+        return (self._reduce(rows) if self._overlaps else rows).drop(LOAD_NO)

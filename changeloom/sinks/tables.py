@@ -26,6 +26,9 @@ from changeloom.sinks.fan_out import gathered
 _PARTITION = "part_"
 _ABSENT = {"schema": None, "properties": {}, "progress": {}, "layers": []}
 
+# So many layers of comparable size are rewritten as one before another is added.
+MANY_LAYERS = 16
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job committed first. Nothing was changed, and the write can be tried again."""
@@ -63,6 +66,16 @@ class Layer(NamedTuple):
         return self._replace(size=size, subfolders=kept)
 
 
+def layers_to_fold(layers: Sequence[Layer], at_least: int) -> int:
+    """How many of the newest layers to rewrite: those at most twice the size of all newer ones."""
+    count = size = 0
+    for layer in reversed(layers):
+        if count and layer.size > 2 * size:
+            break
+        count, size = count + 1, size + layer.size
+    return count if count >= at_least else 0
+
+
 class StoredTable:
     """A table without a key: rows are appended, and equal rows all stay."""
 
@@ -107,7 +120,7 @@ class StoredTable:
         return _includes(self._current(), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows without touching the earlier ones."""
+        """Add rows as a layer of their own."""
         if not self.has_applied(batch):
             self._add(self.stage(self._fitted(rows)), batch)
 
@@ -123,7 +136,17 @@ class StoredTable:
     def compact(self) -> None:
         """Rewrite the table as one layer, which makes it faster to read."""
         layers = self.layers
-        self.commit([self.stage(self.scan(layers))], replacing=layers)
+        self.commit([self._rewritten(layers)], replacing=layers)
+
+    def fold(self) -> None:
+        """Rewrite the newest layers as one if many are of comparable size.
+
+        Done before every addition, this keeps the number of layers logarithmic.
+        """
+        with self._lock:
+            layers = self.layers
+            if count := layers_to_fold(layers, MANY_LAYERS):
+                self.commit([*layers[:-count], self._rewritten(layers[-count:])], replacing=layers)
 
     def truncate(self, batch: Batch | None = None) -> None:
         """Empty the table and keep its definition."""
@@ -214,10 +237,14 @@ class StoredTable:
             return self.spark.range(0).where(F.lit(False)).select(*nulls)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _add(self, layer: Layer, batch: Batch | None) -> None:
+    def _rewritten(self, layers: Sequence[Layer]) -> Layer:
+        return self.stage(self.scan(layers))
+
+    def _add(self, layer: Layer, batch: Batch | None, **properties: Any) -> None:
         with self._lock:
+            self.fold()
             layers = self.layers
-            self.commit([*layers, layer], batch, replacing=layers)
+            self.commit([*layers, layer], batch, replacing=layers, **properties)
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         schema = self.schema
@@ -263,3 +290,9 @@ class Journal(StoredTable):
             new = new.join(self.scan(layers).where(in_range).select(SEQ), SEQ, "left_anti")
         layer = self.stage(self._fitted(new.orderBy(*columns(order)) if order else new))
         self._add(layer._replace(last_seq=last), batch)
+
+    def _rewritten(self, layers: Sequence[Layer]) -> Layer:
+        layer = super()._rewritten(layers)
+        if not isinstance(self.schema[SEQ].dataType, IntegralType):
+            return layer
+        return layer._replace(last_seq=self.scan([layer]).agg(F.max(SEQ)).first()[0])

@@ -1,7 +1,8 @@
 """Derived tables kept current through the upsert sink.
 
 Spark's own streaming aggregates and joins take only inserts. These take changelogs: each batch
-finds the rows of the view that its changes affect, and merges just those.
+finds the rows of the view that its changes affect, and merges just those. Partition large tables,
+as by ``partitioning.hash_buckets``, and a batch reads only the partitions of its own keys.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeloom.functions.columns import all_present, column, columns
+from changeloom.functions.columns import all_present, column, columns, other_columns
 from changeloom.operators.changelog import (
     DELETE,
     OP,
@@ -123,7 +124,8 @@ class JoinView:
     """A keyed table widened by the columns of another that it refers to, as a left join.
 
     ``on`` maps each key column of ``lookup`` to the column of ``rows`` that refers to it. A
-    change on either side rewrites the affected rows of ``target``.
+    change on either side rewrites the affected rows of ``target``. If ``lookup`` is partitioned,
+    a narrow table beside ``target``, partitioned alike, lists the rows that refer to each key.
     """
 
     def __init__(
@@ -137,6 +139,11 @@ class JoinView:
         if shared := {field.name for field in own} & {field.name for field in added}:
             raise ValueError(f"both tables have the column {', '.join(sorted(shared))}")
         target.create(T.StructType(own + added).toNullable(), rows.keys)
+        self._referrers = None
+        if partition_by := lookup.properties.get("partition_by"):
+            references = self._references(rows.read())
+            self._referrers = KeyedTable(target.spark, (target.location / "referrers").path)
+            self._referrers.seed(references, references.columns, partition_by=partition_by)
         if rows.layers and not target.layers:
             target.replace(self._widen(rows.read()))
 
@@ -146,19 +153,37 @@ class JoinView:
             return
         sides = [(self._rows, row_changes), (self._lookup, lookup_changes)]
         concurrently(self._target.spark, lambda side: side[0].merge(side[1], batch), sides)
-        foreign_key = list(self._on.values())
-        changed = self._lookup.last_merged().withColumnsRenamed(self._on)
-        # Older versions of a row may match as well, which only rewrites it once too often.
-        referring = look_up(
-            self._rows.scan(), changed.select(*columns(foreign_key)), foreign_key, "left_semi"
-        )
-        affected = self._rows.state_of(self._rows.last_merged().unionByName(referring))
+        merged = self._rows.last_merged()
+        if self._referrers is not None:
+            references = self._references(drop_deletes(merged))
+            self._referrers.merge(references.withColumn(OP, F.lit(UPSERT)), batch)
+        keys = merged.select(*columns(self._rows.keys)).union(self._referring())
         position = F.lit(self._target.version_number)
-        self._target.merge(self._widen(affected).withColumn(SEQ, position), batch, compacted=True)
+        with computed_once(self._rows.state_of(keys)) as affected:
+            widened = self._widen(affected).withColumn(SEQ, position)
+            self._target.merge(widened, batch, compacted=True)
 
     def read(self) -> DataFrame:
         return self._target.read()
 
+    def _references(self, rows: DataFrame) -> DataFrame:
+        """The key of ``lookup`` that each row refers to, and then the row's own key."""
+        schema = self._lookup.schema
+        referred = [column(name).cast(schema[key].dataType) for key, name in self._on.items()]
+        own = [f"_row_key_{no}" for no in range(len(self._rows.keys))]
+        return rows.select(*referred, *columns(self._rows.keys)).toDF(*self._on, *own)
+
+    def _referring(self) -> DataFrame:
+        """The keys of the rows that refer to what has just changed in ``lookup``. A row that did
+        so only earlier may be among them, which rewrites it once too often."""
+        changed = self._lookup.last_merged().select(*columns(self._on))
+        if self._referrers is None:
+            references = self._references(self._rows.scan())
+        else:
+            references = self._referrers.scan(partitions=self._lookup.partitions_of(changed))
+        matching = look_up(references, changed, list(self._on), "left_semi")
+        return matching.select(*other_columns(matching, *self._on, SEQ, OP))
+
     def _widen(self, rows: DataFrame) -> DataFrame:
         wanted = rows.select(*[column(name).alias(key) for key, name in self._on.items()])
         found = drop_deletes(self._lookup.state_of(wanted)).drop(SEQ, OP)

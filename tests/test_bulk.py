@@ -79,6 +79,22 @@ def test_an_incremental_replace_rewrites_only_touched_partitions(spark, tmp_path
     assert target.version_number == version + 1
 
 
+def test_an_incremental_replace_writes_only_its_rows_and_outranks_those_before(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("int(id) AS id", "left(sha1(string(id)), 6) AS name")
+    target = KeyedTable(spark, f"{tmp_path}/t").seed(rows, ["id"])
+    base, changes = target.layers[0], f"_seq bigint, _op string, {TABLE}"
+    target.merge(frame(spark, changes, [(5, UPSERT, 0, "zzz"), (6, DELETE, 1000, None)]))
+    for name in ("second", "last"):
+        load(target, [(no, no * 1000, name) for no in range(100)], method=bulk.INC_REPLACE)
+    assert target.layers[0] == base and target.layers[-1].size < base.size / 100
+    assert target.read().where("name = 'last'").count() == 100
+    for change in [(5, UPSERT, 0, "zzz"), (7, UPSERT, 2000, "newer")] * 2:
+        target.merge(frame(spark, changes, [change]))
+    assert len(target.layers) < 5
+    names = target.read().where("id % 1000 = 0").groupBy("name").count()
+    assert_rows(names, [("last", 99), ("newer", 1)])
+
+
 def test_keys_of_a_narrower_type_find_their_hash_partition(spark, tmp_path):
     stored = frame(spark, "id bigint, name string", STORED)
     target = KeyedTable(spark, f"{tmp_path}/t").seed(stored, ["id"], partition_by="hash(id) % 99")
@@ -121,6 +137,9 @@ def test_unsuitable_loads_are_refused_before_writing(spark, tmp_path, target):
     stream = GrowingLog(spark, tmp_path / "inbox", LINES).source.stream()
     with pytest.raises(ValueError, match="bounded input"):
         bulk.bulk_load(target, stream, RULES, "line")
+    rows, strict = frame(spark, LINES, INCOMING), LoadOptions(bulk.STOP_ON_DUP)
+    with pytest.raises(ValueError, match="a bulk_load each"):
+        bulk.load_deliveries(target, rows, RULES, "line", "line", strict)
     deletes = frame(spark, LINES, INCOMING).withColumn("row_kind", F.lit(DELETE))
     with pytest.raises(ValueError, match="cannot take deletes"):
         bulk.bulk_load(target, deletes, RULES, "line")

@@ -2,9 +2,9 @@
 
 Which version that is depends on everything before it in the cell, so the cell has to be replayed.
 A small cell is replayed whole. A large one is cut by version into blocks, which are replayed in
-parallel: a delete is offered to the highest block that was written before it, and if it finds
-that block empty it moves down to the next. More deletes can only leave a block emptier, so a
-delete never has to move back up, and when none moves the outcome is exactly the serial one.
+parallel: a delete is offered to the highest block that counting says can hold a version, and if it
+finds that block empty it moves down to the next. More deletes can only leave a block emptier, so
+a delete never has to move back up, and when none moves the outcome is exactly the serial one.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.operators.block_balance import estimate_blocks
 from changeloom.operators.cells import CELL, VERSION
-from changeloom.operators.changelog import OP, SEQ, UPSERT, log_order
+from changeloom.operators.changelog import OP, SEQ, UPSERT, is_upsert, log_order
 from changeloom.operators.grouping import look_up
 from changeloom.operators.ordered import SLICE, WHOLE_KEY, Slicer
 from changeloom.workspace import Passes, materialize
@@ -36,20 +37,23 @@ def pin_deletes(mutations: DataFrame) -> DataFrame:
     if slicer.has_hot_copies:
         writes = writes.distinct()
     if slicer.cuts_any_key:
-        outcome = _settle(writes, deletes)
+        outcome = _settle(writes, deletes, slicer.slice_count)
     else:
         outcome = _replay(writes, deletes.withColumn(SLICE, F.lit(WHOLE_KEY)))
     return versioned.unionByName(outcome.where(has_version).drop(SLICE), allowMissingColumns=True)
 
 
-def _settle(writes: DataFrame, deletes: DataFrame) -> DataFrame:
+def _settle(writes: DataFrame, deletes: DataFrame, block_count: int) -> DataFrame:
     """Replay, move the refused deletes down, and replay again the blocks that they reach."""
     is_block, was_refused = F.col(SLICE) != WHOLE_KEY, F.col(VERSION).isNull()
     opened = writes.where(is_block).groupBy(*_BLOCK).agg(F.min(log_order()).alias("opened"))
     blocks = materialize(
         opened.groupBy(*CELL).agg(F.collect_list(F.struct(SLICE, "opened")).alias("_blocks"))
     )
-    offers = _move_down(deletes.withColumn(SLICE, F.lit(None).cast("int")), blocks)
+    large, small = (look_up(deletes, blocks, CELL, how) for how in ("left_semi", "left_anti"))
+    steps = writes.where(is_block & is_upsert()).unionByName(large, allowMissingColumns=True)
+    estimated = materialize(estimate_blocks(materialize(steps), block_count))
+    offers = estimated.unionByName(small.withColumn(SLICE, F.lit(WHOLE_KEY)))
     passes = Passes()
     outcome = passes.store(_replay(writes, offers))
     while not (moved := _move_down(outcome.where(is_block & was_refused), blocks)).isEmpty():
@@ -65,10 +69,9 @@ def _move_down(deletes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Put each delete in the highest block below its own that has a write before it."""
     candidates = F.filter(
         "_blocks",
-        lambda block: (F.col(SLICE).isNull() | (block[SLICE] < F.col(SLICE)))
-        & (block["opened"] < log_order()),
+        lambda block: (block[SLICE] < F.col(SLICE)) & (block["opened"] < log_order()),
     )
-    chosen = F.when(F.col("_blocks").isNull(), WHOLE_KEY).otherwise(F.array_max(candidates[SLICE]))
+    chosen = F.array_max(candidates[SLICE])
     moved = look_up(deletes, blocks, CELL).withColumn(SLICE, chosen).drop("_blocks")
     return moved.where(F.col(SLICE).isNotNull())
 

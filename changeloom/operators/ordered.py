@@ -110,6 +110,11 @@ class Slicer:
     def cuts_any_key(self) -> bool:
         return self._cut_count > 0
 
+    @property
+    def slice_count(self) -> int:
+        """A number above every ``_slice``."""
+        return self._cut_count + 1
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: the cuts at or before the row, by binary search; -1 for a small key."""
         if not self.cuts_any_key:

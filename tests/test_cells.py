@@ -18,6 +18,7 @@ from changeloom.operators.changelog import DELETE, UPSERT
 from changeloom.sinks.cell_table import CellTable
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.tables import stream_cells
+from changeloom.workspace import Passes
 from tests.support import GrowingLog, assert_rows, frame, number
 
 CELLS = "row_key binary, col_family string, qualifier string, version_ms bigint, cell_value binary"
@@ -145,6 +146,36 @@ def test_newest_version_deletes_are_exact_when_a_cell_is_cut_into_blocks(spark,
     assert_rows(state.select(*cells.CELL_COLUMNS), replayed(STORED, log, NEWEST_VERSION))
 
 
+@pytest.mark.parametrize("puts", [100_000, 400_000])
+def test_a_run_of_deletes_in_one_cell_is_spread_and_takes_one_pass(spark, monkeypatch, puts):
+    store, outcomes = Passes.store, []
+    monkeypatch.setattr(Passes, "store", lambda *it: outcomes.append(store(*it)) or outcomes[-1])
+    mutations = spark.range(2 * puts - 3).selectExpr(
+        "id AS _seq",
+        f"if(id < {puts}, 'UPSERT', 'DELETE') AS _op",
+        *["X'6B' AS row_key", "'f' AS col_family", "'hot' AS qualifier"],
+        f"if(id < {puts}, id * 7 % {puts}, NULL) AS version_ms",
+        "X'' AS cell_value",
+    )
+    left = cell_state.surviving_cells(mutations, NEWEST_VERSION)
+    assert_rows(left.select("version_ms"), [(0,), (1,), (2,)])
+    [outcome] = outcomes
+    assert outcome.groupBy("_slice").count().agg(F.max("count")).first()[0] < 40_000
+
+
+def test_compaction_drops_wiped_puts_and_still_hides_late_ones(spark, tmp_path):
+    def mutation(seq, op, version):
+        return seq, op, b"k", "f", "hot", version, None
+
+    table = CellTable(spark, f"{tmp_path}/cells").seed(frame(spark, CELLS, STORED))
+    table.merge(frame(spark, MUTATIONS, [mutation(5, DELETE, None), mutation(6, UPSERT, 6)]))
+    table.compact()
+    stored = table.mutations.scan(partitions=["f"]).select("_op", "version_ms")
+    assert_rows(stored, [(DELETE, None), (UPSERT, 6)])
+    table.merge(frame(spark, MUTATIONS, [mutation(4, UPSERT, 4)]))
+    assert_rows(table.read(["f"]).select("version_ms"), [(6,)])
+
+
 @pytest.mark.parametrize("scope", [ALL_VERSIONS, NEWEST_VERSION])
 def test_a_streamed_table_ignores_arrival_order_and_restarts(spark, tmp_path, scope):
     log = random_mutations(8, 200, 0.15)

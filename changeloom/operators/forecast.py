@@ -22,6 +22,8 @@ _WEEK = _DAYS * _HOURS
 # An hour is a one-off if it strays this many times further from its median than hours usually do.
 _ONE_OFF_DISTANCES = 6
 
+_TREND_RISK = 0.1
+
 
 def forecast_hourly_volume(
     rows: DataFrame, seq: str, clock: str, start: datetime, training_weeks: int
@@ -67,7 +69,11 @@ def _next_week(history: np.ndarray) -> np.ndarray:
     residual = means - smooth
     overall = _signal_share((residual**2).sum(), dispersion * means.sum() / weeks)
     kept = np.maximum(overall, _signal_share(residual**2, 3 * noise))
-    return (smooth + kept * residual) * _growth(history, dispersion)
+    # A few weeks cannot tell a trend from a wandering level, so following one may cost only a
+    # little if it is wrong: no more than this share of the error that the plain mean makes.
+    leeway = _TREND_RISK * np.abs(history - means).sum() / history.sum()
+    growth = np.clip(_growth(history, dispersion), 1 - leeway, 1 + leeway)
+    return (smooth + kept * residual) * growth
 
 
 def _without_one_offs(history: np.ndarray) -> np.ndarray:

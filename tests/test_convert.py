@@ -115,7 +115,11 @@ def test_well_known_text_is_checked_by_shape(spark):
     good = [" point (1.5 -2) ", "LINESTRING(0 0,1 1)", "POLYGON((0 0,1 0,1 1,0 0))", "POINT EMPTY"]
     good += ["MULTIPOINT(1 1,2 2)", "GEOMETRYCOLLECTION(POINT(1 1),MULTILINESTRING((0 0,1 1)))"]
     good += [f"LINESTRING({','.join(['1 1'] * 50_000)})"]
+    good += ["POINT Z (1 2 3)", "MULTIPOLYGON(EMPTY,((0 0,1 0,1 1,0.0 -0e3)))"]
+    good += ["GEOMETRYCOLLECTION(GEOMETRYCOLLECTION(POLYGON EMPTY),LINESTRING(0 0,1 1))"]
     # These broken shapes are made up for the test.
     bad = ["", "POINT(1", "POINT(1)", "LINESTRING(0 0)", "CIRCLE(1 1)", "POINT(1 1) x"]
+    bad += ["POLYGON((0 0,1 0,1 1,0 1))", "POINT Z (1 2)", "POINT(1 1),POINT(2 2)", "#"]
+    bad += ["GEOMETRYCOLLECTION(POINT(1 1)))", "GEOMETRYCOLLECTION(POLYGON((0 0,1 0,1 1,2 2)))"]
     rows = frame(spark, "text string", [(text,) for text in good + bad])
     assert_rows(rows.where(is_well_known_text(F.col("text"))), [(text,) for text in good])

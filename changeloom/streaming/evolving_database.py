@@ -64,7 +64,8 @@ class EvolvingDatabase:
         rest = log if start is None else log.where(F.col("seq") >= start)
 
         def deliver(name: TableName, changes: DataFrame) -> None:
-            sink = DatabaseSink(self._database, name, tables[name].keys, **self._sink_options)
-            sink.write(changes.select(SEQ, OP, *typed_columns(tables[name])))
+            table = tables[name]
+            sink = DatabaseSink.replicating(self._database, name, table, **self._sink_options)
+            sink.write(changes.select(SEQ, OP, *typed_columns(table)))
 
         dispatch(data_events(rest), own_layouts(tables), deliver)

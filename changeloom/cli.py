@@ -1,4 +1,4 @@
-"""The command line: replicate databases, bulk-load files, or run one of the ready-made jobs."""
+"""The command line: replicate or verify databases, bulk-load files, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -13,21 +13,27 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from changeloom.functions.json_text import MESSAGE_ZONE
+from changeloom.jobs.inputs import BATCH_BYTES_SETTING
 from changeloom.jobs.registry import folder_jobs
+from changeloom.jobs.replication import check_replica
 from changeloom.operators.validation import rules_for
+from changeloom.plans.catalog import TableName
 from changeloom.plans.dialects import DerbyDialect, MySqlDialect, OracleDialect
 from changeloom.plans.routing import Routing
 from changeloom.session import build_session
 from changeloom.sinks import bulk
-from changeloom.sinks.database import DatabaseTargets
+from changeloom.sinks.database import DatabaseSink, DatabaseTargets
+from changeloom.sinks.fan_out import CONCURRENT_WRITES
 from changeloom.sinks.keyed_table import KeyedTable
 from changeloom.sinks.tables import Journal, StoredTable
 from changeloom.sinks.warehouse import Warehouse
-from changeloom.sources.database import Database, read_source_columns
+from changeloom.sources.database import CHUNK_SIZE, FETCH_SIZE, Database, read_source_columns
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.files import READABLE_LINE, FileLog, read_csv
 from changeloom.sources.gtids import gtid_set
+from changeloom.sources.snapshot import Snapshot
 from changeloom.sources.startup import INITIAL, START_MODES, LogOffset, StartPoint
+from changeloom.streaming.counters import SinkCounters
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.sync import DatabaseSync
 
@@ -45,6 +51,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     _declare_run(commands.add_parser("run", help="run a ready-made job"))
     _declare_load(commands.add_parser("load", help="bulk-load files into a stored table"))
     _declare_sync(commands.add_parser("sync", help="replicate databases from a capture stream"))
+    _declare_verify(commands.add_parser("verify", help="compare a replica with its source"))
     args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in sorted(folder_jobs().items()):
@@ -59,9 +66,12 @@ def _declare_run(run: ArgumentParser) -> None:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work", help="folder for the job's tables and progress; reuse it to resume")
     run.add_argument("--output", help="new Parquet folder for the result, instead of showing it")
+    run.add_argument("--max-bytes", type=int, help="about how much of a log to take per batch")
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
+    if args.max_bytes:
+        spark.conf.set(BATCH_BYTES_SETTING, args.max_bytes)
     job = folder_jobs()[args.job]
     work = {"work_dir": args.work} if "work_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.data, **work)
@@ -111,6 +121,29 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"nothing was loaded: {refusal}") from refusal
 
 
+def _declare_selection(options) -> None:
+    options.add_argument("--databases", help="pattern for whole database names")
+    options.add_argument("--including", help="pattern for whole table names")
+    options.add_argument("--excluding", help="pattern for whole table names")
+
+
+def _declare_verify(verify: ArgumentParser) -> None:
+    verify.set_defaults(action=_verify)
+    verify.add_argument("--source", required=True, help="folder of the source warehouse")
+    verify.add_argument("--replica", required=True, help="folder of the replicated warehouse")
+    verify.add_argument("--output", required=True, help="folder for the findings and verdicts")
+    _declare_selection(verify)
+
+
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    selection = Routing(args.databases, args.including, args.excluding)
+    sides = Warehouse(spark, args.source), Warehouse(spark, args.replica)
+    findings, tables = check_replica(*sides, selection, args.output)
+    tables.orderBy("agrees", *tables.columns).show(100, truncate=False)
+    if count := findings.count():
+        raise SystemExit(f"{count} rows disagree")
+
+
 def _declare_sync(sync: ArgumentParser) -> None:
     sync.set_defaults(action=_sync)
     source = sync.add_argument_group("source")
@@ -118,17 +151,24 @@ def _declare_sync(sync: ArgumentParser) -> None:
     described_by = source.add_mutually_exclusive_group(required=True)
     described_by.add_argument("--catalog", help="Parquet table of the source's columns")
     described_by.add_argument("--source-connection", help=_CONNECTION_HELP)
-    source.add_argument("--copy-snapshot", action="store_true", help="first copy tables by JDBC")
     source.add_argument("--zone", default=MESSAGE_ZONE, help="zone of the TIMESTAMP values")
-    source.add_argument("--databases", help="pattern for whole database names")
-    source.add_argument("--including", help="pattern for whole table names")
-    source.add_argument("--excluding", help="pattern for whole table names")
+    _declare_selection(source)
+
+    copy = sync.add_argument_group("snapshot")
+    copy.add_argument("--copy-snapshot", action="store_true", help="first copy tables by JDBC")
+    copy.add_argument("--chunk-column", nargs=3, action="append", metavar=("DB", "TABLE", "COLUMN"))
+    copy.add_argument("--chunk-size", type=int, default=CHUNK_SIZE, help="rows per task")
+    copy.add_argument("--fetch-size", type=int, default=FETCH_SIZE, help="rows per round trip")
 
     target = sync.add_argument_group("target")
     stored_in = target.add_mutually_exclusive_group(required=True)
     stored_in.add_argument("--warehouse", help="folder for the target databases")
     stored_in.add_argument("--target-connection", help=_CONNECTION_HELP)
     target.add_argument("--quarantine", help="folder for the messages that cannot be applied")
+    target.add_argument("--counters", help="folder for the counts of each table's changes")
+    target.add_argument("--concurrent-tables", type=int, default=CONCURRENT_WRITES)
+    target.add_argument("--batch-size", type=int, default=DatabaseSink.batch_size, help="for JDBC")
+    target.add_argument("--connections", type=int, default=DatabaseSink.parallelism)
     target.add_argument("--target-database")
     target.add_argument("--prefix", default="")
     target.add_argument("--suffix", default="")
@@ -138,6 +178,7 @@ def _declare_sync(sync: ArgumentParser) -> None:
         "apply-defaults": "give null fields their column's default",
         "ignore-incompatible": "leave out tables with unsupported types instead of failing",
         "strict": "fail on bad JSON or an unknown op",
+        "case-sensitive": "quote all names in an Oracle database",
         "create-only": "create the tables and stop",
     }.items():
         target.add_argument(f"--{flag}", action="store_true", help=meaning)
@@ -160,14 +201,18 @@ def _declare_sync(sync: ArgumentParser) -> None:
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     start = _start_point(spark, args)
-    source = args.source_connection and _database(spark, args.source_connection)
-    target = args.target_connection and _database(spark, args.target_connection)
+    source = args.source_connection and _database(spark, args.source_connection, args)
+    target = args.target_connection and _database(spark, args.target_connection, args)
     if args.copy_snapshot and not source:
         raise SystemExit("--copy-snapshot needs --source-connection")
+    routing = _routing(args)
+    sink_options = {"batch_size": args.batch_size, "parallelism": args.connections}
     sync = DatabaseSync(
-        read_source_columns(source) if source else spark.read.parquet(args.catalog),
-        DatabaseTargets(target) if target else Warehouse(spark, args.warehouse),
-        _routing(args),
+        read_source_columns(source, routing) if source else spark.read.parquet(args.catalog),
+        DatabaseTargets(target, **sink_options) if target else Warehouse(spark, args.warehouse),
+        routing,
+        counters=SinkCounters(spark, args.counters) if args.counters else None,
+        concurrent_tables=args.concurrent_tables,
         quarantine=Journal(spark, args.quarantine) if args.quarantine else None,
         ignore_incompatible=args.ignore_incompatible,
         keep_source=args.keep_source,
@@ -178,14 +223,16 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     if args.create_only:
         sync.create_tables()
         return
+    snapshot = None
     if args.copy_snapshot:
-        sync.copy_snapshot(source)
+        chunk_columns = {TableName(db, table): name for db, table, name in args.chunk_column or ()}
+        snapshot = Snapshot(source, chunk_columns, args.chunk_size, args.fetch_size)
     log = FileLog(spark, args.log, ENVELOPE_LOG_SCHEMA, max_bytes=args.max_bytes)
     if args.checkpoint is None:
-        sync.run_once(log, start)
+        sync.run_once(log, start, snapshot)
     else:
         options = StreamOptions(args.checkpoint, args.interval, args.max_retries, args.job_name)
-        sync.follow(log, options, start).awaitTermination()
+        sync.follow(log, options, start, snapshot).awaitTermination()
 
 
 def _routing(args: Namespace) -> Routing:
@@ -211,8 +258,9 @@ def _start_point(spark: SparkSession, args: Namespace) -> StartPoint:
     )
 
 
-def _database(spark: SparkSession, path: str) -> Database:
+def _database(spark: SparkSession, path: str, args: Namespace) -> Database:
     """Connections come from a file so that no password shows in the list of processes."""
     properties = json.loads(Path(path).read_text())
     url, dialect = properties.pop("url"), DIALECTS[properties.pop("dialect", "mysql")]
-    return Database(spark, url, dialect(), properties)
+    options = {"case_insensitive": not args.case_sensitive} if dialect is OracleDialect else {}
+    return Database(spark, url, dialect(**options), properties)

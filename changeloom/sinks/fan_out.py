@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +50,15 @@ def gathered(rows: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
     return rows.hint("rebalance", *by) if groups > 1 and groups * tasks > MAX_SPLIT_FILES else rows
 
 
+class Parts(NamedTuple):
+    """Staged rows, without the column that parts them: by its value, and all of them."""
+
+    by_value: dict[int, DataFrame]
+    read_all: Callable[[], DataFrame]
+
+
 @contextmanager
-def fan_out(rows: DataFrame, by: str) -> Iterator[dict[int, DataFrame]]:
+def fan_out(rows: DataFrame, by: str) -> Iterator[Parts]:
     """Compute ``rows`` once and give the rows of each value of an integer column separately.
 
     They are staged in the shared folder, one subfolder per value, so that each reader scans only
@@ -68,11 +75,12 @@ def fan_out(rows: DataFrame, by: str) -> Iterator[dict[int, DataFrame]]:
     with Scratch(shared_folder(spark)) as scratch:
         staged = scratch / "rows"
         rows.write.partitionBy(by).parquet(staged.path)
-        yield {
+        by_value = {
             int(name.removeprefix(f"{by}=")): read(staged / name)
             for name in staged.names()
             if name.startswith(f"{by}=")
         }
+        yield Parts(by_value, lambda: spark.read.schema(schema).parquet(staged.path).drop(by))
 
 
 def write_split(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:

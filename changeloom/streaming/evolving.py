@@ -19,8 +19,9 @@ from changeloom.plans.schema_history import (
     catalog_after,
     evolve,
     schema_events_from,
-    schema_records,
+    schema_records_and_end,
 )
+from changeloom.plans.stored_columns import stored_schema
 from changeloom.sinks.fan_out import concurrently
 from changeloom.sinks.keyed_table import with_log_columns
 from changeloom.sinks.tables import Batch
@@ -46,7 +47,8 @@ class EvolvingTables:
     comes in a later batch than rows that follow it in the log fails the stream.
 
     Two helper columns keep an ALTER from losing anything: ``_key`` is the row's key as first
-    written, and ``_as_written`` has the text of values that a change of type has altered.
+    written, and ``_as_written`` has the text of values that a change of type has altered. An
+    ALTER that only adds columns at the end rewrites no rows.
     """
 
     def __init__(self, catalog: Catalog, warehouse: Warehouse, history_path: str):
@@ -98,12 +100,13 @@ class EvolvingTables:
         """Store the batch's new schema events, and then how far the log has come."""
         known, reached = self._schema_records(), (self._reached.read() or {}).get("seq")
         positions = {record["seq"] for record in known}
-        delivered = schema_records(log)
+        delivered, end = schema_records_and_end(log)
         if new := {record["seq"]: record for record in delivered if record["seq"] not in positions}:
             if reached is not None and min(new) < reached:
                 raise ValueError(f"the schema event at {min(new)} arrived after position {reached}")
             self._seen.publish({"events": [*known, *new.values()]})
-        self._reached.publish({"seq": log.agg(F.greatest(F.max("seq"), F.lit(reached))).first()[0]})
+        if end is not None and (reached is None or end > reached):
+            self._reached.publish({"seq": end})
 
     def _reshape(self, name: TableName, history: TableHistory | None) -> None:
         """Bring a stored table to its latest definition, in one commit that records which it is."""
@@ -118,7 +121,9 @@ class EvolvingTables:
             return
         layers = []
         # If its epoch is no longer in the history, the table has been emptied or dropped since.
-        if stored_epoch is not None and table.layers:
+        if stored_epoch is not None and stored_epoch.only_lacks_columns_of(latest.table):
+            layers = table.layers
+        elif stored_epoch is not None and table.layers:
             texts = _written_texts(stored_epoch.table)
             ancestors = [stored_epoch.ancestors[column_name] for column_name in latest.table.names]
             carried = [texts[old.name] if old else F.lit(None).cast("string") for old in ancestors]
@@ -129,7 +134,7 @@ class EvolvingTables:
 
 def _stored_schema(definition: TableDef) -> T.StructType:
     helpers = [T.StructField(name, T.ArrayType(T.StringType())) for name in (KEY, AS_WRITTEN)]
-    return with_log_columns(T.StructType([*definition.schema(), *helpers]))
+    return with_log_columns(T.StructType([*stored_schema(definition), *helpers]))
 
 
 def _stored_rows(changes: DataFrame, history: TableHistory) -> DataFrame:
@@ -146,6 +151,6 @@ def _stored_rows(changes: DataFrame, history: TableHistory) -> DataFrame:
 
 def _written_texts(definition: TableDef) -> dict[str, Column]:
     return {
-        name: F.coalesce(column(AS_WRITTEN)[no], text)
+        name: F.coalesce(F.get(column(AS_WRITTEN), no), text)
         for no, (name, text) in enumerate(canonical_texts(definition).items())
     }

@@ -386,3 +386,61 @@ def envelopes_to_cells(data_dir):
                 if (text := text_form(image, field)) is not None:
                     rows[row_key][field.column_name] = (text.encode().hex().upper(), event.seq)
     return [(key.hex().upper(), name, *cell) for key in rows for name, cell in rows[key].items()]
+
+
+def _sql_type(field) -> str | None:
+    name = re.sub(" UNSIGNED| ZEROFILL", "", field.type_name.upper())
+    renames = {"INTEGER": "INT", "SERIAL": "BIGINT", "BOOL": "BOOLEAN", "REAL": "FLOAT"}
+    renames |= {"DOUBLE PRECISION": "DOUBLE", "NUMERIC|FIXED": "DECIMAL", ".*BLOB": "BLOB"}
+    for old, new in (renames | {".*TEXT|ENUM|SET": "TEXT"}).items():
+        name = new if re.fullmatch(old, name) else name
+    size, digits = field.column_size, field.decimal_digits or 0
+    if name.endswith(("CHAR", "BINARY")):
+        return f"{name}({size or 0})"
+    if name == "DECIMAL":
+        return f"{name}({10 if size is None else size},{digits})"
+    return None if name in SPATIAL else f"{name}({digits})" if "TIME" in name else name
+
+
+def plan_sql_replica(data_dir):
+    images = defaultdict(list)
+    for event in events(data_dir):
+        images[event.name] += [event.image] * (event.op != "d")
+    for field in stored(data_dir, "source_columns"):
+        name, default = (field.db_name, field.table_name), field.default_value
+        values = [text_form(image, field) for image in images[name]]
+        if default is not None and default.lower() != "current_timestamp":
+            default = "'" + default.replace("'", "''") + "'"
+        sql_type, required = _sql_type(field), field.key_seq is not None or not field.is_nullable
+        is_text = re.match("(VAR)?CHAR|TEXT", sql_type or "")
+        longest = max((len(text) for text in values if is_text and text is not None), default=None)
+        is_unsigned = bool(re.search("UNSIGNED|SERIAL", field.type_name.upper()))
+        refused = values.count(None) * required
+        yield *name, field.column_name, sql_type, is_unsigned, default, required, refused, longest
+
+
+def counter_bounds(data_dir):
+    """Per table: received, skipped, the highest position, and how often each key changes."""
+    delivered = defaultdict(list)
+    for row in stored(data_dir, "change_envelopes"):
+        if not (event := read_message(row.seq, row.envelope)).fault:
+            delivered[event.name].append(event)
+    for name, columns in _without_spatial(data_dir).items():
+        keys = [[key for key, _, _ in changes(event, columns)] for event in delivered[name]]
+        last = max((event.seq for event in delivered[name]), default=None)
+        yield name, len(keys), keys.count([]), last, Counter(key for own in keys for key in own)
+
+
+def replica_findings(data_dir, is_applied):
+    """How the keyed tables differ between all events and those that ``is_applied`` accepts."""
+    tables = {name: t for name, t in _without_spatial(data_dir).items() if key_columns(t)}
+    source, replica = {}, {}
+    for event in events(data_dir):
+        for rows in [source, replica][: (event.name in tables) * (1 + is_applied(event))]:
+            apply_event(rows, event, tables[event.name], event.name)
+    for key in source.keys() | replica.keys():
+        place = (*key[:2], "|".join(key[2:]))
+        if key not in source or key not in replica:
+            yield *place, "missing" if key in source else "extra", None
+        elif unequal := sorted(name for name, _ in source[key].items() - replica[key].items()):
+            yield *place, "different", ",".join(unequal)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from changeloom.cli import main
+from changeloom.jobs import replication
 from changeloom.plans.catalog import TableName, read_catalog
 from changeloom.plans.layouts import IncompatibleTableError
 from changeloom.plans.routing import Routing
-from changeloom.sinks.tables import Journal
+from changeloom.sinks.tables import Journal, StoredTable
 from changeloom.sinks.warehouse import Warehouse
 from changeloom.sources.envelopes import ENVELOPE_LOG_SCHEMA
 from changeloom.sources.gtids import gtid_set
 from changeloom.sources.startup import LogOffset, StartPoint
+from changeloom.streaming.counters import SinkCounters
 from changeloom.streaming.dispatch import stream_to_sink
 from changeloom.streaming.runner import StreamOptions
 from changeloom.streaming.sync import DatabaseSync
@@ -226,3 +232,115 @@ def test_an_alter_is_applied_once_and_loses_nothing(spark, tmp_path):
     fields = evolving.write([item(3, "c", 3, "late")]).fields().drop("db_name", "table_name")
     expected = [("300", "id", "1.239"), ("2", "id", "5.00"), ("3", "id", "late")]
     assert_rows(fields, expected + [(key, "tier", key) for key, _, _ in expected])
+
+
+def job_inputs(spark, folder, tables, messages) -> str:
+    catalog_frame(spark, tables).write.parquet(f"{folder}/source_columns.parquet")
+    log = frame(spark, ENVELOPE_LOG_SCHEMA, enumerate(messages))
+    log.write.parquet(f"{folder}/change_envelopes.parquet")
+    return str(folder)
+
+
+def test_times_and_awkward_names_are_mirrored_as_written(spark, tmp_path):
+    names = ["_seq", "name", "Name", "at_text"]
+    columns = [declared("at", "TIME", 1), *[declared(name, "VARCHAR") for name in names]]
+    times = ["01:00:00.500", "12:00:00.123456", "12:00:00.123999"]
+    rows = [{"at": time} | {name: f"{name}!" for name in names} for time in times]
+    messages = [message("c", "shop_x.slots", after=row) for row in rows]
+    data_dir = job_inputs(spark, tmp_path, {"shop_x.slots": columns}, messages)
+    expected = [("shop_x", "slots", row["at"], *field) for row in rows for field in row.items()]
+    assert_rows(replication.sync_database_mirror(spark, data_dir), expected)
+
+
+def test_a_migration_reports_its_fallbacks_and_refuses_to_round(spark, tmp_path, caplog):
+    columns = [declared("entry_id", "SERIAL"), declared("digest", "BLOB")]
+    columns += [declared("synced_at", "TIMESTAMP"), declared("net", "DECIMAL", decimal_digits=12)]
+    messages = [message("c", "finance.ledger", after={"entry_id": 1, "net": 0.100000000001})]
+    data_dir = job_inputs(spark, tmp_path, {"finance.ledger": columns}, messages)
+    with pytest.raises(PySparkException, match="0.100000000001 does not fit"):
+        replication.migrate_table_types(spark, data_dir).collect()
+    assert {text for text in caplog.messages if text.startswith("the catalog")} == {
+        "the catalog has no key_seq for entry_id; using 1",
+        "the catalog has no column_size for net; using 20",
+    }
+
+
+def test_tables_with_equal_columns_share_one_write(spark, warehouse, inbox, monkeypatch):
+    tables = {f"shop.t{no}": TABLES["shop.items"] for no in range(30)}
+    sync = DatabaseSync(catalog_frame(spark, tables), warehouse)
+    write, writes = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: writes.append(write(*args)))
+    for first_seq, tier in [(100, "new"), (0, "late")]:
+        messages = [message("c", name, after={"id": 1, "tier": name + tier}) for name in tables]
+        inbox.deliver(enumerate(messages, first_seq))
+        sync.run_once(inbox.source)
+    assert len(writes) == 4
+    for no in (0, 7, 29):
+        assert_rows(warehouse.table(TableName("shop", f"t{no}")).read(), [(1, f"shop.t{no}new")])
+
+
+def test_adding_a_column_rewrites_no_rows(spark, tmp_path, warehouse):
+    evolving = Evolving(spark, tmp_path, TABLES)
+    evolving.write([item(1, "c", 1, "gold")])
+    before = warehouse.table(ITEMS).layers
+    wider = [entry("id", "INT", "id", 1), entry("tier", "VARCHAR", "tier"), entry("at", "TIME")]
+    added = (3, message("c", after={"id": 2, "at": "00:00:01.50"}))
+    tables = evolving.write([added], [(2, "items", "ALTER", wider)])
+    assert warehouse.table(ITEMS).layers[:1] == before
+    assert_rows(tables.read(ITEMS), [(1, "gold", None, None), (2, None, 1500, "00:00:01.50")])
+    assert tables.fields().where("field_text IS NOT NULL").count() == 4
+
+
+def test_counters_can_be_read_meanwhile_and_count_a_repeated_batch_once(
+    spark, tmp_path, inbox, options
+):
+    catalog, seen = catalog_frame(spark, TABLES | {"shop.idle": TABLES["shop.items"]}), []
+    moved = (3, message("u", before={"id": 1}, after={"id": 2}))
+    inbox.deliver([item(1, "c", 1), item(1, "c", 1), item(2, "c", None), moved, note(4, "u")])
+    inbox.deliver([item(5, "d", 2), item(9, "x", 2), note(6), note(6), note(7)])
+
+    def crash(batch):
+        seen.extend(SinkCounters(spark, f"{tmp_path}/counters").read().collect())
+        raise RuntimeError("after the write")
+
+    def run(given):
+        return replication.count_replicated_changes(inbox.source, catalog, str(tmp_path), given)
+
+    with pytest.raises(StreamingQueryException, match="after the write"):
+        run(replace(options, on_flush=crash))
+    assert sorted(seen) == [(*ITEMS, 4, 1, 1, 2, 3), (*NOTES, 1, 1, 0, 0, 4)]
+    idle = ("shop", "idle", 0, 0, 0, 0, None)
+    assert_rows(run(options), [(*ITEMS, 5, 1, 2, 3, 5), (*NOTES, 4, 1, 1, 2, 7), idle])
+
+
+def test_verifying_finds_missing_extra_and_different_rows(spark, tmp_path):
+    logs = {
+        "source": [item(1, "c", 1), item(2, "c", 2, "a"), item(3, "c", 3), note(5)],
+        "replica": [item(1, "c", 1), item(2, "c", 2, "a "), item(4, "c", 4), note(5)],
+    }
+    tables = TABLES | {"shop.idle": [declared("n", "INT")], "shop.other": [declared("m", "INT")]}
+    for side, messages in logs.items():
+        inbox = GrowingLog(spark, tmp_path / f"{side}-log", ENVELOPE_LOG_SCHEMA)
+        inbox.deliver(messages)
+        warehouse = Warehouse(spark, f"{tmp_path}/{side}")
+        DatabaseSync(catalog_frame(spark, tables), warehouse).run_once(inbox.source)
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("source", "replica", "output")]
+    with pytest.raises(SystemExit, match="3 rows disagree"):
+        main(["verify", *folders, "--excluding=other"], spark)
+    findings = [("2", "different", "tier"), ("3", "missing", None), ("4", "extra", None)]
+    stored = StoredTable(spark, f"{tmp_path}/output/findings").read()
+    assert_rows(stored, [(*ITEMS, *finding) for finding in findings])
+    verdicts = [(*ITEMS, 3, 3, 3, False), (*NOTES, 1, 1, 0, True), ("shop", "idle", 0, 0, 0, True)]
+    assert_rows(StoredTable(spark, f"{tmp_path}/output/tables").read(), verdicts)
+
+
+@pytest.mark.parametrize("added", [1, 9])
+def test_a_catch_up_leaves_broken_messages_to_the_main_stream(
+    spark, warehouse, inbox, options, added
+):
+    more = {f"shop.t{no}": TABLES["shop.notes"] for no in range(1, added)}
+    catalog = catalog_frame(spark, TABLES | more)
+    inbox.deliver([item(1, "?", 1), note(2, "?"), note(3)])
+    DatabaseSync(catalog, warehouse, Routing(including="items")).follow(inbox.source, options)
+    DatabaseSync(catalog, warehouse, strict=True).follow(inbox.source, options)
+    assert_rows(warehouse.table(NOTES).read(), [("same",)])

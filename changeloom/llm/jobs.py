@@ -65,7 +65,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it contains."""
-    return flag_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs, items = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return flag_contaminated(docs, items)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.columns import first_match
 from changeloom.llm.frames import SLICE_BYTES, plain_text, slice_bounds, texts_of
 from changeloom.llm.ragged import Ragged
 from changeloom.llm.words import byte_class, in_class, permutations
@@ -116,10 +117,8 @@ def train_language_model(
     rows = texts_of(labelled, "lang").withColumn("lang", F.col("lang").cast("string"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
     counts = collect_metadata(rows.groupBy("lang").count(), "languages", sample.languages)
-    rate = F.lit(0.0)
-    for row in counts:
-        quota = sample.documents / len(counts)
-        rate = F.when(F.col("lang") == row["lang"], quota / row["count"]).otherwise(rate)
+    rates = {row["lang"]: sample.documents / len(counts) / row["count"] for row in counts}
+    rate = first_match(((F.col("lang") == lang, share) for lang, share in rates.items()), 0.0)
     passages = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     chosen = (
         rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))

@@ -66,14 +66,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of ``pack_pieces``: its ``sequence_id``, its ``ids`` end to end, and
     the ``doc_ids`` and ``offsets`` of its pieces, from which an attention mask follows."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (
-        packed.where("sequence_id IS NOT NULL")
-        .groupBy("sequence_id")
-        .agg(in_order)
-        .select(
-            "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
     )

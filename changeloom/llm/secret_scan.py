@@ -158,7 +158,7 @@ def find_secrets(
             + [random_runs(place, each) for place, each in enumerate(classes)],
         ),
     ]
-    found = [F.when(may_hold, F.concat(*spans)).otherwise(F.array()) for may_hold, spans in searches]
+    found = [F.when(likely, F.concat(*spans)).otherwise(F.array()) for likely, spans in searches]
     kinds = [*PATTERN_KINDS, *[each.kind for each in classes]]
     scanned = texts_of(docs).withColumn("spans", in_order(F.concat(*found), kinds))
     return scanned.select("doc_id", "spans", redacted(text, F.col("spans")).alias("redacted"))

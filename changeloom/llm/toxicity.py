@@ -112,7 +112,8 @@ class _Matcher:
         for step, symbol in enumerate(symbols[places].tolist()):
             state, arcs[step] = self._targets[state][symbol], self._arc_bits[state][symbol]
         places, arcs = places[arcs > 0], arcs[arcs > 0]
-        rows, terms = tokens.offsets.searchsorted(places, "right") - 1, self._weights[entries[places]]
+        rows = tokens.offsets.searchsorted(places, "right") - 1
+        terms = self._weights[entries[places]]
         is_meant = (arcs & _EXCUSING_ARCS == 0) & (terms >= 0)
         different = np.unique([rows[is_meant], tokens.values[places[is_meant]]], axis=1)[0]
         breadth = np.log2(np.maximum(np.bincount(different, minlength=len(tokens)), 1))

@@ -27,7 +27,8 @@ def _restored(rows: DataFrame, docs: DataFrame, **changed) -> DataFrame:
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     is_rejected = column_of(docs, "doc_id").eqNullSafe(F.col("doc_id"))
-    return _restored(by_position(docs).join(rejected.select("doc_id"), is_rejected, "anti"), docs)
+    ids = rejected.select("doc_id").distinct()
+    return _restored(by_position(docs).join(ids, is_rejected, "left_anti"), docs)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

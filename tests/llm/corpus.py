@@ -39,7 +39,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     """``text`` with so many words replaced, dropped or added."""
     words = text.split()
     for _ in range(edits):
-        place, (dropped, added) = rng.randrange(len(words) or 1), rng.choice([(1, 1), (1, 0), (0, 1)])
+        place = rng.randrange(len(words) or 1)
+        dropped, added = rng.choice([(1, 1), (1, 0), (0, 1)])
         words[place : place + dropped] = random_words(rng, added)
     return " ".join(words)
 

@@ -58,7 +58,7 @@ def test_edited_and_scattered_items_of_every_size_match_brute_force(spark, block
 
 def test_odd_rows(spark):
     question = "Which river flows through the old town of Ulm?"
-    items = [(1, question), (1, question), (2, "blue whale"), (3, None), (4, " ?! "), (None, "zebu")]
+    items = [(1, question)] * 2 + [(2, "blue whale"), (3, None), (4, " ?! "), (None, "zebu")]
     buried = f"{prose(1, 200_000)} WHICH river—flows through, the old\ntown of ulm"
     texts = [None, "", buried, "A Blue Whale!", "blue or whale", (5, question), (5, question)]
     docs = with_clashing_columns(documents(spark, [*texts, (None, "zebu")]))

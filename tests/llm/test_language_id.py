@@ -59,9 +59,9 @@ def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     found = jobs.document_languages(spark, data_dir).collect()
     assert len(found) == len(docs) and all(0 <= row.score <= 1 for row in found)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
-    tested = [(row, docs[row.doc_id]) for row in found if row.held_out]
-    assert np.mean([row.lang_pred == doc.lang for row, doc in tested if doc.text and doc.lang]) > 0.98
-    assert np.mean([row.ambiguous for row, doc in tested if doc.text]) < 0.02
+    tested = [(row, docs[row.doc_id]) for row in found if row.held_out and docs[row.doc_id].text]
+    assert np.mean([row.lang_pred == doc.lang for row, doc in tested if doc.lang]) > 0.98
+    assert np.mean([row.ambiguous for row, _ in tested]) < 0.02
 
 
 @pytest.mark.parametrize("count", [2, 4, 6, 7, 40])

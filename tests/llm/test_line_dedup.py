@@ -45,7 +45,9 @@ def test_edit_distance(words, others):
     assert edit_distance(words, others) == levenshtein(words, others)
 
 
-@pytest.mark.parametrize(("words", "edits", "recall"), [(10, 1, 0.85), (20, 2, 0.95), (60, 3, 0.98)])
+@pytest.mark.parametrize(
+    ("words", "edits", "recall"), [(10, 1, 0.85), (20, 2, 0.95), (60, 3, 0.98)]
+)
 def test_edited_lines_share_a_block_and_unrelated_ones_do_not(words, edits, recall):
     rng, lines = random.Random(0), [prose(seed, words) for seed in range(500)]
     blocks = fingerprints(lines)
@@ -76,10 +78,9 @@ def test_one_line_of_each_connected_group_stays(spark, block):
     stays = [no == root for no, root in lowest_connected(range(len(lines)), links).items()]
     numbers = [range(start, start + 5) for start in range(0, len(lines), 5)]
     docs = documents(spark, ["\n".join(lines[no] for no in own) for own in numbers])
-    expected = [
-        (doc, "\n".join(lines[no] for no in own if stays[no]), [no % 5 for no in own if not stays[no]])
-        for doc, own in enumerate(numbers)
-    ]
+    left = ["\n".join(lines[no] for no in own if stays[no]) for own in numbers]
+    removed = [[no % 5 for no in own if not stays[no]] for own in numbers]
+    expected = zip(range(len(numbers)), left, removed, strict=True)
     assert_rows(remove_repeated_lines(docs, block=block), expected)
 
 

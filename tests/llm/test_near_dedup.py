@@ -33,8 +33,8 @@ def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
     for doc_id, shingles in sets.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)
-    overlapping = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    links = [(a, b) for a, b in overlapping if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     lowest = lowest_connected(sets, links)
     return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in lowest.items()]
 
@@ -64,8 +64,8 @@ def test_the_threshold_itself_links(spark):
 
 def test_odd_rows(spark):
     long = prose(3, 150_000)
-    texts = [None, "", " \t\n", " ", "Two Words", "two\x0bwords ", "two\xa0words", "É", "é", "a", "a\0"]
-    texts += [long, long + " more", "x" * 99_999 + "y", "x" * 99_999 + "z"]
+    texts = [None, "", " \t\n", " ", "Two Words", "two\x0bwords ", "two\xa0words", "É", "é"]
+    texts += ["a", "a\0", long, long + " more", "x" * 99_999 + "y", "x" * 99_999 + "z"]
     more = [(None, "two words"), (5, texts[5])]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, texts + more)))
     expected = brute_force(dict(enumerate(texts)), 5)

@@ -53,8 +53,8 @@ def test_the_job_matches_brute_force(spark, data_dir):
 
 def test_jumbled_fragments_match_brute_force(spark):
     rng = random.Random(0)
-    parts = ["a", "@b.c", "@", "_", ".", "-", " ", "+1", "(", ")", "😀", "٣", "0", "42", "4242", "256"]
-    parts += [".1", ".007", ".255", "555-0100"]
+    parts = ["a", "@b.c", "@", "_", ".", "-", " ", "+1", "(", ")", "😀", "٣", "0", "42"]
+    parts += ["4242", "256", ".1", ".007", ".255", "555-0100"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 150))) for _ in range(1500)]
     expected = [certain_spans(text) for text in texts]
     assert {span[0] for spans in expected for span in spans} == set(CERTAIN_KINDS)
@@ -84,7 +84,7 @@ def test_checksums_confirm_or_refuse_each_kind(spark):
 
 
 def test_context_words_move_the_score(spark):
-    texts = ["client 10.2.0.1", "client seen far off at 10.2.0.1", "at 10.2.0.1", "version 10.2.0.1"]
+    texts = [f"{words} 10.2.0.1" for words in ("client", "client seen far off at", "at", "version")]
     near, far, plain, impersonal = (row.spans[0].score for row in scan(spark, texts))
     assert 1 > near > far > plain > 0.5 > impersonal > 0
     weak = ["call (212) 555-0100", "(212) 555-0100", "123456780", "order 078-05-1120"]

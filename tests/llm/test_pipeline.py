@@ -46,10 +46,11 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
 
 @pytest.mark.parametrize("name", STAGES)
 def test_odd_rows(spark, smallest_tables, name):
-    repeated = (3, "kalo mitu", "aa", None, 9)
+    repeated, long = (3, "kalo mitu", "aa", None, 9), prose(0, 100_000)
     rows = [(1, None, None, None, None), (2, "", "aa", "web", 0), repeated, repeated]
-    rows += [(None, "renka", "aa", "web", 5), (4, long := prose(0, 100_000), "aa", "web", len(long))]
-    result = STAGES[name](spark, with_clashing_columns(frame(spark, DOCUMENTS, rows)), smallest_tables)
+    rows += [(None, "renka", "aa", "web", 5), (4, long, "aa", "web", len(long))]
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
+    result = STAGES[name](spark, docs, smallest_tables)
     if name == "packing":
         assert_rows(result.where("piece = 0").select("doc_id"), [row[:1] for row in rows])
     else:
@@ -62,6 +63,7 @@ def test_no_rows(spark, smallest_tables, name):
 
 
 def test_a_whole_run_packs_most_documents(spark, data_dir):
-    placed, total = corpus_pipeline.run(spark, data_dir).collect(), len(stored(data_dir, "documents"))
+    placed = corpus_pipeline.run(spark, data_dir).collect()
+    total = len(stored(data_dir, "documents"))
     assert 0.75 * total < len({row.doc_id for row in placed}) < 0.95 * total
     assert count_gapless_sequences(placed, 2048) <= sum(row.length for row in placed) / 2048 + 2

@@ -22,7 +22,7 @@ _WEEK = _DAYS * _HOURS
 # An hour is a one-off if it strays this many times further from its median than hours usually do.
 _ONE_OFF_DISTANCES = 6
 
-_TREND_RISK = 0.1
+_TREND_RISK = 0.05
 
 
 def forecast_hourly_volume(

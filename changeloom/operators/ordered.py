@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import any_of, column, columns, with_columns_once
+from changeloom.workspace import materialize
 
 # The session setting for the smallest slice that is worth a task of its own.
 MIN_SLICE_ROWS_SETTING, MIN_SLICE_ROWS = "spark.changeloom.minSliceRows", 20_000
@@ -165,8 +166,11 @@ class OrderedGroups:
     def scan(self, rows: DataFrame | None = None, **values: Running) -> DataFrame:
         """Add running values to ``self.rows``, or to a filtered result of an earlier scan.
 
-        Further scans need no further shuffle. Select the columns wanted after the last one.
+        Further scans need no further shuffle unless a key is cut. They then read the earlier result
+        twice, so it is stored. Select the columns wanted after the last one.
         """
+        if rows is not None and self._slicer.cuts_any_key:
+            rows = materialize(rows)
         # Summaries that copies cannot change are taken from the input, before any shuffle.
         from_input = rows is None and all(item.ignores_copies for item in values.values())
         rows = self.rows if rows is None else rows

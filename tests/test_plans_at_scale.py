@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from changeloom.jobs.registry import folder_jobs
@@ -37,6 +38,24 @@ def test_each_message_is_parsed_once(spark, plan_of, name):
         assert plan_of(name).count("parseJson(concat([") == 1
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_second_scan_of_sliced_keys_does_not_repeat_the_first(plan_of):
+    plan = plan_of("change_history_intervals")
+    assert "row_kind" not in plan and plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_a_batch_for_a_serving_table_is_parsed_once(spark, smallest_tables, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    folder_jobs()["envelopes_to_cells"](spark, smallest_tables)
+    assert sum("_parsed" in plan for plan in plans) == 1
+
+
 @pytest.mark.parametrize("name", ["encode_cell_bytes", "cell_round_trip", "typed_rows_to_json"])
 def test_conversions_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)

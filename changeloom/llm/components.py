@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,6 @@ from changeloom.operators.grouping import look_up
 
 LINK_SCHEMA = "id long, component long"
 
-# How many Arrow batches of links, by default of 10,000 each, a task holds at once.
-_BATCHES_AT_ONCE = 100
-
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each node's lowest connected node, given those so far and further links."""
@@ -36,23 +33,39 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"id": nodes[moved], "component": nodes[roots[moved]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    def contracted(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate(pa.Table.from_batches(held).columns)
         nodes, numbers = np.unique(ends, return_inverse=True)
-        yield star_links(nodes, merge_roots(np.arange(len(nodes)), *numbers.reshape(2, -1)))
+        return star_links(nodes, merge_roots(np.arange(len(nodes)), *numbers.reshape(2, -1)))
+
+    held, count = [], 0
+    for batch in batches:
+        held, count = [*held, batch], count + len(batch)
+        if count > at_once:
+            yield contracted(held)
+            held, count = [], 0
+    if held:
+        yield contracted(held)
 
 
-def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
+def connected_components(
+    links: DataFrame, steps: Steps, links_per_task: int = 500_000
+) -> DataFrame:
     """For each ``id`` that is connected to a lower one, the lowest as its ``component``.
 
-    ``links`` has the same two columns, for any two linked ids. In each pass every task shrinks
-    its links to stars, and then every node also learns its parent's parent, so chains halve.
-    A node gets at most one parent from each task, however many links it has.
+    ``links`` is a stored table with the same two columns, for any two linked ids. In each pass
+    every task shrinks its share of the links to stars, and then every node also learns its
+    parent's parent, so chains halve. A node gets at most one parent from each share, however many
+    links it has. Passes end when only stars are left, as is certain if there was just one share.
     """
     parents, grandparent = F.col("parents"), F.col("grandparent")
+    contract = partial(_contract, at_once=links_per_task)
     while True:
-        stars = links.select("id", "component").mapInArrow(_contract, LINK_SCHEMA)
+        shares = links.count() // links_per_task + 1
+        stars = links.select("id", "component").coalesce(shares).mapInArrow(contract, LINK_SCHEMA)
+        if shares == 1:
+            return steps.store(stars)
         nodes = stars.groupBy("id").agg(F.collect_set("component").alias("parents"))
         nodes = nodes.withColumn("component", F.array_min(parents))
         above = nodes.select("id", "component").toDF("component", "grandparent")

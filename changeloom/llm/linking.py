@@ -65,7 +65,7 @@ def similar_groups(
         return groups
     across = _across_blocks(with_component(dealt, groups), with_component(texts, groups), block)
     further = steps.store(across.mapInArrow(link, LINK_SCHEMA))
-    return connected_components(groups.union(further), steps) if further.count() else groups
+    return connected_components(groups.union(further), steps)
 
 
 def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

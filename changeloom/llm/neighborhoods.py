@@ -26,7 +26,7 @@ _TILE = ["hub", "low_block", "high_block"]
 
 @dataclass(frozen=True)
 class BlockSize:
-    """About how much of a neighborhood makes one block. No result depends on it."""
+    """About how much of a neighborhood a block holds at most. No result depends on it."""
 
     rows: int = 512
     bytes: int = 2 << 20
@@ -37,7 +37,9 @@ class BlockSize:
         return F.greatest(F.lit(1), F.least(rows, F.lit(self.rows // 2)))
 
     def count(self, total_share: Column) -> Column:
-        return F.ceil(total_share / self.rows).cast("int")
+        """A middling neighborhood is cut finer than it must be, lest it hold up its stage."""
+        finer = F.least(F.ceil(total_share * 4 / self.rows), F.lit(8))
+        return F.greatest(F.ceil(total_share / self.rows), finer).cast("int")
 
 
 def find_hubs(entries: DataFrame) -> DataFrame:
@@ -48,8 +50,8 @@ def find_hubs(entries: DataFrame) -> DataFrame:
     bucket = other_columns(entries, "id")
     ends = entries.groupBy(*bucket).agg(F.min("id").alias("hub"), F.max("id").alias("last"))
     shared = ends.where("hub != last").drop("last")
-    members = look_up(entries, shared, bucket, "inner").select("id", "hub").distinct()
-    return members.groupBy("id").agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+    members = look_up(entries, shared, bucket, "inner")
+    return members.groupBy("id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
 
 
 def memberships(items: DataFrame, block: BlockSize) -> DataFrame:

@@ -22,10 +22,12 @@ SHUFFLED = random.Random(0).sample(range(-300, 300), 600)
     ],
     ids=["none", "repeats", "chain", "star"],
 )
-def test_components_match_brute_force_across_many_tasks(spark, links):
+@pytest.mark.parametrize("links_per_task", [100, 1000])
+def test_components_match_brute_force_in_any_number_of_tasks(spark, links, links_per_task):
     lowest = lowest_connected({node for link in links for node in link}, links)
     many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, many_tasks), Steps(spark) as steps:
-        found = connected_components(frame(spark, LINK_SCHEMA, links).repartition(7), steps)
+        stored = steps.store(frame(spark, LINK_SCHEMA, links).repartition(7))
+        found = connected_components(stored, steps, links_per_task)
         assert_rows(found, [(node, root) for node, root in lowest.items() if node != root])
     assert not steps.exists()

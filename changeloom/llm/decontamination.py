@@ -139,6 +139,16 @@ def find_leaks(
     return union_all(found)
 
 
+def with_long_lines(items: DataFrame, min_words: int = 8) -> DataFrame:
+    """The ``items``, and under the same ids each of their lines that has ``min_words`` words.
+
+    This finds what is left of an item in documents from which repeated lines have been removed.
+    """
+    whole = pick(items, "item_id", "text")
+    lines = whole.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return whole.union(lines.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words))
+
+
 def flag_contaminated(
     docs: DataFrame, items: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:

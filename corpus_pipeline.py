@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.llm.decontamination import find_leaks
+from changeloom.llm.decontamination import find_leaks, with_long_lines
 from changeloom.llm.frames import by_position, column_of, store
 from changeloom.llm.jobs import packing_plan, table
 from changeloom.llm.language_id import language_of, train_language_model
@@ -58,9 +58,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``. Rows that share an id,
-    or that have none, go together."""
-    return _without(docs, find_leaks(docs, table(spark, sf_dir, "benchmark")))
+    """Drop the documents that contain an item of the table ``benchmark``, or a long line of one,
+    since its other lines may have gone as repeats. Rows with one id, or with none, go together.
+    """
+    return _without(docs, find_leaks(docs, with_long_lines(table(spark, sf_dir, "benchmark"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

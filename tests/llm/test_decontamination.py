@@ -5,7 +5,7 @@ import random
 import pytest
 
 from changeloom.llm import jobs
-from changeloom.llm.decontamination import find_leaks, flag_contaminated
+from changeloom.llm.decontamination import find_leaks, flag_contaminated, with_long_lines
 from tests.llm.corpus import (
     documents,
     edited,
@@ -56,6 +56,14 @@ def test_edited_and_scattered_items_of_every_size_match_brute_force(spark, block
     assert_rows(found, expected)
 
 
+def test_a_long_line_of_an_item_can_count_on_its_own(spark):
+    lines = [prose(0, 12), prose(1, 40), "none of the above"]
+    items = frame(spark, ITEMS, [(1, "\n".join(lines)), (2, None)])
+    docs = documents(spark, [f"{prose(2, 50)} {lines[0]}", lines[2]])
+    assert_rows(find_leaks(docs, items), [])
+    assert_rows(find_leaks(docs, with_long_lines(items)), [(0, 1, 1.0)])
+
+
 def test_odd_rows(spark):
     question = "Which river flows through the old town of Ulm?"
     items = [(1, question)] * 2 + [(2, "blue whale"), (3, None), (4, " ?! "), (None, "zebu")]

@@ -93,25 +93,31 @@ class Encoder:
 
 
 def _is_one_word(content: str) -> bool:
-    return content.isascii() and " " not in content
+    return content.isascii() and set(content).isdisjoint(" \n.,")
 
 
 def _is_word_gap(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Marks the places that hold a space, after a character that is surely not white space.
+    """Marks places at which the tokenizer's own pattern is sure to part the text.
 
-    In UTF-8, all white space outside ASCII starts with the byte C2, E1, E2 or E3.
+    They are a space or line feed after anything but white space, and a full stop or comma after an
+    ASCII letter. In UTF-8, all white space outside ASCII starts with the byte C2, E1, E2 or E3.
     """
     here, last, second_last, third_last = (data[np.maximum(places - back, 0)] for back in range(4))
-    may_be_space = (last <= 0x20) | (second_last == 0xC2) | (third_last - np.uint8(0xE1) < 3)
-    return (here == 0x20) & ~may_be_space
+    after_space = (last <= ord(" ")) | (second_last == 0xC2) | (third_last - np.uint8(0xE1) < 3)
+    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    return _is_any(here, b" \n") & ~after_space | _is_any(here, b".,") & after_letter
+
+
+def _is_any(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.logical_or.reduce([data == byte for byte in wanted])
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts with their leading spaces, and where each text's words begin."""
     text = Ragged.of_texts(texts)
-    spaces = np.flatnonzero(text.values == 0x20)
+    marks = np.flatnonzero(_is_any(text.values, b" \n.,"))
     is_cut = np.zeros(len(text.values) + 1, bool)
-    is_cut[spaces] = _is_word_gap(text.values, spaces)
+    is_cut[marks] = _is_word_gap(text.values, marks)
     is_cut[text.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = Ragged(text.values, cuts).to_arrow(pa.large_string()).cast(pa.string())

@@ -74,10 +74,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Keep one occurrence of each connected group of similar lines in ``docs``.
 
-    Lines end at line feeds and compare without case, punctuation or spacing. Those that share a
-    block of their SimHash are verified by ``similarity``. Of each group, the first line of the
-    document with the lowest ``doc_id`` stays. Returns every row with all its columns, ``text``
-    shortened, and ``removed_lines``: the numbers, from 0, of the lines taken out.
+    Lines end at line feeds and compare without case, punctuation or spacing. Equal ones are known
+    by a 64-bit hash, and those that share a block of their SimHash are verified by ``similarity``.
+    Of each group, the first line of the document with the lowest ``doc_id`` stays. Returns every
+    row with all its columns, ``text`` shortened, and ``removed_lines``: the numbers, from 0, of the
+    lines taken out.
 
     Lines without a letter or digit always stay, and so do null and empty texts. A text that loses
     every line becomes empty, and a long one is used whole. Rows without an id come last; different

@@ -27,7 +27,7 @@ class SimHash:
     hears the words of the following blocks until their lengths add up to ``quorum_bytes``.
     """
 
-    blocks: int = 8
+    blocks: int = 12
     quorum_bytes: int = 20
 
     def blocks_of(self, words: Words) -> np.ndarray:

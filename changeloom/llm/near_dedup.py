@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from changeloom.llm.frames import Steps, map_slices, store, texts_of
 from changeloom.llm.linking import similar_groups
 from changeloom.llm.neighborhoods import BlockSize, find_hubs
-from changeloom.llm.ragged import Ragged, count_shared, key_lists, mix, odd_constants
+from changeloom.llm.ragged import Ragged, count_shared, mix, odd_constants
+from changeloom.llm.shared_keys import packed_keys, shared_keys
 from changeloom.llm.words import minhashes, shingles, spaced_words
 from changeloom.operators.grouping import look_up
 
@@ -83,7 +84,7 @@ def near_duplicate_groups(
     no rows give no rows.
     """
     sign = partial(_sign, similarity=similarity, bands=bands)
-    schema = "doc_id long, n_shingles long, digest binary, halves array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, keys binary"
     texts = texts_of(docs)
     with Steps(docs.sparkSession) as steps:
         signed = steps.store(map_slices(texts, sign, schema))
@@ -91,9 +92,9 @@ def near_duplicate_groups(
         originals = steps.store(
             signed.where(can_link)
             .groupBy("digest")
-            .agg(F.min("doc_id").alias("id"), F.first("halves").alias("halves"))
+            .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys"))
         )
-        hubs = find_hubs(_table_keys(steps.store(_shared_halves(originals))))
+        hubs = find_hubs(_table_keys(steps.store(_shared_halves(originals, bands))))
         candidates = look_up(texts.toDF("id", "text"), hubs, ["id"], "inner")
         groups = similar_groups(candidates, similarity, block, steps)
 
@@ -115,16 +116,14 @@ def _sign(docs: pa.RecordBatch, similarity: Jaccard, bands: TensoredBands) -> di
         "doc_id": docs["doc_id"],
         "n_shingles": sets.sizes,
         "digest": [xxhash.xxh3_128_digest(row) for row in sets.rows()],
-        "halves": key_lists(bands.half_keys(sets)),
+        "keys": packed_keys(bands.half_keys(sets)),
     }
 
 
-def _shared_halves(originals: DataFrame) -> DataFrame:
+def _shared_halves(originals: DataFrame, bands: TensoredBands) -> DataFrame:
     """Each id's half keys that another id has too; no other can be part of a shared key."""
-    halves = originals.select("id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").drop("count")
-    per_id = look_up(halves, shared, ["half"], "inner").groupBy("id")
-    return per_id.agg(F.sort_array(F.collect_set("half")).alias("halves")).where("size(halves) > 1")
+    per_id = shared_keys(originals, bands.collections).groupBy("id")
+    return per_id.agg(F.sort_array(F.collect_set("key")).alias("halves")).where("size(halves) > 1")
 
 
 def _table_keys(shared: DataFrame) -> DataFrame:

@@ -55,11 +55,17 @@ def find_hubs(entries: DataFrame) -> DataFrame:
 
 
 def memberships(items: DataFrame, block: BlockSize) -> DataFrame:
-    """``id``, ``share``, ``hub`` and its number of ``blocks``, from ``id``, ``size``, ``hubs``."""
-    share = block.share(F.col("size")).alias("share")
-    members = items.select("id", share, F.explode("hubs").alias("hub"))
-    blocks = members.groupBy("hub").agg(block.count(F.sum("share")).alias("blocks"))
-    return look_up(members, blocks, ["hub"], "inner")
+    """``id``, ``share``, ``hub`` and its number of ``blocks``, from ``id``, ``size``, ``hubs``.
+
+    A neighborhood is left out if one lower hub is the lowest of all its members: they meet there.
+    """
+    share, lowest = block.share(F.col("size")).alias("share"), F.col("hubs")[0].alias("lowest")
+    members = items.select("id", share, lowest, F.explode("hubs").alias("hub"))
+    hubs = members.groupBy("hub").agg(
+        block.count(F.sum("share")).alias("blocks"),
+        ((F.min("lowest") < F.max("lowest")) | (F.max("lowest") == F.col("hub"))).alias("needed"),
+    )
+    return look_up(members.drop("lowest"), hubs.where("needed").drop("needed"), ["hub"], "inner")
 
 
 def one_of(blocks: Column) -> Column:

@@ -22,7 +22,8 @@ from changeloom.llm.neighborhoods import (
     to_tiles,
     whole_tiles,
 )
-from changeloom.llm.ragged import Ragged, key_lists
+from changeloom.llm.ragged import Ragged, mix
+from changeloom.llm.shared_keys import packed_keys, shared_keys
 from changeloom.operators.grouping import look_up
 
 _SLICE_ROWS = 256
@@ -33,7 +34,7 @@ def embedding_groups(
     min_cosine: float = 0.98,
     within: str | None = None,
     tables: LatticeTables = LatticeTables(),
-    block: BlockSize = BlockSize(rows=1024, bytes=8 << 20),
+    block: BlockSize = BlockSize(bytes=8 << 20),
 ) -> DataFrame:
     """Link the ``vectors`` (``vec_id``, ``embedding``) whose cosine, in double precision, is at
     least ``min_cosine``; with ``within``, only those that are equal in that column.
@@ -49,13 +50,16 @@ def embedding_groups(
     other vectors. Other columns are ignored, and no rows give no rows.
     """
     rows = pick(vectors, "vec_id", "embedding", within or "vec_id").toDF("id", "vector", "scope")
+    # Single precision stays as it is until a task computes with it.
+    is_single = dict(rows.dtypes)["vector"] == "array<float>"
+    vector_type = "array<float>" if is_single else "array<double>"
     rows = rows.select(
         F.col("id").cast("long"),
-        F.col("vector").cast("array<double>"),
+        F.col("vector").cast(vector_type),
         (F.col("scope").cast("string") if within else F.lit("")).alias("scope"),
     )
     with Steps(vectors.sparkSession) as steps:
-        schema = "id long, vector array<double>, scope string, digest binary"
+        schema = f"id long, vector {vector_type}, scope string, digest binary"
         digested = steps.store(map_slices(rows, _with_digest, schema, max_rows=_SLICE_ROWS))
         originals = steps.store(
             digested.where("digest IS NOT NULL")
@@ -99,14 +103,16 @@ def _compare_neighbors(
     originals: DataFrame, min_cosine: float, tables: LatticeTables, block: BlockSize, steps: Steps
 ) -> DataFrame:
     """Rows of ``id``, some of its ``links``, and a ``component`` that it is connected to."""
-    vectors = originals.select("id", "scope", "vector")
-    schema = "id long, scope string, length int, cells array<long>"
-    cells = map_slices(vectors, partial(_cells, tables=tables), schema, max_rows=_SLICE_ROWS)
-    hubs = find_hubs(steps.store(cells).withColumn("cells", F.explode("cells")))
+    originals = originals.withColumn("length", F.size("vector"))
+    vectors = originals.select("id", "vector", F.xxhash64("scope", "length").alias("salt"))
+    hashed = partial(_cells, tables=tables)
+    cells = steps.store(map_slices(vectors, hashed, "id long, keys binary", max_rows=_SLICE_ROWS))
+    shared = shared_keys(cells, tables.cells_each)
+    hubs = find_hubs(shared.join(originals.select("id", "scope", "length"), "id"))
     items = steps.store(
         originals.join(hubs, "id")
         .dropDuplicates(["id"])
-        .select("id", "hubs", "copies", "vector", (F.size("vector") * 8).alias("size"))
+        .select("id", "hubs", "copies", "vector", (F.col("length") * 8).alias("size"))
     )
     blocks = F.col("blocks")
     every_block = F.sequence(F.lit(0), blocks - 1)
@@ -117,18 +123,19 @@ def _compare_neighbors(
 
 def _matrix(vectors: Ragged, rows: np.ndarray) -> np.ndarray:
     """Equally long vectors, each scaled by a power of two so that no square overflows."""
-    matrix = vectors.take(rows).values.reshape(len(rows), -1)
+    matrix = vectors.take(rows).values.astype(np.float64).reshape(len(rows), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def _cells(rows: pa.RecordBatch, tables: LatticeTables) -> dict:
     vectors = Ragged.of_lists(rows["vector"])
-    cells = np.empty((len(vectors), tables.tables * (tables.probes + 1)), np.uint64)
+    cells = np.empty((len(vectors), tables.cells_each), np.uint64)
     for length in np.unique(vectors.sizes):
         alike = np.flatnonzero(vectors.sizes == length)
         matrix = _matrix(vectors, alike)
         cells[alike] = tables.cells_of(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
-    return dict(id=rows["id"], scope=rows["scope"], length=vectors.sizes, cells=key_lists(cells))
+    salts = rows["salt"].to_numpy().view(np.uint64)
+    return {"id": rows["id"], "keys": packed_keys(mix(cells + salts[:, None]))}
 
 
 def _count_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:

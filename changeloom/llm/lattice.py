@@ -54,6 +54,10 @@ class LatticeTables:
     cell_width: float = 1.5
     seed: int = 0
 
+    @property
+    def cells_each(self) -> int:
+        return self.tables * (self.probes + 1)
+
     def cells_of(self, units: np.ndarray) -> np.ndarray:
         """For each of the unit vectors, a row with the keys of all the cells that it enters."""
         shape = (self.tables, self.lattices, 8)

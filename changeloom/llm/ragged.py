@@ -114,9 +114,3 @@ def mix(values: np.ndarray) -> np.ndarray:
 def odd_constants(count: int) -> np.ndarray:
     """Odd 64-bit numbers that look random and are the same on every machine."""
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
-
-
-def key_lists(keys: np.ndarray) -> pa.Array:
-    """A matrix of unsigned 64-bit keys as one list of signed ones per row."""
-    offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-    return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))

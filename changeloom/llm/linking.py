@@ -1,8 +1,9 @@
 """Verifies candidate texts and groups them, skipping pairs that are already connected.
 
 Each block is first compared with itself, which is linear work and connects a large group of near
-copies almost entirely. Blocks are then compared with each other, but only for the members outside
-their neighborhood's largest component. The groups are those that comparing every pair would give.
+copies almost entirely. Then only the *outsiders*, the members outside their neighborhood's largest
+component, are compared with further blocks: with a few, then with eight times as many, until they
+have met them all. The groups are those that comparing every pair would give.
 """
 
 from __future__ import annotations
@@ -60,12 +61,13 @@ def similar_groups(
     within = to_tiles(members, own, F.array(own), texts.withColumn("component", F.col("id")))
     groups = connected_components(steps.store(within.mapInArrow(link, LINK_SCHEMA)), steps)
 
-    dealt = members.where("blocks > 1")
-    if not dealt.count():
-        return groups
-    across = _across_blocks(with_component(dealt, groups), with_component(texts, groups), block)
-    further = steps.store(across.mapInArrow(link, LINK_SCHEMA))
-    return connected_components(groups.union(further), steps)
+    reach = 1
+    while (unfinished := members.where(F.col("blocks") > reach)).count():
+        reach *= 8
+        labelled = [with_component(rows, groups) for rows in (unfinished, texts)]
+        further = _across_blocks(*labelled, block, reach).mapInArrow(link, LINK_SCHEMA)
+        groups = connected_components(groups.union(steps.store(further)), steps)
+    return groups
 
 
 def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -73,8 +75,13 @@ def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _across_blocks(members: DataFrame, content: DataFrame, block: BlockSize) -> DataFrame:
-    """Tiles that pair the outsiders of each neighborhood with each other and with its core."""
+def _across_blocks(
+    members: DataFrame, content: DataFrame, block: BlockSize, reach: int
+) -> DataFrame:
+    """Tiles in which all outsiders meet ``reach`` blocks of outsiders and as many of the core.
+
+    The outsiders' blocks are numbered first, so those to be met lie around where the core's begin.
+    """
     parts = members.groupBy("hub", "component").agg(F.sum("share").alias("share"))
     shapes = parts.groupBy("hub").agg(
         F.max(F.struct("share", "component"))["component"].alias("core"),
@@ -83,12 +90,13 @@ def _across_blocks(members: DataFrame, content: DataFrame, block: BlockSize) ->
     )
     in_core = F.col("component") == F.col("core")
     core, outer = F.col("core_blocks"), F.col("outer_blocks")
-    return to_tiles(
-        look_up(members, shapes.where(outer > 0), ["hub"], "inner"),
-        F.when(in_core, outer + one_of(core)).otherwise(one_of(outer)),
-        F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1),
-        content,
+    own = F.when(in_core, outer + one_of(core)).otherwise(one_of(outer))
+    first, last = F.greatest(outer - reach, F.lit(0)), outer + F.least(core, F.lit(reach)) - 1
+    partners = F.sequence(
+        F.when(own >= first, 0).otherwise(first), F.when(in_core, outer - 1).otherwise(last)
     )
+    taking_part = look_up(members, shapes.where(outer > 0), ["hub"], "inner").where(own <= last)
+    return to_tiles(taking_part, own, partners, content)
 
 
 def _link_tiles(

@@ -107,8 +107,8 @@ def _compare_neighbors(
     vectors = originals.select("id", "vector", F.xxhash64("scope", "length").alias("salt"))
     hashed = partial(_cells, tables=tables)
     cells = steps.store(map_slices(vectors, hashed, "id long, keys binary", max_rows=_SLICE_ROWS))
-    shared = shared_keys(cells, tables.cells_each)
-    hubs = find_hubs(shared.join(originals.select("id", "scope", "length"), "id"))
+    scopes = originals.select("id", "scope", "length")
+    hubs = find_hubs(steps.store(shared_keys(cells, tables.cells_each).join(scopes, "id")))
     items = steps.store(
         originals.join(hubs, "id")
         .dropDuplicates(["id"])
@@ -142,7 +142,8 @@ def _count_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
     for tiles in whole_tiles(batches):
         vectors, hubs = Ragged.of_lists(tiles.rows["vector"]), Ragged.of_lists(tiles.rows["hubs"])
         hub, copies = tiles.rows["hub"].to_numpy(), tiles.rows["copies"].to_numpy()
-        pairs = [np.empty((2, 0), np.int64)]
+        nodes, node_of = np.unique(tiles.rows["id"], return_inverse=True)
+        links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         for tile, start in enumerate(tiles.starts):
             low = np.arange(start, tiles.middles[tile])
             high = np.arange(tiles.middles[tile], tiles.ends[tile])
@@ -150,18 +151,23 @@ def _count_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
             if len(low) and len(high):
                 is_link = (_cosines(vectors, low, high) >= min_cosine) & (low[:, None] < high)
                 is_link &= ~_share_lower_hub(hubs.take(low), hubs.take(high), hub[start])
-                pairs.append(np.array(np.nonzero(is_link)) + [[low[0]], [high[0]]])
-
-        one, other = np.concatenate(pairs, axis=1)
-        nodes, node_of = np.unique(tiles.rows["id"], return_inverse=True)
-        links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, node_of[one], copies[other])
-        np.add.at(links, node_of[other], copies[one])
-        roots = merge_roots(np.arange(len(nodes)), node_of[one], node_of[other])
+                links[node_of[low]] += is_link @ copies[high]
+                links[node_of[high]] += copies[low] @ is_link
+                roots = _connect(roots, node_of[low], node_of[high], is_link)
         found = pa.record_batch({"id": nodes, "links": links, "component": nodes[roots]})
         yield found.filter(links > 0)
 
 
+def _connect(
+    roots: np.ndarray, rows: np.ndarray, columns: np.ndarray, is_link: np.ndarray
+) -> np.ndarray:
+    """Merge along a matrix of links, by each row's first link that still joins two components."""
+    while (joins := is_link & (roots[rows, None] != roots[columns])).any():
+        has_one = joins.any(axis=1)
+        roots = merge_roots(roots, rows[has_one], columns[joins.argmax(axis=1)[has_one]])
+    return roots
+
+
 def _cosines(vectors: Ragged, rows: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
     some, others = _matrix(vectors, rows), _matrix(vectors, other_rows)
     return some @ others.T / np.sqrt(np.outer((some**2).sum(axis=1), (others**2).sum(axis=1)))

@@ -28,6 +28,7 @@ from changeloom.workspace import collect_metadata
 UNDETERMINED = "und"
 
 _ORDERS, _FEATURE_BITS = (2, 3, 4), 16
+_GRAMS_AT_ONCE = 1 << 18
 _LETTERS = byte_class(string.ascii_letters)
 
 # Classifiers learn from excerpts of passages of this length, so that short texts work too.
@@ -58,8 +59,14 @@ class LanguageModel:
 
     def margins(self, grams: Ragged) -> np.ndarray:
         """Each classifier's log-odds for each text. No text may lack n-grams."""
-        sums = [np.add.reduceat(row.take(grams.values), grams.offsets[:-1]) for row in self.weights]
-        return np.transpose(sums) * _feature_values(grams)[:, None] + self.biases
+        sums = np.zeros((len(self.weights), len(grams)))
+        for start in range(0, len(grams.values), _GRAMS_AT_ONCE):
+            features = grams.values[start : start + _GRAMS_AT_ONCE].astype(np.intp)
+            bounds = np.clip(grams.offsets - start, 0, len(features))
+            texts = np.flatnonzero(np.diff(bounds))
+            for total, weights in zip(sums, self.weights, strict=True):
+                total[texts] += np.add.reduceat(weights.take(features), bounds[texts], dtype=float)
+        return sums.T * _feature_values(grams)[:, None] + self.biases
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
         """For each text and language, the weighted mean loss if that codeword were right."""
@@ -92,7 +99,7 @@ def _grams(texts: pa.Array) -> Ragged:
 
     padded = np.concatenate([np.zeros(lead, np.uint8), letters.values])
     last_four = np.ndarray(len(letters.values), "<u4", padded, strides=(1,)).copy()
-    features = np.empty((len(last_four), len(_ORDERS)), np.intp)
+    features = np.empty((len(last_four), len(_ORDERS)), np.uint16)
     for place, factor in enumerate(permutations(len(_ORDERS))):
         features[:, place] = (last_four >> 32 - 8 * _ORDERS[place]) * factor >> 32 - _FEATURE_BITS
     # These would reach back into the text before.
@@ -153,7 +160,7 @@ def _fit(languages: list[str], labels: np.ndarray, passages: pa.Array) -> Langua
 
         pulls = code[truth] * np.exp(-np.logaddexp(0, agreement))
         biases += _LEARNING_RATE * pulls.mean(axis=0) / math.sqrt(step + 1)
-        used, numbers = np.unique(grams.values, return_inverse=True)
+        used, numbers = np.unique(grams.values.astype(np.intp), return_inverse=True)
         for bit, pull in enumerate(pulls.T * _feature_values(grams)):
             gradient = np.bincount(numbers, np.repeat(pull, grams.sizes))
             squares[bit, used] += gradient**2

@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import let
-from changeloom.llm.frames import Steps, by_position, column_of, map_slices, plain_text, store
+from changeloom.llm.frames import (
+    SLICE_BYTES,
+    Steps,
+    by_position,
+    column_of,
+    map_slices,
+    plain_text,
+    slice_bounds,
+    store,
+)
 from changeloom.llm.linking import similar_groups, with_component
 from changeloom.llm.neighborhoods import BlockSize, find_hubs
 from changeloom.llm.ragged import Ragged, mix, odd_constants
@@ -129,17 +138,21 @@ def _removals(
 
 def _fingerprints(docs: pa.RecordBatch, simhash: SimHash) -> dict:
     """A row per line with words; lines with the same words in the same order have one ``id``."""
-    lines = pc.split_pattern(docs["text"], "\n")
-    words = normalized_words(lines.flatten())
-    has_words = words.hashes.sizes > 0
-    numbers = Ragged.ranges(0, lines.value_lengths().to_numpy()).where(has_words)
-    ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words.hashes.rows()), np.uint64)
-    blocks = simhash.blocks_of(words)[has_words]
+    split, parts = pc.split_pattern(docs["text"], "\n"), []
+    lines = split.flatten()
+    # However short a line is, its blocks take room.
+    for start, end in slice_bounds(Ragged.of_texts(lines).sizes + 128, 2 * SLICE_BYTES):
+        words = normalized_words(lines[start:end])
+        ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words.hashes.rows()), np.uint64)
+        keys = mix(simhash.blocks_of(words) + odd_constants(simhash.blocks))
+        parts.append((words.hashes.sizes > 0, ids.view(np.int64), keys))
+    has_words, ids, keys = map(np.concatenate, zip(*parts, strict=True))
+    numbers = Ragged.ranges(0, split.value_lengths().to_numpy()).where(has_words)
     return {
         **{name: docs[name].take(numbers.owners) for name in _DOCUMENT},
         "line": numbers.values.astype(np.int32),
-        "id": ids.view(np.int64)[has_words],
-        "keys": packed_keys(mix(blocks + odd_constants(simhash.blocks))),
+        "id": ids[has_words],
+        "keys": packed_keys(keys[has_words]),
     }
 
 

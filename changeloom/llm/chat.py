@@ -16,8 +16,10 @@ from changeloom.llm.frames import Steps, pick, plain_text, store
 from changeloom.llm.spans import running_totals
 from changeloom.operators.grouping import look_up
 
-_PART, _ORDER = ["conv_id", "part"], ["turn", "role", "digest"]
+# A stretch holds a bounded range of one conversation's turn numbers.
+_STRETCH, _ORDER = ["conv_id", "stretch"], ["turn", "role", "digest"]
 _HASH = ["low", "high"]
+_HEADER = ["conv_id", "part", "n_turns", "n_copies"]
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ def format_conversations(
     Conversations compare by the roles and texts of their turns in order, whatever the turns'
     numbers. Returns ``conv_id``, ``part``, the conversation's ``n_turns`` and ``n_copies``, the
     ``text``, and the ``trained_spans`` in it (``start`` and exclusive ``end``, in code points).
-    A part holds ``turns_per_part`` consecutive turn numbers, so nearly every conversation is the
-    one row of part 0, and no task has to hold an endless one.
+    A conversation of up to ``turns_per_part`` turns is the one row of part 0. A longer one comes in
+    parts of about that many, so that no task has to hold an endless one.
 
     Roles are trimmed and lower-cased; a null or blank one is ``unknown``. A null text is empty,
     and a long one is kept whole. A null turn number comes first. Repeated rows count once, and
@@ -59,24 +61,30 @@ def format_conversations(
         pick(turns, "conv_id", "turn", "role", "text")
         .where("conv_id IS NOT NULL")
         .withColumns({"turn": turn, "role": role, "text": plain_text(F.col("text"))})
-        .withColumn("part", F.expr(f"greatest(turn, 0) DIV {int(turns_per_part)}"))
+        .withColumn("stretch", F.expr(f"greatest(turn, 0) DIV {int(turns_per_part)}"))
         .withColumn("digest", F.unhex(F.md5("text")))
     )
     with Steps(turns.sparkSession) as steps:
-        kept = store(_maximal_parts(rows.drop("text").distinct(), steps))
-    parts = rows.groupBy(*_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
-    return _render(parts.join(kept, _PART), template)
+        kept = store(_maximal_stretches(rows.drop("text").distinct(), steps))
+
+    content = F.collect_set(F.struct("turn", "role", "text")).alias("turns")
+    stretches = rows.groupBy(*_STRETCH).agg(content).join(kept, _STRETCH)
+    stretches = stretches.withColumn("part", F.expr(f"first DIV {int(turns_per_part)}"))
+    is_whole = F.size("turns") == F.col("n_turns")
+    gathered = F.flatten(F.collect_list("turns")).alias("turns")
+    parts = stretches.where(~is_whole).groupBy(*_HEADER).agg(gathered)
+    return _render(stretches.where(is_whole).select(*parts.columns).union(parts), template)
 
 
 def _before_each(
     turns: DataFrame, total: Callable[[str], Column], combine: Callable, names: list[str]
 ) -> DataFrame:
     """Add ``<name>_before``: the ``total`` over a conversation's earlier turns. It runs within
-    each part, and one row per part carries it on to the next."""
+    each stretch, and one row per stretch carries it on to the next."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    within = earlier.partitionBy(*_PART).orderBy(*_ORDER)
-    across = earlier.partitionBy("conv_id").orderBy("part")
-    totals = turns.groupBy(*_PART).agg(*[total(name).alias(name) for name in names])
+    within = earlier.partitionBy(*_STRETCH).orderBy(*_ORDER)
+    across = earlier.partitionBy("conv_id").orderBy("stretch")
+    totals = turns.groupBy(*_STRETCH).agg(*[total(name).alias(name) for name in names])
     carried = F.struct(*[total(name).over(across).alias(name) for name in names]).alias("carried")
     values = {
         f"{name}_before": combine(
@@ -84,11 +92,12 @@ def _before_each(
         )
         for name in names
     }
-    return turns.join(totals.select(*_PART, carried), _PART).withColumns(values).drop("carried")
+    joined = turns.join(totals.select(*_STRETCH, carried), _STRETCH)
+    return joined.withColumns(values).drop("carried")
 
 
-def _maximal_parts(turns: DataFrame, steps: Steps) -> DataFrame:
-    """The parts of the conversations that stay, with ``n_turns`` and ``n_copies``.
+def _maximal_stretches(turns: DataFrame, steps: Steps) -> DataFrame:
+    """The stretches that stay, with their ``first`` position, ``n_turns`` and ``n_copies``.
 
     The 128-bit hash of a prefix rolls on by XOR with a hash of the next turn and its position.
     """
@@ -105,7 +114,8 @@ def _maximal_parts(turns: DataFrame, steps: Steps) -> DataFrame:
         F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
     )
     maximal = originals.join(prefixes.distinct(), prefixes.columns, "left_anti").drop(*_HASH)
-    return look_up(hashed.select(*_PART).distinct(), maximal, ["conv_id"], "inner")
+    stretches = hashed.groupBy(*_STRETCH).agg(F.min("one_before").alias("first"))
+    return look_up(stretches, maximal, ["conv_id"], "inner")
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -127,9 +137,7 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     texts = F.transform("turns", lambda turn: F.concat(turn.header, turn.body, F.lit("\n")))
     ends = running_totals(F.transform(texts, lambda text: F.length(text)))
     return ordered.select(
-        *_PART,
-        "n_turns",
-        "n_copies",
+        *_HEADER,
         F.array_join(texts, "").alias("text"),
         F.array_compact(F.zip_with("turns", ends, trained_span)).alias("trained_spans"),
     )

@@ -160,3 +160,9 @@ def test_a_level_that_rose_and_falls_back_costs_little_against_the_mean(spark):
     forecast = forecast_hourly_volume(rows, "seq", "at", START, 3).collect()
     error, error_of_mean = errors(forecast, volumes)
     assert error <= 1.1 * error_of_mean
+
+
+def test_ranges_are_as_small_as_asked_however_many_that_makes(spark):
+    rows = spark.range(20_000)
+    number = F.expr(partitioning.even_ranges(rows, "id", rows_per_range=10))
+    assert rows.groupBy(number).count().agg(F.max("count")).first()[0] <= 12

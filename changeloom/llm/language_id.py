@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 
 _ORDERS, _FEATURE_BITS = (2, 3, 4), 16
 _GRAMS_AT_ONCE = 1 << 18
+_CONVINCING_BYTES = 24
 _LETTERS = byte_class(string.ascii_letters)
 
 # Classifiers learn from excerpts of passages of this length, so that short texts work too.
@@ -108,9 +109,9 @@ def _grams(texts: pa.Array) -> Ragged:
 
 
 def _feature_values(grams: Ragged) -> np.ndarray:
-    """Evidence grows with the root of a text's length, up to that of a passage. Beyond that
+    """Evidence grows with the root of a text's length, up to that of a few words. Beyond that
     all n-grams are averaged, so that a long text of two languages is not made to look certain."""
-    return np.sqrt(np.minimum(grams.sizes, _PASSAGE_CHARS * len(_ORDERS))) / grams.sizes
+    return np.sqrt(np.minimum(grams.sizes, _CONVINCING_BYTES * len(_ORDERS))) / grams.sizes
 
 
 def train_language_model(
@@ -200,7 +201,7 @@ def _decode(texts: pa.Array, model: LanguageModel, min_lead: float) -> pa.Array:
     )
 
 
-def language_of(text: Column, model: LanguageModel, min_lead: float = 0.1) -> Column:
+def language_of(text: Column, model: LanguageModel, min_lead: float = 0.5) -> Column:
     """A struct of ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``.
 
     It is ambiguous if the score leads that of the next language by less than ``min_lead``, or if
@@ -219,7 +220,7 @@ def language_of(text: Column, model: LanguageModel, min_lead: float = 0.1) -> Co
     return identify.asNondeterministic()(plain_text(text))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and the fields of ``language_of``.
 
     Every row is judged alone, so null and repeated ids pass through. Other columns are ignored,

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -87,6 +88,16 @@ def test_shared_words_and_unknown_scripts_are_ambiguous(spark, model):
     assert shared.lang_pred in ("ee", "ff") and shared.score < 0.9 < clear.score
 
 
+def test_even_mixtures_are_often_ambiguous_and_slight_ones_never(spark, model):
+    rng, pairs = random.Random(4), list(combinations(["aa", "bb", "cc", "dd", "hh"], 2))
+
+    def flagged(words, foreign):
+        texts = [f"{speak(rng, one, words)} {speak(rng, other, foreign)}" for one, other in pairs]
+        return sum(row.ambiguous for row in identify(spark, model, texts))
+
+    assert flagged(500, 500) >= len(pairs) / 2 and flagged(900, 100) == 0
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(3)
     mostly_later = f"{speak(rng, 'aa', 10_000)} {speak(rng, 'cc', 150_000)}"

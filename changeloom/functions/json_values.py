@@ -28,11 +28,10 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _parse(text: Column) -> Column:
-    """The fast parser refuses very long strings and numbers, so what it refuses is parsed again."""
+def _parse_without_limits(text: Column) -> Column:
+    """Slower than ``try_parse_json``, which refuses very long strings and numbers."""
     listed = F.concat(F.lit("["), text, F.lit("]"))
-    unlimited = F.from_json(listed, "array<variant>", _NO_LIMITS | _STANDARD_SYNTAX)
-    return F.coalesce(F.try_parse_json(text), F.get(unlimited, 0))
+    return F.get(F.from_json(listed, "array<variant>", _NO_LIMITS | _STANDARD_SYNTAX), 0)
 
 
 def parse_sealed(text: Column) -> Column:
@@ -42,7 +41,8 @@ def parse_sealed(text: Column) -> Column:
     only if nothing follows that value.
     """
     seal = F.xxhash64(text).cast("string")
-    return _parse(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.coalesce(F.try_parse_json(sealed), _parse_without_limits(sealed))
 
 
 def is_sealed(parsed: Column, text: Column) -> Column:
@@ -96,6 +96,6 @@ def written_number(text: Column, object_path: Column, member: Column) -> Column:
     An exponent beyond 9999 becomes 9999: either puts the value outside every decimal type, but
     the larger takes unbounded time to expand.
     """
-    document = _parse(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    document = _parse_without_limits(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
     number = F.try_variant_get(document, object_path, "map<string,string>")[member]
     return F.regexp_replace(number, _HUGE_EXPONENT, "9999")

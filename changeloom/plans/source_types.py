@@ -92,6 +92,8 @@ class Integer(SourceType):
 
     def parse(self, text: Column) -> Column:
         value = self._digits(text).try_cast(self.spark_type)
+        if isinstance(self.spark_type, T.IntegralType):
+            value = F.coalesce(text.try_cast(self.spark_type), value)
         if self.bounds is None:
             return value
         low, high = (F.expr(str(bound)) for bound in self.bounds)
@@ -99,11 +101,10 @@ class Integer(SourceType):
 
     @staticmethod
     def _digits(text: Column) -> Column:
-        exact = text.try_cast("decimal(38,18)")
-        is_whole = (exact % 1 == 0) & ((exact != 0) | (text.try_cast("double") == 0))
-        is_plain = ~(text.contains(".") | text.contains("e") | text.contains("E"))
-        digits = exact.try_cast("decimal(20,0)").cast("string")
-        return F.when(is_plain, text).when(is_whole, digits)
+        """The digits of a whole number, and otherwise no number at all."""
+        exact = text.try_cast("decimal(38,18)").try_cast("string")
+        unless_zero = F.regexp_extract(exact, r"\A(-?[1-9][0-9]*)\.0+\z", 1)
+        return F.when(text.try_cast("double") == 0, "0").otherwise(unless_zero)
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,6 @@ from changeloom.llm.words import Words
 # A voter is packed as its text and block, then bits of its hash, then its length.
 _HASH_BITS, _LENGTH_BITS = 28, 5
 
-# Four 16-bit counters per 64-bit number, so that sixteen sums count the votes on 64 bits.
-_COUNTERS = np.uint64(0x0001_0001_0001_0001)
-
 
 @dataclass(frozen=True)
 class SimHash:
@@ -60,13 +57,20 @@ class SimHash:
 
 
 def _majority(ballots: np.ndarray, spans: list[np.ndarray]) -> np.ndarray:
-    """The bits that are set in more than half of the ballots of each electorate."""
+    """The bits that are set in more than half of the ballots of each electorate.
+
+    One 64-bit sum holds several counters side by side, each just wide enough for the largest
+    electorate. They start so that a majority carries into their top bit.
+    """
     start, end, second_start, second_end = spans
     half = ((end - start + second_end - second_start) // 2).view(np.uint64)
-    to_top_bit = (np.uint64(0x7FFF) - half) * _COUNTERS
+    width = next(bits for bits in (8, 16, 32) if half.max(initial=0) < (1 << bits - 1) - 1)
+    counters = np.uint64(sum(1 << shift for shift in range(0, 64, width)))
+    head_start = (np.uint64((1 << width - 1) - 1) - half) * counters
     totals, elected = np.zeros(len(ballots) + 1, np.uint64), np.zeros(len(start), np.uint64)
-    for shift in np.arange(16, dtype=np.uint64):
-        np.cumsum(ballots >> shift & _COUNTERS, out=totals[1:])
-        votes = totals[end] - totals[start] + totals[second_end] - totals[second_start]
-        elected |= ((votes + to_top_bit) >> np.uint64(15) & _COUNTERS) << shift
+    for shift in np.arange(width, dtype=np.uint64):
+        np.cumsum(ballots >> shift & counters, out=totals[1:])
+        before, after, second_before, second_after = (totals.take(places) for places in spans)
+        votes = head_start + after - before + second_after - second_before
+        elected |= (votes >> np.uint64(width - 1) & counters) << shift
     return elected

@@ -71,8 +71,8 @@ def test_checksums_confirm_or_refuse_each_kind(spark):
         "4111 1111 1111 1112": None,
         "12345678Z": "[ES_DNI]",
         "12345678A": None,
-        "2 55 08 14 168 027 36": "[FR_NIR]",
-        "2 55 08 14 168 025 39": None,
+        "2 55 08 14 168 030 33": "[FR_NIR]",
+        "2 55 08 14 168 030 34": None,
         "078-05-1120": "[US_SSN]",
         "666-05-1120": None,
         "routing 123456780": "routing [US_ROUTING]",

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.frames import Steps
+from changeloom.llm.frames import Steps, in_groups
 from changeloom.operators.grouping import look_up
 
 LINK_SCHEMA = "id long, component long"
@@ -34,19 +34,10 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
 
 
 def _contract(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
-    def contracted(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    for held in in_groups(batches, at_once):
         ends = np.concatenate(pa.Table.from_batches(held).columns)
         nodes, numbers = np.unique(ends, return_inverse=True)
-        return star_links(nodes, merge_roots(np.arange(len(nodes)), *numbers.reshape(2, -1)))
-
-    held, count = [], 0
-    for batch in batches:
-        held, count = [*held, batch], count + len(batch)
-        if count > at_once:
-            yield contracted(held)
-            held, count = [], 0
-    if held:
-        yield contracted(held)
+        yield star_links(nodes, merge_roots(np.arange(len(nodes)), *numbers.reshape(2, -1)))
 
 
 def connected_components(

@@ -23,6 +23,14 @@ from changeloom.workspace import materialize, shared_folder
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 2048
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to 7 MB, unless the session has a limit of its own. Each batch of texts
+    is held several times outside the executor's heap, and that memory is not given back."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 7 << 20)
 
 
 def by_position(rows: DataFrame) -> DataFrame:
@@ -48,6 +56,7 @@ def plain_text(text: Column) -> Column:
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and any ``more`` columns."""
+    use_small_batches(docs.sparkSession)
     return pick(docs, "doc_id", "text", *more).withColumns(
         {"doc_id": F.col("doc_id").cast("long"), "text": plain_text(F.col("text"))}
     )
@@ -62,6 +71,20 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         yield from pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)])
 
 
+def in_groups(
+    batches: Iterator[pa.RecordBatch], limit: int, size: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[list[pa.RecordBatch]]:
+    """Gather consecutive batches until their ``size`` exceeds ``limit``."""
+    group, total = [], 0
+    for batch in filter(len, batches):
+        group, total = [*group, batch], total + size(batch)
+        if total > limit:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def row_sizes(rows: pa.RecordBatch | pa.Table, at_least: int) -> np.ndarray:
     """The bytes of each row's ``text``, if it has any, but no less than ``at_least``."""
     if "text" not in rows.schema.names:
@@ -77,6 +100,7 @@ def map_slices(
     max_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Apply ``function``, which returns columns by name, to bounded slices of whole rows."""
+    use_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

@@ -8,18 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from changeloom.llm.frames import in_groups
 from changeloom.llm.ragged import Ragged, run_starts
 
-_KEYS_PER_RANGE = 250_000
-
-# How many Arrow batches of items, by default of 10,000 each, a task packs at once.
-_BATCHES_AT_ONCE = 4
+_KEYS_PER_RANGE, _BYTES_PACKED_AT_ONCE = 250_000, 4 << 20
 
 
 def packed_keys(keys: np.ndarray) -> pa.Array:
@@ -59,7 +56,7 @@ def _has_equal_neighbor(keys: np.ndarray) -> np.ndarray:
 def _pack(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """Two ids are enough to tell a key's range that it is shared. Further ones go, spread by id,
     to negative addresses, so that a key which a third of all items have overloads no range."""
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+    for held in in_groups(batches, _BYTES_PACKED_AT_ONCE, lambda batch: batch.nbytes):
         items = pa.concat_batches(held)
         keys = Ragged.of_texts(items["keys"])
         ids = np.repeat(items["id"].to_numpy(), keys.sizes // 8)

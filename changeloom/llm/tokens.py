@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from changeloom.llm.frames import SLICE_BYTES, row_sizes, slice_bounds, texts_of
+from changeloom.llm.frames import SLICE_BYTES, in_groups, row_sizes, slice_bounds, texts_of
 from changeloom.llm.ragged import Ragged
 
 # Each distinct word in so much text is encoded once.
-_SHARED_BYTES = 40 << 20
+_SHARED_BYTES = 32 << 20
 
 # The tokenizer needs about a hundred bytes per token, so it gets only this much text at a time.
 _ENCODED_BYTES = 64 << 10
@@ -139,7 +139,7 @@ def cut_into_pieces(
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
     by_word = Encoder.can_go_by_word(definition)
 
-    def pieces_of(doc_ids: pa.Array, ids: Ragged) -> pa.RecordBatch:
+    def pieces_of(ids: Ragged, doc_ids: pa.Array) -> pa.RecordBatch:
         totals = ids.sizes + 1
         pieces = Ragged.ranges(0, -(-totals // capacity))
         ends = (pieces.values + 1) * capacity - (-totals % capacity)[pieces.owners]
@@ -157,13 +157,16 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
-            encoder, sizes = encoder or Encoder(definition, by_word), row_sizes(batch, 1)
-            for first, last in slice_bounds(sizes, _SHARED_BYTES):
-                bounds = slice_bounds(sizes[first:last], SLICE_BYTES)
-                slices = [batch[first + start : first + end] for start, end in bounds]
-                encoded = encoder.encode([rows["text"] for rows in slices])
-                yield from map(pieces_of, [rows["doc_id"] for rows in slices], encoded)
+        for held in in_groups(batches, _SHARED_BYTES, lambda batch: batch.nbytes):
+            encoder = encoder or Encoder(definition, by_word)
+            slices = [
+                batch[start:end]
+                for batch in held
+                for start, end in slice_bounds(row_sizes(batch, 1), SLICE_BYTES)
+            ]
+            encoded = encoder.encode([rows["text"] for rows in slices])
+            yield from map(pieces_of, encoded, [rows["doc_id"] for rows in slices])
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return texts_of(docs).mapInArrow(cut, schema)

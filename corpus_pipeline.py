@@ -17,6 +17,9 @@ from changeloom.llm.language_id import language_of, train_language_model
 from changeloom.llm.line_dedup import REMOVED_LINES, remove_repeated_lines
 from changeloom.llm.near_dedup import near_duplicate_groups
 
+# A text that mixes known languages is worth keeping unless it is too close to call.
+MIN_LANGUAGE_LEAD = 0.1
+
 
 def _restored(rows: DataFrame, docs: DataFrame, **changed) -> DataFrame:
     """``rows``, which came from ``by_position(docs)``, under the column names of ``docs``."""
@@ -37,7 +40,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model, text = train_language_model(docs), column_of(docs, "text")
     if not model.languages:
         return _restored(by_position(docs).where(text.rlike(r"\p{L}")), docs)
-    clear = by_position(docs).withColumn("verdict", language_of(text, model))
+    clear = by_position(docs).withColumn("verdict", language_of(text, model, MIN_LANGUAGE_LEAD))
     lang = F.coalesce(column_of(docs, "lang"), "verdict.lang_pred")
     return _restored(clear.where("NOT verdict.ambiguous"), docs, lang=lang)
 

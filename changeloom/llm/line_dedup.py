@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.columns import let
+from changeloom.functions.columns import let, union_all
+from changeloom.llm.edit_keys import edit_keys
 from changeloom.llm.frames import (
     SLICE_BYTES,
     Steps,
@@ -25,16 +26,18 @@ from changeloom.llm.frames import (
 )
 from changeloom.llm.linking import similar_groups, with_component
 from changeloom.llm.neighborhoods import BlockSize, find_hubs
-from changeloom.llm.ragged import Ragged, mix, odd_constants
-from changeloom.llm.shared_keys import packed_keys, shared_keys
-from changeloom.llm.simhash import SimHash
-from changeloom.llm.words import normalized_words
+from changeloom.llm.ragged import Ragged
+from changeloom.llm.shared_keys import shared_keys
+from changeloom.llm.sketches import SKETCH, promising_hubs, sketches
+from changeloom.llm.words import normalized_words, shingles
 from changeloom.operators.grouping import first_per_key, look_up
 
 REMOVED_LINES = "removed_lines"
 
 _LAST_ID = (1 << 63) - 1
 _DOCUMENT = ["doc_id", "text_hash"]
+# The keys are matched in portions, so that only one portion's shuffle is on disk at a time.
+_KEY_PORTIONS = ["keys_0", "keys_1", "keys_2"]
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,19 @@ class EditSimilarity:
         allowed = max(len(tokens), len(others)) * (100 - self.percent) // 100
         if len(tokens) == len(others) and np.count_nonzero(tokens != others) <= allowed:
             return True
+        if _fewest_edits(tokens, others) > allowed:
+            return False
         return edit_distance(tokens.tolist(), others.tolist()) <= allowed
 
 
+def _fewest_edits(words: np.ndarray, others: np.ndarray) -> float:
+    """A quick lower bound on the edit distance: an edit parts at most two pairs of neighbors."""
+    held = np.zeros(16 << len(others).bit_length(), bool)
+    own, other = ((row[:-1] * 3 + row[1:]) & len(held) - 1 for row in (words, others))
+    held[other] = True
+    return np.count_nonzero(~held[own]) / 2
+
+
 def edit_distance(words: list[int], others: list[int]) -> int:
     """The Levenshtein distance, one column of its table per step (Myers, 1999).
 
@@ -78,13 +91,13 @@ def edit_distance(words: list[int], others: list[int]) -> int:
 def remove_repeated_lines(
     docs: DataFrame,
     similarity: EditSimilarity = EditSimilarity(),
-    simhash: SimHash = SimHash(),
     block: BlockSize = BlockSize(),
 ) -> DataFrame:
     """Keep one occurrence of each connected group of similar lines in ``docs``.
 
     Lines end at line feeds and compare without case, punctuation or spacing. Equal ones are known
-    by a 64-bit hash, and those that share a block of their SimHash are verified by ``similarity``.
+    by a 64-bit hash, and ``similarity`` verifies those that share one of their ``edit_keys``,
+    which all similar lines do, however short or long.
     Of each group, the first line of the document with the lowest ``doc_id`` stays. Returns every
     row with all its columns, ``text`` shortened, and ``removed_lines``: the numbers, from 0, of the
     lines taken out.
@@ -101,7 +114,7 @@ def remove_repeated_lines(
     )
     texts = keyed.select(*_DOCUMENT, plain_text(text).alias("text"))
     with Steps(docs.sparkSession) as steps:
-        removals = store(_removals(texts, similarity, simhash, block, steps))
+        removals = store(_removals(texts, similarity, block, steps))
 
     removed = F.col(REMOVED_LINES)
     shortened = F.when(removed.isNull(), text).otherwise(_without_lines(text, removed))
@@ -116,16 +129,20 @@ def remove_repeated_lines(
 
 
 def _removals(
-    texts: DataFrame, similarity: EditSimilarity, simhash: SimHash, block: BlockSize, steps: Steps
+    texts: DataFrame, similarity: EditSimilarity, block: BlockSize, steps: Steps
 ) -> DataFrame:
     """The numbers of the lines to remove, for each document that has any."""
-    schema = "doc_id long, text_hash long, line int, id long, keys binary"
     with Steps(texts.sparkSession) as sifting:
-        lines = sifting.store(map_slices(texts, partial(_fingerprints, simhash=simhash), schema))
-        hubs = find_hubs(sifting.store(shared_keys(lines, simhash.blocks)))
-        copied = lines.groupBy("id").count().where("count > 1").drop("count")
-        suspect = hubs.join(copied, "id", "full")
-        suspects = steps.store(look_up(lines.drop("keys"), suspect, ["id"], "inner"))
+        lines, shared = _lines_and_shared_keys(texts, similarity, sifting)
+        distinct = lines.groupBy("id").agg(
+            F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("size", *SKETCH)]
+        )
+        is_suspect = "copies > 1 OR hubs IS NOT NULL"
+        keyed = sifting.store(distinct.join(find_hubs(shared), "id", "left").where(is_suspect))
+        longest = F.expr(f"size * 100 DIV {similarity.percent}")
+        hubs = promising_hubs(keyed.withColumn("longest", longest), similarity)
+        suspect = hubs.join(keyed.where("copies > 1").select("id"), "id", "full")
+        suspects = steps.store(look_up(lines.drop("size", *SKETCH), suspect, ["id"], "inner"))
 
     place = F.struct(*_DOCUMENT, "line")
     wanted = first_per_key(suspects.where("hubs IS NOT NULL"), ["id"], place)
@@ -136,23 +153,51 @@ def _removals(
     return surplus.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias(REMOVED_LINES))
 
 
-def _fingerprints(docs: pa.RecordBatch, simhash: SimHash) -> dict:
+def _lines_and_shared_keys(
+    texts: DataFrame, similarity: EditSimilarity, steps: Steps
+) -> tuple[DataFrame, DataFrame]:
+    """The ``_fingerprints`` without their keys, and the ``shared_keys`` among those."""
+    fields = [
+        "doc_id long, text_hash long, line int, id long, size long",
+        *[f"{name} long" for name in SKETCH],
+        *[f"{name} binary" for name in _KEY_PORTIONS],
+    ]
+    with Steps(texts.sparkSession) as matching:
+        fingerprints = partial(_fingerprints, percent=similarity.percent)
+        lines = matching.store(map_slices(texts, fingerprints, ", ".join(fields)))
+        keys_each = int(lines.agg(F.avg("size")).first()[0] or 0) // len(_KEY_PORTIONS) + 1
+        shared = [
+            steps.store(shared_keys(lines.withColumnRenamed(name, "keys"), keys_each))
+            for name in _KEY_PORTIONS
+        ]
+        return steps.store(lines.drop(*_KEY_PORTIONS)), union_all(shared)
+
+
+def _fingerprints(docs: pa.RecordBatch, percent: int) -> dict:
     """A row per line with words; lines with the same words in the same order have one ``id``."""
     split, parts = pc.split_pattern(docs["text"], "\n"), []
     lines = split.flatten()
-    # However short a line is, its blocks take room.
+    # However short a line is, its id and padding take room.
     for start, end in slice_bounds(Ragged.of_texts(lines).sizes + 128, 2 * SLICE_BYTES):
         words = normalized_words(lines[start:end])
         ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words.hashes.rows()), np.uint64)
-        keys = mix(simhash.blocks_of(words) + odd_constants(simhash.blocks))
-        parts.append((words.hashes.sizes > 0, ids.view(np.int64), keys))
-    has_words, ids, keys = map(np.concatenate, zip(*parts, strict=True))
+        keys, sketch = edit_keys(words, percent), sketches(words.hashes)
+        parts.append((words.hashes.sizes, ids.view(np.int64), sketch, keys.values, keys.sizes))
+    sizes, ids, sketch, values, counts = map(np.concatenate, zip(*parts, strict=True))
+    has_words = sizes > 0
+    keys = Ragged.of_sizes(values, counts[has_words])
+    portion_of = (values >> np.uint64(32)).astype(np.uint8) % len(_KEY_PORTIONS)
     numbers = Ragged.ranges(0, split.value_lengths().to_numpy()).where(has_words)
     return {
         **{name: docs[name].take(numbers.owners) for name in _DOCUMENT},
         "line": numbers.values.astype(np.int32),
         "id": ids[has_words],
-        "keys": packed_keys(keys[has_words]),
+        "size": sizes[has_words],
+        **dict(zip(SKETCH, sketch[has_words].T, strict=True)),
+        **{
+            name: keys.where(portion_of == portion).to_arrow(pa.large_binary()).cast(pa.binary())
+            for portion, name in enumerate(_KEY_PORTIONS)
+        },
     }
 
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changeloom.llm import jobs
-from changeloom.llm.line_dedup import edit_distance, remove_repeated_lines
+from changeloom.llm.line_dedup import EditSimilarity, edit_distance, remove_repeated_lines
 from changeloom.llm.neighborhoods import BlockSize
 from changeloom.llm.simhash import SimHash
 from changeloom.llm.words import normalized_words
@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     lowest_connected,
     plain_words,
     prose,
+    random_words,
     with_clashing_columns,
 )
 from tests.support import assert_rows, stored
@@ -35,6 +36,11 @@ def levenshtein(words: list, others: list) -> int:
     return row[-1]
 
 
+def replaced(rng: random.Random, words: list[str], count: int) -> list[str]:
+    new = dict(zip(rng.sample(range(len(words)), count), random_words(rng, count), strict=True))
+    return [new.get(place, word) for place, word in enumerate(words)]
+
+
 def fingerprints(lines: list[str]) -> np.ndarray:
     return SimHash().blocks_of(normalized_words(pa.array(lines)))
 
@@ -45,6 +51,15 @@ def test_edit_distance(words, others):
     assert edit_distance(words, others) == levenshtein(words, others)
 
 
+def test_lines_are_linked_exactly_when_few_edits_separate_them():
+    rng, similarity = random.Random(1), EditSimilarity()
+    for seed in range(500):
+        line = prose(seed, rng.randint(1, 40))
+        one, other = similarity.tokens(pa.array([line, edited(rng, line, seed % 9)])).rows()
+        distance = levenshtein(one.tolist(), other.tolist())
+        assert similarity.links(one, other) == (5 * distance <= max(len(one), len(other)))
+
+
 @pytest.mark.parametrize(
     ("words", "edits", "recall"), [(10, 1, 0.85), (20, 2, 0.95), (60, 3, 0.98)]
 )
@@ -84,6 +99,18 @@ def test_one_line_of_each_connected_group_stays(spark, block):
     assert_rows(remove_repeated_lines(docs, block=block), expected)
 
 
+def test_near_copies_of_every_length_are_removed(spark):
+    rng, texts, expected = random.Random(3), [], []
+    for size, percent, _ in product([5, 7, 30, 100, 400, 1000, 2000], [80, 85, 90, 95], range(3)):
+        words = random_words(rng, size)
+        near = replaced(rng, words, size * (100 - percent) // 100)
+        too_far = replaced(rng, words, size // 5 + 1)
+        for line, removed in [(words, []), (near, [0]), (too_far, [])]:
+            expected.append((len(texts), removed))
+            texts.append(" ".join(line))
+    assert_rows(remove_repeated_lines(documents(spark, texts)).drop("text"), expected)
+
+
 def test_the_same_words_in_another_order_are_another_line(spark):
     line = prose(0, 20)
     texts = [line, " ".join(reversed(line.split()))]

@@ -3,15 +3,35 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from changeloom.llm.ragged import Ragged
-from changeloom.llm.words import Words, shingles
+from changeloom.llm.ragged import Ragged, mix, odd_constants
+from changeloom.llm.words import Words
 
-_RUN_WORDS = 3
+_RUN_WORDS = 4
 _CLASS_STARTS = 16 ** np.arange(1, 15)
 # A run is ranked by its text, then by how common its words look, then by bits of its hash.
 _COMMONNESS_BITS, _HASH_BITS = 8, 24
 _RARE_WORD_BYTES = 10
+_CODE_HASH_BITS = 12
+
+
+def abridged(words: Words) -> pa.Array:
+    """Each text with two bytes for a word: its length and some bits of its hash.
+
+    Equal words stay equal, so no more edits separate two abridged texts than the full ones.
+    """
+    codes = (words.hashes.values >> np.uint64(64 - _CODE_HASH_BITS)).astype(np.uint16)
+    codes |= np.minimum(words.lengths, _RARE_WORD_BYTES).astype(np.uint16) << _CODE_HASH_BITS
+    return Ragged(codes, words.hashes.offsets).to_arrow(pa.large_binary()).cast(pa.binary())
+
+
+def abridged_keys(texts: pa.Array, percent: int) -> Ragged:
+    """The ``edit_keys`` of ``abridged`` texts."""
+    packed = Ragged.of_texts(texts)
+    codes = packed.values.view(np.uint16)
+    lengths = (codes >> _CODE_HASH_BITS).view(np.int16)
+    return edit_keys(Words(Ragged(codes.astype(np.uint64), packed.offsets // 2), lengths), percent)
 
 
 def edit_keys(words: Words, percent: int) -> Ragged:
@@ -41,17 +61,22 @@ def _ranked_runs(words: Words, width: int) -> tuple[Ragged, np.ndarray]:
     """Every run of ``width`` words, also those that reach over an end of the text, and its rank."""
     gap, texts = width - 1, words.hashes
     offsets = texts.offsets + gap * np.arange(len(texts) + 1)
-    places = np.arange(len(texts.values)) + gap * (texts.owners + 1)
-    hashes = np.zeros(offsets[-1] + gap, np.uint64)
+    is_word = np.ones(offsets[-1] + gap, bool)
+    is_word[offsets[:, None] + np.arange(gap)] = False
+    hashes = np.zeros(len(is_word), np.uint64)
     # The padding is more common than any word.
     shortness = np.full(len(hashes), _RARE_WORD_BYTES + 2, np.uint8)
-    hashes[places] = texts.values
-    shortness[places] = np.maximum(_RARE_WORD_BYTES - words.lengths, 0)
-    joined = shingles(Ragged(hashes, np.array([0, len(hashes)])), width)
-    runs = Ragged(joined.values[: offsets[-1]], offsets)
-    commonness = sum(shortness[place : place + offsets[-1]] for place in range(width))
-    ranks = (runs.owners << _COMMONNESS_BITS | commonness) << _HASH_BITS
-    return runs, ranks | (runs.values >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    hashes[is_word] = texts.values
+    shortness[is_word] = np.maximum(_RARE_WORD_BYTES - words.lengths, 0).astype(np.uint8)
+    joined, commonness = np.zeros(offsets[-1], np.uint64), np.zeros(offsets[-1], np.uint8)
+    for place, factor in enumerate(odd_constants(width)):
+        joined += hashes[place : place + offsets[-1]] * factor
+        commonness += shortness[place : place + offsets[-1]]
+    runs = Ragged(mix(joined), offsets)
+    ranks = np.repeat(np.arange(len(runs)) << _COMMONNESS_BITS + _HASH_BITS, runs.sizes)
+    ranks |= commonness.astype(np.uint32) << _HASH_BITS
+    ranks |= (runs.values >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    return runs, ranks
 
 
 def _per_length_class(keys: Ragged, sizes: np.ndarray, longest: np.ndarray) -> Ragged:
@@ -59,6 +84,7 @@ def _per_length_class(keys: Ragged, sizes: np.ndarray, longest: np.ndarray) -> R
     so that a long text does not meet all the short ones that have a run of it."""
     first, last = (np.searchsorted(_CLASS_STARTS, size, "right") for size in (sizes, longest))
     classes = Ragged.ranges(first, last - first + 1)
-    copies = keys.take(classes.owners)
-    salts = np.repeat(classes.values.astype(np.uint64), copies.sizes)
-    return Ragged(copies.values + salts, copies.offsets[classes.offsets])
+    copies = Ragged.of_texts(keys.to_arrow(pa.large_binary()).take(classes.owners))
+    salted = np.repeat(classes.values.astype(np.uint64), copies.sizes // 8)
+    salted += copies.values.view(np.uint64)
+    return Ragged(salted, copies.offsets[classes.offsets] // 8)

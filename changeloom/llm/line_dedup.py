@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,8 +13,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.columns import let, union_all
-from changeloom.llm.edit_keys import edit_keys
+from changeloom.functions.columns import let
+from changeloom.llm.edit_bands import within_edits
+from changeloom.llm.edit_keys import abridged, abridged_keys
 from changeloom.llm.frames import (
     SLICE_BYTES,
     Steps,
@@ -24,20 +26,29 @@ from changeloom.llm.frames import (
     slice_bounds,
     store,
 )
+from changeloom.llm.key_hubs import with_key_hubs
 from changeloom.llm.linking import similar_groups, with_component
-from changeloom.llm.neighborhoods import BlockSize, find_hubs
+from changeloom.llm.neighborhoods import BlockSize
 from changeloom.llm.ragged import Ragged
-from changeloom.llm.shared_keys import shared_keys
-from changeloom.llm.sketches import SKETCH, promising_hubs, sketches
-from changeloom.llm.words import normalized_words, shingles
+from changeloom.llm.sketches import SKETCH, WIDE_SKETCH, sifted_hubs, sketches, wide_sketches
+from changeloom.llm.words import normalized_words
 from changeloom.operators.grouping import first_per_key, look_up
 
 REMOVED_LINES = "removed_lines"
 
 _LAST_ID = (1 << 63) - 1
 _DOCUMENT = ["doc_id", "text_hash"]
-# The keys are matched in portions, so that only one portion's shuffle is on disk at a time.
-_KEY_PORTIONS = ["keys_0", "keys_1", "keys_2"]
+_FINGERPRINT = ", ".join(
+    [
+        "doc_id long, text_hash long, line int, id long, copies long, size long, content binary",
+        *[f"{name} long" for name in SKETCH],
+        f"{WIDE_SKETCH} binary",
+    ]
+)
+# Sifting one member of a neighborhood takes about the room that so many words of the corpus do.
+_WORDS_PER_MEMBER, _FEWEST_MEMBERS_AT_ONCE = 32, 1_000_000
+# Pairs are verified together if there are enough of about one length, and they are not very long.
+_FEWEST_TOGETHER, _LONGEST_TOGETHER, _WORDS_TOGETHER = 16, 255, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,8 @@ class EditSimilarity:
         return normalized_words(texts).hashes
 
     def most_unshared(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        return 2 * (np.maximum(sizes, other_sizes) * (100 - self.percent) // 100)
+        allowed = np.maximum(sizes, other_sizes) * (100 - self.percent) // 100
+        return 2 * allowed - np.abs(sizes - other_sizes)
 
     def links(self, tokens: np.ndarray, others: np.ndarray) -> bool:
         allowed = max(len(tokens), len(others)) * (100 - self.percent) // 100
@@ -61,6 +73,25 @@ class EditSimilarity:
             return False
         return edit_distance(tokens.tolist(), others.tolist()) <= allowed
 
+    def linked(self, tokens: Ragged, pairs: np.ndarray) -> np.ndarray:
+        pairs = np.take_along_axis(pairs, np.argsort(tokens.sizes[pairs]), axis=1)
+        sizes, is_link = tokens.sizes[pairs[:, 1]], np.zeros(len(pairs), bool)
+        for batch in _of_similar_size(sizes):
+            if len(batch) >= _FEWEST_TOGETHER and sizes[batch].max() <= _LONGEST_TOGETHER:
+                allowed = sizes[batch] * (100 - self.percent) // 100
+                is_link[batch] = within_edits(*map(tokens.take, pairs[batch].T), allowed)
+            else:
+                is_link[batch] = [self.links(tokens[a], tokens[b]) for a, b in pairs[batch]]
+        return is_link
+
+
+def _of_similar_size(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The places in ``sizes``, in bounded batches within which none is twice another."""
+    order = np.argsort(sizes)
+    for alike in np.split(order, np.flatnonzero(np.diff(np.frexp(sizes[order])[1])) + 1):
+        for start, end in slice_bounds(sizes[alike], _WORDS_TOGETHER):
+            yield alike[start:end]
+
 
 def _fewest_edits(words: np.ndarray, others: np.ndarray) -> float:
     """A quick lower bound on the edit distance: an edit parts at most two pairs of neighbors."""
@@ -133,16 +164,10 @@ def _removals(
 ) -> DataFrame:
     """The numbers of the lines to remove, for each document that has any."""
     with Steps(texts.sparkSession) as sifting:
-        lines, shared = _lines_and_shared_keys(texts, similarity, sifting)
-        distinct = lines.groupBy("id").agg(
-            F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("size", *SKETCH)]
-        )
-        is_suspect = "copies > 1 OR hubs IS NOT NULL"
-        keyed = sifting.store(distinct.join(find_hubs(shared), "id", "left").where(is_suspect))
-        longest = F.expr(f"size * 100 DIV {similarity.percent}")
-        hubs = promising_hubs(keyed.withColumn("longest", longest), similarity)
-        suspect = hubs.join(keyed.where("copies > 1").select("id"), "id", "full")
-        suspects = steps.store(look_up(lines.drop("size", *SKETCH), suspect, ["id"], "inner"))
+        lines = sifting.store(map_slices(texts, _fingerprints, _FINGERPRINT))
+        suspect = _suspect_ids(lines, similarity, sifting)
+        places = lines.select(*_DOCUMENT, "line", "id")
+        suspects = steps.store(look_up(places, suspect, ["id"], "inner"))
 
     place = F.struct(*_DOCUMENT, "line")
     wanted = first_per_key(suspects.where("hubs IS NOT NULL"), ["id"], place)
@@ -153,51 +178,43 @@ def _removals(
     return surplus.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias(REMOVED_LINES))
 
 
-def _lines_and_shared_keys(
-    texts: DataFrame, similarity: EditSimilarity, steps: Steps
-) -> tuple[DataFrame, DataFrame]:
-    """The ``_fingerprints`` without their keys, and the ``shared_keys`` among those."""
-    fields = [
-        "doc_id long, text_hash long, line int, id long, size long",
-        *[f"{name} long" for name in SKETCH],
-        *[f"{name} binary" for name in _KEY_PORTIONS],
-    ]
-    with Steps(texts.sparkSession) as matching:
-        fingerprints = partial(_fingerprints, percent=similarity.percent)
-        lines = matching.store(map_slices(texts, fingerprints, ", ".join(fields)))
-        keys_each = int(lines.agg(F.avg("size")).first()[0] or 0) // len(_KEY_PORTIONS) + 1
-        shared = [
-            steps.store(shared_keys(lines.withColumnRenamed(name, "keys"), keys_each))
-            for name in _KEY_PORTIONS
-        ]
-        return steps.store(lines.drop(*_KEY_PORTIONS)), union_all(shared)
-
-
-def _fingerprints(docs: pa.RecordBatch, percent: int) -> dict:
-    """A row per line with words; lines with the same words in the same order have one ``id``."""
+def _suspect_ids(lines: DataFrame, similarity: EditSimilarity, steps: Steps) -> DataFrame:
+    """Each ``id`` that has copies, or ``hubs`` where another line's sketch is close to its own."""
+    items = lines.where("copies > 0").drop(*_DOCUMENT, "line")
+    words = items.agg(F.sum("size")).first()[0] or 0
+    with Steps(lines.sparkSession) as matching:
+        keys_of = partial(abridged_keys, percent=similarity.percent)
+        keyed = steps.store(with_key_hubs(items, keys_of, words, matching))
+    longest = F.expr(f"size * 100 DIV {similarity.percent}")
+    at_once = max(words // _WORDS_PER_MEMBER, _FEWEST_MEMBERS_AT_ONCE)
+    hubs = sifted_hubs(keyed.withColumn("longest", longest), similarity, at_once, steps)
+    return hubs.join(keyed.where("copies > 1").select("id"), "id", "full")
+
+
+def _fingerprints(docs: pa.RecordBatch) -> dict:
+    """A row per line with words; lines with the same words in the same order have one ``id``.
+    The first of them counts their ``copies`` in these ``docs``, and the others count none."""
     split, parts = pc.split_pattern(docs["text"], "\n"), []
     lines = split.flatten()
-    # However short a line is, its id and padding take room.
+    # However short a line is, its id and sketch take room.
     for start, end in slice_bounds(Ragged.of_texts(lines).sizes + 128, 2 * SLICE_BYTES):
         words = normalized_words(lines[start:end])
         ids = np.fromiter(map(xxhash.xxh3_64_intdigest, words.hashes.rows()), np.uint64)
-        keys, sketch = edit_keys(words, percent), sketches(words.hashes)
-        parts.append((words.hashes.sizes, ids.view(np.int64), sketch, keys.values, keys.sizes))
-    sizes, ids, sketch, values, counts = map(np.concatenate, zip(*parts, strict=True))
-    has_words = sizes > 0
-    keys = Ragged.of_sizes(values, counts[has_words])
-    portion_of = (values >> np.uint64(32)).astype(np.uint8) % len(_KEY_PORTIONS)
+        part = {"id": ids.view(np.int64), "size": words.hashes.sizes, "content": abridged(words)}
+        part |= zip(SKETCH, sketches(words.hashes).T, strict=True)
+        parts.append(pa.record_batch(part | {WIDE_SKETCH: wide_sketches(words.hashes)}))
+    found = pa.concat_batches(parts)
+    has_words = found["size"].to_numpy() > 0
     numbers = Ragged.ranges(0, split.value_lengths().to_numpy()).where(has_words)
+    found = found.filter(has_words)
+    _, firsts, counts = np.unique(found["id"], return_index=True, return_counts=True)
+    copies = np.zeros(len(found), np.int64)
+    copies[firsts] = counts
     return {
         **{name: docs[name].take(numbers.owners) for name in _DOCUMENT},
         "line": numbers.values.astype(np.int32),
-        "id": ids[has_words],
-        "size": sizes[has_words],
-        **dict(zip(SKETCH, sketch[has_words].T, strict=True)),
-        **{
-            name: keys.where(portion_of == portion).to_arrow(pa.large_binary()).cast(pa.binary())
-            for portion, name in enumerate(_KEY_PORTIONS)
-        },
+        "copies": copies,
+        **dict(zip(found.schema.names, found.columns, strict=True)),
     }
 
 

@@ -28,6 +28,7 @@ from changeloom.llm.neighborhoods import (
     whole_tiles,
 )
 from changeloom.llm.ragged import Ragged, rank_among_equals
+from changeloom.llm.words import parity_maps
 from changeloom.operators.grouping import look_up
 
 _PARITY_BITS = 1024
@@ -46,6 +47,9 @@ class Similarity(Protocol):
     def links(self, tokens: np.ndarray, others: np.ndarray) -> bool:
         """Whether the texts with these tokens are similar enough."""
 
+    def linked(self, tokens: Ragged, pairs: np.ndarray) -> np.ndarray:
+        """Whether it ``links`` each of these ``pairs`` of rows."""
+
 
 def similar_groups(
     candidates: DataFrame, similarity: Similarity, block: BlockSize, steps: Steps
@@ -108,12 +112,11 @@ def _link_tiles(
         tokens = similarity.tokens(tiles.rows["text"])
         nodes, node_of = np.unique(tiles.rows["component"], return_inverse=True)
         pairs = _plausible_pairs(tiles, tokens, similarity)
-        roots, rows, tries = np.arange(len(nodes)), tokens.rows(), 1
+        roots, tries = np.arange(len(nodes)), 1
         while len(pairs := pairs[np.not_equal(*roots[node_of[pairs]].T)]):
             is_tried = rank_among_equals(roots[node_of[pairs[:, 0]]]) < tries
             tried, pairs, tries = pairs[is_tried], pairs[~is_tried], tries * 4
-            is_link = [similarity.links(rows[one], rows[other]) for one, other in tried.tolist()]
-            roots = merge_roots(roots, *node_of[tried[is_link]].T)
+            roots = merge_roots(roots, *node_of[tried[similarity.linked(tokens, tried)]].T)
         yield star_links(nodes, roots)
 
 
@@ -123,10 +126,7 @@ def _plausible_pairs(tiles: Tiles, tokens: Ragged, similarity: Similarity) -> np
     Every token flips one bit of its row's parity map, so two maps differ in no more bits than
     there are unshared tokens: the filter loses no link.
     """
-    bits = tokens.owners * _PARITY_BITS + (tokens.values % _PARITY_BITS).astype(np.int64)
-    flips = np.bincount(bits, minlength=len(tokens) * _PARITY_BITS).astype(np.uint8)
-    parity = np.packbits(flips & 1).view(np.uint64).reshape(len(tokens), -1)
-
+    parity = parity_maps(tokens, _PARITY_BITS)
     row, sizes = np.arange(len(tokens)), tokens.sizes
     tile = np.repeat(np.arange(len(tiles.starts)), tiles.ends - tiles.starts)
     first_partner = np.where(tiles.has_two_blocks[tile], tiles.middles[tile], row + 1)

@@ -46,6 +46,10 @@ class Jaccard:
         shared = count_shared(tokens, others)
         return 100 * shared >= self.percent * (len(tokens) + len(others) - shared)
 
+    def linked(self, tokens: Ragged, pairs: np.ndarray) -> np.ndarray:
+        rows = tokens.rows()
+        return np.array([self.links(rows[one], rows[other]) for one, other in pairs.tolist()], bool)
+
 
 @dataclass(frozen=True)
 class TensoredBands:

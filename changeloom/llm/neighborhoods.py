@@ -54,6 +54,12 @@ def find_hubs(entries: DataFrame) -> DataFrame:
     return members.groupBy("id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
 
 
+def merge_hubs(lists: DataFrame) -> DataFrame:
+    """One row per ``id``, with the sorted ``hubs`` of all its rows in ``lists``."""
+    merged = F.array_distinct(F.flatten(F.collect_list("hubs")))
+    return lists.groupBy("id").agg(F.sort_array(merged).alias("hubs"))
+
+
 def memberships(items: DataFrame, block: BlockSize) -> DataFrame:
     """``id``, ``share``, ``hub`` and its number of ``blocks``, from ``id``, ``size``, ``hubs``.
 

@@ -11,62 +11,209 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.frames import slice_bounds
+from changeloom.functions.columns import union_all
+from changeloom.llm.frames import Steps, slice_bounds
 from changeloom.llm.linking import Similarity
-from changeloom.llm.neighborhoods import one_of, whole_tiles
+from changeloom.llm.neighborhoods import Tiles, merge_hubs, one_of, whole_tiles
 from changeloom.llm.ragged import Ragged
+from changeloom.llm.words import parity_maps
 from changeloom.operators.grouping import look_up
 
-SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
+SKETCH, WIDE_SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"], "wide_sketch"
 
-_BITS = 64 * len(SKETCH)
+_BITS, _WIDE_BITS, _WIDE_FROM_TOKENS = 64 * len(SKETCH), 2048, 176
 _ROWS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 13, 1 << 15
+_MATRIX_FROM_ROWS, _BLOCKS_MET_AT_ONCE = 128, 4
+_TILE = ["hub", "low_block", "high_block"]
 
 
 def sketches(tokens: Ragged) -> np.ndarray:
     """A row per text, with a value for each of the ``SKETCH`` columns."""
-    bits = tokens.owners * _BITS + (tokens.values.view(np.int64) & _BITS - 1)
-    flips = np.bincount(bits, minlength=len(tokens) * _BITS).astype(np.uint8)
-    return np.packbits(flips & 1).view(np.int64).reshape(len(tokens), len(SKETCH))
+    return parity_maps(tokens, _BITS).view(np.int64)
 
 
-def promising_hubs(items: DataFrame, similarity: Similarity) -> DataFrame:
+def wide_sketches(tokens: Ragged) -> pa.Array:
+    """The ``WIDE_SKETCH`` of each text that is too long for the narrow one; empty for the rest."""
+    is_long = tokens.sizes >= _WIDE_FROM_TOKENS
+    wide = parity_maps(tokens.take(np.flatnonzero(is_long)), _WIDE_BITS)
+    rows = Ragged.of_sizes(wide.ravel(), is_long * wide.shape[1])
+    return rows.to_arrow(pa.large_binary()).cast(pa.binary())
+
+
+def sifted_hubs(items: DataFrame, similarity: Similarity, at_once: int, steps: Steps) -> DataFrame:
+    """The ``promising_hubs`` of stored ``items``, with even the largest neighborhoods sifted.
+
+    The hubs are taken in portions that have about ``at_once`` members in all.
+    """
+    portions = (items.agg(F.sum(F.size("hubs"))).first()[0] or 0) // at_once + 1
+    found = []
+    for portion in range(portions):
+        own = F.expr(f"filter(hubs, hub -> pmod(hub, {portions}) = {portion})")
+        part = items.withColumn("hubs", own) if portions > 1 else items
+        with Steps(items.sparkSession) as passes:
+            crowds = passes.store(_crowds(_members(part)))
+            hubs = promising_hubs(part, similarity, crowds)
+            if most_blocks := crowds.agg(F.max("blocks")).first()[0]:
+                hubs = passes.store(hubs).select("id", F.explode("hubs").alias("hub"))
+                uncrowded = look_up(hubs, crowds, ["hub"], "left_anti").select("id", "hub")
+                crowded = look_up(_members(part), crowds, ["hub"], "inner")
+                kept = _sift_crowds(crowded, most_blocks, similarity, passes)
+                hubs = _hubs_by_id(uncrowded.union(kept))
+            found.append(steps.store(hubs))
+    return merge_hubs(union_all(found)) if portions > 1 else found[0]
+
+
+def promising_hubs(
+    items: DataFrame, similarity: Similarity, crowds: DataFrame | None = None
+) -> DataFrame:
     """``id`` and those of its sorted ``hubs`` where it may have a link, if there are any.
 
-    ``items`` has ``id``, ``hubs``, the ``SKETCH``, its ``size`` in tokens and that of its
-    ``longest`` possible partner. A neighborhood too large for one task keeps all its members.
+    ``items`` has ``id``, ``hubs``, the ``SKETCH``, perhaps a ``WIDE_SKETCH``, its ``size`` in
+    tokens and that of its ``longest`` possible partner. A *crowd*, which is a neighborhood too
+    large for one task, keeps all its members. The ``crowds`` are counted unless they are given.
     """
-    members = items.select("id", "size", "longest", *SKETCH, F.explode("hubs").alias("hub"))
-    counts = members.groupBy("hub").agg(F.ceil(F.count("*") / _ROWS_AT_ONCE).alias("blocks"))
-    sized = look_up(members, counts.where("blocks > 1"), ["hub"]).fillna(1, ["blocks"])
-    tiles = (
-        sized.withColumn("low_block", one_of(F.col("blocks")))
-        .repartition("hub", "low_block")
-        .sortWithinPartitions("hub", "low_block", "size")
-        .withColumns({"high_block": F.col("low_block"), "is_low": F.lit(True)})
+    members = _members(items)
+    crowds = _crowds(members) if crowds is None else crowds
+    sized = look_up(members, crowds, ["hub"]).fillna(1, ["blocks"])
+    own = one_of(F.col("blocks"))
+    kept = _compare(sized.withColumn("kept", F.col("blocks") > 1), own, F.array(own), similarity)
+    return _hubs_by_id(kept)
+
+
+def _described(items: DataFrame) -> list[str]:
+    return ["id", "size", "longest", *SKETCH, *({WIDE_SKETCH} & set(items.columns))]
+
+
+def _members(items: DataFrame) -> DataFrame:
+    return items.select(*_described(items), F.explode("hubs").alias("hub"))
+
+
+def _blocks(rows: Column) -> Column:
+    return F.ceil(rows / _ROWS_AT_ONCE).cast("int")
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    return members.groupBy("hub").agg(_blocks(F.count("*")).alias("blocks")).where("blocks > 1")
+
+
+def _hubs_by_id(members: DataFrame) -> DataFrame:
+    return members.groupBy("id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
+
+
+def _sift_crowds(
+    members: DataFrame, most_blocks: int, similarity: Similarity, steps: Steps
+) -> DataFrame:
+    """``id`` and ``hub`` of the ``members`` of crowds that have a possible partner there.
+
+    Near copies find one in their own block. Only the *loners*, who do not, meet all other blocks,
+    a few in each turn, so that the room taken does not grow with the square of a crowd.
+    """
+    own, kept = one_of(F.col("blocks")), F.col("kept")
+    near = _compare(members.withColumn("kept", F.lit(False)), own, F.array(own), similarity)
+    near = steps.store(near)
+    marked = members.join(near.withColumn("kept", F.lit(True)), ["id", "hub"], "left")
+    marked = steps.store(marked.fillna(False, ["kept"]))
+
+    shapes = marked.groupBy("hub").agg(
+        _blocks(F.count_if(~kept)).alias("loners"), _blocks(F.count_if(kept)).alias("others")
+    )
+    placed = look_up(marked, steps.store(shapes.where("loners > 0")), ["hub"], "inner")
+    loners, others = F.col("loners"), F.col("others")
+    block = F.when(kept, loners + one_of(others)).otherwise(one_of(loners))
+    partners = F.sequence(F.lit(0), F.when(kept, loners).otherwise(loners + others) - 1)
+    turns = most_blocks // _BLOCKS_MET_AT_ONCE + 1
+
+    def found_in(turn: int) -> DataFrame:
+        met = F.filter(partners, lambda partner: (block + partner) % turns == turn)
+        return steps.store(_compare(placed, block, met, similarity).distinct())
+
+    return union_all([near, *map(found_in, range(turns))])
+
+
+def _compare(
+    members: DataFrame, own: Column, partners: Column, similarity: Similarity
+) -> DataFrame:
+    """``id`` and ``hub`` of the ``members`` that are ``kept`` already, or that find a possible
+    partner when their ``own`` block meets the blocks in ``partners``."""
+    routed = members.withColumn("own", own).withColumn("partner", F.explode(partners))
+    tiles = routed.select(
+        *_described(members),
+        "hub",
+        "kept",
+        F.least("own", "partner").alias("low_block"),
+        F.greatest("own", "partner").alias("high_block"),
+        (F.col("own") <= F.col("partner")).alias("is_low"),
     )
-    kept = tiles.mapInArrow(partial(_sift, similarity=similarity), "id long, hub long")
-    return kept.groupBy("id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
+    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("is_low"), "size")
+    return ordered.mapInArrow(partial(_sift, similarity=similarity), "id long, hub long")
 
 
 def _sift(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for tiles in whole_tiles(batches):
-        sizes, longest, blocks, *sketch = (
-            tiles.rows[name].to_numpy() for name in ("size", "longest", "blocks", *SKETCH)
-        )
-        tile = np.repeat(np.arange(len(tiles.starts)), tiles.ends - tiles.starts) << 40
-        first, kept = np.arange(len(sizes)) + 1, blocks > 1
-        counts = np.where(kept, 0, np.searchsorted(tile + sizes, tile + longest, "right") - first)
-        parts = [part.view(np.uint64) for part in sketch]
-        for start, end in slice_bounds(counts, _PAIRS_AT_ONCE):
-            partners = Ragged.ranges(first[start:end], counts[start:end])
-            one, other = partners.owners + start, partners.values
+        sizes, kept = tiles.rows["size"].to_numpy(), np.array(tiles.rows["kept"])
+        parts = [tiles.rows[name].to_numpy().view(np.uint64) for name in SKETCH]
+        wide, wide_row = _wide_rows(tiles.rows)
+        for one, other in _pairs(tiles, parts, kept, similarity):
             differing = np.zeros(len(one), np.uint16)
             for part in parts:
                 differing += np.bitwise_count(part.take(one) ^ part.take(other))
-            is_plausible = differing <= similarity.most_unshared(sizes[one], sizes[other])
-            kept[one[is_plausible]] = kept[other[is_plausible]] = True
+            allowed = similarity.most_unshared(sizes[one], sizes[other])
+            close = np.flatnonzero(differing <= allowed)
+            long = close[(wide_row[one[close]] >= 0) & (wide_row[other[close]] >= 0)]
+            flips = wide[wide_row[one[long]]] ^ wide[wide_row[other[long]]]
+            differing[long] = np.bitwise_count(flips).sum(axis=1)
+            close = close[differing[close] <= allowed[close]]
+            kept[one[close]] = kept[other[close]] = True
         yield tiles.rows.select(["id", "hub"]).filter(kept)
+
+
+def _wide_rows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix of the wide sketches, and each row's place in it, or -1 if it has none."""
+    if WIDE_SKETCH not in rows.schema.names:
+        return np.zeros((0, 0), np.uint64), np.full(rows.num_rows, -1)
+    wide = Ragged.of_texts(rows[WIDE_SKETCH])
+    places = np.where(wide.sizes > 0, wide.offsets[:-1] * 8 // _WIDE_BITS, -1)
+    return wide.values.view(np.uint64).reshape(-1, _WIDE_BITS // 64), places
+
+
+def _pairs(
+    tiles: Tiles, parts: list[np.ndarray], kept: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows whose sizes fit. A large tile is first compared as a matrix, which is much
+    faster, to leave out the pairs that are far apart or of which both are ``kept`` by then."""
+    first, last = _partner_ranges(tiles)
+    rows, longest = tiles.ends - tiles.starts, tiles.rows["longest"].to_numpy()
+    is_large, is_open = rows >= _MATRIX_FROM_ROWS, np.logical_or.reduceat(~kept, tiles.starts)
+    counts = (last - first) * np.repeat(is_open & ~is_large, rows)
+    for start, end in slice_bounds(counts, _PAIRS_AT_ONCE):
+        partners = Ragged.ranges(first[start:end], counts[start:end])
+        yield partners.owners + start, partners.values
+
+    most = np.minimum(similarity.most_unshared(longest, longest), 255).astype(np.uint8)
+    for tile in np.flatnonzero(is_open & is_large):
+        for start in range(tiles.starts[tile], tiles.middles[tile], _MATRIX_FROM_ROWS // 2):
+            own = slice(start, min(start + _MATRIX_FROM_ROWS // 2, tiles.middles[tile]))
+            others = slice(first[start], last[own.stop - 1])
+            if kept[own].all() and kept[others].all():
+                continue
+            differing = sum(np.bitwise_count(part[own, None] ^ part[others]) for part in parts)
+            is_close = (differing <= most[own, None]) & ~(kept[own, None] & kept[others])
+            one, other = np.divmod(np.flatnonzero(is_close), max(is_close.shape[1], 1))
+            one, other = one + start, other + others.start
+            fits = (first[one] <= other) & (other < last[one])
+            yield one[fits], other[fits]
+
+
+def _partner_ranges(tiles: Tiles) -> tuple[np.ndarray, np.ndarray]:
+    """Where the rows that each row has to meet begin and end: the later ones of its block, or
+    those of its tile's second block, as far as their sizes fit."""
+    sizes, longest = (tiles.rows[name].to_numpy() for name in ("size", "longest"))
+    tile = np.repeat(np.arange(len(tiles.starts)), tiles.ends - tiles.starts)
+    row, across = np.arange(len(tile)), tiles.has_two_blocks[tile]
+    is_high = row >= tiles.middles[tile]
+    own, met = (2 * tile + is_high) << 40, (2 * tile + across) << 40
+    first = np.where(across, np.searchsorted(own + longest, met + sizes), row + 1)
+    return first, np.where(is_high, first, np.searchsorted(own + sizes, met + longest, "right"))

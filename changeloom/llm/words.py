@@ -87,6 +87,25 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(mix(runs[places.values]), places.offsets)
 
 
+def parity_maps(tokens: Ragged, bits: int) -> np.ndarray:
+    """A row of so many ``bits`` per text, a power of two. Every token flips one of them, so two
+    rows differ in no more bits than there are unshared tokens.
+
+    Further tokens that fall on a bit flip others instead. If they cancelled out, all texts that
+    repeat a few words would look alike.
+    """
+    own = tokens.owners * bits + (tokens.values.view(np.int64) & bits - 1)
+    counts = np.zeros(len(tokens) * bits, np.int32)
+    np.add.at(counts, own, np.int32(1))
+    crowded = np.flatnonzero(counts > 1)
+    further = Ragged.ranges(1, counts[crowded] - 1)
+    first = np.repeat(crowded, further.sizes)
+    others = (first & -bits) + (first + further.values * (2 * first + 1) & bits - 1)
+    flips = (counts > 0).view(np.uint8)
+    np.add.at(flips, others, np.uint8(1))
+    return np.packbits(flips & 1).view(np.uint64).reshape(len(tokens), bits // 64)
+
+
 def permutations(count: int) -> np.ndarray:
     """The factors of ``count`` MinHash functions; each permutes a shingle's lowest 32 bits."""
     return odd_constants(count).astype(np.uint32)

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changeloom.llm import jobs
+from changeloom.llm import jobs, line_dedup
 from changeloom.llm.line_dedup import EditSimilarity, edit_distance, remove_repeated_lines
+from changeloom.llm.linking import similar_groups
 from changeloom.llm.neighborhoods import BlockSize
 from changeloom.llm.simhash import SimHash
 from changeloom.llm.words import normalized_words
@@ -111,6 +112,21 @@ def test_near_copies_of_every_length_are_removed(spark):
     assert_rows(remove_repeated_lines(documents(spark, texts)).drop("text"), expected)
 
 
+def test_lines_that_only_share_a_passage_are_not_sent_to_verification(spark, monkeypatch):
+    texts = [f"{prose(0, 12)} {prose(seed, 20)}" for seed in range(1, 9001)]
+    texts += [f"{text} and more" for text in texts[:20]]
+    sent = []
+
+    def counting(candidates, *settings):
+        sent.append(candidates.count())
+        return similar_groups(candidates, *settings)
+
+    monkeypatch.setattr(line_dedup, "similar_groups", counting)
+    found = remove_repeated_lines(documents(spark, texts)).drop("text")
+    assert_rows(found, [(no, [0] if no >= 9000 else []) for no in range(len(texts))])
+    assert sent == [40]
+
+
 def test_the_same_words_in_another_order_are_another_line(spark):
     line = prose(0, 20)
     texts = [line, " ".join(reversed(line.split()))]

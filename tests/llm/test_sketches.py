@@ -1,10 +1,21 @@
 from __future__ import annotations
 
+import random
+
+import numpy as np
 import pyarrow as pa
 
+from changeloom.llm.frames import Steps
 from changeloom.llm.line_dedup import EditSimilarity
-from changeloom.llm.sketches import SKETCH, promising_hubs, sketches
-from tests.llm.corpus import prose
+from changeloom.llm.sketches import (
+    SKETCH,
+    WIDE_SKETCH,
+    promising_hubs,
+    sifted_hubs,
+    sketches,
+    wide_sketches,
+)
+from tests.llm.corpus import edited, prose
 from tests.support import assert_rows
 
 
@@ -15,3 +26,28 @@ def test_only_members_without_a_partner_leave_and_a_huge_neighborhood_stays_whol
     items |= dict(zip(SKETCH, sketches(tokens).T, strict=True), longest=tokens.sizes * 5 // 4)
     found = promising_hubs(spark.createDataFrame(pa.table(items)), EditSimilarity())
     assert_rows(found, [(no, hubs[no]) for no in [0, 1, *range(10, 9000)]])
+
+
+def test_a_crowd_keeps_exactly_those_with_a_partner_in_any_of_its_blocks(spark):
+    rng = random.Random(0)
+    partnered = [prose(seed, size) for seed in range(300) for size in (20, 25)]
+    partnered += [edited(rng, prose(300, 20), 1) for _ in range(1000)]
+    crowd = partnered + [prose(seed, 18 + seed % 9) for seed in range(301, 32_000)]
+    long = [prose(0, 800), prose(0, 1000), *[prose(seed, 900) for seed in range(1, 9)]]
+    tokens = EditSimilarity().tokens(pa.array(crowd + long))
+    hubs = [[0]] * len(crowd) + [[1]] * len(long)
+    items = {"id": range(len(hubs)), "hubs": hubs, WIDE_SKETCH: wide_sketches(tokens)}
+    items |= dict(zip(SKETCH, sketches(tokens).T, strict=True))
+    items |= {"size": tokens.sizes, "longest": tokens.sizes * 5 // 4}
+    with Steps(spark) as steps:
+        stored = steps.store(spark.createDataFrame(pa.table(items)))
+        found = sifted_hubs(stored, EditSimilarity(), 20_000, steps)
+        kept = [*range(len(partnered)), len(crowd), len(crowd) + 1]
+        assert_rows(found, [(no, hubs[no]) for no in kept])
+
+
+def test_repeated_words_do_not_cancel_out():
+    lines = [f"{prose(0, 8)} " * 10, f"{prose(0, 8)} " * 11, f"{prose(1, 8)} " * 10]
+    found = sketches(EditSimilarity().tokens(pa.array(lines))).view(np.uint64)
+    _, longer, unrelated = np.bitwise_count(found ^ found[0]).sum(axis=1)
+    assert longer <= 8 and unrelated > 64

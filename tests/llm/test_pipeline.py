@@ -5,6 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from changeloom.llm import line_dedup
+from changeloom.llm.linking import similar_groups
 from tests.llm.corpus import CLASHING, prose, with_clashing_columns
 from tests.llm.test_language_id import speak
 from tests.llm.test_packing import count_gapless_sequences
@@ -44,6 +46,20 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     assert_rows(docs, [*kept, (25, own_line, "aa", "web", len(own_line))])
 
 
+def test_long_lines_that_only_share_a_passage_are_not_copied_for_verification(spark, monkeypatch):
+    texts = [f"{prose(0, 30)} {prose(seed, 600)}" for seed in range(1, 51)]
+    texts.append(f"{texts[0]} and more")
+    rows, sent = [(no, text, "aa", "web", len(text)) for no, text in enumerate(texts)], []
+
+    def counting(candidates, *settings):
+        sent.append(candidates.count())
+        return similar_groups(candidates, *settings)
+
+    monkeypatch.setattr(line_dedup, "similar_groups", counting)
+    assert_rows(STAGES["line_dedup"](spark, frame(spark, DOCUMENTS, rows), ""), rows[:-1])
+    assert sent == [2]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_odd_rows(spark, smallest_tables, name):
     repeated, long = (3, "kalo mitu", "aa", None, 9), prose(0, 100_000)

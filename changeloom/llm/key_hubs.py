@@ -25,6 +25,8 @@ _PORTIONS = 3
 _CONTENT_AT_ONCE, _KEYS_PACKED_AT_ONCE, _KEYS_PER_RANGE = 1 << 17, 500_000, 250_000
 # A parcel holds pairs of numbers. Those of a *frequent* key keep that key in place of a hub.
 _PARCELS = "address long, frequent boolean, pairs binary"
+# On the way to its range a key needs fewer bits, since the address tells its remainder.
+_KEY_AND_HOLDER = np.dtype([("quotient", np.uint32), ("id", np.int64)])
 
 
 def with_key_hubs(
@@ -36,6 +38,9 @@ def with_key_hubs(
     ``items`` is a stored table with ``id``, ``copies`` and a binary ``content``, from which
     ``keys_of`` computes rows of 64-bit keys, about ``total_keys`` in all. Rows with one id may
     differ only in their ``copies``, which are added up.
+
+    Within their range, keys are told apart by 32 bits. The few that are confused count as one key,
+    so items may get a hub in common without need, but those that share a key always have one.
     """
     ranges = max(
         total_keys // _PORTIONS // _KEYS_PER_RANGE,
@@ -96,6 +101,7 @@ def _send_keys(
     so, and the holders go, spread by id, to negative addresses."""
     for held in in_groups(_keys_in_portion(batches, keys_of, portion), _KEYS_PACKED_AT_ONCE):
         keys, ids = (column.to_numpy() for column in pa.concat_batches(held).columns)
+        keys = keys % (ranges << 32)
         ordered, most = np.sort(keys), max(len(keys) // ranges, 16)
         frequent = np.unique(ordered[most:][ordered[most:] == ordered[:-most]])
         if len(frequent):
@@ -103,14 +109,14 @@ def _send_keys(
             yield _pack(frequent, frequent, ranges, frequent=True)
             yield _pack(ids[spread], keys[spread], ranges, frequent=True, first_address=-ranges)
             keys, ids = keys[~spread], ids[~spread]
-        yield _pack(keys, ids, ranges)
+        yield _pack_keys(keys, ids, ranges)
 
 
 def _send_hubs(parcels: pa.Table, ranges: int) -> pa.Table:
-    if parcels["address"][0].as_py() < 0:
+    if (address := parcels["address"][0].as_py()) < 0:
         return parcels
     is_notice = parcels["frequent"].to_numpy()
-    keys, ids = _unpack(parcels.filter(~is_notice))
+    keys, ids = _unpack_keys(parcels.filter(~is_notice), address, ranges)
     frequent = np.isin(keys, np.unique(_unpack(parcels.filter(is_notice))[0]))
     passed_on = _pack(ids[frequent], keys[frequent], ranges, frequent=True)
 
@@ -155,11 +161,26 @@ def _pack(
     first_address: int = 0,
 ) -> pa.RecordBatch:
     """One parcel of pairs for each of the ``ranges`` in which any of the ``firsts`` falls."""
-    address = (firsts % ranges).astype(np.min_scalar_type(ranges))
+    return _parcels(np.column_stack([firsts, seconds]), firsts % ranges, frequent, first_address)
+
+
+def _pack_keys(keys: np.ndarray, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """As ``_pack``, in less room, for ``keys`` from 0 to below ``ranges << 32``."""
+    pairs = np.empty(len(keys), _KEY_AND_HOLDER)
+    pairs["quotient"], address = np.divmod(keys, ranges)
+    pairs["id"] = ids
+    return _parcels(pairs.view(np.uint8).reshape(-1, pairs.itemsize), address)
+
+
+def _parcels(
+    pairs: np.ndarray, address: np.ndarray, frequent: bool = False, first_address: int = 0
+) -> pa.RecordBatch:
+    """The rows of ``pairs``, gathered by their ``address``."""
+    address = address.astype(np.min_scalar_type(address.max(initial=0)))
     order = np.argsort(address, kind="stable")
     starts = np.flatnonzero(run_starts(address[order]))
-    pairs = np.column_stack([firsts, seconds]).take(order, axis=0)
-    parcels = Ragged(pairs.ravel(), np.append(starts, len(order)) * 2)
+    bounds = np.append(starts, len(order)) * pairs.shape[1]
+    parcels = Ragged(pairs.take(order, axis=0).ravel(), bounds)
     return pa.record_batch(
         {
             "address": address[order[starts]].astype(np.int64) + first_address,
@@ -173,3 +194,9 @@ def _unpack(parcels: pa.Table) -> np.ndarray:
     """The first and the second numbers of all pairs."""
     contents = Ragged.of_texts(parcels["pairs"].combine_chunks())
     return contents.values.view(np.int64).reshape(-1, 2).T
+
+
+def _unpack_keys(parcels: pa.Table, address: int, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and ids that ``_pack_keys`` sent to this ``address``."""
+    pairs = Ragged.of_texts(parcels["pairs"].combine_chunks()).values.view(_KEY_AND_HOLDER)
+    return pairs["quotient"].astype(np.int64) * ranges + address, pairs["id"].copy()

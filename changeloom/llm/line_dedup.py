@@ -165,24 +165,26 @@ def _removals(
     """The numbers of the lines to remove, for each document that has any."""
     with Steps(texts.sparkSession) as sifting:
         lines = sifting.store(map_slices(texts, _fingerprints, _FINGERPRINT))
-        suspect = _suspect_ids(lines, similarity, sifting)
+        items = lines.where("copies > 0").drop(*_DOCUMENT, "line")
+        words = items.agg(F.sum("size")).first()[0] or 0
+        suspect = _suspect_ids(items, words, similarity, sifting)
         places = lines.select(*_DOCUMENT, "line", "id")
         suspects = steps.store(look_up(places, suspect, ["id"], "inner"))
 
     place = F.struct(*_DOCUMENT, "line")
     wanted = first_per_key(suspects.where("hubs IS NOT NULL"), ["id"], place)
-    groups = similar_groups(_fetch_lines(texts, wanted), similarity, block, steps)
+    groups = similar_groups(_fetch_lines(texts, wanted), similarity, block, steps, words)
     grouped = with_component(suspects.drop("hubs"), groups)
     keepers = grouped.groupBy("component").agg(F.min(place).alias("keeper"))
     surplus = look_up(grouped, keepers, ["component"], "inner").where(place != F.col("keeper"))
     return surplus.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line")).alias(REMOVED_LINES))
 
 
-def _suspect_ids(lines: DataFrame, similarity: EditSimilarity, steps: Steps) -> DataFrame:
+def _suspect_ids(
+    items: DataFrame, words: int, similarity: EditSimilarity, steps: Steps
+) -> DataFrame:
     """Each ``id`` that has copies, or ``hubs`` where another line's sketch is close to its own."""
-    items = lines.where("copies > 0").drop(*_DOCUMENT, "line")
-    words = items.agg(F.sum("size")).first()[0] or 0
-    with Steps(lines.sparkSession) as matching:
+    with Steps(items.sparkSession) as matching:
         keys_of = partial(abridged_keys, percent=similarity.percent)
         keyed = steps.store(with_key_hubs(items, keys_of, words, matching))
     longest = F.expr(f"size * 100 DIV {similarity.percent}")

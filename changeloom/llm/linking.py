@@ -4,6 +4,9 @@ Each block is first compared with itself, which is linear work and connects a la
 copies almost entirely. Then only the *outsiders*, the members outside their neighborhood's largest
 component, are compared with further blocks: with a few, then with eight times as many, until they
 have met them all. The groups are those that comparing every pair would give.
+
+A text is copied for every block that it meets, so the copies grow with the square of a
+neighborhood. They travel in *turns*, each of which takes less room than the corpus and frees it.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.columns import union_all
 from changeloom.llm.components import LINK_SCHEMA, connected_components, merge_roots, star_links
 from changeloom.llm.frames import Steps, slice_bounds
 from changeloom.llm.neighborhoods import (
@@ -33,6 +37,8 @@ from changeloom.operators.grouping import look_up
 
 _PARITY_BITS = 1024
 _PAIRS_AT_ONCE = 1 << 15
+# A turn may copy so many bytes for each token of the corpus. A copy is a row besides its text.
+_TURN_BYTES_PER_TOKEN, _FEWEST_TURN_BYTES, _ROW_BYTES = 4, 64 << 20, 64
 
 
 class Similarity(Protocol):
@@ -52,25 +58,29 @@ class Similarity(Protocol):
 
 
 def similar_groups(
-    candidates: DataFrame, similarity: Similarity, block: BlockSize, steps: Steps
+    candidates: DataFrame,
+    similarity: Similarity,
+    block: BlockSize,
+    steps: Steps,
+    corpus_tokens: int = 0,
 ) -> DataFrame:
     """``id`` and ``component`` of the ``candidates`` (``id``, ``hubs``, ``text``) that are
-    connected to a lower id by verified links."""
-    link = partial(_link_tiles, similarity=similarity)
+    connected to a lower id by verified links. ``corpus_tokens`` only sets the size of a turn."""
     items = steps.store(
         candidates.dropDuplicates(["id"]).withColumn("size", F.octet_length("text"))
     )
     members, own = steps.store(memberships(items, block)), one_of(F.col("blocks"))
     texts = items.select("id", "text")
-    within = to_tiles(members, own, F.array(own), texts.withColumn("component", F.col("id")))
-    groups = connected_components(steps.store(within.mapInArrow(link, LINK_SCHEMA)), steps)
+    at_once = max(corpus_tokens * _TURN_BYTES_PER_TOKEN, _FEWEST_TURN_BYTES)
+    link = partial(_link_in_turns, texts=texts, similarity=similarity, at_once=at_once, steps=steps)
+    within = link(members.withColumn("component", F.col("id")), own, F.array(own))
+    groups = connected_components(within, steps)
 
     reach = 1
     while (unfinished := members.where(F.col("blocks") > reach)).count():
         reach *= 8
-        labelled = [with_component(rows, groups) for rows in (unfinished, texts)]
-        further = _across_blocks(*labelled, block, reach).mapInArrow(link, LINK_SCHEMA)
-        groups = connected_components(groups.union(steps.store(further)), steps)
+        further = link(*_across_blocks(with_component(unfinished, groups), block, reach, steps))
+        groups = connected_components(groups.union(further), steps)
     return groups
 
 
@@ -79,10 +89,34 @@ def with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _across_blocks(
-    members: DataFrame, content: DataFrame, block: BlockSize, reach: int
+def _link_in_turns(
+    members: DataFrame,
+    own: Column,
+    partners: Column,
+    texts: DataFrame,
+    similarity: Similarity,
+    at_once: int,
+    steps: Steps,
 ) -> DataFrame:
-    """Tiles in which all outsiders meet ``reach`` blocks of outsiders and as many of the core.
+    """The links that stored ``members`` find when their ``own`` block meets its ``partners``.
+    Every tile belongs to one turn, and a turn copies about ``at_once`` bytes at most."""
+    copies = (F.col("size").cast("long") + _ROW_BYTES) * F.size(partners)
+    turns = (members.agg(F.sum(copies)).first()[0] or 0) // at_once + 1
+    link, first_turn = partial(_link_tiles, similarity=similarity), F.pmod(F.hash("hub"), turns)
+
+    def found_in(turn: int) -> DataFrame:
+        met = F.filter(partners, lambda partner: (first_turn + own + partner) % turns == turn)
+        tiles = to_tiles(members, own, met, texts, "component")
+        return steps.store(tiles.mapInArrow(link, LINK_SCHEMA))
+
+    return union_all([found_in(turn) for turn in range(turns)])
+
+
+def _across_blocks(
+    members: DataFrame, block: BlockSize, reach: int, steps: Steps
+) -> tuple[DataFrame, Column, Column]:
+    """The members that take part, stored, with their own block and its partners, such that all
+    outsiders meet ``reach`` blocks of outsiders and as many of the core.
 
     The outsiders' blocks are numbered first, so those to be met lie around where the core's begin.
     """
@@ -100,7 +134,7 @@ def _across_blocks(
         F.when(own >= first, 0).otherwise(first), F.when(in_core, outer - 1).otherwise(last)
     )
     taking_part = look_up(members, shapes.where(outer > 0), ["hub"], "inner").where(own <= last)
-    return to_tiles(taking_part, own, partners, content)
+    return steps.store(taking_part), own, partners
 
 
 def _link_tiles(

@@ -100,7 +100,8 @@ def near_duplicate_groups(
         )
         hubs = find_hubs(_table_keys(steps.store(_shared_halves(originals, bands))))
         candidates = look_up(texts.toDF("id", "text"), hubs, ["id"], "inner")
-        groups = similar_groups(candidates, similarity, block, steps)
+        total_shingles = signed.agg(F.sum("n_shingles")).first()[0] or 0
+        groups = similar_groups(candidates, similarity, block, steps, total_shingles)
 
         classes = originals.join(groups, "id", "left").select("digest", "id", "component")
         component = F.when(can_link, F.coalesce("component", "id")).otherwise(F.col("doc_id"))

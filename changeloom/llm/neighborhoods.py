@@ -61,12 +61,12 @@ def merge_hubs(lists: DataFrame) -> DataFrame:
 
 
 def memberships(items: DataFrame, block: BlockSize) -> DataFrame:
-    """``id``, ``share``, ``hub`` and its number of ``blocks``, from ``id``, ``size``, ``hubs``.
+    """``id``, ``size``, ``share``, ``hub`` and its number of ``blocks``, for all of ``hubs``.
 
     A neighborhood is left out if one lower hub is the lowest of all its members: they meet there.
     """
     share, lowest = block.share(F.col("size")).alias("share"), F.col("hubs")[0].alias("lowest")
-    members = items.select("id", share, lowest, F.explode("hubs").alias("hub"))
+    members = items.select("id", "size", share, lowest, F.explode("hubs").alias("hub"))
     hubs = members.groupBy("hub").agg(
         block.count(F.sum("share")).alias("blocks"),
         ((F.min("lowest") < F.max("lowest")) | (F.max("lowest") == F.col("hub"))).alias("needed"),
@@ -79,12 +79,15 @@ def one_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("hub", "id"), blocks).cast("int")
 
 
-def to_tiles(members: DataFrame, own: Column, partners: Column, content: DataFrame) -> DataFrame:
-    """Send each member's ``content`` to the tiles of its ``own`` block with all ``partners``.
+def to_tiles(
+    members: DataFrame, own: Column, partners: Column, content: DataFrame, *more: str
+) -> DataFrame:
+    """Send each member's ``content``, and any ``more`` of its columns, to the tiles of its ``own``
+    block with all ``partners``.
 
     The rows of a tile end up adjacent, those of its lower block, which have ``is_low``, first.
     """
-    placed = members.select("hub", "id", own.alias("own"), partners.alias("partners"))
+    placed = members.select("hub", "id", *more, own.alias("own"), partners.alias("partners"))
     routed = look_up(placed, content, ["id"], "inner").withColumn("partner", F.explode("partners"))
     tiles = routed.select(
         "hub",
@@ -92,6 +95,7 @@ def to_tiles(members: DataFrame, own: Column, partners: Column, content: DataFra
         F.greatest("own", "partner").alias("high_block"),
         (F.col("own") <= F.col("partner")).alias("is_low"),
         *content.columns,
+        *more,
     )
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("is_low"), "id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.llm.decontamination import find_leaks, with_long_lines
-from changeloom.llm.frames import by_position, column_of, store
+from changeloom.llm.frames import Steps, by_position, column_of
 from changeloom.llm.jobs import packing_plan, table
 from changeloom.llm.language_id import language_of, train_language_model
 from changeloom.llm.line_dedup import REMOVED_LINES, remove_repeated_lines
@@ -82,8 +82,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each result is written and read again."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents``; each result is written and read again, and
+    removed once the next one is written."""
+    docs, current = table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        previous, current = current, Steps(spark)
+        docs = current.store(stage(spark, docs, sf_dir))
+        if previous is not None:
+            previous.discard()
     return docs

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from changeloom.llm.frames import Steps
-from changeloom.llm.key_hubs import with_key_hubs
+from changeloom.llm.key_hubs import _send_keys, with_key_hubs
 from changeloom.llm.ragged import Ragged
 from changeloom.llm.shared_keys import packed_keys
 from tests.support import assert_rows
@@ -33,3 +33,11 @@ def test_the_hub_is_the_lowest_holder_even_if_a_key_is_frequent_in_only_some_tas
     with Steps(spark) as steps:
         found = with_key_hubs(first.union(second).union(again), keys_of, keys.size, steps)
         assert_rows(found, [(item, 1 + (item < 500), sorted(own)) for item, own in hubs.items()])
+
+
+def test_a_key_and_its_holder_travel_in_twelve_bytes():
+    keys = np.random.default_rng(1).integers(0, 1 << 62, size=(1000, 5))
+    items = pa.record_batch({"id": range(1000), "content": packed_keys(keys)})
+    rows = Ragged(keys.ravel().view(np.uint64), np.arange(1001) * 5)
+    parcels = pa.concat_batches(_send_keys(iter([items]), lambda _: rows, portion=0, ranges=7))
+    assert Ragged.of_texts(parcels["pairs"]).sizes.sum() == 12 * keys.size

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from changeloom.llm import line_dedup
 from changeloom.llm.linking import similar_groups
+from changeloom.locations import Location
 from tests.llm.corpus import CLASHING, prose, with_clashing_columns
 from tests.llm.test_language_id import speak
 from tests.llm.test_packing import count_gapless_sequences
@@ -78,6 +79,20 @@ def test_no_rows(spark, smallest_tables, name):
     assert STAGES[name](spark, frame(spark, DOCUMENTS, []), smallest_tables).collect() == []
 
 
+def test_a_run_holds_only_its_input_and_the_latest_result(spark, tmp_path, monkeypatch):
+    rows, files, held = [(no, prose(no, 9), "aa", "web", 60) for no in range(9)], [], []
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def looking(session, docs, folder):
+        files.append(Location(session, docs.inputFiles()[0]))
+        held.append([no for no, file in enumerate(files) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, looking) for name in STAGES])
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)), rows)
+    assert held == [[0], [0, 1], [0, 2], [0, 3], [0, 4]]
+
+
 def test_a_whole_run_packs_most_documents(spark, data_dir):
     placed = corpus_pipeline.run(spark, data_dir).collect()
     total = len(stored(data_dir, "documents"))

@@ -17,7 +17,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.columns import union_all
@@ -102,10 +102,13 @@ def _link_in_turns(
     Every tile belongs to one turn, and a turn copies about ``at_once`` bytes at most."""
     copies = (F.col("size").cast("long") + _ROW_BYTES) * F.size(partners)
     turns = (members.agg(F.sum(copies)).first()[0] or 0) // at_once + 1
-    link, first_turn = partial(_link_tiles, similarity=similarity), F.pmod(F.hash("hub"), turns)
+    link = partial(_link_tiles, similarity=similarity)
+
+    def turn_of(partner: Column) -> Column:
+        return F.pmod(F.xxhash64("hub", F.least(own, partner), F.greatest(own, partner)), turns)
 
     def found_in(turn: int) -> DataFrame:
-        met = F.filter(partners, lambda partner: (first_turn + own + partner) % turns == turn)
+        met = F.filter(partners, lambda partner: turn_of(partner) == turn)
         tiles = to_tiles(members, own, met, texts, "component")
         return steps.store(tiles.mapInArrow(link, LINK_SCHEMA))
 
